@@ -1,0 +1,45 @@
+"""Group systems into tiers that the t-test can tell apart."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from rankgauge.operators.significance import (
+    ALPHA,
+    significant_wins,
+    t_tests,
+    with_win_counts,
+)
+from rankgauge.operators.systems import paired_scores
+from rankgauge.workspace import materialize
+
+_SYSTEM = ["metric", "run_id"]
+
+
+def assign_tiers(scores: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Each system's ``tier`` under each metric, with how many systems it beats and loses to.
+
+    Tier 1 holds the systems that none beats, tier 2 those that none of the rest beats, and so on.
+    Systems that answered different topics can beat each other in a circle; once every remaining
+    system is beaten, they all share the last tier.
+    """
+    wins = materialize(significant_wins(t_tests(paired_scores(scores)), alpha))
+    systems = scores.select(*_SYSTEM).distinct()
+    tiers = systems.withColumns({"tier": F.lit(1), "remaining": F.lit(True)})
+    while True:
+        tiers = materialize(_demote_beaten(tiers, wins))
+        if tiers.where("remaining").isEmpty():
+            return with_win_counts(tiers.drop("remaining"), wins)
+
+
+def _demote_beaten(tiers: DataFrame, wins: DataFrame) -> DataFrame:
+    """Move down a tier the systems that a remaining one beats, unless that is all of them."""
+    remaining = tiers.where("remaining").select("metric", F.col("run_id").alias("winner"))
+    defeats = wins.join(remaining, ["metric", "winner"], "left_semi").select(
+        "metric", F.col("loser").alias("run_id"), F.lit(True).alias("beaten")
+    )
+    beaten = F.isnotnull("beaten")
+    anyone_stays = F.bool_or(F.col("remaining") & ~beaten).over(Window.partitionBy("metric"))
+    demoted = beaten & anyone_stays
+    return tiers.join(defeats.distinct(), _SYSTEM, "left").select(
+        *_SYSTEM, (F.col("tier") + demoted.cast("int")).alias("tier"), demoted.alias("remaining")
+    )
