@@ -130,7 +130,7 @@ def score_topics(
 
 def _whole_rankings(runs: DataFrame, qrels: DataFrame) -> DataFrame:
     """Every valid result with ``pos``, ``hits_so_far`` and, at hits, ``precision_at_pos``."""
-    graded = with_grades(valid_results(runs), document_grades(qrels).where(is_hit()))
+    graded = with_grades(valid_results(runs), document_grades(qrels).where(F.col("grade") != 0))
     numbered = number_rows(
         graded.select(*RANKING, "doc_id", "score", "grade"),
         RANKING,
