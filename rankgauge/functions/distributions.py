@@ -1,77 +1,66 @@
 """Tail probabilities that turn an aggregated test statistic into a p-value.
 
-They are evaluated once per test, never per result row, and give null for a null argument.
-Formula numbers are those of Abramowitz and Stegun, Handbook of Mathematical Functions.
+They are evaluated once per test, never per result row. Text arguments are column names or SQL, and
+a null gives a null. Formula numbers are from Abramowitz and Stegun's handbook.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NORMAL_TERMS = 80
-_NORMAL_TAIL_START = 3.0
 _STUDENT_SERIES_LIMIT = 500
 
 
-def _countdown(start: Column) -> Column:
-    return F.sequence(start, F.lit(1), F.lit(-1))
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``name`` standing for ``value``, which is evaluated only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def _normal_two_sided(z: str) -> str:
+    terms = f"sequence({_NORMAL_TERMS}, 1)"
+    twice_density = "sqrt(2 / pi()) * exp(-x * x / 2)"
+    series = f"aggregate({terms}, 1d, (rest, j) -> 1 + rest * x * x / (2 * j + 1))"
+    fraction = f"aggregate({terms}, x, (rest, j) -> x + j / rest)"
+    tail = f"if(x < 3, 1 - {twice_density} * x * {series}, {twice_density} / {fraction})"
+    return _let("x", f"abs({z})", tail)
 
 
-def normal_two_sided(z: Column) -> Column:
+def normal_two_sided(z: str) -> Column:
     """P(|Z| >= |z|): series 26.2.11 near the centre, continued fraction 26.2.14 in the tails."""
-    size = F.abs(z)
-    terms = _countdown(F.lit(_NORMAL_TERMS))
-    twice_density = math.sqrt(2 / math.pi) * F.exp(-size * size / 2)
-    series = F.aggregate(terms, F.lit(1.0), lambda rest, j: 1 + rest * size * size / (2 * j + 1))
-    fraction = F.aggregate(terms, size, lambda rest, j: size + j / rest)
-    return F.when(size < _NORMAL_TAIL_START, 1 - twice_density * size * series).otherwise(
-        twice_density / fraction
-    )
+    return F.expr(_normal_two_sided(z))
 
 
-def student_two_sided(t: Column, freedom: Column) -> Column:
+def student_two_sided(t: str, freedom: str) -> Column:
     """P(|T| >= |t|) for any whole number of degrees of freedom; null for fewer than one."""
-    return (
-        F.when(t.isNull() | freedom.isNull() | (freedom < 1), None)
-        .when(F.abs(t) == math.inf, 0.0)
-        .when(freedom <= _STUDENT_SERIES_LIMIT, _student_series(t, freedom.cast("int")))
-        .otherwise(normal_two_sided(_student_as_normal(t, freedom)))
-    )
+    return F.expr(f"""
+        CASE WHEN {t} IS NULL OR {freedom} < 1 THEN NULL
+            WHEN abs({t}) = double('inf') THEN 0d
+            WHEN {freedom} <= {_STUDENT_SERIES_LIMIT} THEN {_student_series(t, freedom)}
+            ELSE {_normal_two_sided(_student_as_normal(t, freedom))} END""")
 
 
-def _student_series(t: Column, freedom: Column) -> Column:
+def _student_series(t: str, freedom: str) -> str:
     """The finite sums 26.7.3 and 26.7.4, which have one term per two degrees of freedom."""
-    angle = F.atan(F.abs(t) / F.sqrt(freedom))
-    cosine_squared = freedom / (freedom + t * t)
-    odd = freedom % 2
-    series = F.aggregate(
-        _countdown(F.shiftright(freedom, 1)),
-        F.lit(0.0),
-        lambda rest, j: 1 + rest * cosine_squared * (2 * j - 1 + odd) / (2 * j + odd),
-    )
-    within = (
-        F.when(freedom == 1, angle * 2 / math.pi)
-        .when(odd == 1, (angle + series * F.sin(angle) * F.cos(angle)) * 2 / math.pi)
-        .otherwise(series * F.sin(angle))
-    )
-    return F.greatest(1 - within, F.lit(0.0))
+    odd = f"{freedom} % 2"
+    series = f"""aggregate(sequence({freedom} div 2, 1), 0d, (rest, j) ->
+        1 + rest * {freedom} / ({freedom} + {t} * {t}) * (2 * j - 1 + {odd}) / (2 * j + {odd}))"""
+    within = f"""
+        CASE WHEN {freedom} = 1 THEN angle * 2 / pi()
+            WHEN {odd} = 1 THEN (angle + {series} * sin(angle) * cos(angle)) * 2 / pi()
+            ELSE {series} * sin(angle) END"""
+    return _let("angle", f"atan(abs({t}) / sqrt({freedom}))", f"greatest(1 - {within}, 0d)")
 
 
-def _student_as_normal(t: Column, freedom: Column) -> Column:
+def _student_as_normal(t: str, freedom: str) -> str:
     """The normal deviate with the same tail, by the expansion of Hill (1970), Algorithm 395.
 
     Its cost does not grow with the number of topics, and it is good to 12 decimals where used.
     """
-    a = freedom - 0.5
-    b = 48 * a * a
-    y = a * F.log1p(t * t / freedom)
-    correction = (((-0.4 * y - 3.3) * y - 24) * y - 85.5) / (0.8 * y * y + 100 + b)
-    return ((correction + y + 3) / b + 1) * F.sqrt(y)
+    a = f"({freedom} - 0.5d)"
+    b = f"(48 * {a} * {a})"
+    correction = f"(((-0.4d * y - 3.3d) * y - 24) * y - 85.5d) / (0.8d * y * y + 100 + {b})"
+    deviate = f"(({correction} + y + 3) / {b} + 1) * sqrt(y)"
+    return _let("y", f"{a} * log1p({t} * {t} / {freedom})", deviate)
 
 
 def upper_tail(statistic: Column, two_sided: Column) -> Column:
@@ -79,36 +68,36 @@ def upper_tail(statistic: Column, two_sided: Column) -> Column:
     return F.when(statistic > 0, two_sided / 2).otherwise(1 - two_sided / 2)
 
 
-def subset_sum_shares(weights: Column) -> Column:
-    """For whole ``weights``, an array whose entry s is the share of subsets that add up to s.
+def subset_sum_shares(weights: str) -> Column:
+    """For an array of whole weights, an array whose entry s is the share of subsets adding up to s.
 
     With ranks for weights this is the null distribution of the signed-rank statistic.
     """
+    return F.expr(f"""
+        aggregate({weights}, array(1d), (shares, weight) -> zip_with(
+            concat(shares, array_repeat(0d, weight)),
+            concat(array_repeat(0d, weight), shares),
+            (left_out, taken) -> (left_out + taken) / 2))""")
 
-    def with_weight(shares: Column, weight: Column) -> Column:
-        gap = F.array_repeat(F.lit(0.0), weight)
-        return F.zip_with(F.concat(shares, gap), F.concat(gap, shares), lambda a, b: (a + b) / 2)
 
-    return F.aggregate(weights, F.array(F.lit(1.0)), with_weight)
+def _total(values: str) -> str:
+    return f"aggregate({values}, 0d, (total, share) -> total + share)"
 
 
-def share_at_most(shares: Column, bound: Column) -> Column:
+def share_at_most(shares: str, bound: str) -> Column:
     """P(X <= bound), given the shares of the values 0, 1, 2 and so on."""
-    return _total(F.slice(shares, 1, bound.cast("int") + 1))
+    return F.expr(_total(f"slice({shares}, 1, int({bound}) + 1)"))
 
 
-def inversions_at_most(n_items: Column, bound: Column) -> Column:
+def inversions_at_most(n_items: str, bound: str) -> Column:
     """The share of all orderings of ``n_items`` that have at most ``bound`` inverted pairs.
 
     Inserting the j-th item adds from 0 to j - 1 inversions, each as likely as the others.
     """
-
-    def with_item(shares: Column, j: Column) -> Column:
-        def reached(_: Column, count: Column) -> Column:
-            ways = F.least(j, count + 1)
-            return _total(F.slice(shares, count + 2 - ways, ways)) / j
-
-        return F.transform(shares, reached)
-
-    none_inverted = F.concat(F.array(F.lit(1.0)), F.array_repeat(F.lit(0.0), bound.cast("int")))
-    return _total(F.aggregate(F.sequence(F.lit(1), n_items.cast("int")), none_inverted, with_item))
+    sources = "slice(shares, greatest(i + 2 - j, 1), least(j, i + 1))"
+    return F.expr(
+        _total(f"""aggregate(
+            sequence(1, int({n_items})),
+            concat(array(1d), array_repeat(0d, int({bound}))),
+            (shares, j) -> transform(shares, (unused, i) -> {_total(sources)} / j))""")
+    )

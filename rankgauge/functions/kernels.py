@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_REPLICATES_AT_ONCE = 512
+_REPLICATES_AT_ONCE = 64
 
 Derivatives = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 

@@ -62,10 +62,11 @@ class DifficultyModel:
         return cls(round(fitted.intercept, 9), fitted.coefficients.toArray().round(9).tolist(), norms)
 
     def predict(self, ranked: DataFrame) -> DataFrame:
-        """A ``predicted`` mean score from 0 to 1 for every topic of the rankings."""
+        """A ``predicted_ap`` from 0 to 1 for every topic of the rankings."""
         terms = (weight * F.col(name) for name, weight in zip(FEATURES, self.weights, strict=True))
         predicted = _clamped(F.round(sum(terms, F.lit(self.intercept)), 9), 0.0, 1.0)
-        return _topic_features(ranked, self.norms).select("topic_id", predicted.alias("predicted"))
+        features = _topic_features(ranked, self.norms)
+        return features.select("topic_id", predicted.alias("predicted_ap"))
 
     def save(self, path: str) -> None:
         spark = self.norms.sparkSession

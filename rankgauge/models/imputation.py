@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from rankgauge.models.solvers import (
     DIRECT_SOLVE_LIMIT,
     TOLERANCE,
+    as_matrix,
     few_systems,
     fixed_point,
-    symmetric_matrix,
 )
-from rankgauge.operators.systems import PAIR, with_every_system
+from rankgauge.operators.systems import PAIR, on_common_topics, with_every_system
 from rankgauge.schema import RANKING
 from rankgauge.workspace import literal_table, materialize
 
@@ -66,14 +66,9 @@ def _solve_directly(cells: DataFrame, limit: int) -> DataFrame | None:
     )
     if systems is None:
         return None
-    coupling = (
-        cells.select("topic_id", F.col("run_id").alias("run_a"), "weight")
-        .join(cells.select("topic_id", F.col("run_id").alias("run_b")), "topic_id")
-        .where(F.col("run_a") < F.col("run_b"))
-        .groupBy(*PAIR)
-        .agg(F.sum("weight").alias("coupling"))
-    )
-    matrix = np.diag(systems["diagonal"]) - symmetric_matrix(coupling, "coupling", systems.index)
+    coupling = on_common_topics(cells).groupBy(*PAIR).agg(F.sum("weight_a").alias("coupling"))
+    off_diagonal = as_matrix(coupling, systems.index, "coupling")
+    matrix = np.diag(systems["diagonal"]) - off_diagonal - off_diagonal.T
     effects = zip(systems.index, np.linalg.solve(matrix, systems["target"]), strict=True)
     return literal_table(cells.sparkSession, effects, "run_id string, run_effect double")
 

@@ -11,8 +11,10 @@ import logging
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ logger = logging.getLogger(__name__)
 SIGNALS = ["listed", "prominence", "relative_score"]
 
 _PENALTY = 1e-4
+_NEWTON_FEATURE_LIMIT = 4096
+# Newton's method about squares its error with each step, so it may stop after one this small.
+_LAST_STEP = 1e-2
 # Coefficients are rounded so that the order in which tasks finish leaves no trace in the model.
 _DECIMALS = 6
 
@@ -47,13 +52,13 @@ def document_signals(ranked: DataFrame) -> DataFrame:
         "prominence": 1 - F.log("pos") / F.log1p(F.max("pos").over(same_ranking)),
         "relative_score": F.least(F.greatest(relative, F.lit(0.0)), F.lit(1.0)),
     }
-    n_runs = F.count_if(F.col("pos") == 1).over(Window.partitionBy("topic_id"))
+    n_runs = ranked.where(F.col("pos") == 1).groupBy("topic_id").agg(F.count("*").alias("n_runs"))
     return (
-        ranked.groupBy(*RANKING, "doc_id")
-        .agg(F.min("pos").alias("pos"), F.max(score).alias("score"))
-        .withColumns(signals)
-        .withColumn("n_runs", n_runs)
-        .select(*RANKING, "doc_id", *[(F.col(name) / F.col("n_runs")).alias(name) for name in SIGNALS])
+        ranked.withColumns(signals)
+        .groupBy(*RANKING, "doc_id")
+        .agg(*[F.max(name).alias(name) for name in SIGNALS])
+        .join(materialize(n_runs), "topic_id", "left")
+        .selectExpr(*RANKING, "doc_id", *[f"{name} / n_runs AS {name}" for name in SIGNALS])
     )
 
 
@@ -75,8 +80,8 @@ class RelevanceModel:
         n_systems, has_both = systems.agg(F.count("*"), F.min("low") < F.max("high")).first()
         weights = np.zeros((n_systems + 1, len(SIGNALS)))
         if has_both:
-            regression = LogisticRegression(regParam=_PENALTY, standardization=False, tol=1e-5)
-            fitted = regression.fit(_feature_vectors(examples, systems, n_systems))
+            vectors = materialize(_feature_vectors(examples, systems, n_systems))
+            fitted = _logistic_regression(weights.size).fit(vectors)
             intercept = round(fitted.intercept, _DECIMALS)
             weights = fitted.coefficients.toArray().round(_DECIMALS).reshape(weights.shape)
         else:
@@ -118,6 +123,13 @@ class RelevanceModel:
         return cls(intercept, shared, spark.read.parquet(f"{path}/departures"))
 
 
+def _logistic_regression(n_features: int) -> Estimator:
+    """Newton's method needs a tenth of the passes, but Spark offers it only for narrow vectors."""
+    if n_features <= _NEWTON_FEATURE_LIMIT:
+        return GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=_LAST_STEP)
+    return LogisticRegression(regParam=_PENALTY, standardization=False)
+
+
 def _feature_vectors(examples: DataFrame, systems: DataFrame, n_systems: int) -> DataFrame:
     """One vector per document: the signals summed over runs, then those of each run in turn."""
     silent = F.lit([0.0] * len(SIGNALS))

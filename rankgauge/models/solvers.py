@@ -4,7 +4,7 @@ Spark reduces the scores to a summary per pair of systems. With few enough syste
 is a small matrix and is solved directly. With more, the fit iterates on distributed tables.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankgauge.errors import ConvergenceError
-from rankgauge.operators.systems import PAIR
 from rankgauge.workspace import materialize
 
 DIRECT_SOLVE_LIMIT = 1000
@@ -27,12 +26,15 @@ def few_systems(per_system: DataFrame, limit: int) -> pd.DataFrame | None:
     return fetched.to_pandas().set_index("run_id") if len(fetched) <= limit else None
 
 
-def symmetric_matrix(per_pair: DataFrame, column: str, run_ids: Sequence[str]) -> np.ndarray:
-    """A column with one row per pair of the few ``run_ids`` as a matrix, 0 where there is none."""
-    cells = per_pair.select(*PAIR, column).toArrow().to_pandas()
-    a, b = (pd.Index(run_ids).get_indexer(cells[side]) for side in PAIR)
+def as_matrix(cells: DataFrame, run_ids: pd.Index, value: str | None = None) -> np.ndarray:
+    """Lay out a table whose first two columns are a distinct pair of the few ``run_ids``.
+
+    A cell holds the pair's ``value``, or 1 if no column is named, and 0 for an absent pair.
+    """
+    fetched = cells.toArrow().to_pandas()
+    rows, columns = (run_ids.get_indexer(fetched.iloc[:, side]) for side in (0, 1))
     matrix = np.zeros((len(run_ids), len(run_ids)))
-    matrix[a, b] = matrix[b, a] = cells[column]
+    matrix[rows, columns] = fetched[value] if value else 1
     return matrix
 
 

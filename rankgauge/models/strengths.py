@@ -15,9 +15,9 @@ from rankgauge.functions.rounding import ticks
 from rankgauge.models.solvers import (
     DIRECT_SOLVE_LIMIT,
     TOLERANCE,
+    as_matrix,
     few_systems,
     fixed_point,
-    symmetric_matrix,
 )
 from rankgauge.operators.systems import PAIR, paired_scores, scored_pairs
 from rankgauge.workspace import literal_table, materialize
@@ -42,7 +42,8 @@ def rate_systems(
     systems = few_systems(wins, max(direct_limit, 1))
     if systems is None:
         return _fit_by_iteration(games, materialize(wins), tolerance)
-    strengths = _fit_directly(symmetric_matrix(games, "n_games", systems.index), systems["wins"])
+    n_games = as_matrix(games, systems.index, "n_games")
+    strengths = _fit_directly(n_games + n_games.T, systems["wins"])
     return literal_table(
         scores.sparkSession,
         zip(systems.index, systems["wins"], strengths, strict=True),

@@ -7,7 +7,7 @@ S log S rows for S systems, rather than by comparing every two systems.
 from collections.abc import Iterable, Sequence
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankgauge.functions.distributions import (
@@ -17,13 +17,12 @@ from rankgauge.functions.distributions import (
 )
 from rankgauge.functions.rounding import denoised, rounded, two_decimals
 from rankgauge.metric import FAMILIES, Metric
-from rankgauge.operators.summaries import comparison_table, with_midranks
+from rankgauge.operators.summaries import system_means, with_midranks
 from rankgauge.workspace import literal_table
 
 MetricPair = tuple[Metric, Metric]
 
 METRICS = ["metric_a", "metric_b"]
-COEFFICIENT_OF_METHOD = {"spearman": "spearman", "kendall": "kendall_tau"}
 
 # The most systems for which Kendall's p-value is exact when neither metric has ties.
 KENDALL_EXACT_LIMIT = 33
@@ -56,42 +55,38 @@ def correlate_metrics(scores: DataFrame, pairs: Iterable[MetricPair]) -> DataFra
         [(a.label, b.label) for a, b in pairs],
         "metric_a string, metric_b string",
     )
-    ranks = _rank_systems(scores, list(dict.fromkeys(metric for pair in pairs for metric in pair)))
-    sums = _sum_up(_count_orderings(_side_by_side(ranks, labels)))
-    coefficients = (
-        labels.join(sums, METRICS, "left")
+    involved = list(dict.fromkeys(metric.label for pair in pairs for metric in pair))
+    sums = _sum_up(_count_orderings(_side_by_side(_rank_systems(scores, involved), labels)))
+    return (
+        labels.join(_with_kendall(_with_spearman(sums)), METRICS, "left")
         .fillna(0, ["n_runs", "concordant", "discordant"])
-        .withColumns({"spearman": _spearman(), "kendall_tau": _kendall_tau()})
-    )
-    return coefficients.select(
-        *METRICS,
-        "n_runs",
-        "spearman",
-        _spearman_p().alias("spearman_p"),
-        "concordant",
-        "discordant",
-        "kendall_tau",
-        _kendall_p().alias("kendall_p"),
+        .select(
+            *METRICS,
+            "n_runs",
+            "spearman",
+            "spearman_p",
+            "concordant",
+            "discordant",
+            "kendall_tau",
+            "kendall_p",
+        )
     )
 
 
-def _rank_systems(scores: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+def _rank_systems(scores: DataFrame, labels: list[str]) -> DataFrame:
     """Per system, a map from metric to its standing among the systems."""
     means = (
-        comparison_table(scores, metrics)
-        .dropna()
-        .toDF("run_id", *[metric.label for metric in metrics])
-        .unpivot("run_id", None, "metric", "mean_value")
-    )
-    n_runs = F.count("*").over(Window.partitionBy("metric"))
-    standing = F.struct(
-        (F.col("midrank") - (F.col("n_tied") + 1) / 2).cast("long").alias("n_lower"),
-        (F.col("midrank") - (F.col("n_runs") + 1) / 2).alias("centred"),
-        F.col("n_tied").cast("double").alias("n_tied"),
-    )
+        system_means(scores.where(F.col("metric").isin(labels)))
+        .withColumn("n_metrics", F.count("*").over(Window.partitionBy("run_id")))
+        .where(F.col("n_metrics") == len(labels))
+    )
+    standing = F.expr("""struct(
+        bigint(midrank - (n_tied + 1) / 2) AS n_lower,
+        midrank - (n_runs + 1) / 2 AS centred,
+        double(n_tied) AS n_tied)""")
     return (
         with_midranks(means)
-        .withColumn("n_runs", n_runs)
+        .withColumn("n_runs", F.count("*").over(Window.partitionBy("metric")))
         .groupBy("run_id", "n_runs")
         .agg(F.map_from_entries(F.collect_list(F.struct("metric", standing))).alias("standings"))
     )
@@ -102,7 +97,7 @@ def _side_by_side(ranks: DataFrame, labels: DataFrame) -> DataFrame:
     return (
         ranks.select("n_runs", "standings", F.explode("standings").alias("metric_a", "a"))
         .join(F.broadcast(labels), "metric_a")
-        .select(*METRICS, "n_runs", "a", F.col("standings")[F.col("metric_b")].alias("b"))
+        .selectExpr(*METRICS, "n_runs", "a", "standings[metric_b] AS b")
     )
 
 
@@ -113,22 +108,17 @@ def _count_orderings(systems: DataFrame) -> DataFrame:
     the systems that agree on all higher bits are sorted by ``a``, and each one counts the earlier
     systems whose bit is the opposite of its own. Ties under either metric are never counted.
     """
-    bits = F.sequence(F.lit(0), F.length(F.bin("n_runs")) - 1)
     lower_under_a = (
-        Window.partitionBy("higher_bits", "bit", *METRICS)
+        Window.partitionBy(F.expr("shiftright(b.n_lower, bit + 1)"), "bit", *METRICS)
         .orderBy("a.n_lower")
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     is_set = F.getbit("b.n_lower", "bit") == 1
-    return (
-        systems.withColumn("bit", F.explode(bits))
-        .withColumn("higher_bits", F.expr("shiftright(b.n_lower, bit + 1)"))
-        .withColumns(
-            {
-                "concordant": F.when(is_set, F.count_if(~is_set).over(lower_under_a)),
-                "discordant": F.when(~is_set, F.count_if(is_set).over(lower_under_a)),
-            }
-        )
+    return systems.selectExpr("*", "explode(sequence(0, length(bin(n_runs)) - 1)) AS bit").withColumns(
+        {
+            "concordant": F.when(is_set, F.count_if(~is_set).over(lower_under_a)).otherwise(0),
+            "discordant": F.when(is_set, 0).otherwise(F.count_if(is_set).over(lower_under_a)),
+        }
     )
 
 
@@ -137,54 +127,54 @@ def _sum_up(orderings: DataFrame) -> DataFrame:
 
     A sum over groups of t tied systems is taken over the systems, with each term divided by t.
     """
-    per_system = {"products": F.col("a.centred") * F.col("b.centred")}
+    per_system = {"products": "a.centred * b.centred"}
     for side in "ab":
-        tied = F.col(f"{side}.n_tied")
+        t = f"{side}.n_tied"
         per_system |= {
-            f"squares_{side}": F.pow(f"{side}.centred", 2),
-            f"tied_pairs_{side}": (tied - 1) / 2,
-            f"tied_triples_{side}": (tied - 1) * (tied - 2),
-            f"tied_variance_{side}": (tied - 1) * (2 * tied + 5),
+            f"squares_{side}": f"pow({side}.centred, 2)",
+            f"tied_pairs_{side}": f"({t} - 1) / 2",
+            f"tied_triples_{side}": f"({t} - 1) * ({t} - 2)",
+            f"tied_variance_{side}": f"({t} - 1) * (2 * {t} + 5)",
         }
-    once = F.col("bit") == 0
     return orderings.groupBy(*METRICS, "n_runs").agg(
         F.sum("concordant").alias("concordant"),
         F.sum("discordant").alias("discordant"),
-        *[F.sum(F.when(once, term)).alias(name) for name, term in per_system.items()],
+        *[F.expr(f"sum({term}) FILTER (WHERE bit = 0) AS {name}") for name, term in per_system.items()],
     )
 
 
-def _spearman() -> Column:
-    return F.expr("try_divide(products, sqrt(squares_a * squares_b))")
-
-
-def _spearman_p() -> Column:
-    rho, freedom = F.col("spearman"), F.col("n_runs") - 2
-    t = F.when(F.abs(rho) >= 1, float("inf")).otherwise(rho * F.sqrt(freedom / (1 - rho * rho)))
-    return student_two_sided(t, freedom)
-
-
-def _kendall_tau() -> Column:
-    n_pairs = F.col("n_runs") * (F.col("n_runs") - 1) / 2
-    untied = (n_pairs - F.col("tied_pairs_a")) * (n_pairs - F.col("tied_pairs_b"))
-    return F.try_divide(F.col("concordant") - F.col("discordant"), F.sqrt(untied))
+def _with_spearman(sums: DataFrame) -> DataFrame:
+    t = "if(abs(spearman) >= 1, double('inf'), spearman * sqrt(freedom / (1 - spearman * spearman)))"
+    return (
+        sums.selectExpr(
+            "*",
+            "try_divide(products, sqrt(squares_a * squares_b)) AS spearman",
+            "n_runs - 2 AS freedom",
+        )
+        .withColumn("t", F.expr(t))
+        .withColumn("spearman_p", student_two_sided("t", "freedom"))
+    )
 
 
-def _kendall_p() -> Column:
-    n = F.col("n_runs").cast("double")
-    rarer = F.least("concordant", "discordant")
-    is_exact = (F.col("tied_pairs_a") + F.col("tied_pairs_b") == 0) & (
-        (n <= KENDALL_EXACT_LIMIT) | (rarer <= 1)
-    )
-    variance = (
-        (n * (n - 1) * (2 * n + 5) - F.col("tied_variance_a") - F.col("tied_variance_b")) / 18
-        + 2 * F.col("tied_pairs_a") * F.col("tied_pairs_b") / (n * (n - 1))
-        + F.col("tied_triples_a") * F.col("tied_triples_b") / (9 * n * (n - 1) * (n - 2))
+def _with_kendall(sums: DataFrame) -> DataFrame:
+    untied = "(n * (n - 1) / 2 - tied_pairs_a) * (n * (n - 1) / 2 - tied_pairs_b)"
+    variance = """(n * (n - 1) * (2 * n + 5) - tied_variance_a - tied_variance_b) / 18
+        + try_divide(2 * tied_pairs_a * tied_pairs_b, n * (n - 1))
+        + try_divide(tied_triples_a * tied_triples_b, 9 * n * (n - 1) * (n - 2))"""
+    is_exact = f"tied_pairs_a + tied_pairs_b = 0 AND (n <= {KENDALL_EXACT_LIMIT} OR rarer <= 1)"
+    p_value = (
+        F.when(F.isnull("kendall_tau"), None)
+        .when(F.expr(is_exact), F.least(2 * inversions_at_most("n", "rarer"), F.lit(1.0)))
+        .otherwise(normal_two_sided("z"))
     )
     return (
-        F.when(F.isnull("kendall_tau"), None)
-        .when(is_exact, F.least(2 * inversions_at_most(n, rarer), F.lit(1.0)))
-        .otherwise(normal_two_sided((F.col("concordant") - F.col("discordant")) / F.sqrt(variance)))
+        sums.selectExpr("*", "double(n_runs) AS n", "least(concordant, discordant) AS rarer")
+        .selectExpr(
+            "*",
+            f"try_divide(concordant - discordant, sqrt({untied})) AS kendall_tau",
+            f"try_divide(concordant - discordant, sqrt({variance})) AS z",
+        )
+        .withColumn("kendall_p", p_value)
     )
 
 
@@ -210,16 +200,12 @@ def correlation_matrix(
     scores: DataFrame, rows: Sequence[Metric], columns: Sequence[Metric]
 ) -> DataFrame:
     """One row per ``method`` and row metric, one column per column metric, to 2 decimals."""
-    cells = (
+    return (
         correlate_metrics(scores, product(rows, columns))
-        .select(*METRICS, *[F.col(c).alias(method) for method, c in COEFFICIENT_OF_METHOD.items()])
-        .unpivot(METRICS, None, "method", "coefficient")
-    )
-    return cells.groupBy("method", F.col("metric_a").alias("row_metric")).agg(
-        *[
-            two_decimals(F.max(F.when(F.col("metric_b") == metric.label, F.col("coefficient")))).alias(
-                metric.column
-            )
-            for metric in columns
-        ]
+        .withColumnRenamed("kendall_tau", "kendall")
+        .unpivot(METRICS, ["spearman", "kendall"], "method", "coefficient")
+        .groupBy("method", "metric_a")
+        .pivot("metric_b", [metric.label for metric in columns])
+        .agg(F.max(two_decimals(F.col("coefficient"))))
+        .toDF("method", "row_metric", *[metric.column for metric in columns])
     )

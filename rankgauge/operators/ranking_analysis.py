@@ -1,4 +1,4 @@
-"""Look inside a system's average precision: along recall, and across tied scores."""
+"""Views of a ranking beyond its scores at fixed depths: uncut, along recall and across ties."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,15 +11,44 @@ from rankgauge.operators.judgments import (
     with_grades,
     with_relevant_count,
 )
-from rankgauge.operators.rankings import top_results, valid_results
+from rankgauge.operators.rankings import score_order, top_results, valid_results
 from rankgauge.operators.scoring import hits_so_far, measures_by_depth, scoring_rows
-from rankgauge.operators.skew import first_rows
+from rankgauge.operators.skew import first_rows, lookup_join, number_rows
 from rankgauge.schema import RANKING
 from rankgauge.workspace import materialize
 
 RECALL_LEVELS = range(0, 101, 10)
 
 
+def score_without_depth(runs: DataFrame, qrels: DataFrame) -> DataFrame:
+    """Three measures of each whole ranking, all 0 if it has no hit.
+
+    ``reciprocal_rank``  one over the position of the first hit
+    ``r_precision``      precision at R, the topic's number of relevant documents
+    ``bpref``            how seldom hits come after results that were judged not relevant
+                         (Buckley and Voorhees, 2004); unjudged results play no part in it
+    """
+    grades = document_grades(qrels)
+    totals = grades.groupBy("topic_id").agg(
+        F.count_if(is_hit()).alias("n_relevant"), F.count_if(~is_hit()).alias("n_rejected")
+    )
+    graded = with_grades(valid_results(runs).select(*RANKING, "doc_id", "score"), grades)
+    numbered = number_rows(
+        graded, RANKING, score_order(), running_counts={"misses": F.col("judged") & ~is_hit()}
+    )
+    pos, most_misses = F.col("pos"), F.least("n_relevant", "n_rejected")
+    share = F.when(is_hit(), 1 / F.col("n_relevant")).otherwise(0.0)
+    return (
+        lookup_join(numbered.where(is_hit() | (pos == 1)), totals, ["topic_id"], "left")
+        .groupBy(*RANKING)
+        .agg(
+            F.max(F.when(is_hit(), 1 / pos).otherwise(0.0)).alias("reciprocal_rank"),
+            F.sum(F.when(pos <= F.col("n_relevant"), share).otherwise(0.0)).alias("r_precision"),
+            F.sum(share * (1 - ratio(F.least("misses", most_misses), most_misses))).alias("bpref"),
+        )
+    )
+
+
 def interpolated_precision(
     runs: DataFrame, qrels: DataFrame, depth: int = MAIN_METRIC.depth
 ) -> DataFrame:

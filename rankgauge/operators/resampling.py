@@ -7,25 +7,31 @@ seed and scores give the same result on any cluster. Scores are read several tim
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rankgauge.functions import kernels
 from rankgauge.functions.rounding import TICKS_PER_UNIT, denoised
+from rankgauge.operators.skew import shuffle_partitions
 from rankgauge.operators.systems import METRIC_PAIR, paired_scores, scored_pairs
 from rankgauge.workspace import materialize
 
 TOPICS_PER_BLOCK = 4096
 
 _SYSTEM = ["metric", "run_id"]
-_PAIRS_PER_TILE = 64
+_PAIRS_PER_TILE = 32
 _LANES = 32
 
 
-def _dealt(n_groups: int, *columns: str) -> Column:
+def _dealt(n_groups: Column | int, *columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(n_groups))
 
 
+def _one_task_each(rows: DataFrame, *block: str) -> GroupedData:
+    """Group into blocks. They are small but costly, so Spark must not merge their partitions."""
+    return rows.repartition(shuffle_partitions(rows), *block).groupBy(*block)
+
+
 def _add_up_blocks(partial_sums: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key and replicate with its ``total`` over all blocks.
 
@@ -61,15 +67,11 @@ def bootstrap_intervals(
             (F.min("value") == F.max("value")).alias("is_constant"),
         )
     )
-    n_blocks = F.ceil(F.col("n_topics") / topics_per_block)
-    partial_sums = (
-        scores.join(systems, _SYSTEM)
-        .select(*_SYSTEM, F.pmod(F.xxhash64("topic_id"), n_blocks).alias("block"), "topic_id", "value")
-        .groupBy(*_SYSTEM, "block")
-        .applyInPandas(
-            lambda key, block: kernels.resampled_sums(key, block, replicates, seed),
-            "metric string, run_id string, sums array<double>",
-        )
+    block = _dealt(F.ceil(F.col("n_topics") / topics_per_block), "topic_id").alias("block")
+    dealt = scores.join(systems, _SYSTEM, "left").select(*_SYSTEM, block, "topic_id", "value")
+    partial_sums = _one_task_each(dealt, *_SYSTEM, "block").applyInPandas(
+        lambda key, rows: kernels.resampled_sums(key, rows, replicates, seed),
+        "metric string, run_id string, sums array<double>",
     )
     tail = (1 - confidence) / 2
     bounds = (
@@ -98,22 +100,20 @@ def randomization_tests(
     The standard error of ``p_value`` is at most 0.5 / sqrt(replicates). It is null, like
     ``mean_difference``, for a pair without common topics.
     """
-    size = scores.agg(*[F.count_distinct(name).alias(name) for name in [*_SYSTEM, "topic_id"]]).first()
-    n_pairs = size.metric * size.run_id * (size.run_id - 1) // 2
     differences = paired_scores(scores).select(*METRIC_PAIR, "topic_id", "difference")
     observed = materialize(
         differences.groupBy(*METRIC_PAIR).agg(
             F.count("*").alias("n_topics"), F.sum("difference").alias("observed")
         )
     )
-    partial_sums = (
-        differences.withColumn("tile", _dealt(1 + n_pairs // _PAIRS_PER_TILE, *METRIC_PAIR))
-        .withColumn("block", _dealt(1 + size.topic_id // topics_per_block, "topic_id"))
-        .groupBy("tile", "block")
-        .applyInPandas(
-            lambda key, tile: kernels.sign_flipped_sums(key, tile, replicates, seed),
-            "metric string, run_a string, run_b string, sums array<double>",
-        )
+    n_tiles = 1 + observed.count() // _PAIRS_PER_TILE
+    n_blocks = 1 + scores.select("topic_id").distinct().count() // topics_per_block
+    dealt = differences.withColumns(
+        {"tile": _dealt(n_tiles, *METRIC_PAIR), "block": _dealt(n_blocks, "topic_id")}
+    )
+    partial_sums = _one_task_each(dealt, "tile", "block").applyInPandas(
+        lambda key, rows: kernels.sign_flipped_sums(key, rows, replicates, seed),
+        "metric string, run_a string, run_b string, sums array<double>",
     )
     # Differences are whole ticks, so sums within half a tick of each other are equal.
     is_as_extreme = F.abs("total") >= F.abs("observed") - 0.5 / TICKS_PER_UNIT

@@ -16,70 +16,44 @@ from rankgauge.functions.distributions import (
     upper_tail,
 )
 from rankgauge.functions.rounding import ticks
-from rankgauge.operators.systems import METRIC_PAIR
+from rankgauge.operators.systems import METRIC_PAIR, paired_scores
 
 # The most topics for which p-values are exact: always, and when no difference is zero or tied.
 EXACT_LIMIT = 13
 UNTIED_EXACT_LIMIT = 50
 
+# With no more scores than this in all, each pair is a single band, which saves two shuffles.
+SINGLE_BAND_LIMIT = 1_000_000
+
 _BAND_BITS = 20
 
+# Twice the mean rank of each difference, which is whole: the first plus the last rank of its tie.
+_DOUBLED_RANKS = """transform(sequence(1, int(n_nonzero)), r ->
+    array_max(filter(sequence(1, r), s -> s = 1 OR getbit(tie_ends, s - 1) = 1))
+    + array_min(filter(sequence(r, int(n_nonzero)), e -> getbit(tie_ends, e) = 1)))"""
+
 
-def signed_rank_tests(differences: DataFrame) -> DataFrame:
-    """Test each pair's ``difference`` values. Zeros are dropped and ties share their mean rank.
+def signed_rank_tests(scores: DataFrame, single_band_limit: int = SINGLE_BAND_LIMIT) -> DataFrame:
+    """Test each pair with common topics. Zero differences are dropped and ties share their rank.
 
     ``w_plus`` and ``w_minus`` are the rank sums of the positive and negative differences and
     ``w_stat`` is the smaller one. ``w_p`` is two-sided; ``w_p_greater`` and ``w_p_less`` test
     that ``run_a`` is better, or worse. All are null if every difference is zero.
     """
-    sums = _rank_sums(_rank_within_bands(_count_sizes(differences)))
-    n = F.col("n_nonzero").cast("double")
-    variance = n * (n + 1) * (2 * n + 1) / 24 - F.col("tie_term") / 48
-    is_untied = (F.col("tie_term") == 0) & (F.col("n_nonzero") == F.col("n_topics"))
-    is_small = (F.col("n_topics") <= EXACT_LIMIT) & (n > 0)
-
-    def at_most(rank_sum: Column, z: Column) -> Column:
-        return F.coalesce(
-            F.when(is_untied, share_at_most(F.col("untied_shares"), rank_sum)),
-            share_at_most(F.col("doubled_shares"), 2 * rank_sum),
-            upper_tail(-z, F.col("normal_p")),
-        )
-
-    # The distribution is symmetric: a large positive sum is as likely as a small negative one.
-    tails = {
-        "w_p_less": at_most(F.col("w_plus"), F.col("z")),
-        "w_p_greater": at_most(F.col("w_minus"), -F.col("z")),
-    }
-    return (
-        sums.join(F.broadcast(_untied_distributions(sums.sparkSession)), "n_nonzero", "left")
-        .withColumns(
-            {
-                "w_minus": n * (n + 1) / 2 - F.col("w_plus"),
-                "z": F.try_divide(F.col("w_plus") - n * (n + 1) / 4, F.sqrt(variance)),
-                "doubled_shares": F.when(is_small, subset_sum_shares(_doubled_ranks())),
-            }
-        )
-        .withColumn("normal_p", normal_two_sided(F.col("z")))
-        .withColumns(tails)
-        .select(
-            *METRIC_PAIR,
-            "n_topics",
-            "n_nonzero",
-            "w_plus",
-            "w_minus",
-            F.least("w_plus", "w_minus").alias("w_stat"),
-            F.when(n > 0, 2 * F.least(F.lit(0.5), "w_p_less", "w_p_greater")).alias("w_p"),
-            "w_p_greater",
-            "w_p_less",
-        )
-    )
+    differences, band = paired_scores(scores), F.shiftright("size", _BAND_BITS)
+    if scores.count() <= single_band_limit:
+        differences, band = differences.repartition(*METRIC_PAIR), F.lit(0)
+    sizes = _count_sizes(differences).withColumn("band", band)
+    return _with_p_values(_rank_sums(_rank_within_bands(sizes)))
 
 
 def _count_sizes(differences: DataFrame) -> DataFrame:
     """One row per pair and absolute difference."""
     difference = F.col("difference")
-    return differences.groupBy(F.abs(ticks(difference)).alias("size"), *METRIC_PAIR).agg(
-        F.count("*").alias("n_topics"), F.count_if(difference > 0).alias("n_positive")
+    return differences.groupBy(*METRIC_PAIR, F.abs(ticks(difference)).alias("size")).agg(
+        F.count("*").alias("n_topics"),
+        F.count_if(difference != 0).alias("n_nonzero"),
+        F.count_if(difference > 0).alias("n_positive"),
     )
 
 
@@ -88,71 +62,82 @@ def _nonzero_below(group: list[str], order: str) -> Column:
     return F.coalesce(F.sum("n_nonzero").over(earlier), F.lit(0))
 
 
-def _rank_within_bands(sizes: DataFrame) -> DataFrame:
-    """One row per pair and band, ranked as if the band stood alone.
+def _tie_ends(bits: str, shift: str) -> Column:
+    """Bit r is set if a run of equal sizes ends at rank r, for the ranks an exact test can need."""
+    shifted = f"if({shift} <= {EXACT_LIMIT}, shiftleft({bits}, int({shift})), 0)"
+    return F.bit_or(F.expr(shifted)).alias("tie_ends")
 
-    Bit r of ``tie_ends`` is set if a run of equal sizes ends at rank r. It covers only the few
-    ranks that an exact test can need.
-    """
-    tied, below = F.col("n_nonzero"), F.col("below")
-    last_rank = below + tied
+
+def _rank_within_bands(sizes: DataFrame) -> DataFrame:
+    """One row per pair and band, ranked as if the band stood alone."""
     return (
-        sizes.withColumns(
-            {
-                "band": F.shiftright("size", _BAND_BITS),
-                "n_nonzero": F.when(F.col("size") > 0, F.col("n_topics")).otherwise(0),
-            }
-        )
-        .withColumn("below", _nonzero_below(["band", *METRIC_PAIR], "size"))
+        sizes.withColumn("below", _nonzero_below(["band", *METRIC_PAIR], "size"))
         .groupBy("band", *METRIC_PAIR)
         .agg(
-            F.sum("n_topics").alias("n_topics"),
-            F.sum(tied).alias("n_nonzero"),
-            F.sum("n_positive").alias("n_positive"),
-            F.sum(F.col("n_positive") * (below + (tied + 1) / 2)).alias("w_plus"),
-            F.sum(F.pow(tied, 3) - tied).alias("tie_term"),
-            F.bit_or(_shifted_if_small(F.lit(1), last_rank)).alias("tie_ends"),
+            *[F.sum(name).alias(name) for name in ("n_topics", "n_nonzero", "n_positive")],
+            F.expr("sum(n_positive * (below + (n_nonzero + 1) / 2))").alias("w_plus"),
+            F.expr("sum(pow(n_nonzero, 3) - n_nonzero)").alias("tie_term"),
+            _tie_ends("1", "below + n_nonzero"),
         )
     )
 
 
 def _rank_sums(bands: DataFrame) -> DataFrame:
     """One row per pair, with each band's ranks moved up past the bands below it."""
-    below = F.col("below")
-    w_plus = F.sum(F.col("w_plus") + F.col("n_positive") * below.cast("double"))
     return (
         bands.withColumn("below", _nonzero_below(METRIC_PAIR, "band"))
         .groupBy(*METRIC_PAIR)
         .agg(
-            F.sum("n_topics").alias("n_topics"),
-            F.sum("n_nonzero").alias("n_nonzero"),
-            F.when(F.sum("n_nonzero") > 0, w_plus).alias("w_plus"),
-            F.sum("tie_term").alias("tie_term"),
-            F.bit_or(_shifted_if_small(F.col("tie_ends"), below)).alias("tie_ends"),
+            *[F.sum(name).alias(name) for name in ("n_topics", "n_nonzero", "tie_term")],
+            F.expr("sum(w_plus + n_positive * double(below)) FILTER (WHERE n_nonzero > 0) AS w_plus"),
+            _tie_ends("tie_ends", "below"),
         )
     )
 
 
-def _shifted_if_small(bits: Column, ranks: Column) -> Column:
-    return F.when(ranks <= EXACT_LIMIT, F.call_function("shiftleft", bits, ranks.cast("int")))
+def _with_p_values(sums: DataFrame) -> DataFrame:
+    """Exact tails where the limits allow, else normal ones without continuity correction."""
+    total = "double(n_nonzero) * (n_nonzero + 1) / 2"
+    variance = f"{total} * (2 * n_nonzero + 1) / 12 - tie_term / 48"
+    is_untied = F.expr("tie_term = 0 AND n_nonzero = n_topics")
 
+    def at_most(rank_sum: str, z: Column) -> Column:
+        return F.coalesce(
+            F.when(is_untied, share_at_most("untied_shares", rank_sum)),
+            share_at_most("doubled_shares", f"2 * {rank_sum}"),
+            upper_tail(-z, F.col("normal_p")),
+        )
 
-def _doubled_ranks() -> Column:
-    """Twice the mean rank of every difference, which is always whole, from ``tie_ends``."""
-    ranks = F.sequence(F.lit(1), F.col("n_nonzero").cast("int"))
-    ends = F.filter(ranks, lambda rank: F.getbit("tie_ends", rank) == 1)
-
-    def first_plus_last(rank: Column) -> Column:
-        previous_end = F.array_max(F.filter(ends, lambda end: end < rank))
-        own_end = F.array_min(F.filter(ends, lambda end: end >= rank))
-        return F.coalesce(previous_end, F.lit(0)) + 1 + own_end
-
-    return F.transform(ranks, first_plus_last)
+    return (
+        sums.join(F.broadcast(_untied_distributions(sums.sparkSession)), "n_nonzero", "left")
+        .selectExpr(
+            "*",
+            f"{total} - w_plus AS w_minus",
+            f"try_divide(w_plus - {total} / 2, sqrt({variance})) AS z",
+            f"if(n_topics <= {EXACT_LIMIT} AND n_nonzero > 0, {_DOUBLED_RANKS}, NULL) AS doubled",
+        )
+        .withColumns({"normal_p": normal_two_sided("z"), "doubled_shares": subset_sum_shares("doubled")})
+        # The distribution is symmetric: a large positive sum is as likely as a small negative one.
+        .withColumns(
+            {"w_p_less": at_most("w_plus", F.col("z")), "w_p_greater": at_most("w_minus", -F.col("z"))}
+        )
+        .selectExpr(
+            *METRIC_PAIR,
+            "n_topics",
+            "n_nonzero",
+            "w_plus",
+            "w_minus",
+            "least(w_plus, w_minus) AS w_stat",
+            "if(n_nonzero > 0, 2 * least(0.5d, w_p_less, w_p_greater), NULL) AS w_p",
+            "w_p_greater",
+            "w_p_less",
+        )
+    )
 
 
 def _untied_distributions(spark: SparkSession) -> DataFrame:
     """The exact distribution for each number of untied differences: 50 rows."""
-    ranks = F.sequence(F.lit(1), F.col("id").cast("int"))
     return spark.range(1, UNTIED_EXACT_LIMIT + 1, numPartitions=1).select(
-        F.col("id").alias("n_nonzero"), subset_sum_shares(ranks).alias("untied_shares")
+        F.col("id").alias("n_nonzero"),
+        subset_sum_shares("sequence(1, int(id))").alias("untied_shares"),
     )

@@ -24,8 +24,8 @@ VERDICT_COLUMNS = ["t_stat", "t_p", "t_significant", "w_stat", "w_p", "w_signifi
 _PREFIX_OF_TEST = {"t": "t", "wilcoxon": "w"}
 
 
-def t_tests(differences: DataFrame) -> DataFrame:
-    """The two-sided paired t-test of each pair's ``difference`` values.
+def t_tests(scores: DataFrame) -> DataFrame:
+    """The two-sided paired t-test of each pair with common topics.
 
     ``t_stat`` and ``t_p`` are null with fewer than two topics or nothing but zeros. Any other
     constant difference gives an infinite statistic and a p-value of 0.
@@ -37,7 +37,8 @@ def t_tests(differences: DataFrame) -> DataFrame:
         .when(lowest != 0, lowest * float("inf"))
     )
     return (
-        differences.groupBy(*METRIC_PAIR)
+        paired_scores(scores)
+        .groupBy(*METRIC_PAIR)
         .agg(
             F.count("*").alias("n_topics"),
             F.avg("difference").alias("mean_difference"),
@@ -45,8 +46,8 @@ def t_tests(differences: DataFrame) -> DataFrame:
             F.min("difference").alias("lowest"),
             F.max("difference").alias("highest"),
         )
-        .select(*METRIC_PAIR, n, mean, statistic.alias("t_stat"))
-        .withColumn("t_p", student_two_sided(F.col("t_stat"), n - 1))
+        .withColumns({"t_stat": statistic, "freedom": n - 1})
+        .select(*METRIC_PAIR, n, mean, "t_stat", student_two_sided("t_stat", "freedom").alias("t_p"))
     )
 
 
@@ -58,8 +59,7 @@ def compare_systems(
 
     A pair without common topics keeps its row, with null statistics. Nothing is rounded.
     """
-    differences = paired_scores(scores)
-    first, *others = (test(differences) for test in tests)
+    first, *others = (test(scores) for test in tests)
     compared = scored_pairs(scores).join(first, METRIC_PAIR, "left")
     for results in others:
         compared = compared.join(results.drop("n_topics"), METRIC_PAIR, "left")
@@ -87,11 +87,36 @@ def with_bonferroni_verdicts(compared: DataFrame, alpha: float = ALPHA) -> DataF
     columns = {}
     for test in _PREFIX_OF_TEST.values():
         p = F.col(f"{test}_p")
-        columns[f"{test}_p_adjusted"] = F.when(p.isNotNull(), F.least(p * n_pairs, F.lit(1.0)))
+        columns[f"{test}_p_adjusted"] = _capped(p * n_pairs, p)
         columns[f"{test}_significant"] = _holds(p <= alpha / n_pairs)
     return compared.withColumns(columns)
 
 
+def with_stepwise_corrections(compared: DataFrame, p_value: str = "t_p") -> DataFrame:
+    """Add two corrections of a p-value that reject more than Bonferroni's at the same alpha.
+
+    ``holm_p`` still bounds the chance of any false finding (Holm, 1979), and ``fdr_p`` the expected
+    share of false ones (Benjamini and Hochberg, 1995). An undefined p-value counts as a pair.
+    """
+    p = F.col(p_value)
+    ascending = Window.partitionBy("metric").orderBy(p.asc_nulls_last(), *PAIR)
+    n_pairs, step = F.col("_n_pairs"), F.col("_step")
+    adjusted = {
+        "holm_p": F.max(p * (n_pairs - step + 1)).over(ascending),
+        "fdr_p": F.min(p * n_pairs / step).over(Window.partitionBy("metric").orderBy(step.desc())),
+    }
+    return (
+        compared.withColumn("_step", F.row_number().over(ascending))
+        .withColumn("_n_pairs", F.count("*").over(Window.partitionBy("metric")))
+        .withColumns({name: _capped(value, p) for name, value in adjusted.items()})
+        .drop("_step", "_n_pairs")
+    )
+
+
+def _capped(adjusted: Column, p: Column) -> Column:
+    return F.when(p.isNotNull(), F.least(adjusted, F.lit(1.0)))
+
+
 def count_significant(verdicts: DataFrame, metrics: Sequence[Metric], decimals: int) -> DataFrame:
     """Per metric, the number of pairs and how many each test calls significant, also in percent."""
     tests = _PREFIX_OF_TEST.values()
@@ -192,21 +217,20 @@ def p_value_cells(compared: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def significant_wins(compared: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """The ``winner`` and ``loser`` of each pair that the t-test tells apart."""
+    """The ``winner`` and ``loser`` of each pair that one metric's t-tests tell apart."""
     a_wins = F.col("mean_difference") > 0
     return compared.where(F.col("t_p") < alpha).select(
-        "metric",
         F.when(a_wins, F.col("run_a")).otherwise(F.col("run_b")).alias("winner"),
         F.when(a_wins, F.col("run_b")).otherwise(F.col("run_a")).alias("loser"),
     )
 
 
 def with_win_counts(per_system: DataFrame, wins: DataFrame) -> DataFrame:
-    """Add ``n_beaten``, the systems that a system beats, and ``n_beaten_by``."""
+    """Add ``n_beaten``, the number of systems that a system beats, and ``n_beaten_by``."""
+    won = F.col("side") == "winner"
     counts = (
-        _both_ways(wins, run_id=("winner", "loser"), won=(F.lit(True), F.lit(False)))
-        .groupBy("metric", "run_id")
-        .agg(F.count_if("won").alias("n_beaten"), F.count_if(~F.col("won")).alias("n_beaten_by"))
+        wins.unpivot([], ["winner", "loser"], "side", "run_id")
+        .groupBy("run_id")
+        .agg(F.count_if(won).alias("n_beaten"), F.count_if(~won).alias("n_beaten_by"))
     )
-    joined = per_system.join(counts, ["metric", "run_id"], "left")
-    return joined.fillna(0, ["n_beaten", "n_beaten_by"])
+    return per_system.join(counts, "run_id", "left").fillna(0, ["n_beaten", "n_beaten_by"])

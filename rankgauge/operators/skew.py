@@ -18,7 +18,8 @@ _DEFAULT_SPLIT_ROWS = 50_000
 _PROBES_PER_LARGE_GROUP = 50
 
 
-def _shuffle_partitions(table: DataFrame) -> int:
+def shuffle_partitions(table: DataFrame) -> int:
+    """Into how many partitions the table's session shuffles."""
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -29,7 +30,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     of ``rows``. It does the latter only when both sides come straight from a shuffle, which an
     aggregate on the join keys does not; ``coalesce`` makes it shuffle the lookup afresh.
     """
-    return rows.join(lookup.coalesce(_shuffle_partitions(rows)), list(on), how)
+    return rows.join(lookup.coalesce(shuffle_partitions(rows)), list(on), how)
 
 
 def first_rows(
@@ -79,7 +80,7 @@ def _oversized_groups(rows: DataFrame, group: Sequence[str]) -> list[int]:
     """
     min_rows = int(rows.sparkSession.conf.get(SPLIT_ROWS_SETTING, str(_DEFAULT_SPLIT_ROWS)))
     rate = min(1.0, _PROBES_PER_LARGE_GROUP / min_rows)
-    most = 2 * _shuffle_partitions(rows)
+    most = 2 * shuffle_partitions(rows)
     sizes = (
         rows.select(F.xxhash64(*group).alias("key"))
         .sample(rate, seed=0)
@@ -114,7 +115,7 @@ def _count_in_slices(
     """
     sliced = materialize(
         rows.withColumns({"_group": F.struct(*group), "_split": F.spark_partition_id()})
-        .repartitionByRange(2 * _shuffle_partitions(rows), *group, *order, "_split")
+        .repartitionByRange(2 * shuffle_partitions(rows), *group, *order, "_split")
         .withColumn("_slice", F.spark_partition_id())
         .drop("_split")
     )

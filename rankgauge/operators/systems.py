@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankgauge.functions.rounding import denoised
+from rankgauge.operators.rankings import valid_results
+from rankgauge.schema import RANKING
+from rankgauge.workspace import materialize
 
 PAIR = ["run_a", "run_b"]
 METRIC_PAIR = ["metric", *PAIR]
@@ -58,17 +61,34 @@ def scored_pairs(scores: DataFrame) -> DataFrame:
     return system_pairs(scores.select("metric", "run_id").distinct(), within=["metric"])
 
 
+def on_common_topics(per_ranking: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Rows that stand for one ranking each, side by side for two systems on the same topic."""
+    shared = [*within, "topic_id"]
+    sides = _as_side(per_ranking, "a", shared).join(_as_side(per_ranking, "b", shared), shared)
+    return sides.where(F.col("run_a") < F.col("run_b"))
+
+
 def paired_scores(scores: DataFrame) -> DataFrame:
     """Two systems' scores side by side on each topic that both answered.
 
     ``difference`` is ``value_a`` minus ``value_b``, freed of noise so that equal scores tie.
     """
-    shared = ["metric", "topic_id"]
+    paired = on_common_topics(scores, within=["metric"])
+    return paired.withColumn("difference", denoised(F.col("value_a") - F.col("value_b")))
+
+
+def topic_overlap(runs: DataFrame) -> DataFrame:
+    """For each two systems, how many topics both answered and how many only one of them did.
+
+    A paired test sees only ``n_common`` topics, so this tells how much each comparison leaves out.
+    """
+    answered = materialize(valid_results(runs).select(*RANKING).distinct())
+    common = on_common_topics(answered).groupBy(*PAIR).agg(F.count("*").alias("n_common"))
     return (
-        _as_side(scores, "a", shared)
-        .join(_as_side(scores, "b", shared), shared)
-        .where(F.col("run_a") < F.col("run_b"))
-        .withColumn("difference", denoised(F.col("value_a") - F.col("value_b")))
+        system_pairs(answered.groupBy("run_id").agg(F.count("*").alias("n")))
+        .join(common, PAIR, "left")
+        .fillna(0)
+        .selectExpr(*PAIR, "n_common", "n_a - n_common AS only_a", "n_b - n_common AS only_b")
     )
 
 

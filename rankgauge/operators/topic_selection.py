@@ -1,9 +1,11 @@
 """Choose a few topics that stand in for all of them."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankgauge.functions.rounding import denoised, ratio
+from rankgauge.functions.rounding import denoised
+from rankgauge.operators.systems import number_systems
 from rankgauge.workspace import literal_table, materialize
 
 
@@ -12,35 +14,41 @@ def choose_topics(scores: DataFrame, count: int) -> DataFrame:
 
     ``scores`` holds one metric. The result has the ``topic_id`` added at each ``step`` and the
     ``squared_error`` over all systems after it; a system with none of the topics is estimated at
-    0. A candidate changes the error only of the systems that answered it, so each step is one
-    aggregation of the scores, from which only the winner is fetched.
+    0. Scores are gathered by topic once. Each step is then a scan without a shuffle, which carries
+    two numbers per system in and only the winning topic out.
     """
-    chosen: list[str] = []
+    systems = materialize(number_systems(scores.groupBy("run_id").agg(F.avg("value").alias("mean"))))
+    n_systems, error = systems.agg(F.count("*"), F.sum(F.pow("mean", 2))).first()
+    answer = F.struct((F.col("system_no") - 1).alias("system"), "value", "mean")
+    candidates = materialize(
+        scores.join(systems, "run_id", "left")
+        .groupBy("topic_id")
+        .agg(F.sort_array(F.collect_list(answer)).alias("answers"))
+    )
+    sums, counts = np.zeros(n_systems), np.zeros(n_systems)
     steps = []
     for step in range(1, count + 1):
-        is_chosen = F.col("topic_id").isin(chosen)
-        systems = materialize(
-            scores.groupBy("run_id")
-            .agg(
-                F.avg("value").alias("full_mean"),
-                F.sum(F.when(is_chosen, F.col("value")).otherwise(0.0)).alias("chosen_sum"),
-                F.count_if(is_chosen).alias("n_chosen"),
-            )
-            .withColumn("error", (ratio("chosen_sum", "n_chosen") - F.col("full_mean")) ** 2)
-        )
-        estimate = (F.col("chosen_sum") + F.col("value")) / (F.col("n_chosen") + 1)
-        error_so_far = systems.agg(F.sum("error")).scalar()
         best = (
-            scores.where(~is_chosen)
-            .join(systems, "run_id", "left")
-            .groupBy("topic_id")
-            .agg(F.sum((estimate - F.col("full_mean")) ** 2 - F.col("error")).alias("change"))
-            .select("topic_id", denoised(error_so_far + F.col("change")).alias("squared_error"))
+            candidates.withColumns({"sums": F.lit(sums), "counts": F.lit(counts)})
+            .select("topic_id", "answers", (_change_in_error() + error).alias("error"))
+            .withColumn("squared_error", denoised(F.col("error")))
             .orderBy("squared_error", "topic_id")
             .first()
         )
         if best is None:
             break
-        chosen.append(best.topic_id)
-        steps.append((step, *best))
-    return literal_table(scores.sparkSession, steps, "step int, topic_id string, squared_error double")
+        steps.append((step, best.topic_id, best.squared_error))
+        candidates, error = candidates.where(F.col("topic_id") != best.topic_id), best.error
+        for system, value, _ in best.answers:
+            sums[system] += value
+            counts[system] += 1
+    layout = "step int, topic_id string, squared_error double"
+    return literal_table(scores.sparkSession, steps, layout)
+
+
+def _change_in_error() -> Column:
+    """A topic changes the estimates only of the systems that answered it."""
+    before = "sums[a.system] / greatest(counts[a.system], 1)"
+    after = "(sums[a.system] + a.value) / (counts[a.system] + 1)"
+    change = f"pow({after} - a.mean, 2) - pow({before} - a.mean, 2)"
+    return F.expr(f"aggregate(answers, 0d, (total, a) -> total + ({change}))")

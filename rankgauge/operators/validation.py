@@ -42,29 +42,36 @@ def topic_violations(sizes: DataFrame, topics: DataFrame) -> DataFrame:
     return as_violations(unexpected, F.lit("unknown_topic"), F.col("topic_id"), F.col("n_rows"))
 
 
-def run_violations(
+def system_violations(
     sizes: DataFrame,
     topics: DataFrame,
     min_docs: int = MIN_DOCS,
     expected_systems: int | None = None,
 ) -> DataFrame:
-    """Unexpected topics, incomplete runs and, if one is given, a wrong number of systems."""
+    """One violation per incomplete run, and one if ``expected_systems`` is given and not met."""
     incomplete = as_violations(
         noisy_runs(sizes, topics, min_docs),
         F.lit("incomplete_run"),
         F.col("run_id"),
         F.col("topics_missing_docs"),
     )
-    violations = topic_violations(sizes, topics).unionByName(incomplete)
     if expected_systems is None:
-        return violations
+        return incomplete
     n_systems = F.col("n_systems")
-    miscounted = sizes.agg(F.count_distinct("run_id").alias("n_systems")).where(
-        n_systems != expected_systems
-    )
-    return violations.unionByName(
-        as_violations(miscounted, F.lit("system_count"), F.lit("all"), n_systems)
-    )
+    counted = sizes.agg(F.count_distinct("run_id").alias("n_systems"))
+    miscounted = counted.where(n_systems != expected_systems)
+    return incomplete.union(as_violations(miscounted, F.lit("system_count"), F.lit("all"), n_systems))
+
+
+def run_violations(
+    sizes: DataFrame,
+    topics: DataFrame,
+    min_docs: int = MIN_DOCS,
+    expected_systems: int | None = None,
+) -> DataFrame:
+    """Everything that keeps runs from being final: violations by topics and by systems."""
+    by_systems = system_violations(sizes, topics, min_docs, expected_systems)
+    return topic_violations(sizes, topics).union(by_systems)
 
 
 def enforce(violations: DataFrame) -> None:

@@ -105,7 +105,7 @@ def _fingerprint(tables: list[DataFrame], settings: tuple) -> str:
 def _leaderboard(runs: DataFrame, scores: DataFrame, compared: DataFrame, alpha: float) -> DataFrame:
     places = standings(of_metric(scores, MAIN_METRIC))
     return (
-        with_win_counts(places, significant_wins(compared, alpha))
+        with_win_counts(places, significant_wins(of_metric(compared, MAIN_METRIC), alpha))
         .join(comparison_table(scores, HEADLINE_METRICS), "run_id")
         .join(runs.select("run_id", "from_backup").distinct(), "run_id")
         .select(StructType.fromDDL(LEADERBOARD).names)

@@ -18,9 +18,9 @@ from rankgauge.operators.scoring import (
 from rankgauge.operators.summaries import family_summaries, matrix_cells, with_place
 from rankgauge.plans.cleaning import add_ranked_export
 from rankgauge.plans.intake import add_diagnostics, load_results
-from rankgauge.schema import RANKING, RESULTS
+from rankgauge.schema import RANKING
 from rankgauge.sources.matrices import write_score_matrices
-from rankgauge.sources.reports import Published, Report, publish
+from rankgauge.sources.reports import Published, Report, publish, publish_table
 from rankgauge.sources.run_files import RunFolder
 from rankgauge.workspace import materialize
 
@@ -93,13 +93,11 @@ def fuse_runs(
     depth: int = MAIN_METRIC.depth,
 ) -> Published:
     """Publish all systems fused into one run, and compare it with the best one on each topic."""
-    spark = runs.sparkSession
     ranked = materialize(top_results(runs, depth).drop("score"))
     candidates = materialize(reciprocal_rank_scores(ranked))
-    with publish(spark, output) as report:
-        path = report.parquet("runs", as_run(candidates, run_id, depth))
+    saved = publish_table(as_run(candidates, run_id, depth), output, "runs")
 
-    fused = measures_by_depth(spark.read.schema(RESULTS).parquet(path), qrels, [depth])
+    fused = measures_by_depth(saved.table, qrels, [depth])
     best = (
         measure_ranked(ranked, document_grades(qrels), [depth])
         .groupBy("topic_id")
@@ -111,4 +109,4 @@ def fuse_runs(
         .join(fused.select("topic_id", F.col("ap").alias("fused_ap")), "topic_id")
         .join(best, "topic_id")
     )
-    return Published(report.folder, comparison)
+    return Published(saved.folder, comparison)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankgauge.metric import DEPTHS, MAIN_METRIC
-from rankgauge.models.calibration import CURVES, fit_curves, probabilities_at
+from rankgauge.models.calibration import fit_curves, probabilities_at
 from rankgauge.models.difficulty import DifficultyModel
 from rankgauge.models.expected_scores import expected_average_precision
 from rankgauge.models.relevance import RelevanceModel, document_signals
@@ -17,7 +17,8 @@ from rankgauge.operators.scoring import measure_ranked
 from rankgauge.operators.skew import number_rows
 from rankgauge.operators.summaries import with_place
 from rankgauge.schema import JUDGMENT, RANKING
-from rankgauge.sources.reports import Published, publish
+from rankgauge.sources.reports import Published, publish, publish_table
+from rankgauge.sources.versions import current_folder
 from rankgauge.workspace import materialize
 
 
@@ -34,11 +35,8 @@ def calibrate_runs(
     runs: DataFrame, qrels: DataFrame, output: str, positions: Sequence[int] = DEPTHS
 ) -> Published:
     """Publish each run's curve of relevance by position; the table reads it at ``positions``."""
-    spark = runs.sparkSession
-    with publish(spark, output) as report:
-        path = report.parquet("coefficients", fit_curves(runs, qrels))
-    curves = spark.read.schema(CURVES).parquet(path)
-    return Published(report.folder, probabilities_at(curves, positions))
+    saved = publish_table(fit_curves(runs, qrels), output, "coefficients")
+    return Published(saved.folder, probabilities_at(saved.table, positions))
 
 
 def learn_fusion(
@@ -55,18 +53,26 @@ def learn_fusion(
 
     examples = with_grades(document_signals(training), grades).withColumn("label", _as_label())
     model = RelevanceModel.fit(materialize(examples))
-    scored = materialize(
-        model.predict(document_signals(held_out)).select(
-            *JUDGMENT, F.col("log_odds").alias("fused_score")
-        )
-    )
-    fused = number_rows(scored, ["topic_id"], [F.desc("fused_score"), F.asc("doc_id")])
+    fused = _fuse(held_out, model)
     with publish(runs.sparkSession, output) as report:
         report.add("model", model.save)
         report.csv("held_out_map", _fusion_against_runs(fused, held_out, grades), ["place"])
     return Published(report.folder, fused)
 
 
+def apply_fusion(runs: DataFrame, learned: str, pool_depth: int = POOL_DEPTH) -> DataFrame:
+    """Rank the pooled documents of any topics with the model that ``learn_fusion`` published."""
+    spark = runs.sparkSession
+    model = RelevanceModel.load(spark, f"{current_folder(spark, learned)}/model")
+    return _fuse(materialize(top_results(runs, pool_depth)), model)
+
+
+def _fuse(ranked: DataFrame, model: RelevanceModel) -> DataFrame:
+    predictions = model.predict(document_signals(ranked))
+    scored = materialize(predictions.select(*JUDGMENT, F.col("log_odds").alias("fused_score")))
+    return number_rows(scored, ["topic_id"], [F.desc("fused_score"), F.asc("doc_id")])
+
+
 def _fusion_against_runs(fused: DataFrame, ranked: DataFrame, grades: DataFrame) -> DataFrame:
     """MAP over all the fused topics, where a run scores 0 on one that it lacks."""
     depth = MAIN_METRIC.depth
@@ -106,7 +112,7 @@ def learn_difficulty(
     predictions = materialize(
         model.predict(pooled.where(~is_training_topic()))
         .join(labels, "topic_id")
-        .select("topic_id", F.col("label").alias("actual_ap"), F.col("predicted").alias("predicted_ap"))
+        .select("topic_id", F.col("label").alias("actual_ap"), "predicted_ap")
     )
 
     def error_of(estimate: str) -> Column:
@@ -123,6 +129,13 @@ def learn_difficulty(
     return Published(report.folder, predictions)
 
 
+def apply_difficulty(runs: DataFrame, learned: str, pool_depth: int = POOL_DEPTH) -> DataFrame:
+    """Rate any topics, judged or not, with the model that ``learn_difficulty`` published."""
+    spark = runs.sparkSession
+    model = DifficultyModel.load(spark, f"{current_folder(spark, learned)}/model")
+    return model.predict(top_results(runs, pool_depth))
+
+
 def rescore_with_predictions(
     runs: DataFrame, qrels: DataFrame, output: str, depth: int = MAIN_METRIC.depth
 ) -> Published:

@@ -1,5 +1,7 @@
 """Do the metrics put the systems in the same order?"""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,11 @@ def depth_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def all_metric_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both coefficients, and the gap between them, for all 15 metrics against each other."""
+    return with_delta(correlate_metrics(scores(spark, sf_dir), product(ALL_METRICS, repeat=2)))
+
+
 def base_metric_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """MAP@1000 against each other metric, to find one that needs fewer judgments."""
     pairs = [(MAIN_METRIC, other) for other in ALL_METRICS if other != MAIN_METRIC]

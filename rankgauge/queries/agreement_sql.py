@@ -6,6 +6,10 @@ DEPTH_CORRELATION = f"""{SCORED_TABLES}, {CORRELATING}
 SELECT family_a AS family, k_a, k_b, spearman, kendall_tau
 FROM correlations WHERE family_a = family_b"""
 
+ALL_METRIC_CORRELATION = f"""{SCORED_TABLES}, {CORRELATING}
+SELECT metric_a, metric_b, spearman, kendall_tau, {two_decimals("spearman - kendall_tau")} AS delta
+FROM correlations"""
+
 CROSS_METRIC_MATRIX = f"""{SCORED_TABLES}, {CORRELATING},
 cells AS (
     SELECT unnest(['spearman', 'kendall']) AS method, metric_a AS row_metric, k_b,

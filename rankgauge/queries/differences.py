@@ -6,19 +6,25 @@ from pyspark.sql import functions as F
 from rankgauge.functions.rounding import rounded
 from rankgauge.metric import ALL_METRICS, metrics_at
 from rankgauge.models.strengths import rate_systems
+from rankgauge.models.tiers import assign_tiers
 from rankgauge.operators import resampling, significance
 from rankgauge.operators.signed_rank import signed_rank_tests
 from rankgauge.operators.significance import compare_systems
-from rankgauge.operators.systems import PAIR, against_incumbent, paired_scores
-from rankgauge.operators.tiers import assign_tiers
+from rankgauge.operators.systems import PAIR, against_incumbent, paired_scores, topic_overlap
 from rankgauge.plans import comparison
 from rankgauge.plans.evaluation import save_matrices
 from rankgauge.queries.inputs import stored_scores
+from rankgauge.sources.tables import Tables
 from rankgauge.workspace import new_folder
 
 INCUMBENT = "baseline"
 
 
+def common_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many topics each two systems share, and how many a paired test has to leave out."""
+    return topic_overlap(Tables(spark, sf_dir).runs)
+
+
 def system_pair_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each two systems' average precision, and its difference, on every topic that both answered."""
     return paired_scores(stored_scores(spark, sf_dir)).select(
@@ -54,6 +60,12 @@ def significant_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rounded(significance.only_significant(verdicts), "statistic", "p_value").drop("metric")
 
 
+def significance_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Under each of the 15 metrics, how many pairs differ at 5%: its power to tell systems apart."""
+    verdicts = significance.with_verdicts(compare_systems(stored_scores(spark, sf_dir, ALL_METRICS)))
+    return significance.count_significant(verdicts, ALL_METRICS, decimals=1)
+
+
 def p_value_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write each test's symmetric matrix of p-values, and return the cells of both."""
     report = comparison.p_value_report(stored_scores(spark, sf_dir), new_folder(spark, "p-values"))
@@ -74,6 +86,13 @@ def bonferroni_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return significance.count_significant_after_bonferroni(compared, ALL_METRICS)
 
 
+def stepwise_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each pair's t-test with Holm's and the false discovery rate correction, which lose less."""
+    compared = compare_systems(stored_scores(spark, sf_dir), [significance.t_tests])
+    p_values = ["t_p", "holm_p", "fdr_p"]
+    return rounded(significance.with_stepwise_corrections(compared), *p_values).select(*PAIR, *p_values)
+
+
 def one_sided_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each ordered pair of systems, whether the first is significantly the better one."""
     tests = significance.one_sided(compare_systems(stored_scores(spark, sf_dir)))
@@ -106,7 +125,7 @@ def randomization_test(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def significance_tiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The systems in tiers, each holding those that no system outside a higher tier beats."""
-    return assign_tiers(stored_scores(spark, sf_dir)).drop("metric")
+    return assign_tiers(stored_scores(spark, sf_dir))
 
 
 def system_strengths(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,6 +2,12 @@
 
 from rankgauge.queries.inputs_sql import SCORED_TABLES
 
+COMMON_TOPICS = f"""{SCORED_TABLES},
+answered AS (SELECT run_id, list(DISTINCT topic_id) AS topics FROM valid GROUP BY ALL)
+SELECT a.run_id AS run_a, b.run_id AS run_b, len(list_intersect(a.topics, b.topics)) AS n_common,
+    len(a.topics) - n_common AS only_a, len(b.topics) - n_common AS only_b
+FROM answered a JOIN answered b ON a.run_id < b.run_id"""
+
 SYSTEM_PAIR_DIFFERENCES = f"""{SCORED_TABLES}
 SELECT a.run_id AS run_a, b.run_id AS run_b, topic_id, a.ap AS ap_a, b.ap AS ap_b,
     round(a.ap - b.ap, 12) AS difference

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankgauge.metric import MAIN_METRIC, Metric
-from rankgauge.operators import scoring, summaries
+from rankgauge.metric import DEPTHS, MAIN_METRIC, Metric
+from rankgauge.operators import ranking_analysis, scoring, summaries
 from rankgauge.plans.evaluation import save_matrices
 from rankgauge.queries.inputs import runs_and_qrels, scores
 from rankgauge.schema import RANKING
+from rankgauge.sources.matrices import read_score_matrices
 from rankgauge.workspace import materialize, new_folder
 
 COMPARED_METRICS = (Metric("P", 10), Metric("MAP", 10), MAIN_METRIC, Metric("nDCG", 10))
@@ -37,6 +38,11 @@ def average_precision_retrieved(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scoring.score_whole_rankings(*runs_and_qrels(spark, sf_dir))
 
 
+def depth_free_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each ranking's reciprocal rank, R-precision and bpref, which need no depth to be chosen."""
+    return ranking_analysis.score_without_depth(*runs_and_qrels(spark, sf_dir))
+
+
 def ndcg_at_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each ranking's discounted cumulative gain at five depths: graded, binary and normalised."""
     return _measures(spark, sf_dir, "graded_dcg", "dcg", "ideal_dcg", "ndcg")
@@ -71,6 +77,17 @@ def write_score_matrices(spark: SparkSession, sf_dir: str) -> DataFrame:
     return save_matrices(materialize(scores(spark, sf_dir)), new_folder(spark, "matrices")).table
 
 
+def matrix_topic_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The per-topic scores as recovered from their 15 saved matrices, which lose nothing."""
+    saved = save_matrices(materialize(scores(spark, sf_dir)), new_folder(spark, "matrices"))
+    return read_score_matrices(spark, saved.folder)
+
+
+def depth_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each system's mean at all five depths side by side, one row per family."""
+    return summaries.family_summaries(scores(spark, sf_dir), DEPTHS)
+
+
 def metric_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """P@10, MAP@10, MAP@1000 and nDCG@10 side by side for every system."""
     return summaries.comparison_table(scores(spark, sf_dir, COMPARED_METRICS), COMPARED_METRICS)

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries that score rankings and summarise the scores."""
 
-from rankgauge.queries.inputs_sql import CORRELATING, SCORED_TABLES
+from rankgauge.queries.inputs_sql import CORRELATING, MEANS_BY_DEPTH, SCORED_TABLES
 
 RUNNING_PRECISION = f"""{SCORED_TABLES}
 SELECT run_id, topic_id, pos, doc_id, hits AS hits_so_far, hits / pos AS precision_at_pos
@@ -16,6 +16,17 @@ AVERAGE_PRECISION_RETRIEVED = f"""{SCORED_TABLES}
 SELECT run_id, topic_id, max(hits) AS n_hits, coalesce(avg(hits / pos) FILTER (grade > 0), 0) AS ap
 FROM ranked GROUP BY ALL"""
 
+DEPTH_FREE_METRICS = f"""{SCORED_TABLES},
+rejected AS (SELECT topic_id, count(*) AS n FROM grades WHERE grade <= 0 GROUP BY ALL),
+passed AS (
+    SELECT *, count(*) FILTER (judged AND grade <= 0)
+        OVER (PARTITION BY run_id, topic_id ORDER BY pos) AS misses
+    FROM ranked LEFT JOIN rejected USING (topic_id))
+SELECT run_id, topic_id, max(if(grade > 0, 1 / pos, 0)) AS reciprocal_rank,
+    sum(if(grade > 0 AND pos <= r, 1 / r, 0)) AS r_precision,
+    sum(if(grade > 0, if(misses = 0, 1, 1 - least(misses, n, r) / least(n, r)) / r, 0)) AS bpref
+FROM passed GROUP BY ALL"""
+
 NDCG_AT_K = f"""{SCORED_TABLES}
 SELECT run_id, topic_id, k, graded_dcg, dcg, ideal_dcg, ndcg FROM measures"""
 
@@ -39,6 +50,10 @@ UNION ALL SELECT metric, 'topic_mean', topic_id, 'Overall', value FROM by_topic
 UNION ALL SELECT metric, 'run_mean', 'Overall', run_id, mean_value FROM means
 UNION ALL SELECT metric, 'corner', 'Overall', 'Overall', avg(value) FROM by_topic GROUP BY metric"""
 
+MATRIX_TOPIC_SCORES = TOPIC_SCORES
+
+DEPTH_SUMMARY = f"{SCORED_TABLES} {MEANS_BY_DEPTH}"
+
 METRIC_COMPARISON = f"""{SCORED_TABLES}
 SELECT run_id, avg(binary_precision) FILTER (k = 10) AS p_at_10,
     avg(ap) FILTER (k = 10) AS map_at_10, avg(ap) FILTER (k = 1000) AS map_at_1000,

@@ -3,6 +3,7 @@
 from rankgauge.queries.inputs_sql import (
     CORRELATING,
     FROM_FILES,
+    MEANS_BY_DEPTH,
     PARSED_FILES,
     REPAIRING,
     SCORING,
@@ -36,12 +37,7 @@ FROM run_files FULL JOIN sizes USING (file_name) GROUP BY file_name"""
 EXPORT_RERANKED_RUNS = f"""WITH {FROM_FILES}, {SCORING}
 SELECT run_id, topic_id, pos, doc_id, score FROM ranked"""
 
-EVALUATE_RUN_FILES = f"""WITH {FROM_FILES}, {SCORING}
-SELECT run_id, family, count(DISTINCT topic_id) AS n_topics,
-    avg(value) FILTER (k = 1) AS at_1, avg(value) FILTER (k = 10) AS at_10,
-    avg(value) FILTER (k = 50) AS at_50, avg(value) FILTER (k = 500) AS at_500,
-    avg(value) FILTER (k = 1000) AS at_1000
-FROM scores GROUP BY ALL"""
+EVALUATE_RUN_FILES = f"WITH {FROM_FILES}, {SCORING} {MEANS_BY_DEPTH}"
 
 PRECISION_MAP_REPORT = f"""WITH {PARSED_FILES}, results AS (FROM all_rows), {SCORING},
 retrieved AS (

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankgauge.operators import judgments, profiling, rankings, sketches
 from rankgauge.operators.completeness import ranking_sizes, unexpected_topics
+from rankgauge.operators.validation import enforce, topic_violations
 from rankgauge.queries.inputs import runs_and_qrels
+from rankgauge.schema import RANKING
 from rankgauge.sources.tables import Tables
 
 
@@ -18,13 +20,22 @@ def null_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profiling.missing_values(Tables(spark, sf_dir).runs)
 
 
-def unknown_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
+def unknown_topics(spark: SparkSession, sf_dir: str, *, strict: bool = False) -> DataFrame:
     """The topics that runs answer although nobody judged them, often misspelt ids.
 
-    To fail on them instead, ``validation.enforce`` the result of ``validation.topic_violations``.
+    With ``strict``, any such topic is an error.
     """
     runs, qrels = runs_and_qrels(spark, sf_dir)
-    return unexpected_topics(ranking_sizes(runs), judgments.judged_topics(qrels))
+    sizes, topics = ranking_sizes(runs), judgments.judged_topics(qrels)
+    if strict:
+        enforce(topic_violations(sizes, topics))
+    return unexpected_topics(sizes, topics)
+
+
+def doc_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each ranking's rows, valid rows, repeated documents and first rank, to trace a warning."""
+    profile = profiling.profile_rankings(Tables(spark, sf_dir).runs.dropna(subset=RANKING))
+    return profile.select(*RANKING, "doc_count", "n_valid", "n_repeats", "first_rank")
 
 
 def duplicate_docs(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -23,6 +23,15 @@ UNKNOWN_TOPICS = """
 SELECT topic_id, count(*) AS n_rows, count(DISTINCT run_id) AS n_runs
 FROM runs ANTI JOIN qrels USING (topic_id) WHERE topic_id IS NOT NULL GROUP BY ALL"""
 
+DOC_COUNTS = """
+SELECT run_id, topic_id, count(*) AS doc_count, count(*) FILTER (is_valid) AS n_valid,
+    count(doc_id) - count(DISTINCT doc_id) AS n_repeats,
+    min(submitted_rank) FILTER (is_valid) AS first_rank
+FROM (
+    SELECT *, doc_id IS NOT NULL AND NOT isnan(submitted_rank) AND NOT isnan(score) AS is_valid
+    FROM runs WHERE run_id IS NOT NULL AND topic_id IS NOT NULL)
+GROUP BY ALL"""
+
 DUPLICATE_DOCS = """WITH listed AS (
     SELECT run_id, topic_id, doc_id, if(isnan(score), NULL, score) AS score,
         if(isnan(submitted_rank), NULL, submitted_rank) AS submitted_rank

@@ -13,7 +13,7 @@ from rankgauge.operators.completeness import (
 )
 from rankgauge.operators.judgments import judged_topics
 from rankgauge.operators.repair import backup_files, check_backups, file_inventory, plan_repair
-from rankgauge.operators.validation import run_violations
+from rankgauge.operators.validation import enforce, run_violations
 from rankgauge.plans.intake import load_results
 from rankgauge.schema import RANKING
 from rankgauge.sources.qrels_file import require_topics
@@ -87,12 +87,15 @@ def noisy_run_replacements(spark: SparkSession, sf_dir: str) -> DataFrame:
     return plan_repair(sizes, noisy_runs(sizes, topics), replacements, checked)
 
 
-def validate_final_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+def validate_final_runs(spark: SparkSession, sf_dir: str, *, strict: bool = False) -> DataFrame:
     """Everything that keeps the whole folder from being exported as 15 complete systems.
 
-    No rows means that it passes. ``validation.enforce`` turns the first violation into an error.
+    No rows means that it passes. With ``strict``, the first violated check is an error instead.
     """
     tables = Tables(spark, sf_dir)
     sizes = materialize(ranking_sizes(tables.run_folder.results()))
     topics = judged_topics(tables.file_qrels)
-    return run_violations(sizes, topics, expected_systems=EXPECTED_SYSTEMS)
+    violations = run_violations(sizes, topics, expected_systems=EXPECTED_SYSTEMS)
+    if strict:
+        enforce(violations)
+    return violations

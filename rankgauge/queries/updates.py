@@ -1,15 +1,14 @@
 """Apply corrections to stored tables, and follow the campaign's tables as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rankgauge.plans.maintenance import CampaignStore
-from rankgauge.schema import RANKING
 from rankgauge.sources.tables import Tables
 from rankgauge.streaming.completeness import CompletenessTracker
 from rankgauge.streaming.feed_health import FeedHealthMonitor
 from rankgauge.streaming.ingest import RunLineIngest
 from rankgauge.streaming.leaderboard import LiveLeaderboard
+from rankgauge.streaming.runner import wait_for
 from rankgauge.streaming.top_scores import TopScoreTracker
 from rankgauge.workspace import new_folder
 
@@ -41,43 +40,36 @@ def incremental_rescore(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_ingest_run_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the run lines into a runs table and a quarantine, and count what each received."""
     ingest = RunLineIngest(spark, new_folder(spark, "ingest"))
-    for stream in ingest.start(Tables(spark, sf_dir).stream("run_lines")):
-        stream.awaitTermination()
-    return ingest.outcomes()
+    wait_for(ingest.start(Tables(spark, sf_dir).stream("run_lines")))
+    return ingest.current()
 
 
 def stream_run_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the run lines, and tell for each system whether it is ready to be evaluated."""
     tables = Tables(spark, sf_dir)
     tracker = CompletenessTracker(tables.file_qrels, new_folder(spark, "completeness"))
-    tracker.start(tables.stream("run_lines")).awaitTermination()
-    return tracker.status.read()
+    wait_for(tracker.start(tables.stream("run_lines")))
+    return tracker.current()
 
 
 def stream_topic_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the results, keeping each ranking's precision, AP and nDCG at depth 10 current."""
     tables = Tables(spark, sf_dir)
     tracker = TopScoreTracker(tables.qrels, new_folder(spark, "top-scores"), depth=10)
-    tracker.start(tables.stream("runs")).awaitTermination()
-    return tracker.scores.read().select(
-        *RANKING,
-        "n_rows",
-        F.col("binary_precision").alias("p_at_10"),
-        F.col("ap").alias("ap_at_10"),
-        F.col("ndcg").alias("ndcg_at_10"),
-    )
+    wait_for(tracker.start(tables.stream("runs")))
+    return tracker.current()
 
 
 def stream_judgment_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the judgments, keeping the MAP@1000 leaderboard current."""
     tables = Tables(spark, sf_dir)
     live = LiveLeaderboard(tables.runs, new_folder(spark, "live-leaderboard"))
-    live.start(tables.stream("qrels")).awaitTermination()
-    return live.leaderboard.read()
+    wait_for(live.start(tables.stream("qrels")))
+    return live.current()
 
 
 def stream_hourly_run_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the results, counting rows, invalid rows and topics per system and hour."""
     monitor = FeedHealthMonitor(spark, new_folder(spark, "feed-health"))
-    monitor.start(Tables(spark, sf_dir).stream("runs")).awaitTermination()
-    return monitor.hours.read()
+    wait_for(monitor.start(Tables(spark, sf_dir).stream("runs")))
+    return monitor.current()

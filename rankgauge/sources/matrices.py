@@ -6,7 +6,7 @@ ids that differ only in case, or that equal a margin's label, would clash as Spa
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -35,53 +35,68 @@ def heading(label: Column | str, position: Column | None = None) -> Column:
     return F.concat(F.lpad(position.cast("string"), _POSITION_DIGITS, "0"), label)
 
 
-def write_matrices(
-    cells: DataFrame, path: str, by: Sequence[str], corner: str, rows_per_page: int = ROWS_PER_PAGE
-) -> None:
+def write_matrices(cells: DataFrame, path: str, by: Sequence[str], corner: str) -> None:
     """Write one CSV matrix per value of the ``by`` columns, in folders named after them.
 
     ``cells`` has a ``value``, and a ``row`` and ``column`` made by ``heading``; ``corner`` heads
-    the first column. A long matrix continues on further pages, each a file with its own header,
-    so that many tasks can write it.
+    the first column.
+    """
+    rows, labels = _pivot(cells, by)
+    _write_pages(rows, [corner, *labels], path, by, ROWS_PER_PAGE)
+
+
+def write_score_matrices(scores: DataFrame, path: str, rows_per_page: int = ROWS_PER_PAGE) -> None:
+    """Write a topic-by-system matrix per family and depth, with ``Overall`` margins last.
+
+    The margins are the means of the filled cells in their row or column.
     """
+    by = ["family", "depth"]
+    cells = scores.select(family_of(), depth_of(), heading("topic_id"), heading("run_id"), "value")
+    topics, run_ids = _pivot(cells.toDF(*by, "row", "column", "value"), by)
+    *slots, margin = _slots(len(run_ids) + 1)
+    filled = F.array_compact(F.array(*slots).cast("array<double>"))
+    topics = materialize(
+        topics.withColumn(margin, F.aggregate(filled, F.lit(0.0), lambda a, b: a + b) / F.size(filled))
+    )
+    last_row = topics.groupBy(*by).agg(heading(F.lit(OVERALL), F.lit(1)), *map(F.avg, [*slots, margin]))
+    _write_pages(topics.union(last_row), ["topic_id", *run_ids, OVERALL], path, by, rows_per_page)
+
+
+def _slots(count: int) -> list[str]:
+    return [f"_c{position}" for position in range(count)]
+
+
+def _pivot(cells: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The matrices' rows with their cells in numbered columns, and the labels of those columns."""
     wide = cells.groupBy(*by, "row").pivot("column").max("value")
     labels = [name[_POSITION_DIGITS:] for name in wide.columns[len(by) + 1 :]]
-    slots = [f"_c{position}" for position in range(len(labels))]
-    header = _csv_line(F.lit(label) for label in [corner, *labels])
-    body = _csv_line([F.substr("row", F.lit(_POSITION_DIGITS + 1)), *map(F.col, slots)])
+    return wide.toDF(*by, "row", *_slots(len(labels))), labels
+
+
+def _write_pages(
+    rows: DataFrame, header: Sequence[str], path: str, by: Sequence[str], rows_per_page: int
+) -> None:
+    """Write rows in order. A long matrix continues on further pages, each a file with a header,
+    so that many tasks can write it."""
+    fields = [f"substr(row, {_POSITION_DIGITS + 1})", *_slots(len(header) - 1)]
+    body = F.expr("array({})".format(", ".join(f"string({field})" for field in fields)))
     index = F.col("pos") - 1
-    lines = F.when(index % rows_per_page == 0, F.array(header, body)).otherwise(F.array(body))
+    opening = F.array(F.lit(list(header)), body)
+    lines = F.when(index % rows_per_page == 0, opening).otherwise(F.array(body))
     page = [*by, "page"]
     (
-        number_rows(wide.toDF(*by, "row", *slots), by, [F.asc("row")])
+        number_rows(rows, by, [F.asc("row")])
         .withColumn("page", F.floor(index / rows_per_page))
         .select(*page, "pos", F.posexplode(lines).alias("part", "line"))
         .repartition(*page)
         .sortWithinPartitions(*page, "pos", "part")
-        .select(*page, "line.*")
+        .selectExpr(*page, *[f"line[{position}]" for position in range(len(header))])
         .write.options(**CSV_DIALECT)
         .partitionBy(*page)
         .csv(path)
     )
 
 
-def _csv_line(fields: Iterable[Column]) -> Column:
-    return F.struct(*[field.cast("string").alias(f"_f{n}") for n, field in enumerate(fields)])
-
-
-def write_score_matrices(scores: DataFrame, path: str, rows_per_page: int = ROWS_PER_PAGE) -> None:
-    """Write a topic-by-system matrix per family and depth, with ``Overall`` margins last."""
-    kind = F.col("kind")
-    cells = matrix_cells(scores).select(
-        family_of().alias("family"),
-        depth_of().alias("depth"),
-        heading("topic_id", kind.isin("run_mean", "corner")).alias("row"),
-        heading("run_id", kind.isin("topic_mean", "corner")).alias("column"),
-        "value",
-    )
-    write_matrices(cells, path, ["family", "depth"], "topic_id", rows_per_page)
-
-
 def read_score_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """The per-topic scores in all matrices under a folder, without their margins.
 
@@ -113,7 +128,7 @@ def _read_rows(spark: SparkSession, metric: str, pages: list[str]) -> DataFrame:
     options = {**CSV_DIALECT, "multiLine": "true"}
     header = [label or "" for label in spark.read.options(**options).csv(pages[0]).first()]
     run_ids = header[1:-1] if header[-1] == OVERALL else header[1:]
-    first, *others = (f"_c{position}" for position in range(len(header)))
+    first, *others = _slots(len(header))
     schema = ", ".join(f"{name} string" for name in [first, *others])
     page = F.regexp_extract("_metadata.file_path", r"/page=(\d+)/[^/]+$", 1).try_cast("long")
     return spark.read.options(header=True, **options).csv(pages, schema).select(

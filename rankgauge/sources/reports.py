@@ -83,3 +83,11 @@ def publish(spark: SparkSession, output: str, label: str = "") -> Iterator[Repor
         report = Report(spark, version.path, pool)
         yield report
         report.wait()
+
+
+def publish_table(table: DataFrame, output: str, name: str) -> Published:
+    """Publish a single table as Parquet, and read it back from there."""
+    spark = table.sparkSession
+    with publish(spark, output) as report:
+        path = report.parquet(name, table)
+    return Published(report.folder, spark.read.schema(table.schema).parquet(path))

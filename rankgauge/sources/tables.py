@@ -57,8 +57,8 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMA_OF_TABLE[name]).parquet(self._path(name))
 
-    def stream(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self._path(name), SCHEMA_OF_TABLE[name])
+    def stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+        return read_feed(self.spark, self._path(name), SCHEMA_OF_TABLE[name], max_bytes_per_batch)
 
     @property
     def runs(self) -> DataFrame:

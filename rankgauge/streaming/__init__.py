@@ -1 +1,5 @@
-"""Structured Streaming jobs that keep stored results current while a campaign is under way."""
+"""Structured Streaming jobs that keep stored results current while a campaign is under way.
+
+Each is a class that owns one folder. ``start(feed, interval)`` starts its streams, resuming where
+they last stopped, and ``current()`` reads the result so far.
+"""

@@ -38,10 +38,14 @@ class CompletenessTracker:
         self.sizes = KeyedTable(spark, f"{folder}/ranking_sizes", _SIZES, RANKING)
         self.status = KeyedTable(spark, f"{folder}/status", _STATUS, ["run_id"])
 
-    def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         submitted = split_run_lines(lines.where(matches(F.col("file_name"), self.pattern)))
         sizes = ranking_sizes(submitted.where(F.col("n_fields") == RUN_FIELDS))
-        return start_batches(sizes, self.folder, self._apply, interval)
+        return [start_batches(sizes, self.folder, self._apply, interval)]
+
+    def current(self) -> DataFrame:
+        """The status of every run seen so far."""
+        return self.status.read()
 
     def _apply(self, changed_sizes: DataFrame, batch_id: int) -> None:
         changed_sizes = materialize(changed_sizes)

@@ -30,7 +30,7 @@ class FeedHealthMonitor:
             spark, f"{folder}/topics_seen", f"{_HOUR_LAYOUT}, topic_id string", [*_HOUR, "topic_id"]
         )
 
-    def start(self, runs: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, runs: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         rows = runs.dropna(subset=["run_id", "logged_at"]).select(
             "run_id",
             F.to_date("logged_at").alias("log_date"),
@@ -38,7 +38,11 @@ class FeedHealthMonitor:
             "topic_id",
             (~is_valid_result()).alias("is_invalid"),
         )
-        return start_batches(rows, self.folder, self._apply, interval)
+        return [start_batches(rows, self.folder, self._apply, interval)]
+
+    def current(self) -> DataFrame:
+        """The counts of every run and hour so far."""
+        return self.hours.read()
 
     def _apply(self, arrived: DataFrame, batch_id: int) -> None:
         cells = materialize(

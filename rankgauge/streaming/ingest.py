@@ -60,7 +60,7 @@ class RunLineIngest:
     def quarantine(self) -> DataFrame:
         return self._read("quarantine")
 
-    def outcomes(self) -> DataFrame:
+    def current(self) -> DataFrame:
         """What is stored: per file and outcome, the number of lines and the first and last."""
         accepted = self.runs().select("file_name", "line_no", F.lit("accepted").alias("outcome"))
         return (

@@ -37,10 +37,14 @@ class LiveLeaderboard:
             "leaderboard", "run_id string, mean_ap double, place bigint", ["run_id"]
         )
 
-    def start(self, qrels: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, qrels: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         self._start_from_zero()
         relevant = qrels.where(F.col("relevance") > 0).select(*JUDGMENT).dropna()
-        return start_batches(relevant, self.folder, self._apply, interval)
+        return [start_batches(relevant, self.folder, self._apply, interval)]
+
+    def current(self) -> DataFrame:
+        """The leaderboard as last published."""
+        return self.leaderboard.read()
 
     def _start_from_zero(self) -> None:
         if not self.ranked.exists():

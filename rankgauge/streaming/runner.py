@@ -1,6 +1,6 @@
 """Start a stream so that it can be stopped and resumed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -33,3 +33,14 @@ def start_batches(
 
     writer = resumable(stream, f"{folder}/checkpoint", interval)
     return writer.outputMode("update").foreachBatch(apply_and_tidy).start()
+
+
+def wait_for(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all the streams have ended. If one fails, stop the others and raise its error."""
+    running = list(streams)
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in running:
+            stream.stop()

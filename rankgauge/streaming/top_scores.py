@@ -33,9 +33,15 @@ class TopScoreTracker:
         self.grades = materialize(document_grades(qrels))
         self.scores = KeyedTable(qrels.sparkSession, f"{folder}/scores", _SCORES, RANKING)
 
-    def start(self, runs: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, runs: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         results = valid_results(runs).select(*RANKING, "doc_id", "score")
-        return start_batches(results, self.folder, self._apply, interval)
+        return [start_batches(results, self.folder, self._apply, interval)]
+
+    def current(self) -> DataFrame:
+        """Every ranking's size and scores so far, in columns like ``p_at_10``."""
+        names = {"binary_precision": "p", "ap": "ap", "ndcg": "ndcg"}
+        shown = [F.col(column).alias(f"{name}_at_{self.depth}") for column, name in names.items()]
+        return self.scores.read().select(*RANKING, "n_rows", *shown)
 
     def _apply(self, arrived: DataFrame, batch_id: int) -> None:
         if self.scores.has_batch(batch_id):

@@ -125,6 +125,24 @@ def significance_report(campaign):
     return _uncorrected_counts(campaign.scores_from(FROM_FILES))
 
 
+@expected_of_query
+def significance_sweep(campaign):
+    return _uncorrected_counts(campaign.scores)
+
+
+@expected_of_query
+def stepwise_significance(campaign):
+    tests = pair_tests(campaign.scores[MAP])
+    steps = list(enumerate(sorted(t.t_p for t in tests.values() if t.t_p is not None)))
+    for pair, test in tests.items():
+        if test.t_p is None:
+            yield *pair, None, None, None
+        else:
+            holm = max(p * (len(tests) - i) for i, p in steps if p <= test.t_p)
+            fdr = min(p * len(tests) / (i + 1) for i, p in steps if p >= test.t_p)
+            yield *pair, six(test.t_p), six(min(holm, 1)), six(min(fdr, 1))
+
+
 @expected_of_query
 def one_sided_significance(campaign):
     for pair in permutations(campaign.scores[MAP], 2):
