@@ -10,12 +10,12 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._system.isFile(self._path)
-
     def names(self) -> list[str]:
         """The names of the folder's entries in order; none if there is no such folder."""
         if not self.exists():

@@ -1,11 +1,19 @@
-"""Compare tables regardless of row order."""
+"""Look at tables, and compare them regardless of row order."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 
 
+def plan_of(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.toArrow().columns), strict=True))
 
