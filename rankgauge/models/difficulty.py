@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankgauge.functions.rounding import ratio
+from rankgauge.operators.skew import broadcast_if_small
 from rankgauge.schema import JUDGMENT, RANKING
 from rankgauge.workspace import literal_table, materialize
 
@@ -113,7 +114,7 @@ def _topic_features(ranked: DataFrame, norms: DataFrame) -> DataFrame:
 
     shapes = (
         _ranking_shapes(ranked)
-        .join(norms, "run_id", "left")
+        .join(broadcast_if_small(norms), "run_id", "left")
         .groupBy("topic_id")
         .agg(
             F.count("*").alias("n_runs"),

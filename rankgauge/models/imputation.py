@@ -16,6 +16,7 @@ from rankgauge.models.solvers import (
     few_systems,
     fixed_point,
 )
+from rankgauge.operators.skew import broadcast_if_small
 from rankgauge.operators.systems import PAIR, on_common_topics, with_every_system
 from rankgauge.schema import RANKING
 from rankgauge.workspace import literal_table, materialize
@@ -49,7 +50,7 @@ def predict_missing_scores(
 def _topic_effects(cells: DataFrame, run_effects: DataFrame) -> DataFrame:
     """The best topic effects for given run effects."""
     return (
-        cells.join(run_effects, "run_id", "left")
+        cells.join(broadcast_if_small(run_effects), "run_id")
         .groupBy("topic_id")
         .agg(F.sum(F.col("weight") * (F.col("excess") - F.col("run_effect"))).alias("topic_effect"))
     )

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankgauge.functions.rounding import TICKS_PER_UNIT, ticks
+from rankgauge.operators.skew import broadcast_if_small
 from rankgauge.operators.systems import number_systems
 from rankgauge.schema import JUDGMENT, RANKING
 from rankgauge.workspace import literal_table, materialize
@@ -103,7 +104,7 @@ class RelevanceModel:
         )
         log_odds = self.intercept + F.sum(ticks(evidence)) / TICKS_PER_UNIT
         return (
-            signals.join(self.departures, "run_id", "left")
+            signals.join(broadcast_if_small(self.departures), "run_id", "left")
             .groupBy(*JUDGMENT)
             .agg(log_odds.alias("log_odds"))
             .withColumn("probability", 1 / (1 + F.exp(-F.col("log_odds"))))
@@ -139,7 +140,7 @@ def _feature_vectors(examples: DataFrame, systems: DataFrame, n_systems: int) ->
 
     own = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(n_systems)), of_system))
     return (
-        examples.join(systems, "run_id", "left")
+        examples.join(broadcast_if_small(systems), "run_id")
         .groupBy(*JUDGMENT, "label")
         .agg(
             F.array(*map(F.sum, SIGNALS)).alias("summed"),

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankgauge.operators.rankings import nan_as_null
-from rankgauge.operators.skew import lookup_join
+from rankgauge.operators.skew import filter_by_keys
 from rankgauge.schema import JUDGMENT, RANKING, RESULT_COLUMNS
+from rankgauge.workspace import materialize
 
 
 def unattributable(resubmissions: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def newer_rankings(resubmissions: DataFrame, stored_runs: DataFrame) -> DataFram
         .join(stored, RANKING, "left")
         .where(F.isnull("stored_id") | (F.col("submission_id") > F.col("stored_id")))
     )
-    rows = lookup_join(resubmissions, winners, [*RANKING, "submission_id"], "left_semi")
+    rows = filter_by_keys(resubmissions, materialize(winners.drop("stored_id")), "left_semi")
     return nan_as_null(rows.select(*RESULT_COLUMNS, "submission_id"))
 
 

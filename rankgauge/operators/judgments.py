@@ -4,11 +4,13 @@ A document that was judged several times on a topic takes its highest grade, a n
 as 0, and a result that nobody judged is not relevant. A *hit* is a result graded above 0.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankgauge.operators.rankings import RANKED_COLUMNS, rank_by_score, top_results, valid_results
-from rankgauge.operators.skew import lookup_join
+from rankgauge.operators.rankings import RANKED_COLUMNS, score_order, top_results, valid_results
+from rankgauge.operators.skew import find_hot_keys, lookup_join, number_rows
 from rankgauge.schema import JUDGMENT, RANKING
 
 
@@ -73,16 +75,37 @@ def with_relevant_count(per_ranking: DataFrame, grades: DataFrame) -> DataFrame:
     return per_ranking.join(relevant_counts(grades), "topic_id", "left").fillna({"n_relevant": 0})
 
 
-def with_grades(results: DataFrame, grades: DataFrame) -> DataFrame:
-    """Add each result's ``grade``, 0 if it has none, and whether it was ``judged``."""
-    return lookup_join(results, grades, JUDGMENT, "left").withColumns(
+def with_grades(results: DataFrame, grades: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
+    """Add each result's ``grade``, 0 if it has none, and whether it was ``judged``.
+
+    Results that are not cut at some depth can repeat a document any number of times, and have to
+    come with their ``hot`` documents.
+    """
+    return lookup_join(results, grades, JUDGMENT, "left", hot).withColumns(
         {"judged": F.isnotnull("grade"), "grade": F.coalesce("grade", F.lit(0))}
     )
 
 
+def grade_all_results(runs: DataFrame, grades: DataFrame) -> DataFrame:
+    """Every valid result, at any depth, with its grade."""
+    results = valid_results(runs)
+    (hot_documents,) = find_hot_keys(results, JUDGMENT)
+    return with_grades(results, grades, hot_documents)
+
+
+def rank_all_results(
+    runs: DataFrame, grades: DataFrame, running_counts: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """The same with each result's ``pos`` by score, and any running counts along its ranking."""
+    results = valid_results(runs).select(*RANKING, "doc_id", "score")
+    hot_documents, hot_rankings = find_hot_keys(results, JUDGMENT, RANKING)
+    graded = with_grades(results, grades, hot_documents)
+    return number_rows(graded, RANKING, score_order(), running_counts, hot_rankings)
+
+
 def judged_results(runs: DataFrame, qrels: DataFrame) -> DataFrame:
     """Every valid result, at any depth, with its position and binary ``relevance``."""
-    return with_grades(rank_by_score(runs), document_grades(qrels)).select(
+    return rank_all_results(runs, document_grades(qrels)).select(
         *RANKED_COLUMNS, binary_grade().alias("relevance"), "judged"
     )
 
@@ -112,7 +135,7 @@ def retrieval_totals(runs: DataFrame, qrels: DataFrame) -> DataFrame:
     number of relevant documents that there were to find."""
     grades = document_grades(qrels)
     totals = (
-        with_grades(valid_results(runs), grades.where(F.col("grade") != 0))
+        grade_all_results(runs, grades.where(F.col("grade") != 0))
         .groupBy(*RANKING)
         .agg(
             F.count("*").alias("n_retrieved"),

@@ -7,13 +7,14 @@ from rankgauge.functions.rounding import ratio
 from rankgauge.metric import MAIN_METRIC
 from rankgauge.operators.judgments import (
     document_grades,
+    grade_all_results,
     is_hit,
-    with_grades,
+    rank_all_results,
     with_relevant_count,
 )
-from rankgauge.operators.rankings import score_order, top_results, valid_results
+from rankgauge.operators.rankings import top_results
 from rankgauge.operators.scoring import hits_so_far, measures_by_depth, scoring_rows
-from rankgauge.operators.skew import first_rows, lookup_join, number_rows
+from rankgauge.operators.skew import first_rows, lookup_join
 from rankgauge.schema import RANKING
 from rankgauge.workspace import materialize
 
@@ -32,10 +33,7 @@ def score_without_depth(runs: DataFrame, qrels: DataFrame) -> DataFrame:
     totals = grades.groupBy("topic_id").agg(
         F.count_if(is_hit()).alias("n_relevant"), F.count_if(~is_hit()).alias("n_rejected")
     )
-    graded = with_grades(valid_results(runs).select(*RANKING, "doc_id", "score"), grades)
-    numbered = number_rows(
-        graded, RANKING, score_order(), running_counts={"misses": F.col("judged") & ~is_hit()}
-    )
+    numbered = rank_all_results(runs, grades, {"misses": F.col("judged") & ~is_hit()})
     pos, most_misses = F.col("pos"), F.least("n_relevant", "n_rejected")
     share = F.when(is_hit(), 1 / F.col("n_relevant")).otherwise(0.0)
     return (
@@ -80,7 +78,7 @@ def tie_bounds(runs: DataFrame, qrels: DataFrame, depth: int = MAIN_METRIC.depth
     """
     relevant = document_grades(qrels).where(is_hit())
     levels = materialize(
-        with_grades(valid_results(runs), relevant)
+        grade_all_results(runs, relevant)
         .groupBy(*RANKING, "score")
         .agg(F.count("*").alias("n_rows"), F.count_if(is_hit()).alias("n_hits"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankgauge.operators.completeness import MIN_DOCS
+from rankgauge.operators.skew import broadcast_if_small
 from rankgauge.operators.validation import as_violations
 from rankgauge.schema import RANKING
 
@@ -130,8 +131,9 @@ def apply_repair(submitted: DataFrame, backups: DataFrame, plan: DataFrame) -> D
     It works on result rows and on their counts alike, so that the outcome can be validated before
     a row is moved. ``backups`` has a ``file_name`` and the columns of ``submitted``.
     """
-    added = backup_files(plan.where(F.col("outcome") == "added"))
-    retained = submitted.join(plan.select("run_id"), "run_id", "left_anti")
+    plan = broadcast_if_small(plan)
+    added = plan.where(F.col("outcome") == "added").select(F.col("backup_file").alias("file_name"))
+    retained = submitted.join(plan, "run_id", "left_anti")
     appended = backups.join(added, "file_name", "left_semi")
     return retained.select(*submitted.columns, F.lit(False).alias("from_backup")).unionByName(
         appended.select(*submitted.columns, F.lit(True).alias("from_backup"))

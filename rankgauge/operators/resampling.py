@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rankgauge.functions import kernels
 from rankgauge.functions.rounding import TICKS_PER_UNIT, denoised
-from rankgauge.operators.skew import shuffle_partitions
+from rankgauge.operators.skew import broadcast_if_small, shuffle_partitions
 from rankgauge.operators.systems import METRIC_PAIR, paired_scores, scored_pairs
 from rankgauge.workspace import materialize
 
@@ -68,7 +68,7 @@ def bootstrap_intervals(
         )
     )
     block = _dealt(F.ceil(F.col("n_topics") / topics_per_block), "topic_id").alias("block")
-    dealt = scores.join(systems, _SYSTEM, "left").select(*_SYSTEM, block, "topic_id", "value")
+    dealt = scores.join(broadcast_if_small(systems), _SYSTEM).select(*scores.columns, block)
     partial_sums = _one_task_each(dealt, *_SYSTEM, "block").applyInPandas(
         lambda key, rows: kernels.resampled_sums(key, rows, replicates, seed),
         "metric string, run_id string, sums array<double>",

@@ -15,11 +15,11 @@ from rankgauge.operators.judgments import (
     binary_grade,
     document_grades,
     is_hit,
+    rank_all_results,
     relevant_counts,
     with_grades,
 )
-from rankgauge.operators.rankings import score_order, top_results, valid_results
-from rankgauge.operators.skew import number_rows
+from rankgauge.operators.rankings import top_results
 from rankgauge.schema import RANKING
 
 _MEASURE_OF_FAMILY = {"P": "binary_precision", "MAP": "ap", "nDCG": "ndcg"}
@@ -130,13 +130,8 @@ def score_topics(
 
 def _whole_rankings(runs: DataFrame, qrels: DataFrame) -> DataFrame:
     """Every valid result with ``pos``, ``hits_so_far`` and, at hits, ``precision_at_pos``."""
-    graded = with_grades(valid_results(runs), document_grades(qrels).where(F.col("grade") != 0))
-    numbered = number_rows(
-        graded.select(*RANKING, "doc_id", "score", "grade"),
-        RANKING,
-        score_order(),
-        running_counts={"hits_so_far": is_hit()},
-    )
+    grades = document_grades(qrels).where(F.col("grade") != 0)
+    numbered = rank_all_results(runs, grades, {"hits_so_far": is_hit()})
     precision = F.when(is_hit(), F.col("hits_so_far") / F.col("pos"))
     return numbered.withColumn("precision_at_pos", precision)
 

@@ -1,4 +1,4 @@
-"""Joins and ordered numbering that stay spread out when one key holds much of the data.
+"""Joins, sorts and ordered numbering that stay spread out when one key holds much of the data.
 
 A window sends a whole group to one task, and a join does the same with a key. One ranking, or
 one document repeated over and over, may be a third of the table, so operators on result rows go
@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 
 from rankgauge.workspace import materialize
 
-SPLIT_ROWS_SETTING = "spark.rankgauge.minRowsToSplit"
+HOT_ROWS_SETTING = "spark.rankgauge.minHotKeyRows"
 
-_DEFAULT_SPLIT_ROWS = 50_000
-_PROBES_PER_LARGE_GROUP = 50
+_DEFAULT_HOT_ROWS = 50_000
+_PROBES_PER_HOT_KEY = 50
+# One task may merge this many times the rows that make a key hot, which is a million by default.
+_MERGE_FACTOR = 20
+_LANES = 1000
+_BROADCAST_ROWS = 100_000
+_FILTER_VALUES = 200
 
 
 def shuffle_partitions(table: DataFrame) -> int:
@@ -23,14 +28,91 @@ def shuffle_partitions(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join rows with possibly hot keys to an aggregated table that has one row per key.
+def _min_hot_rows(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
 
-    Spark broadcasts the lookup if it is small enough, and otherwise splits oversized partitions
-    of ``rows``. It does the latter only when both sides come straight from a shuffle, which an
-    aggregate on the join keys does not; ``coalesce`` makes it shuffle the lookup afresh.
+
+def _is_among(key: Sequence[str], hashes: Sequence[int]) -> Column:
+    return F.xxhash64(*key).isin(list(hashes))
+
+
+def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
+    """For each list of key columns, hashes of the values that would fill half a shuffle partition.
+
+    There cannot be more of those than twice the number of partitions. Sizes are estimated from a
+    thin probe in one scan: a wrong estimate or a hash collision only changes a key's route.
+    """
+    min_rows = _min_hot_rows(rows)
+    rate = min(1.0, _PROBES_PER_HOT_KEY / min_rows)
+    most = 2 * shuffle_partitions(rows)
+    # The leading constant is a key that all rows share, so its size is the total.
+    hashes = F.array(F.lit(0), *[F.xxhash64(*key) for key in keys])
+    sizes = (
+        rows.sample(rate, seed=0)
+        .select(F.posexplode(hashes).alias("key_no", "hash"))
+        .groupBy("key_no", "hash")
+        .agg(F.count("*").alias("probes"))
+        .where(F.col("probes") >= min_rows * rate)
+        .orderBy(F.desc("probes"))
+        .take(1 + most * len(keys))
+    )
+    hot = [size for size in sizes if size.probes * most >= sizes[0].probes]
+    return [[size.hash for size in hot if size.key_no == n] for n in range(1, len(keys) + 1)]
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if a count shows that it is small, else leave it be."""
+    return F.broadcast(stored) if stored.count() <= _BROADCAST_ROWS else stored
+
+
+def restrict_to(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """The rows that match a cheap or stored table of one column of distinct values.
+
+    A few values become a filter, which lets the scan skip whole files. More are joined.
+    """
+    (column,) = values.columns
+    leading = [row[column] for row in values.take(_FILTER_VALUES + 1)]
+    if len(leading) <= _FILTER_VALUES:
+        return rows.where(F.col(column).isin(leading))
+    return filter_by_keys(rows, values, "left_semi").select(rows.columns)
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: Sequence[int] = ()
+) -> DataFrame:
+    """Join rows to an aggregated table that has one row per key.
+
+    Rows with ``hot`` keys, from ``find_hot_keys``, stay where they are and meet a broadcast of
+    just those keys. For the others, Spark broadcasts the lookup if it is small enough and else
+    splits oversized partitions. It does the latter only when both sides come straight from a
+    shuffle, which an aggregate on the join keys does not; ``coalesce`` makes it shuffle afresh.
+    """
+    if not hot:
+        return rows.join(lookup.coalesce(shuffle_partitions(rows)), list(on), how)
+    is_hot = _is_among(on, hot)
+    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), list(on), how)
+    return lookup_join(rows.where(~is_hot), lookup, on, how).union(in_place)
+
+
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi- or anti-join a table with any number of rows per key to a stored table of keys."""
+    if keys.count() <= _BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), keys.columns, how)
+    (hot,) = find_hot_keys(rows, keys.columns)
+    return lookup_join(rows, keys, keys.columns, how, hot)
+
+
+def _with_input_split(rows: DataFrame) -> DataFrame:
+    """Add ``_split``, which tells apart copies of one row that were read by different tasks.
+
+    Unlike a random salt, it is the same when a lost task is run again.
     """
-    return rows.join(lookup.coalesce(shuffle_partitions(rows)), list(on), how)
+    return rows.withColumn("_split", F.spark_partition_id())
+
+
+def sort_rows(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """All rows in order, without sending all the copies of one row to the same task."""
+    return _with_input_split(rows).orderBy(*order, "_split").drop("_split")
 
 
 def first_rows(
@@ -39,15 +121,34 @@ def first_rows(
     """The first ``limit`` rows of each group, numbered from 1 in ``pos``.
 
     Spark cuts each group within every input split before the shuffle, so a hot group moves only
-    ``limit`` rows per split. Limits too deep for that optimisation are numbered in slices.
+    ``limit`` rows per split. In a job so wide that even those would swamp a task, hot groups are
+    first cut in many separate lanes. Limits too deep for Spark's cut are numbered in slices.
     """
-    conf = rows.sparkSession.conf
-    if limit > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    spark = rows.sparkSession
+    if limit > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         return number_rows(rows, group, order).where(F.col("pos") <= limit)
-    return (
-        rows.withColumn("pos", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-        .where(F.col("pos") <= limit)
-        .withColumn("pos", F.col("pos").cast("long"))
+    width = max(shuffle_partitions(rows), spark.sparkContext.defaultParallelism)
+    if limit * width > _MERGE_FACTOR * _min_hot_rows(rows):
+        rows = _cut_hot_groups_in_lanes(rows, group, order, limit)
+    return _cut(rows, group, order, limit).withColumn("pos", F.col("pos").cast("long"))
+
+
+def _cut(rows: DataFrame, group: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:
+    pos = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("pos", pos).where(F.col("pos") <= limit)
+
+
+def _cut_hot_groups_in_lanes(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], limit: int
+) -> DataFrame:
+    """A group's first rows are among the first rows of its lanes, so this loses none of them."""
+    (hot,) = find_hot_keys(rows, group)
+    if not hot:
+        return rows
+    is_hot = _is_among(group, hot)
+    in_lanes = rows.where(is_hot).withColumn("_lane", F.spark_partition_id() % _LANES)
+    return rows.where(~is_hot).union(
+        _cut(in_lanes, [*group, "_lane"], order, limit).select(rows.columns)
     )
 
 
@@ -56,44 +157,22 @@ def number_rows(
     group: Sequence[str],
     order: Sequence[Column],
     running_counts: Mapping[str, Column] | None = None,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Number all rows of each group from 1 in ``pos``, however large a group is.
 
     ``running_counts`` maps further column names to conditions; each counts the rows up to and
-    including the current one that meet it. Ordinary groups go through a plain window, and groups
-    too large for one task are cut into ordered slices that are numbered side by side.
+    including the current one that meet it. Ordinary groups go through a plain window. The ``hot``
+    ones, which are looked for unless given, are cut into ordered slices and numbered side by side.
     """
     conditions = {"pos": F.lit(True), **(running_counts or {})}
-    oversized = _oversized_groups(rows, group)
-    if not oversized:
+    if hot is None:
+        (hot,) = find_hot_keys(rows, group)
+    if not hot:
         return _count_in_order(rows, group, order, conditions)
-    is_oversized = F.xxhash64(*group).isin(oversized)
-    whole = _count_in_order(rows.where(~is_oversized), group, order, conditions)
-    return whole.unionByName(_count_in_slices(rows.where(is_oversized), group, order, conditions))
-
-
-def _oversized_groups(rows: DataFrame, group: Sequence[str]) -> list[int]:
-    """Hashes of the groups that would fill more than half of an average shuffle partition.
-
-    There cannot be more of them than twice the number of partitions. Sizes are estimated from a
-    thin probe: a wrong estimate or a hash collision only sends a group down the other path.
-    """
-    min_rows = int(rows.sparkSession.conf.get(SPLIT_ROWS_SETTING, str(_DEFAULT_SPLIT_ROWS)))
-    rate = min(1.0, _PROBES_PER_LARGE_GROUP / min_rows)
-    most = 2 * shuffle_partitions(rows)
-    sizes = (
-        rows.select(F.xxhash64(*group).alias("key"))
-        .sample(rate, seed=0)
-        .rollup("key")
-        .agg(F.count("*").alias("probes"))
-        .orderBy(F.desc("probes"), F.asc_nulls_first("key"))
-        .take(most + 1)
-    )
-    if not sizes:
-        return []
-    total, *largest = sizes
-    threshold = max(min_rows * rate, total.probes / most)
-    return [size.key for size in largest if size.probes >= threshold]
+    is_hot = _is_among(group, hot)
+    whole = _count_in_order(rows.where(~is_hot), group, order, conditions)
+    return whole.unionByName(_count_in_slices(rows.where(is_hot), group, order, conditions))
 
 
 def _count_in_order(
@@ -108,30 +187,28 @@ def _count_in_order(
 def _count_in_slices(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column], conditions: Mapping[str, Column]
 ) -> DataFrame:
-    """Count within ranges of the sort order, then add the counts of the earlier ranges.
-
-    Copies of one row are told apart by their input split. Unlike a random salt, that is the same
-    when a lost task is run again.
-    """
+    """Count within ranges of the sort order, one task each, then add the earlier ranges' counts."""
+    n_slices = max(shuffle_partitions(rows), 2)
     sliced = materialize(
-        rows.withColumns({"_group": F.struct(*group), "_split": F.spark_partition_id()})
-        .repartitionByRange(2 * shuffle_partitions(rows), *group, *order, "_split")
-        .withColumn("_slice", F.spark_partition_id())
-        .drop("_split")
+        _with_input_split(rows)
+        .repartitionByRange(n_slices, *group, *order, "_split")
+        .select(*rows.columns, F.spark_partition_id().alias("_slice"))
     )
-    piece = ["_group", "_slice"]
+    as_one = F.struct(*group).alias("_group")
     earlier = (
         Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = sliced.groupBy(*piece).agg(
-        *[
-            F.coalesce(F.sum(F.count_if(condition)).over(earlier), F.lit(0)).alias(f"_{name}")
-            for name, condition in conditions.items()
-        ]
+    # One row per slice and per boundary between hot groups: at most three per shuffle partition.
+    offsets = (
+        sliced.groupBy(as_one, "_slice")
+        .agg(*[F.count_if(condition).alias(name) for name, condition in conditions.items()])
+        .select("_group", "_slice", *[F.sum(n).over(earlier).alias(f"_{n}") for n in conditions])
+        .fillna(0)
     )
-    # One offset per slice and group boundary: at most four per shuffle partition.
+    apart = sliced.repartitionById(n_slices, "_slice")
     return (
-        _count_in_order(sliced, piece, order, conditions)
-        .join(F.broadcast(offsets), piece)
-        .select(*rows.columns, *[(F.col(f"_{name}") + F.col(name)).alias(name) for name in conditions])
+        _count_in_order(apart, ["_slice", *group], order, conditions)
+        .select("*", as_one)
+        .join(F.broadcast(offsets), ["_group", "_slice"])
+        .select(*rows.columns, *[(F.col(f"_{n}") + F.col(n)).alias(n) for n in conditions])
     )

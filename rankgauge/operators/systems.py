@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rankgauge.functions.rounding import denoised
 from rankgauge.operators.rankings import valid_results
+from rankgauge.operators.skew import broadcast_if_small
 from rankgauge.schema import RANKING
 from rankgauge.workspace import materialize
 
@@ -31,13 +32,10 @@ def with_every_system(rows: DataFrame, per_system: DataFrame) -> DataFrame:
     Rows fan out where they are and look their system up by number, so neither side has to fit
     in one place.
     """
-    return (
-        rows.withColumn("n_systems", per_system.groupBy().count().scalar())
-        .where(F.col("n_systems") > 0)
-        .withColumn("system_no", F.explode(F.sequence(F.lit(1), F.col("n_systems").cast("int"))))
-        .join(number_systems(per_system), "system_no")
-        .drop("n_systems", "system_no")
-    )
+    numbered = materialize(number_systems(per_system))
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(numbered.count())))
+    fanned_out = rows.withColumn("system_no", numbers)
+    return fanned_out.join(broadcast_if_small(numbered), "system_no").drop("system_no")
 
 
 def _as_side(table: DataFrame, side: str, shared: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankgauge.functions.rounding import denoised
+from rankgauge.operators.skew import broadcast_if_small
 from rankgauge.operators.systems import number_systems
 from rankgauge.workspace import literal_table, materialize
 
@@ -21,7 +22,7 @@ def choose_topics(scores: DataFrame, count: int) -> DataFrame:
     n_systems, error = systems.agg(F.count("*"), F.sum(F.pow("mean", 2))).first()
     answer = F.struct((F.col("system_no") - 1).alias("system"), "value", "mean")
     candidates = materialize(
-        scores.join(systems, "run_id", "left")
+        scores.join(broadcast_if_small(systems), "run_id")
         .groupBy("topic_id")
         .agg(F.sort_array(F.collect_list(answer)).alias("answers"))
     )

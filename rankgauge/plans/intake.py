@@ -16,7 +16,8 @@ from rankgauge.workspace import literal_table, materialize
 
 logger = logging.getLogger(__name__)
 
-_FILES_NAMED = 50
+# The most files or runs that are named in the log. Reports list all of them.
+NAMES_LOGGED = 50
 
 
 def load_results(folder: RunFolder) -> DataFrame:
@@ -31,7 +32,7 @@ def load_results(folder: RunFolder) -> DataFrame:
         .agg(F.sum("rows_loaded").alias("loaded"), F.sum("invalid_numbers").alias("invalid"))
         .where(F.isnull("file_name") | (F.col("loaded") == 0) | (F.col("invalid") > 0))
         .orderBy(F.asc_nulls_first("file_name"))
-        .take(_FILES_NAMED + 1)
+        .take(NAMES_LOGGED + 1)
     )
     if not troubled_first:
         raise ValidationError("no_files", "No run file matches")

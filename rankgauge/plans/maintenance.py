@@ -15,6 +15,7 @@ from rankgauge.operators.changes import (
 from rankgauge.operators.judgments import document_grades
 from rankgauge.operators.rankings import nan_as_null
 from rankgauge.operators.scoring import score_topics
+from rankgauge.operators.skew import filter_by_keys, restrict_to
 from rankgauge.operators.summaries import of_metric, system_means
 from rankgauge.schema import JUDGMENT, RANKING
 from rankgauge.sources.keyed_table import KeyedTable
@@ -31,11 +32,11 @@ class CampaignStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        def table(name: str, layout: str, key: list[str]) -> KeyedTable:
-            return KeyedTable(spark, f"{folder}/{name}", layout, key)
+        def table(name: str, layout: str, key: list[str], large: bool = False) -> KeyedTable:
+            return KeyedTable(spark, f"{folder}/{name}", layout, key, has_large_keys=large)
 
-        self.runs = table("runs", schema.RESUBMISSIONS, RANKING)
-        self.set_aside = table("set_aside", schema.RESUBMISSIONS, ["submission_id"])
+        self.runs = table("runs", schema.RESUBMISSIONS, RANKING, large=True)
+        self.set_aside = table("set_aside", schema.RESUBMISSIONS, ["submission_id"], large=True)
         self.judgments = table("judgments", schema.REVISIONS, JUDGMENT)
         self.scores = table("topic_scores", schema.TOPIC_SCORES, RANKING)
         self.means = table("system_means", _MEANS, ["metric", "run_id"])
@@ -94,12 +95,12 @@ class CampaignStore:
         self.merge_resubmissions(resubmissions)
         self.apply_revisions(revisions)
 
-        on_revised_topics = before.join(revised_topics(revisions), "topic_id", "left_semi")
-        resent = resubmitted_rankings(resubmissions)
-        touched = materialize(on_revised_topics.select(RANKING).union(resent.select(RANKING)).distinct())
+        revised = before.join(revised_topics(revisions), "topic_id", "left_semi").select(RANKING)
+        resent = resubmitted_rankings(resubmissions).select(RANKING)
+        touched = materialize(revised.union(resent).distinct())
         rescored = score_topics(
-            self.runs.read().join(touched, RANKING, "left_semi"),
-            self.qrels().join(touched, "topic_id", "left_semi"),
+            filter_by_keys(self.runs.read(), touched, "left_semi"),
+            restrict_to(self.qrels(), touched.select("topic_id").distinct()),
         )
         self.scores.upsert(rescored, clear=touched)
         self._refresh_means()

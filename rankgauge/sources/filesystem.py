@@ -7,7 +7,8 @@ class SharedPath:
     """A path on any file system that the session can reach: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -20,7 +21,13 @@ class SharedPath:
         """The names of the folder's entries in order; none if there is no such folder."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        # As one string, "{path,path}", a long listing takes one call instead of several per entry.
+        apache = self._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
+        if len(paths) == 0:
+            return []
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return sorted(f",{listing}".split(f",{paths[0].getParent()}/")[1:])
 
     def touch(self) -> None:
         """Create an empty file, and fail if there already is one."""

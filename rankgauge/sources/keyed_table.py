@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rankgauge.operators.skew import lookup_join
+from rankgauge.operators.skew import filter_by_keys
 from rankgauge.sources.versions import Version, Versions
-from rankgauge.workspace import literal_table
+from rankgauge.workspace import literal_table, materialize
 
 _SNAPSHOT, _CHANGE = "snapshot", "change"
 
 
 class KeyedTable:
-    """A stored table. A key may have many rows; they are always replaced together."""
+    """A stored table. A key may have several rows, which are always replaced together.
+
+    With ``has_large_keys`` there is no bound on their number, and reads guard against hot keys.
+    """
 
     def __init__(
         self,
@@ -27,11 +30,14 @@ class KeyedTable:
         folder: str,
         schema: str,
         key: Sequence[str],
+        *,
+        has_large_keys: bool = False,
         changes_per_snapshot: int = 32,
     ):
         self.spark = spark
         self.schema = schema
         self.key = list(key)
+        self.has_large_keys = has_large_keys
         self.changes_per_snapshot = changes_per_snapshot
         self._versions = Versions(spark, folder)
 
@@ -55,11 +61,13 @@ class KeyedTable:
             *[change.path for change in changes]
         )
         newest = changed.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-        kept = lookup_join(rows, newest, self.key, "left_anti")
+        if self.has_large_keys:
+            newest = materialize(newest)
+        kept = self._filter(rows, newest.select(self.key), "left_anti")
         if len(changes) > 1:
-            changed = lookup_join(changed, newest, newest.columns, "left_semi")
+            changed = self._filter(changed, newest, "left_semi")
         written = changed.where(~F.col("_deleted"))
-        return kept.select(*rows.columns).unionByName(written.select(*rows.columns))
+        return kept.select(rows.columns).union(written.select(rows.columns))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table, unless that was already done for ``batch_id``."""
@@ -86,6 +94,11 @@ class KeyedTable:
         if len(self._live_versions()[1]) >= self.changes_per_snapshot:
             self.replace(self.read())
 
+    def _filter(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        if self.has_large_keys:
+            return filter_by_keys(rows, keys, how)
+        return rows.join(keys, keys.columns, how)
+
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankgauge.functions.text import fields_of, matches, to_number
+from rankgauge.operators.skew import restrict_to
 from rankgauge.schema import RESULT_COLUMNS
 from rankgauge.sources.text_files import list_files, read_lines
 
@@ -61,8 +62,8 @@ class RunFolder:
 
     def listed_in(self, names: DataFrame) -> RunFolder:
         """Only the files whose ``file_name`` is in a table."""
-        files, lines = (t.join(names, "file_name", "left_semi") for t in (self.files, self.lines))
-        return RunFolder(files, lines)
+        files = self.files.join(names, "file_name", "left_semi")
+        return RunFolder(files, restrict_to(self.lines, names))
 
     def results(self) -> DataFrame:
         """One typed row per loaded line. A bad line never costs more than itself."""

@@ -5,7 +5,6 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankgauge.operators.skew import lookup_join
 from rankgauge.sources.filesystem import SharedPath
 from rankgauge.workspace import literal_table, materialize
 
@@ -66,6 +65,6 @@ def _number_lines(text: DataFrame) -> DataFrame:
     shifts = lines.groupBy(*split).agg(
         (F.sum(F.count("*")).over(up_to_here) - F.max("serial")).alias("shift")
     )
-    return lookup_join(lines, materialize(shifts), split, "left").select(
+    return lines.join(materialize(shifts), split, "left").select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )

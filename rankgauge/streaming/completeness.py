@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rankgauge.functions.text import matches
 from rankgauge.operators.completeness import MIN_DOCS, completeness, ranking_sizes
 from rankgauge.operators.judgments import judged_topics
+from rankgauge.operators.skew import restrict_to
 from rankgauge.schema import RANKING
 from rankgauge.sources.keyed_table import KeyedTable
 from rankgauge.sources.run_files import RUN_FIELDS, SUBMITTED, split_run_lines
@@ -50,8 +51,7 @@ class CompletenessTracker:
     def _apply(self, changed_sizes: DataFrame, batch_id: int) -> None:
         changed_sizes = materialize(changed_sizes)
         self.sizes.upsert(changed_sizes, batch_id=batch_id)
-        changed_runs = changed_sizes.select("run_id").distinct()
-        sizes = self.sizes.read().join(changed_runs, "run_id", "left_semi")
+        sizes = restrict_to(self.sizes.read(), changed_sizes.select("run_id").distinct())
         ready = F.col("short_topics") + F.col("absent_topics") + F.col("unknown_rows") == 0
         status = completeness(sizes, self.topics, self.min_docs).withColumn("ready", ready)
         self.status.upsert(status, batch_id=batch_id)

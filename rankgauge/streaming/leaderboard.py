@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rankgauge.metric import MAIN_METRIC
 from rankgauge.operators.rankings import top_results
 from rankgauge.operators.scoring import measure_ranked
+from rankgauge.operators.skew import restrict_to
 from rankgauge.operators.summaries import with_place
 from rankgauge.schema import JUDGMENT, RANKING
 from rankgauge.sources.keyed_table import KeyedTable
@@ -58,8 +59,8 @@ class LiveLeaderboard:
     def _apply(self, arrived: DataFrame, batch_id: int) -> None:
         self.relevant.upsert(arrived.distinct(), batch_id=batch_id)
         topics = materialize(arrived.select("topic_id").distinct())
-        ranked = self.ranked.read().join(topics, "topic_id", "left_semi")
-        relevant = self.relevant.read().join(topics, "topic_id", "left_semi")
+        ranked = restrict_to(self.ranked.read(), topics)
+        relevant = restrict_to(self.relevant.read(), topics)
         rescored = measure_ranked(ranked, relevant.withColumn("grade", F.lit(1)), [self.depth])
         self.scores.upsert(rescored, batch_id=batch_id)
         self._publish(batch_id)

@@ -5,7 +5,16 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rankgauge.operators.skew import SPLIT_ROWS_SETTING, first_rows, lookup_join, number_rows
+from rankgauge.operators.skew import (
+    HOT_ROWS_SETTING,
+    filter_by_keys,
+    find_hot_keys,
+    first_rows,
+    lookup_join,
+    number_rows,
+    restrict_to,
+    sort_rows,
+)
 from rankgauge.queries import effectiveness, effectiveness_sql, profiles, profiles_sql
 from rankgauge.workspace import literal_table
 from tests.support.builders import settings
@@ -33,21 +42,48 @@ def _numbered(rows):
 def test_rows_are_numbered_in_order(spark, min_rows):
     rows = _rows_with_hot_groups()
     table = literal_table(spark, rows, "key string, value int")
-    with settings(spark, {SPLIT_ROWS_SETTING: min_rows}):
+    with settings(spark, {HOT_ROWS_SETTING: min_rows}):
         is_even = F.col("value") % 2 == 0
         numbered = number_rows(table, ["key"], [F.desc("value")], {"n_even": is_even})
     assert ("_slice" in plan_of(numbered)) == (min_rows == 10)
     assert_same_rows(numbered, _numbered(rows))
 
 
+def _rows_per_task(table):
+    return [count for _, count in table.groupBy(F.spark_partition_id()).count().collect()]
+
+
 @pytest.mark.parametrize("value", ["id", "0"], ids=["distinct rows", "copies of one row"])
-def test_no_task_receives_a_whole_hot_group(spark, value):
+def test_no_task_numbers_a_whole_hot_group(spark, value):
     table = spark.range(120_000, numPartitions=16).selectExpr("'hot' AS key", f"{value} AS value")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = number_rows(table, ["key"], [F.asc("value")])
-        per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("pos")).collect()
+    numbered = number_rows(table, ["key"], [F.asc("value")])
+    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("pos")).collect()
     assert sum(total for _, _, total in per_task) == sum(range(120_001))
-    assert max(count for _, count, _ in per_task) < 80_000
+    assert max(count for _, count, _ in per_task) < 50_000
+
+
+def test_no_task_sorts_all_the_copies_of_a_row(spark):
+    table = spark.range(120_000, numPartitions=16).selectExpr("id div 1000000 AS value")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert max(_rows_per_task(sort_rows(table, [F.asc("value")]))) < 50_000
+
+
+def test_no_task_joins_all_the_copies_of_a_key(spark):
+    rows = spark.range(240_000, numPartitions=8).selectExpr("id * (id % 2) AS key", "id")
+    hot_keys, hot_ids = find_hot_keys(rows, ["key"], ["id"])
+    assert (len(hot_keys), hot_ids) == (1, [])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        matched = filter_by_keys(rows, spark.range(150_000).toDF("key"), "left_semi")
+        per_task = _rows_per_task(matched)
+    assert sum(per_task) == 120_000 + 75_000
+    assert max(per_task) <= 75_000
+
+
+@pytest.mark.parametrize("n_values", [0, 5, 500])
+def test_few_values_become_a_filter_and_many_a_join(spark, n_values):
+    kept = restrict_to(spark.range(1000), spark.range(0, 2 * n_values, 2))
+    assert ("Join" in plan_of(kept)) == (n_values == 500)
+    assert_same_rows(kept, [(n,) for n in range(0, 2 * n_values, 2)])
 
 
 def test_rankings_are_cut_before_they_are_shuffled(spark, sample_campaign):
@@ -56,15 +92,24 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, sample_campaign):
     assert "row_number(), 1000, Partial" in below_shuffle
 
 
+def test_in_a_wide_job_hot_groups_are_cut_in_lanes_first(spark):
+    rows = _rows_with_hot_groups()
+    table = literal_table(spark, rows, "key string, value int")
+    with settings(spark, {HOT_ROWS_SETTING: 10}):
+        first = first_rows(table, ["key"], [F.desc("value")], 100)
+    assert plan_of(first).count("row_number(), 100, Partial") == 2
+    assert_same_rows(first, [row[:3] for row in _numbered(rows) if row[2] <= 100])
+
+
 def test_limits_too_deep_to_cut_early_give_the_same_rows(spark):
     rows = _rows_with_hot_groups()
     table = literal_table(spark, rows, "key string, value int")
-    with settings(spark, {SPLIT_ROWS_SETTING: 10, "spark.sql.optimizer.windowGroupLimitThreshold": 5}):
+    with settings(spark, {HOT_ROWS_SETTING: 10, "spark.sql.optimizer.windowGroupLimitThreshold": 5}):
         first = first_rows(table, ["key"], [F.desc("value")], 400)
     assert_same_rows(first, [row[:3] for row in _numbered(rows) if row[2] <= 400])
 
 
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
+def test_spark_can_split_an_oversized_partition_of_a_lookup_join(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 9 > 0, 0, id) AS key", "id")
     lookup = rows.groupBy("key").agg(F.count("*").alias("n"))
     as_if_large = {
@@ -89,7 +134,7 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_whole_rankings_are_right_when_sliced(spark, odd_campaign, query, statement):
-    with settings(spark, {SPLIT_ROWS_SETTING: 10}):
+    with settings(spark, {HOT_ROWS_SETTING: 10}):
         sliced = query(spark, odd_campaign.folder)
     assert "_slice" in plan_of(sliced)
     assert_same_rows(sliced, odd_campaign.sql(statement).fetchall())
