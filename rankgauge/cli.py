@@ -72,7 +72,12 @@ _ARGUMENTS = {
     "--file": {"action": "append", "default": [], "help": "only this file; may be repeated"},
     "--first-topic": {"type": int, "default": FIRST_TOPIC, "help": "default: %(default)s"},
     "--last-topic": {"type": int, "help": "default: no upper end"},
-    "--depths": {"type": _positive, "nargs": "+", "default": DEPTHS, "help": "default: %(default)s"},
+    "--depths": {
+        "type": _positive,
+        "nargs": "+",
+        "default": DEPTHS,
+        "help": "depths to measure at (default: %(default)s)",
+    },
     "--alpha": {"type": _probability, "default": ALPHA, "help": "default: %(default)s"},
     "--focus": {
         "type": Metric.parse,

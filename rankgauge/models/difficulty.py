@@ -27,6 +27,8 @@ _HEAD = 10
 _SHAPES = ["spread", "lead"]
 _PENALTY = 0.01
 _UNINFORMED_GUESS = 0.5
+# Rounding keeps the order in which tasks finish from leaving a trace in model or predictions.
+_DECIMALS = 9
 # A score shape counts as at most this many standard deviations from what is usual for the run.
 _MAX_DEVIATIONS = 4.0
 
@@ -60,12 +62,13 @@ class DifficultyModel:
         examples = materialize(_topic_features(training, norms).join(labels, "topic_id"))
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
         fitted = LinearRegression(regParam=_PENALTY, solver="normal").fit(vectors)
-        return cls(round(fitted.intercept, 9), fitted.coefficients.toArray().round(9).tolist(), norms)
+        weights = fitted.coefficients.toArray().round(_DECIMALS).tolist()
+        return cls(round(fitted.intercept, _DECIMALS), weights, norms)
 
     def predict(self, ranked: DataFrame) -> DataFrame:
         """A ``predicted_ap`` from 0 to 1 for every topic of the rankings."""
         terms = (weight * F.col(name) for name, weight in zip(FEATURES, self.weights, strict=True))
-        predicted = _clamped(F.round(sum(terms, F.lit(self.intercept)), 9), 0.0, 1.0)
+        predicted = _clamped(F.round(sum(terms, F.lit(self.intercept)), _DECIMALS), 0.0, 1.0)
         features = _topic_features(ranked, self.norms)
         return features.select("topic_id", predicted.alias("predicted_ap"))
 

@@ -78,7 +78,8 @@ def _solve_by_iteration(cells: DataFrame, tolerance: float) -> DataFrame:
     """Refit topic and run effects in turn.
 
     Moving a constant from one kind of effect to the other changes only the penalty, so refitting
-    alone is slow to settle it. At the optimum both kinds have the same sum, which each pass restores.
+    alone is slow to settle it. At the optimum both kinds have the same sum, so each pass ends by
+    evening them out.
     """
 
     def improve(run_effects: DataFrame) -> DataFrame:

@@ -114,7 +114,8 @@ def _count_orderings(systems: DataFrame) -> DataFrame:
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     is_set = F.getbit("b.n_lower", "bit") == 1
-    return systems.selectExpr("*", "explode(sequence(0, length(bin(n_runs)) - 1)) AS bit").withColumns(
+    each_bit = F.expr("explode(sequence(0, length(bin(n_runs)) - 1))")
+    return systems.withColumn("bit", each_bit).withColumns(
         {
             "concordant": F.when(is_set, F.count_if(~is_set).over(lower_under_a)).otherwise(0),
             "discordant": F.when(is_set, 0).otherwise(F.count_if(is_set).over(lower_under_a)),
@@ -139,12 +140,16 @@ def _sum_up(orderings: DataFrame) -> DataFrame:
     return orderings.groupBy(*METRICS, "n_runs").agg(
         F.sum("concordant").alias("concordant"),
         F.sum("discordant").alias("discordant"),
-        *[F.expr(f"sum({term}) FILTER (WHERE bit = 0) AS {name}") for name, term in per_system.items()],
+        *[
+            F.expr(f"sum({term}) FILTER (WHERE bit = 0)").alias(name)
+            for name, term in per_system.items()
+        ],
     )
 
 
 def _with_spearman(sums: DataFrame) -> DataFrame:
-    t = "if(abs(spearman) >= 1, double('inf'), spearman * sqrt(freedom / (1 - spearman * spearman)))"
+    t = """CASE WHEN abs(spearman) >= 1 THEN double('inf')
+        ELSE spearman * sqrt(freedom / (1 - spearman * spearman)) END"""
     return (
         sums.selectExpr(
             "*",

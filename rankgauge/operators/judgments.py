@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankgauge.operators.colocation import topic_by_topic
 from rankgauge.operators.rankings import RANKED_COLUMNS, score_order, top_results, valid_results
 from rankgauge.operators.skew import find_hot_keys, lookup_join, number_rows
 from rankgauge.schema import JUDGMENT, RANKING
@@ -94,20 +95,30 @@ def grade_all_results(runs: DataFrame, grades: DataFrame) -> DataFrame:
 
 
 def rank_all_results(
-    runs: DataFrame, grades: DataFrame, running_counts: Mapping[str, Column] | None = None
+    runs: DataFrame, qrels: DataFrame, running_counts: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """The same with each result's ``pos`` by score, and any running counts along its ranking."""
-    results = valid_results(runs).select(*RANKING, "doc_id", "score")
-    hot_documents, hot_rankings = find_hot_keys(results, JUDGMENT, RANKING)
-    graded = with_grades(results, grades, hot_documents)
-    return number_rows(graded, RANKING, score_order(), running_counts, hot_rankings)
+    """Every valid result with its grade, its ``pos`` by score and counts along its ranking."""
+
+    def rank(
+        results: DataFrame,
+        qrels: DataFrame,
+        hot_documents: Sequence[int] = (),
+        hot_rankings: Sequence[int] = (),
+    ) -> DataFrame:
+        graded = with_grades(results, document_grades(qrels), hot_documents)
+        return number_rows(graded, RANKING, score_order(), running_counts, hot_rankings)
+
+    def rank_despite_skew(results: DataFrame, qrels: DataFrame) -> DataFrame:
+        return rank(results, qrels, *find_hot_keys(results, JUDGMENT, RANKING))
+
+    valid = valid_results(runs).select(*RANKING, "doc_id", "score")
+    return topic_by_topic(rank_despite_skew, valid, qrels, when_colocated=rank)
 
 
 def judged_results(runs: DataFrame, qrels: DataFrame) -> DataFrame:
     """Every valid result, at any depth, with its position and binary ``relevance``."""
-    return rank_all_results(runs, document_grades(qrels)).select(
-        *RANKED_COLUMNS, binary_grade().alias("relevance"), "judged"
-    )
+    relevance = binary_grade().alias("relevance")
+    return rank_all_results(runs, qrels).select(*RANKED_COLUMNS, relevance, "judged")
 
 
 def first_results_of_topic(runs: DataFrame, qrels: DataFrame, topic: str, count: int) -> DataFrame:

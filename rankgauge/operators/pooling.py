@@ -5,12 +5,14 @@ come after the cut in depth, so a group holds at most that many rows per system.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankgauge.functions.rounding import ratio
 from rankgauge.metric import DEPTHS, MAIN_METRIC
+from rankgauge.operators.colocation import topic_by_topic
 from rankgauge.operators.judgments import (
     document_grades,
     is_hit,
@@ -32,9 +34,21 @@ def coverage_and_recall(
 
     A relevant document that is listed twice is recalled once.
     """
+    return (
+        topic_by_topic(partial(_coverage_per_ranking, depths=depths), runs, qrels)
+        .groupBy("run_id", "k")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            (F.sum("n_judged") / F.sum("n_rows")).alias("judged_share"),
+            F.avg(ratio("n_recalled", "n_relevant")).alias("mean_recall"),
+        )
+    )
+
+
+def _coverage_per_ranking(runs: DataFrame, qrels: DataFrame, depths: Sequence[int]) -> DataFrame:
     grades = document_grades(qrels)
     is_first_listing = F.col("pos") == F.min("pos").over(Window.partitionBy("doc_id", *RANKING))
-    per_ranking = (
+    counts = (
         with_grades(top_results(runs, max(depths)).withColumn("is_first", is_first_listing), grades)
         .withColumn("k", F.explode(F.lit(sorted(set(depths)))))
         .where(F.col("pos") <= F.col("k"))
@@ -45,27 +59,21 @@ def coverage_and_recall(
             F.count_if(is_hit() & F.col("is_first")).alias("n_recalled"),
         )
     )
-    return (
-        with_relevant_count(per_ranking, grades)
-        .groupBy("run_id", "k")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            (F.sum("n_judged") / F.sum("n_rows")).alias("judged_share"),
-            F.avg(ratio("n_recalled", "n_relevant")).alias("mean_recall"),
-        )
-    )
+    return with_relevant_count(counts, grades)
 
 
 def judging_queue(runs: DataFrame, qrels: DataFrame, pool_depth: int = POOL_DEPTH) -> DataFrame:
     """The pooled documents that nobody has judged, with the most widely retrieved ones first."""
+    return topic_by_topic(partial(_queue_per_topic, pool_depth=pool_depth), runs, qrels)
+
+
+def _queue_per_topic(runs: DataFrame, qrels: DataFrame, pool_depth: int) -> DataFrame:
     urgency = Window.partitionBy("topic_id").orderBy(F.desc("n_runs"), "best_pos", "doc_id")
     return (
         top_results(runs, pool_depth)
+        .join(document_grades(qrels), JUDGMENT, "left_anti")
         .groupBy(*JUDGMENT)
         .agg(F.count_distinct("run_id").alias("n_runs"), F.min("pos").alias("best_pos"))
-        .join(document_grades(qrels), JUDGMENT, "left")
-        .where(F.isnull("grade"))
-        .drop("grade")
         .withColumn("judging_order", F.row_number().over(urgency).cast("long"))
     )
 
@@ -79,16 +87,33 @@ def leave_one_run_out(
     ``mean_ap_without`` they are not relevant. All runs are rescored in the same pass, since a
     run's unique hits affect only its own score.
     """
+    step = partial(_with_and_without_own_hits, pool_depth=pool_depth, depth=depth)
+    still_relevant = F.col("n_relevant") - F.col("n_unique")
+    return (
+        topic_by_topic(step, runs, qrels)
+        .groupBy("run_id")
+        .agg(
+            F.sum("n_unique").alias("unique_hits"),
+            F.avg(ratio("with_all", "n_relevant")).alias("mean_ap"),
+            F.avg(ratio("without", still_relevant)).alias("mean_ap_without"),
+        )
+    )
+
+
+def _with_and_without_own_hits(
+    runs: DataFrame, qrels: DataFrame, pool_depth: int, depth: int
+) -> DataFrame:
+    """Per ranking, the summed precision at its hits ``with_all`` and ``without`` unique ones."""
     grades = document_grades(qrels)
     same_document = Window.partitionBy(*JUDGMENT)
-    contributor = F.when(is_hit() & (F.col("pos") <= pool_depth), F.col("run_id"))
-    is_unique = F.col("run_id").eqNullSafe(F.min(contributor).over(same_document)) & F.col(
-        "run_id"
-    ).eqNullSafe(F.max(contributor).over(same_document))
+    run = F.col("run_id")
+    contributor = F.when(is_hit() & (F.col("pos") <= pool_depth), run)
+    first, last = (extreme(contributor).over(same_document) for extreme in (F.min, F.max))
     counted = is_hit() & (F.col("pos") <= depth)
-    per_ranking = (
+    sums = (
         scoring_rows(top_results(runs, max(depth, pool_depth)), grades)
-        .withColumns({"is_unique": is_unique, "best_pos": F.min("pos").over(same_document)})
+        .withColumn("is_unique", run.eqNullSafe(first) & run.eqNullSafe(last))
+        .withColumn("is_first", F.col("pos") == F.min("pos").over(same_document))
         .withColumns(
             {
                 "with_all": precision_at_hit(counted),
@@ -97,27 +122,30 @@ def leave_one_run_out(
         )
         .groupBy(*RANKING)
         .agg(
-            F.count_if(F.col("is_unique") & (F.col("pos") == F.col("best_pos"))).alias("n_unique"),
+            F.count_if(F.col("is_unique") & F.col("is_first")).alias("n_unique"),
             F.sum("with_all").alias("with_all"),
             F.sum("without").alias("without"),
         )
     )
-    still_relevant = F.col("n_relevant") - F.col("n_unique")
-    return (
-        with_relevant_count(per_ranking, grades)
-        .groupBy("run_id")
-        .agg(
-            F.sum("n_unique").alias("unique_hits"),
-            F.avg(ratio("with_all", "n_relevant")).alias("mean_ap"),
-            F.avg(ratio("without", still_relevant)).alias("mean_ap_without"),
-        )
-    )
+    return with_relevant_count(sums, grades)
 
 
 def standings_by_pool_depth(
     runs: DataFrame, qrels: DataFrame, pool_depths: Sequence[int], depth: int = MAIN_METRIC.depth
 ) -> DataFrame:
     """Each run's MAP and place had only the pool of each depth been judged."""
+    step = partial(_ap_per_pool, pool_depths=pool_depths, depth=depth)
+    means = (
+        topic_by_topic(step, runs, qrels)
+        .groupBy("pool_depth", "run_id")
+        .agg(F.avg("ap").alias("mean_ap"))
+    )
+    return with_place(means, "mean_ap", within=["pool_depth"])
+
+
+def _ap_per_pool(
+    runs: DataFrame, qrels: DataFrame, pool_depths: Sequence[int], depth: int
+) -> DataFrame:
     by_position = Window.partitionBy(*JUDGMENT).orderBy("pos", "run_id")
     is_pooled = {pool: is_hit() & (F.col("best_pos") <= pool) for pool in pool_depths}
     per_pool = [
@@ -130,7 +158,7 @@ def standings_by_pool_depth(
         for pool, pooled in is_pooled.items()
     ]
     n_relevant = F.sum("n_contributed").over(Window.partitionBy("topic_id", "pool_depth"))
-    means = (
+    return (
         scoring_rows(top_results(runs, max(depth, *pool_depths)), document_grades(qrels))
         .withColumns(
             {
@@ -148,7 +176,4 @@ def standings_by_pool_depth(
         .agg(F.array(*per_pool).alias("per_pool"))
         .select(*RANKING, F.inline("per_pool"))
         .withColumn("ap", ratio("precision_sum", n_relevant))
-        .groupBy("pool_depth", "run_id")
-        .agg(F.avg("ap").alias("mean_ap"))
     )
-    return with_place(means, "mean_ap", within=["pool_depth"])

@@ -1,10 +1,13 @@
 """Views of a ranking beyond its scores at fixed depths: uncut, along recall and across ties."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankgauge.functions.rounding import ratio
 from rankgauge.metric import MAIN_METRIC
+from rankgauge.operators.colocation import topic_by_topic
 from rankgauge.operators.judgments import (
     document_grades,
     grade_all_results,
@@ -33,7 +36,7 @@ def score_without_depth(runs: DataFrame, qrels: DataFrame) -> DataFrame:
     totals = grades.groupBy("topic_id").agg(
         F.count_if(is_hit()).alias("n_relevant"), F.count_if(~is_hit()).alias("n_rejected")
     )
-    numbered = rank_all_results(runs, grades, {"misses": F.col("judged") & ~is_hit()})
+    numbered = rank_all_results(runs, qrels, {"misses": F.col("judged") & ~is_hit()})
     pos, most_misses = F.col("pos"), F.least("n_relevant", "n_rejected")
     share = F.when(is_hit(), 1 / F.col("n_relevant")).otherwise(0.0)
     return (
@@ -51,6 +54,14 @@ def interpolated_precision(
     runs: DataFrame, qrels: DataFrame, depth: int = MAIN_METRIC.depth
 ) -> DataFrame:
     """Per run and ``recall_pct``, the mean of the best precision at that recall or beyond."""
+    return (
+        topic_by_topic(partial(_curve_per_ranking, depth=depth), runs, qrels)
+        .groupBy("run_id", "recall_pct")
+        .agg(F.avg("precision").alias("mean_precision"))
+    )
+
+
+def _curve_per_ranking(runs: DataFrame, qrels: DataFrame, depth: int) -> DataFrame:
     grades = document_grades(qrels)
     hits = F.col("hits_so_far")
 
@@ -65,8 +76,6 @@ def interpolated_precision(
         .groupBy(*RANKING)
         .agg(F.array(*map(best_from, RECALL_LEVELS)).alias("curve"))
         .select("run_id", F.inline("curve"))
-        .groupBy("run_id", "recall_pct")
-        .agg(F.avg("precision").alias("mean_precision"))
     )
 
 
@@ -87,6 +96,7 @@ def tie_bounds(runs: DataFrame, qrels: DataFrame, depth: int = MAIN_METRIC.depth
         F.sum(F.when(n_rows > 1, n_rows).otherwise(0)).alias("tied_rows")
     )
     so_far = Window.partitionBy(*RANKING).orderBy(F.desc("score"))
+    after_misses = F.col("rows_above") + n_rows - n_hits
     per_ranking = (
         first_rows(levels, RANKING, [F.desc("score")], depth)
         .withColumns(
@@ -98,15 +108,19 @@ def tie_bounds(runs: DataFrame, qrels: DataFrame, depth: int = MAIN_METRIC.depth
         .groupBy(*RANKING)
         .agg(
             F.sum(_precision_of_streak(F.col("rows_above"), depth)).alias("best"),
-            F.sum(_precision_of_streak(F.col("rows_above") + n_rows - n_hits, depth)).alias("worst"),
+            F.sum(_precision_of_streak(after_misses, depth)).alias("worst"),
         )
     )
     bounds = (
         with_relevant_count(per_ranking, relevant)
         .groupBy("run_id")
-        .agg(*[F.avg(ratio(end, "n_relevant")).alias(f"mean_ap_{end}") for end in ("best", "worst")])
+        .agg(
+            F.avg(ratio("best", "n_relevant")).alias("mean_ap_best"),
+            F.avg(ratio("worst", "n_relevant")).alias("mean_ap_worst"),
+        )
     )
-    actual = measures_by_depth(runs, qrels, [depth]).groupBy("run_id").agg(F.avg("ap").alias("mean_ap"))
+    as_ranked = measures_by_depth(runs, qrels, [depth])
+    actual = as_ranked.groupBy("run_id").agg(F.avg("ap").alias("mean_ap"))
     return ties.join(actual, "run_id").join(bounds, "run_id")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rankgauge.functions.rounding import ratio
 from rankgauge.metric import ALL_METRICS, DEPTHS, Metric
+from rankgauge.operators.colocation import topic_by_topic
 from rankgauge.operators.judgments import (
     binary_grade,
     document_grades,
@@ -75,7 +76,9 @@ def measure_ranked(ranked: DataFrame, grades: DataFrame, depths: Sequence[int])
         .groupBy(*RANKING, "k")
         .agg(*[F.sum(name).alias(name) for name in terms])
     )
-    ideals = relevant_counts(grades).withColumn("k", each_depth).withColumn("ideal_dcg", _ideal_dcg())
+    ideals = (
+        relevant_counts(grades).withColumn("k", each_depth).withColumn("ideal_dcg", _ideal_dcg())
+    )
     return sums.join(ideals, ["topic_id", "k"], "left").select(
         *RANKING,
         "k",
@@ -99,12 +102,16 @@ def measures_by_depth(
     runs: DataFrame, qrels: DataFrame, depths: Sequence[int] = DEPTHS, tie_break: str = "doc_id"
 ) -> DataFrame:
     """The measures of ``measure_ranked`` for raw runs and judgments."""
-    ranked = top_results(runs, max(depths), tie_break)
-    return measure_ranked(ranked, document_grades(qrels), depths)
+
+    def measure(runs: DataFrame, qrels: DataFrame) -> DataFrame:
+        ranked = top_results(runs, max(depths), tie_break)
+        return measure_ranked(ranked, document_grades(qrels), depths)
+
+    return topic_by_topic(measure, runs, qrels)
 
 
 def as_topic_scores(measures: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    """The chosen metrics out of a table of measures, as one ``value`` per ranking and ``metric``."""
+    """The chosen metrics from a table of measures, as one ``value`` per ranking and ``metric``."""
     by_family = [
         F.struct(
             F.concat_ws("@", F.lit(family), F.col("k").cast("string")).alias("metric"),
@@ -130,8 +137,7 @@ def score_topics(
 
 def _whole_rankings(runs: DataFrame, qrels: DataFrame) -> DataFrame:
     """Every valid result with ``pos``, ``hits_so_far`` and, at hits, ``precision_at_pos``."""
-    grades = document_grades(qrels).where(F.col("grade") != 0)
-    numbered = rank_all_results(runs, grades, {"hits_so_far": is_hit()})
+    numbered = rank_all_results(runs, qrels, {"hits_so_far": is_hit()})
     precision = F.when(is_hit(), F.col("hits_so_far") / F.col("pos"))
     return numbered.withColumn("precision_at_pos", precision)
 

@@ -84,12 +84,13 @@ def _rank_within_bands(sizes: DataFrame) -> DataFrame:
 
 def _rank_sums(bands: DataFrame) -> DataFrame:
     """One row per pair, with each band's ranks moved up past the bands below it."""
+    moved_up = F.expr("w_plus + n_positive * double(below)")
     return (
         bands.withColumn("below", _nonzero_below(METRIC_PAIR, "band"))
         .groupBy(*METRIC_PAIR)
         .agg(
             *[F.sum(name).alias(name) for name in ("n_topics", "n_nonzero", "tie_term")],
-            F.expr("sum(w_plus + n_positive * double(below)) FILTER (WHERE n_nonzero > 0) AS w_plus"),
+            F.sum(F.when(F.col("n_nonzero") > 0, moved_up)).alias("w_plus"),
             _tie_ends("tie_ends", "below"),
         )
     )
@@ -116,10 +117,14 @@ def _with_p_values(sums: DataFrame) -> DataFrame:
             f"try_divide(w_plus - {total} / 2, sqrt({variance})) AS z",
             f"if(n_topics <= {EXACT_LIMIT} AND n_nonzero > 0, {_DOUBLED_RANKS}, NULL) AS doubled",
         )
-        .withColumns({"normal_p": normal_two_sided("z"), "doubled_shares": subset_sum_shares("doubled")})
+        .withColumn("normal_p", normal_two_sided("z"))
+        .withColumn("doubled_shares", subset_sum_shares("doubled"))
         # The distribution is symmetric: a large positive sum is as likely as a small negative one.
         .withColumns(
-            {"w_p_less": at_most("w_plus", F.col("z")), "w_p_greater": at_most("w_minus", -F.col("z"))}
+            {
+                "w_p_less": at_most("w_plus", F.col("z")),
+                "w_p_greater": at_most("w_minus", -F.col("z")),
+            }
         )
         .selectExpr(
             *METRIC_PAIR,

@@ -47,7 +47,8 @@ def t_tests(scores: DataFrame) -> DataFrame:
             F.max("difference").alias("highest"),
         )
         .withColumns({"t_stat": statistic, "freedom": n - 1})
-        .select(*METRIC_PAIR, n, mean, "t_stat", student_two_sided("t_stat", "freedom").alias("t_p"))
+        .withColumn("t_p", student_two_sided("t_stat", "freedom"))
+        .select(*METRIC_PAIR, n, mean, "t_stat", "t_p")
     )
 
 
@@ -166,10 +167,10 @@ def only_significant(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _both_ways(compared: DataFrame, **columns: tuple[Column | str, Column | str]) -> DataFrame:
-    """Two rows per pair. Each column is given for the pair as it is and for its mirror image."""
+def _both_ways(compared: DataFrame, **columns: tuple[str, str]) -> DataFrame:
+    """Two rows per pair. Each column is given as SQL for the pair and for its mirror image."""
     sides = [
-        F.named_struct(*[part for name, both in columns.items() for part in (F.lit(name), both[side])])
+        F.struct(*[F.expr(both[side]).alias(name) for name, both in columns.items()])
         for side in (0, 1)
     ]
     return compared.select("metric", F.inline(F.array(*sides)))
@@ -181,7 +182,7 @@ def one_sided(compared: DataFrame, alpha: float = ALPHA) -> DataFrame:
         compared,
         run_a=("run_a", "run_b"),
         run_b=("run_b", "run_a"),
-        t_stat=("t_stat", -F.col("t_stat")),
+        t_stat=("t_stat", "-t_stat"),
         t_p=("t_p", "t_p"),
         w_plus=("w_plus", "w_minus"),
         w_p=("w_p_greater", "w_p_less"),
@@ -202,7 +203,7 @@ def p_value_cells(compared: DataFrame, scores: DataFrame) -> DataFrame:
 
     The diagonal is 1. So is an undefined signed-rank p-value; an undefined t-test stays null.
     """
-    w_p = F.coalesce("w_p", F.lit(1.0))
+    w_p = "coalesce(w_p, 1d)"
     off_diagonal = _both_ways(
         compared,
         row_run=("run_a", "run_b"),

@@ -1,4 +1,4 @@
-"""Estimates from one scan of the runs, with a sketch of fixed size per system and no row shuffle."""
+"""Estimates from one scan of the runs; only a sketch of fixed size per system is shuffled."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -32,10 +32,6 @@ def _min_hot_rows(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
 
 
-def _is_among(key: Sequence[str], hashes: Sequence[int]) -> Column:
-    return F.xxhash64(*key).isin(list(hashes))
-
-
 def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
     """For each list of key columns, hashes of the values that would fill half a shuffle partition.
 
@@ -60,6 +56,11 @@ def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
     return [[size.hash for size in hot if size.key_no == n] for n in range(1, len(keys) + 1)]
 
 
+def is_hot_key(key: Sequence[str], hot: Sequence[int]) -> Column:
+    """Whether the row's key is among those that ``find_hot_keys`` gave. It is never null."""
+    return F.xxhash64(*key).isin(list(hot))
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if a count shows that it is small, else leave it be."""
     return F.broadcast(stored) if stored.count() <= _BROADCAST_ROWS else stored
@@ -89,7 +90,7 @@ def lookup_join(
     """
     if not hot:
         return rows.join(lookup.coalesce(shuffle_partitions(rows)), list(on), how)
-    is_hot = _is_among(on, hot)
+    is_hot = is_hot_key(on, hot)
     in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), list(on), how)
     return lookup_join(rows.where(~is_hot), lookup, on, how).union(in_place)
 
@@ -145,7 +146,7 @@ def _cut_hot_groups_in_lanes(
     (hot,) = find_hot_keys(rows, group)
     if not hot:
         return rows
-    is_hot = _is_among(group, hot)
+    is_hot = is_hot_key(group, hot)
     in_lanes = rows.where(is_hot).withColumn("_lane", F.spark_partition_id() % _LANES)
     return rows.where(~is_hot).union(
         _cut(in_lanes, [*group, "_lane"], order, limit).select(rows.columns)
@@ -170,7 +171,7 @@ def number_rows(
         (hot,) = find_hot_keys(rows, group)
     if not hot:
         return _count_in_order(rows, group, order, conditions)
-    is_hot = _is_among(group, hot)
+    is_hot = is_hot_key(group, hot)
     whole = _count_in_order(rows.where(~is_hot), group, order, conditions)
     return whole.unionByName(_count_in_slices(rows.where(is_hot), group, order, conditions))
 

@@ -47,10 +47,12 @@ def means_by_topic(scores: DataFrame) -> DataFrame:
     )
 
 
-def with_place(per_system: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
-    """Number systems from 1 in ``place``, highest ``value`` first and equal ones by name."""
+def with_place(
+    per_system: DataFrame, value: str, within: Sequence[str] = (), name: str = "place"
+) -> DataFrame:
+    """Number systems from 1, highest ``value`` first and equal ones by name."""
     best_first = Window.partitionBy(*within).orderBy(denoised(F.col(value)).desc(), "run_id")
-    return per_system.withColumn("place", F.row_number().over(best_first).cast("long"))
+    return per_system.withColumn(name, F.row_number().over(best_first).cast("long"))
 
 
 def standings(scores: DataFrame) -> DataFrame:

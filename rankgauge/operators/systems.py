@@ -93,7 +93,7 @@ def topic_overlap(runs: DataFrame) -> DataFrame:
 def against_incumbent(scores: DataFrame, incumbent: str) -> DataFrame:
     """Each other system's wins, ties and losses against one run, and its worst regression."""
     is_incumbent = F.col("run_id") == incumbent
-    to_beat = scores.where(is_incumbent).select("metric", "topic_id", F.col("value").alias("to_beat"))
+    to_beat = scores.where(is_incumbent).selectExpr("metric", "topic_id", "value AS to_beat")
     difference = F.col("difference")
     return (
         scores.where(~is_incumbent)

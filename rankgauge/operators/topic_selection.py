@@ -18,7 +18,8 @@ def choose_topics(scores: DataFrame, count: int) -> DataFrame:
     0. Scores are gathered by topic once. Each step is then a scan without a shuffle, which carries
     two numbers per system in and only the winning topic out.
     """
-    systems = materialize(number_systems(scores.groupBy("run_id").agg(F.avg("value").alias("mean"))))
+    full_means = scores.groupBy("run_id").agg(F.avg("value").alias("mean"))
+    systems = materialize(number_systems(full_means))
     n_systems, error = systems.agg(F.count("*"), F.sum(F.pow("mean", 2))).first()
     answer = F.struct((F.col("system_no") - 1).alias("system"), "value", "mean")
     candidates = materialize(

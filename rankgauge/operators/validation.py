@@ -60,7 +60,9 @@ def system_violations(
     n_systems = F.col("n_systems")
     counted = sizes.agg(F.count_distinct("run_id").alias("n_systems"))
     miscounted = counted.where(n_systems != expected_systems)
-    return incomplete.union(as_violations(miscounted, F.lit("system_count"), F.lit("all"), n_systems))
+    return incomplete.union(
+        as_violations(miscounted, F.lit("system_count"), F.lit("all"), n_systems)
+    )
 
 
 def run_violations(

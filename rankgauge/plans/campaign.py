@@ -102,7 +102,9 @@ def _fingerprint(tables: list[DataFrame], settings: tuple) -> str:
     return hashlib.sha256(repr((total, settings)).encode()).hexdigest()[:12]
 
 
-def _leaderboard(runs: DataFrame, scores: DataFrame, compared: DataFrame, alpha: float) -> DataFrame:
+def _leaderboard(
+    runs: DataFrame, scores: DataFrame, compared: DataFrame, alpha: float
+) -> DataFrame:
     places = standings(of_metric(scores, MAIN_METRIC))
     return (
         with_win_counts(places, significant_wins(of_metric(compared, MAIN_METRIC), alpha))

@@ -57,7 +57,8 @@ def evaluate_files(
         add_score_matrices(report, scores)
         summaries = materialize(family_summaries(scores, depths))
         for family in FAMILIES:
-            report.csv(f"summaries/{family}", summaries.where(F.col("family") == family), ["run_id"])
+            of_family = summaries.where(F.col("family") == family)
+            report.csv(f"summaries/{family}", of_family, ["run_id"])
     return Published(report.folder, summaries)
 
 

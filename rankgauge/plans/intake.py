@@ -83,6 +83,6 @@ def _diagnose_rankings(results: DataFrame, folder: str, full_depth: int) -> None
     for problem, count in problems.items():
         if count:
             logger.warning("%d %s; see %s/rankings.csv", count, problem, folder)
-    summary = literal_table(results.sparkSession, totals.asDict().items(), "what string, count long")
+    summary = literal_table(results.sparkSession, totals.asDict().items(), "what string, n long")
     write_csv(summary.coalesce(1), f"{folder}/totals.csv", ["what"])
     write_csv(rankings, f"{folder}/rankings.csv", RANKING)

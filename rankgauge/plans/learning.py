@@ -173,5 +173,5 @@ def rescore_with_predictions(
             F.avg("expected_ap").alias("predicted_mean_ap"),
         )
     )
-    as_predicted = with_place(means, "predicted_mean_ap").withColumnRenamed("place", "predicted_place")
+    as_predicted = with_place(means, "predicted_mean_ap", name="predicted_place")
     return Published(report.folder, with_place(as_predicted, "mean_ap"))

@@ -57,7 +57,7 @@ class CampaignStore:
             )
 
     def load(self, runs: DataFrame, qrels: DataFrame) -> None:
-        """Store the original runs and judgments with their scores, as far as that is still to do."""
+        """Store the original runs and judgments with their scores, unless that was done."""
         self.load_runs(runs)
         self.load_qrels(qrels)
         if not self.scores.exists():

@@ -22,7 +22,8 @@ own_finds AS (
     SELECT min(run_id) AS run_id, topic_id, doc_id FROM ranked WHERE pos <= 100 AND grade > 0
     GROUP BY topic_id, doc_id HAVING count(DISTINCT ranked.run_id) = 1),
 other_hits AS (
-    SELECT run_id, topic_id, row_number() OVER (PARTITION BY run_id, topic_id ORDER BY pos) / pos AS p
+    SELECT run_id, topic_id,
+        row_number() OVER (PARTITION BY run_id, topic_id ORDER BY pos) / pos AS p
     FROM ranked ANTI JOIN own_finds USING (run_id, topic_id, doc_id)
     WHERE pos <= 1000 AND grade > 0)
 SELECT run_id, coalesce(sum(n), 0)::BIGINT AS unique_hits, avg(ap) AS mean_ap,

@@ -26,7 +26,7 @@ def common_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def system_pair_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each two systems' average precision, and its difference, on every topic that both answered."""
+    """Each two systems' average precision, and its difference, on the topics that both answered."""
     return paired_scores(stored_scores(spark, sf_dir)).select(
         *PAIR,
         "topic_id",
@@ -61,8 +61,9 @@ def significant_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def significance_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Under each of the 15 metrics, how many pairs differ at 5%: its power to tell systems apart."""
-    verdicts = significance.with_verdicts(compare_systems(stored_scores(spark, sf_dir, ALL_METRICS)))
+    """How many pairs differ at 5% under each of the 15 metrics, which shows their power."""
+    compared = compare_systems(stored_scores(spark, sf_dir, ALL_METRICS))
+    verdicts = significance.with_verdicts(compared)
     return significance.count_significant(verdicts, ALL_METRICS, decimals=1)
 
 
@@ -90,7 +91,8 @@ def stepwise_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each pair's t-test with Holm's and the false discovery rate correction, which lose less."""
     compared = compare_systems(stored_scores(spark, sf_dir), [significance.t_tests])
     p_values = ["t_p", "holm_p", "fdr_p"]
-    return rounded(significance.with_stepwise_corrections(compared), *p_values).select(*PAIR, *p_values)
+    corrected = significance.with_stepwise_corrections(compared)
+    return rounded(corrected.select(*PAIR, *p_values), *p_values)
 
 
 def one_sided_significance(spark: SparkSession, sf_dir: str) -> DataFrame:

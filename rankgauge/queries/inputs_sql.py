@@ -154,5 +154,5 @@ SCORED_TABLES = f"WITH {FROM_TABLES}, {SCORING}"
 
 
 def two_decimals(value: str) -> str:
-    """SQL that rounds to 9 decimals and then to 2, with decimal halves to even."""
+    """SQL for the value rounded to 9 decimals and then to 2, with decimal halves to even."""
     return f"round_even(round(({value}) * 1e9) / 1e7, 0) / 100"

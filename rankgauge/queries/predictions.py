@@ -28,7 +28,8 @@ def impute_missing_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         .where(F.col("n_relevant") > 0)
         .select(*RANKING, F.col("ap").alias("value"))
     )
-    return predict_missing_scores(materialize(scores)).withColumnRenamed("predicted", "predicted_ap")
+    predictions = predict_missing_scores(materialize(scores))
+    return predictions.withColumnRenamed("predicted", "predicted_ap")
 
 
 def learned_rank_fusion(spark: SparkSession, sf_dir: str) -> DataFrame:

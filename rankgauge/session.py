@@ -15,9 +15,15 @@ _EVERYWHERE = {
     "spark.ui.enabled": "false",
 }
 
+_ON_A_CLUSTER = {
+    # Lets scoring shuffle the results once, by topic; see ``operators.colocation``.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+}
+
 _ON_ONE_MACHINE = {
     # Runs compress to a few bytes per row, so even a small file is worth splitting over the cores.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -30,7 +36,9 @@ def build_session(
     ``settings`` take precedence over the library's own.
     """
     builder = SparkSession.builder.appName("rankgauge").config(map=_EVERYWHERE)
-    if local_cores is not None:
+    if local_cores is None:
+        builder = builder.config(map=_ON_A_CLUSTER)
+    else:
         builder = (
             builder.master(f"local[{local_cores}]")
             .config(map=_ON_ONE_MACHINE)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rankgauge.errors import ValidationError
 from rankgauge.functions.text import to_number
 from rankgauge.operators.skew import number_rows
-from rankgauge.operators.summaries import OVERALL, depth_of, family_of, matrix_cells
+from rankgauge.operators.summaries import OVERALL, depth_of, family_of
 from rankgauge.sources.reports import CSV_DIALECT
 from rankgauge.sources.versions import current_folder
 from rankgauge.workspace import materialize
@@ -55,10 +55,10 @@ def write_score_matrices(scores: DataFrame, path: str, rows_per_page: int = ROWS
     topics, run_ids = _pivot(cells.toDF(*by, "row", "column", "value"), by)
     *slots, margin = _slots(len(run_ids) + 1)
     filled = F.array_compact(F.array(*slots).cast("array<double>"))
-    topics = materialize(
-        topics.withColumn(margin, F.aggregate(filled, F.lit(0.0), lambda a, b: a + b) / F.size(filled))
-    )
-    last_row = topics.groupBy(*by).agg(heading(F.lit(OVERALL), F.lit(1)), *map(F.avg, [*slots, margin]))
+    total = F.aggregate(filled, F.lit(0.0), lambda so_far, cell: so_far + cell)
+    topics = materialize(topics.withColumn(margin, total / F.size(filled)))
+    column_means = map(F.avg, [*slots, margin])
+    last_row = topics.groupBy(*by).agg(heading(F.lit(OVERALL), F.lit(1)), *column_means)
     _write_pages(topics.union(last_row), ["topic_id", *run_ids, OVERALL], path, by, rows_per_page)
 
 

@@ -79,7 +79,10 @@ class Report:
 @contextmanager
 def publish(spark: SparkSession, output: str, label: str = "") -> Iterator[Report]:
     """Collect a report inside the block. Once all of it is written, it replaces the last one."""
-    with Versions(spark, output).add(label) as version, ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
+    with (
+        Versions(spark, output).add(label) as version,
+        ThreadPoolExecutor(_PARALLEL_WRITES) as pool,
+    ):
         report = Report(spark, version.path, pool)
         yield report
         report.wait()

@@ -15,7 +15,9 @@ def resumable(stream: DataFrame, checkpoint: str, interval: str | None) -> DataS
     has arrived and then stops.
     """
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
 
 
 def start_batches(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rankgauge.session import build_session
+from tests.support.builders import AS_ON_A_CLUSTER
 from tests.support.campaigns import Campaign, odd_tables, write_campaign
 
 MADE_UP = "made-up"
@@ -19,6 +20,11 @@ def pytest_addoption(parser: pytest.Parser) -> None:
         action="append",
         help=f"a folder in TEST_DATA_DIR, or {MADE_UP!r}, to check the queries on; may be repeated",
     )
+    parser.addoption(
+        "--as-on-a-cluster",
+        action="store_true",
+        help="check the queries without automatic broadcasts, colocated and with many hot keys",
+    )
 
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
@@ -28,11 +34,15 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def spark(
+    pytestconfig: pytest.Config, tmp_path_factory: pytest.TempPathFactory
+) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
     }
+    if pytestconfig.getoption("as_on_a_cluster", False):
+        settings |= AS_ON_A_CLUSTER
     session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -8,9 +8,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from rankgauge import schema
+from rankgauge.operators.colocation import ALL_KEYS_SETTING
+from rankgauge.operators.skew import HOT_ROWS_SETTING
 from rankgauge.workspace import literal_table
 from tests.support.campaigns import Scores
 
+# Settings under which small tables take the routes that are meant for huge ones.
+AS_ON_A_CLUSTER = {
+    ALL_KEYS_SETTING: "false",
+    HOT_ROWS_SETTING: "10",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def runs_of(spark: SparkSession, rankings: Mapping[tuple[str, str], Iterable[str]]) -> DataFrame:
     """Runs from each run and topic's documents, best first."""

@@ -2,9 +2,11 @@
 
 import random
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import datetime, timedelta
 from functools import cached_property
+from importlib import import_module
+from importlib.util import find_spec
 from itertools import product
 from pathlib import Path
 
@@ -12,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from rankgauge.queries.catalog import all_queries
 from rankgauge.queries.inputs_sql import FROM_TABLES, SCORING
 from rankgauge.sources.tables import SCHEMA_OF_TABLE
 
@@ -32,6 +35,17 @@ _START = datetime(2024, 3, 9, 23, 30)
 Scores = dict[str, dict[str, float]]
 
 
+def _statements() -> Iterator[tuple[str, str]]:
+    for name, query in all_queries().items():
+        beside = f"{query.__module__}_sql"
+        if find_spec(beside) and hasattr(import_module(beside), name.upper()):
+            yield name, getattr(import_module(beside), name.upper())
+
+
+# The DuckDB statement of each query that has one.
+STATEMENTS = dict(_statements())
+
+
 class Campaign:
     """A folder of tables, with a DuckDB view on each."""
 
@@ -79,12 +93,12 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     return {**_odd_typed_tables(generator), **_odd_file_tables(generator)}
 
 
-_RUN_IDS = ["baseline", "a", "A", "Overall", "topic_id", "", 'x.`y`, "z"', "￮", "\U0001f50d"]
+_RUN_IDS = ["baseline", "a", "A", "Overall", "topic_id", "", 'x.`y`, "z"', "\uffee", "\U0001f50d"]
 _TOPIC_IDS = [
     *map(str, range(401, 413)),
     *["0402", " 402", "402 ", "1000", "Overall", "", "#4", 'a,"b"', "two\nlines", "c\r\nd", "NA"],
 ]
-_DOC_IDS = [*(f"d{n}" for n in range(24)), "D1", "d1 ", "", "NA", "é", "￮", "\U0001f50d"]
+_DOC_IDS = [*(f"d{n}" for n in range(24)), "D1", "d1 ", "", "NA", "\u00e9", "\uffee", "\U0001f50d"]
 _SCORES = [-INF, -1e308, -2.5, -0.0, 0.0, 5e-324, 1.0, 1.0, 1.0, 2.0, 3.5, 7.25, 1e308, INF]
 
 
@@ -125,7 +139,9 @@ def _odd_typed_tables(generator: random.Random) -> dict[str, list[tuple]]:
 
     resent = [*generator.sample(answered, 6), ("newcomer", "401")]
     resubmissions = [
-        (*row, number) for number in generator.sample(range(20), 14) for row in ranking(*choice(resent))
+        (*row, number)
+        for number in generator.sample(range(20), 14)
+        for row in ranking(*choice(resent))
     ]
     resubmissions += [("lonely", None, 1.0, 1.0, "hermit", 30)]
     revisions = [
@@ -143,6 +159,7 @@ def _odd_typed_tables(generator: random.Random) -> dict[str, list[tuple]]:
 
 
 # Deliberately corrupted lines, made up for the tests.
+_NOT_NUMBERS = ["nan", "1d", "1,5", "0x1F", ".", "1e", "\uff15", "1\x85"]
 _ODD_RUN_LINES = [
     "",
     " \t\r",
@@ -154,9 +171,9 @@ _ODD_RUN_LINES = [
     "401 Q0 back\\slash\\\" +1 -Infinity RUN",
     "401 Q0 NA INF 1e999 RUN",
     "401 Q0 null 1 -0 RUN",
-    "402 Q0 no break  1 5 RUN",
+    "402 Q0 no\u00a0break\u2028 1 5 RUN",
     "402 Q0 \x01control\x1f 1 5 RUN",
-    *(f"402 Q0 bad 1 {text} RUN" for text in ["nan", "1d", "1,5", "0x1F", ".", "1e", "５", "1\x85"]),
+    *(f"402 Q0 bad 1 {text} RUN" for text in _NOT_NUMBERS),
     "402 Q0 bad abc 3 RUN",
 ]
 _ODD_QREL_LINES = [
@@ -164,12 +181,12 @@ _ODD_QREL_LINES = [
     "401",
     "401 0 p1",
     "999 0 p1 1 extra",
-    *(f"402\t0 p{n} {grade}\r" for n, grade in enumerate(["x", "1.5", "-1.7", "nan", "inf", "1e1"])),
+    *(f"402\t0 p{n} {text}\r" for n, text in enumerate(["x", "1.5", "-1.7", "nan", "inf", "1e1"])),
     *(f"402 0 big{n} {n}" for n in [2**31 - 1, 2**31, -(2**31), -(2**31) - 1]),
     "401 0 NA 2",
     "401 0 NA 0",
 ]
-_ODD_TOPICS = ["0402", "402x", "402.0", "40", "400", "+402", "４０２", "9" * 40, "topic", "451"]
+_ODD_TOPICS = ["0402", "402x", "402.0", "40", "400", "+402", "40\uff12", "9" * 40, "topic", "451"]
 
 
 def _odd_file_tables(generator: random.Random) -> dict[str, list[tuple]]:
@@ -180,8 +197,9 @@ def _odd_file_tables(generator: random.Random) -> dict[str, list[tuple]]:
             for rank in range(count)
         ]
 
+    corrupted = [line.replace("RUN", "full") for line in _ODD_RUN_LINES]
     files = {
-        "input.full": run("full", 1000, 1001) + [line.replace("RUN", "full") for line in _ODD_RUN_LINES],
+        "input.full": run("full", 1000, 1001) + corrupted,
         "input.Full": run("Full", 950, 950),
         "input.half1": run("Overall", 950, 0),
         "input.half2": run("Overall", 0, 990),

@@ -18,7 +18,10 @@ from tests.support.builders import csv_lines, qrels_of, run_text, write_files
 from tests.support.compare import assert_same_rows, rows_of
 
 COMPLETE = {401: 3, 402: 3}
-GOOD_AND_NOISY = {"input.good": run_text("good", COMPLETE), "input.noisy": run_text("noisy", {402: 3})}
+GOOD_AND_NOISY = {
+    "input.good": run_text("good", COMPLETE),
+    "input.noisy": run_text("noisy", {402: 3}),
+}
 
 
 def _clean(spark, tmp_path, texts, replacements, expected_systems=None):
@@ -33,7 +36,8 @@ def _clean(spark, tmp_path, texts, replacements, expected_systems=None):
 
 def test_a_noisy_run_gives_way_to_its_backup(spark, tmp_path):
     texts = {**GOOD_AND_NOISY, "spare": run_text("backup", COMPLETE)}
-    published = _clean(spark, tmp_path, texts, {"noisy": "spare", "good": "stale"}, expected_systems=2)
+    replacements = {"noisy": "spare", "good": "stale"}
+    published = _clean(spark, tmp_path, texts, replacements, expected_systems=2)
 
     exports = sorted(Path(published.folder).glob("clean_runs_*"))
     assert [path.suffix for path in exports] == [".csv", ".parquet"]
@@ -45,7 +49,9 @@ def test_a_noisy_run_gives_way_to_its_backup(spark, tmp_path):
         for topic in ("401", "402")
         for rank in (1, 2, 3)
     ]
-    assert csv_lines(exports[0]) == [schema.RESULT_COLUMNS, *[list(map(str, row)) for row in expected]]
+    header, *lines = csv_lines(exports[0])
+    assert header == schema.RESULT_COLUMNS
+    assert lines == [list(map(str, row)) for row in expected]
     assert_same_rows(published.table, expected)
     noisy = csv_lines(f"{published.folder}/diagnostics/noisy_runs.csv")
     assert noisy[1:] == [["noisy", "1.5", "0", "1", "spare", "backup", "added"]]
@@ -68,7 +74,7 @@ def test_a_backup_that_was_submitted_anyway_is_not_added_twice(spark, tmp_path):
         ("system_count", "all", {"spare": run_text("good", COMPLETE)}),
     ],
 )
-def test_a_failed_check_names_its_cause_and_writes_nothing(spark, tmp_path, check, offender, changes):
+def test_a_failure_names_its_cause_and_writes_nothing(spark, tmp_path, check, offender, changes):
     with pytest.raises(ValidationError, match=offender) as failure:
         _clean(spark, tmp_path, GOOD_AND_NOISY | changes, {"noisy": "spare"}, expected_systems=2)
     assert (failure.value.check, failure.value.offenders) == (check, (offender,))
@@ -86,12 +92,14 @@ def test_noisy_runs_claim_their_backups_in_the_order_of_their_names(spark):
         ("mixed", None, "not_one_run", "not_one_run"),
         ("resent", "run0", "ok", "added"),
     ]
-    expected = [(f"run{n}", file, run, outcome) for n, (file, run, _, outcome) in enumerate(backups)]
+    expected = [(f"run{n}", *backup[:2], backup[3]) for n, backup in enumerate(backups)]
     replacements = literal_table(spark, [row[:2] for row in expected], schema.REPLACEMENTS)
     noisy = replacements.select("run_id")
     loaded = noisy.union(literal_table(spark, [("kept",)], "run_id string"))
     checked = literal_table(
-        spark, {row[:3] for row in backups}, "backup_file string, backup_run_id string, verdict string"
+        spark,
+        {row[:3] for row in backups},
+        "backup_file string, backup_run_id string, verdict string",
     )
     assert_same_rows(plan_repair(loaded, noisy, replacements, checked), expected)
 

@@ -47,7 +47,8 @@ def test_evaluate_and_then_test_from_the_saved_matrices(published, inputs, tmp_p
         summary = csv_lines(report / f"summaries/{family}.csv")[1:]
         assert header[1:-1] == [row[0] for row in summary] == ["best", "fair", "poor"]
         assert [float(row[-1]) for row in summary] == pytest.approx(list(map(float, margin[1:-1])))
-    assert csv_lines(report / "diagnostics/grades.csv")[1:] == [["0", "216", "144"], ["1", "72", "0"]]
+    _, *grades = csv_lines(report / "diagnostics/grades.csv")
+    assert grades == [["0", "216", "144"], ["1", "72", "0"]]
     export = csv_lines(next(report.glob("clean_runs_*.csv")))[1:]
     assert [int(row[2]) for row in export] == list(range(1, 13)) * 24
 

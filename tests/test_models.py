@@ -94,7 +94,8 @@ def test_learned_fusion_beats_every_run_on_held_out_topics(spark, sample_campaig
 
 
 def test_difficulty_is_predicted_better_than_by_a_constant(spark, sample_campaign, tmp_path):
-    learned = learning.learn_difficulty(*runs_and_qrels(spark, sample_campaign.folder), str(tmp_path))
+    runs, qrels = runs_and_qrels(spark, sample_campaign.folder)
+    learned = learning.learn_difficulty(runs, qrels, str(tmp_path))
     labels = sample_campaign.sql(
         f"{SCORED_TABLES} SELECT {HELD_OUT}, topic_id, avg(ap) FROM aps WHERE r > 0 GROUP BY ALL"
     ).fetchall()
@@ -135,7 +136,8 @@ def test_expected_average_precision_averages_over_the_possible_judgments(spark):
     ranked = top_results(runs_of(spark, {("r", "t"): ["u", "hit", "miss", "v"]}), 10)
     grades = document_grades(qrels_of(spark, {"t": {"hit": 1, "miss": 0, "unseen": 2}}))
     chances = [("t", "u", 0.25), ("t", "v", 0.5), ("t", "miss", 0.9)]
-    predictions = literal_table(spark, chances, "topic_id string, doc_id string, probability double")
+    layout = "topic_id string, doc_id string, probability double"
+    predictions = literal_table(spark, chances, layout)
     precision_sum = 0
     for u, v in product([0, 1], repeat=2):
         hits = np.flatnonzero([u, 1, 0, v]) + 1
@@ -146,7 +148,7 @@ def test_expected_average_precision_averages_over_the_possible_judgments(spark):
     )
 
 
-def test_predicted_judgments_beat_the_base_rate_on_held_out_topics(spark, sample_campaign, tmp_path):
+def test_predicted_judgments_beat_the_base_rate_when_held_out(spark, sample_campaign, tmp_path):
     inputs = runs_and_qrels(spark, sample_campaign.folder)
     rescored = learning.rescore_with_predictions(*inputs, str(tmp_path))
     _, (_, of_model, of_constant) = csv_lines(f"{rescored.folder}/held_out_error.csv")

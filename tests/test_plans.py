@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from rankgauge.operators.colocation import ALL_KEYS_SETTING
 from rankgauge.queries import agreement, collection, differences, effectiveness, profiles, run_files
 from tests.support.builders import settings
 from tests.support.compare import plan_of
@@ -24,6 +25,14 @@ def test_all_metrics_come_from_one_scan_and_one_shuffle_of_the_runs(spark, sampl
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*run_id", plan)) == 1
 
 
+def test_on_a_cluster_results_are_shuffled_once_even_without_broadcasts(spark, sample_campaign):
+    with settings(spark, NO_BROADCAST | {ALL_KEYS_SETTING: "false"}):
+        for query in (effectiveness.topic_scores, profiles.judge_runs, collection.unjudged_pool):
+            plan = plan_of(query(spark, sample_campaign.folder))
+            keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+", "", plan))
+            assert set(keys) == {"topic_id"}
+
+
 def test_judgments_are_never_broadcast_by_force(spark, sample_campaign):
     with settings(spark, NO_BROADCAST):
         for query in (effectiveness.leaderboard, profiles.judge_runs, collection.unjudged_pool):

@@ -190,7 +190,8 @@ def system_strengths(campaign):
         won[i, j] = sum((np.sign(margin) + 1) / 2 for margin in [*margins, 0])
     strengths = np.ones(len(runs))
     for _ in range(20_000 if len(runs) > 1 else 0):
-        strengths = won.sum(axis=1) / ((won + won.T) / np.add.outer(strengths, strengths)).sum(axis=1)
+        exposure = (won + won.T) / np.add.outer(strengths, strengths)
+        strengths = won.sum(axis=1) / exposure.sum(axis=1)
         strengths /= strengths.sum()
     return zip(runs, won.sum(axis=1), strengths, strict=True)
 
@@ -290,7 +291,7 @@ def test_randomization_p_values_are_near_those_of_plain_sign_flipping(spark, cam
 
 def test_sketched_profiles_are_within_their_error_bounds(spark, campaign):
     exact = campaign.sql(
-        f"{SCORED_TABLES} SELECT run_id, count(DISTINCT doc_id), list(score) FROM valid GROUP BY ALL"
+        f"{SCORED_TABLES} SELECT run_id, count(DISTINCT doc_id), list(score) FROM valid GROUP BY 1"
     )
     profiles = sorted(rows_of(all_queries()["approx_run_profile"](spark, campaign.folder)))
     for profile, (run, n_documents, scores) in zip(profiles, sorted(exact.fetchall()), strict=True):

@@ -1,24 +1,15 @@
 """Every query that has a DuckDB statement returns the same columns and rows as that statement."""
 
-from importlib import import_module
-from importlib.util import find_spec
-
 import pytest
 
 from rankgauge.queries.catalog import all_queries
+from tests.support.campaigns import STATEMENTS
 from tests.support.compare import assert_same_rows
 
 
-def _statements():
-    for name, query in all_queries().items():
-        module = f"{query.__module__}_sql"
-        if find_spec(module) and hasattr(import_module(module), name.upper()):
-            yield pytest.param(query, getattr(import_module(module), name.upper()), id=name)
-
-
-@pytest.mark.parametrize(("query", "statement"), list(_statements()))
-def test_query_matches_its_statement(spark, campaign, query, statement):
-    expected = campaign.sql(statement)
-    actual = query(spark, campaign.folder)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(spark, campaign, name):
+    expected = campaign.sql(STATEMENTS[name])
+    actual = all_queries()[name](spark, campaign.folder)
     assert actual.columns == expected.columns
     assert_same_rows(actual, expected.fetchall())

@@ -15,7 +15,6 @@ from rankgauge.operators.summaries import system_means
 from rankgauge.plans.campaign import run_campaign
 from rankgauge.plans.cleaning import CleaningRules
 from rankgauge.plans.maintenance import CampaignStore
-from rankgauge.queries import updates_sql
 from rankgauge.sources.filesystem import SharedPath
 from rankgauge.sources.run_files import RunFolder
 from rankgauge.sources.tables import Tables
@@ -28,7 +27,7 @@ from rankgauge.streaming.runner import wait_for
 from rankgauge.streaming.top_scores import TopScoreTracker
 from rankgauge.workspace import literal_table
 from tests.support.builders import qrels_of, run_text, write_files
-from tests.support.campaigns import odd_tables, write_table
+from tests.support.campaigns import STATEMENTS, odd_tables, write_table
 from tests.support.compare import assert_same_rows
 
 
@@ -51,21 +50,25 @@ def stopping_before_commit_of(table: str) -> Iterator[None]:
 
 # Each stream's feed, how to make its job, and a table at whose commit the job is stopped.
 STREAMS = {
-    "STREAM_INGEST_RUN_LINES": ("run_lines", lambda t, at: RunLineIngest(t.spark, at), None),
-    "STREAM_RUN_COMPLETENESS": (
+    "stream_ingest_run_lines": ("run_lines", lambda t, at: RunLineIngest(t.spark, at), None),
+    "stream_run_completeness": (
         "run_lines",
         lambda t, at: CompletenessTracker(t.file_qrels, at),
         "status",
     ),
-    "STREAM_TOPIC_SCORES": ("runs", lambda t, at: TopScoreTracker(t.qrels, at), "scores"),
-    "STREAM_JUDGMENT_LEADERBOARD": ("qrels", lambda t, at: LiveLeaderboard(t.runs, at), "scores"),
-    "STREAM_HOURLY_RUN_HEALTH": ("runs", lambda t, at: FeedHealthMonitor(t.spark, at), "topics_seen"),
+    "stream_topic_scores": ("runs", lambda t, at: TopScoreTracker(t.qrels, at), "scores"),
+    "stream_judgment_leaderboard": ("qrels", lambda t, at: LiveLeaderboard(t.runs, at), "scores"),
+    "stream_hourly_run_health": (
+        "runs",
+        lambda t, at: FeedHealthMonitor(t.spark, at),
+        "topics_seen",
+    ),
 }
 
 
-@pytest.mark.parametrize("statement", STREAMS, ids=str.lower)
-def test_a_stream_survives_stops_and_replayed_batches(spark, odd_campaign, tmp_path, statement):
-    feed, make_job, stopped_table = STREAMS[statement]
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_survives_stops_and_replayed_batches(spark, odd_campaign, tmp_path, name):
+    feed, make_job, stopped_table = STREAMS[name]
     rows = odd_tables()[feed]
 
     def deliver(part):
@@ -87,7 +90,7 @@ def test_a_stream_survives_stops_and_replayed_batches(spark, odd_campaign, tmp_p
         with stopping_before_commit_of(stopped_table):
             catch_up()
     deliver(1)
-    expected = odd_campaign.sql(getattr(updates_sql, statement)).fetchall()
+    expected = odd_campaign.sql(STATEMENTS[name]).fetchall()
     assert_same_rows(catch_up().current(), expected)
 
 
@@ -111,8 +114,8 @@ def test_corrections_may_arrive_in_any_order_and_more_than_once(spark, odd_campa
         store.apply_revisions(revisions.where((F.hour("revised_at").between(2, 4)) == late))
 
     for stored, statement in [
-        (store.runs.read(), updates_sql.MERGE_RESUBMITTED_RANKINGS),
-        (store.qrels(), updates_sql.APPLY_QREL_REVISIONS),
+        (store.runs.read(), STATEMENTS["merge_resubmitted_rankings"]),
+        (store.qrels(), STATEMENTS["apply_qrel_revisions"]),
     ]:
         assert_same_rows(stored, odd_campaign.sql(statement).fetchall())
     unattributable = resubmissions.where("run_id IS NULL OR topic_id IS NULL")
@@ -133,7 +136,7 @@ def test_a_stopped_rescore_ends_equal_to_a_full_evaluation(spark, odd_campaign,
         run()
     changes = run()
 
-    assert_same_rows(changes, odd_campaign.sql(updates_sql.INCREMENTAL_RESCORE).fetchall())
+    assert_same_rows(changes, odd_campaign.sql(STATEMENTS["incremental_rescore"]).fetchall())
     in_full = score_topics(store.runs.read(), store.qrels())
     assert_same_rows(store.scores.read(), in_full)
     assert_same_rows(store.means.read(), system_means(in_full))

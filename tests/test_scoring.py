@@ -57,6 +57,7 @@ def test_ties_can_follow_the_order_of_the_file(spark):
 
 
 _DOCS = strategies.sampled_from("abcdef")
+_GRADES = strategies.integers(0, 2)
 _RESULTS = strategies.tuples(
     strategies.sampled_from("tu"),
     _DOCS,
@@ -67,7 +68,7 @@ _RESULTS = strategies.tuples(
 
 
 @hypothesis_settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(strategies.lists(_RESULTS, min_size=8), strategies.dictionaries(_DOCS, strategies.integers(0, 2)))
+@given(strategies.lists(_RESULTS, min_size=8), strategies.dictionaries(_DOCS, _GRADES))
 def test_scores_ignore_row_order_and_obey_their_laws(spark, results, grades):
     qrels, metrics = qrels_of(spark, {"t": grades, "u": {"a": 1}}), metrics_at([1, 2, 5])
     forward, backward = (

@@ -15,9 +15,10 @@ from rankgauge.operators.skew import (
     restrict_to,
     sort_rows,
 )
-from rankgauge.queries import effectiveness, effectiveness_sql, profiles, profiles_sql
+from rankgauge.queries.catalog import all_queries
 from rankgauge.workspace import literal_table
-from tests.support.builders import settings
+from tests.support.builders import AS_ON_A_CLUSTER, settings
+from tests.support.campaigns import STATEMENTS
 from tests.support.compare import assert_same_rows, plan_of
 
 
@@ -87,7 +88,7 @@ def test_few_values_become_a_filter_and_many_a_join(spark, n_values):
 
 
 def test_rankings_are_cut_before_they_are_shuffled(spark, sample_campaign):
-    plan = plan_of(effectiveness.topic_scores(spark, sample_campaign.folder))
+    plan = plan_of(all_queries()["topic_scores"](spark, sample_campaign.folder))
     below_shuffle = plan[plan.index("Exchange hashpartitioning(run_id") :]
     assert "row_number(), 1000, Partial" in below_shuffle
 
@@ -104,7 +105,8 @@ def test_in_a_wide_job_hot_groups_are_cut_in_lanes_first(spark):
 def test_limits_too_deep_to_cut_early_give_the_same_rows(spark):
     rows = _rows_with_hot_groups()
     table = literal_table(spark, rows, "key string, value int")
-    with settings(spark, {HOT_ROWS_SETTING: 10, "spark.sql.optimizer.windowGroupLimitThreshold": 5}):
+    shallow_cut = {"spark.sql.optimizer.windowGroupLimitThreshold": 5}
+    with settings(spark, {HOT_ROWS_SETTING: 10, **shallow_cut}):
         first = first_rows(table, ["key"], [F.desc("value")], 400)
     assert_same_rows(first, [row[:3] for row in _numbered(rows) if row[2] <= 400])
 
@@ -124,17 +126,29 @@ def test_spark_can_split_an_oversized_partition_of_a_lookup_join(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "statement"),
-    [
-        (profiles.judge_runs, profiles_sql.JUDGE_RUNS),
-        (profiles.rerank_by_rank, profiles_sql.RERANK_BY_RANK),
-        (profiles.duplicate_docs, profiles_sql.DUPLICATE_DOCS),
-        (effectiveness.running_precision, effectiveness_sql.RUNNING_PRECISION),
-    ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
+    "name", ["judge_runs", "rerank_by_rank", "duplicate_docs", "running_precision"]
 )
-def test_whole_rankings_are_right_when_sliced(spark, odd_campaign, query, statement):
+def test_whole_rankings_are_right_when_sliced(spark, odd_campaign, name):
     with settings(spark, {HOT_ROWS_SETTING: 10}):
-        sliced = query(spark, odd_campaign.folder)
+        sliced = all_queries()[name](spark, odd_campaign.folder)
     assert "_slice" in plan_of(sliced)
-    assert_same_rows(sliced, odd_campaign.sql(statement).fetchall())
+    assert_same_rows(sliced, odd_campaign.sql(STATEMENTS[name]).fetchall())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "topic_scores",
+        "running_precision",
+        "judged_coverage_and_recall",
+        "unjudged_pool",
+        "leave_one_run_out_bias",
+        "pool_depth_stability",
+        "precision_recall_curve",
+    ],
+)
+def test_colocated_and_hot_topics_add_up_to_the_same_result(spark, odd_campaign, name):
+    with settings(spark, AS_ON_A_CLUSTER):
+        result = all_queries()[name](spark, odd_campaign.folder)
+        assert "Union" in plan_of(result)
+        assert_same_rows(result, odd_campaign.sql(STATEMENTS[name]).fetchall())

@@ -56,7 +56,9 @@ def test_exact_distributions_match_enumeration(spark):
         spark.range(32)
         .withColumn("shares", distributions.subset_sum_shares(f"array{tuple(weights)}"))
         .select(
-            "id", distributions.share_at_most("shares", "id"), distributions.inversions_at_most("6", "id")
+            "id",
+            distributions.share_at_most("shares", "id"),
+            distributions.inversions_at_most("6", "id"),
         )
     )
     expected = [
@@ -86,7 +88,7 @@ def test_pair_tests_on_known_cases(spark):
     )
 
 
-@pytest.mark.parametrize("single_band_limit", [SINGLE_BAND_LIMIT, 0], ids=["one band", "many bands"])
+@pytest.mark.parametrize("single_band_limit", [SINGLE_BAND_LIMIT, 0], ids=["one band", "banded"])
 def test_signed_ranks_on_both_sides_of_each_exact_limit(spark, single_band_limit):
     generator = random.Random(5)
     draws = {
@@ -125,7 +127,8 @@ def _correlations(spark, columns):
 
 
 def test_correlations_on_known_cases(spark):
-    found = _correlations(spark, [[1, 2, 3, 4, 5], [2, 1, 4, 3, 5], [1, 2, 2, 4, 5], [1, 3, 2, 4, 4]])
+    untied, tied = [[1, 2, 3, 4, 5], [2, 1, 4, 3, 5]], [[1, 2, 2, 4, 5], [1, 3, 2, 4, 4]]
+    found = _correlations(spark, untied + tied)
     assert found[0] == pytest.approx((0.8, 0.104088, 0.6, 0.233333), abs=1e-6)
     assert found[-1] == pytest.approx((0.947368, 0.014380, 0.888889, 0.037356), abs=1e-6)
 
@@ -161,7 +164,7 @@ def test_bootstrap_over_several_blocks_is_accurate_and_repeatable(spark, many_to
     assert [row[4:] for row in first] == [row[4:] for row in again]
     for (*_, mean, low, high), values in zip(first, many_topics.values(), strict=True):
         error = values.std() / math.sqrt(len(values))
-        assert (low, high) == pytest.approx((mean - 1.96 * error, mean + 1.96 * error), abs=error / 5)
+        assert (mean - low, high - mean) == pytest.approx([1.96 * error] * 2, abs=error / 5)
 
 
 def test_randomization_over_several_blocks_is_accurate_and_repeatable(spark, many_topics):
@@ -172,4 +175,5 @@ def test_randomization_over_several_blocks_is_accurate_and_repeatable(spark, man
     )
     d = many_topics["a"] - many_topics["b"]
     assert first == again
-    assert first == pytest.approx(2 * brute_force.normal_above(abs(d.sum()) / np.linalg.norm(d)), abs=0.015)
+    z = abs(d.sum()) / np.linalg.norm(d)
+    assert first == pytest.approx(2 * brute_force.normal_above(z), abs=0.015)

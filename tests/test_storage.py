@@ -34,7 +34,8 @@ def test_half_written_output_never_becomes_current(spark, tmp_path):
 
 def test_a_second_writer_is_noticed(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
-    with pytest.raises(RuntimeError, match="Another job"), versions.add("slow"), versions.add("fast"):
+    refused = pytest.raises(RuntimeError, match="Another job")
+    with refused, versions.add("slow"), versions.add("fast"):
         pass
     assert [version.label for version in versions.complete()] == ["fast"]
 
