@@ -22,11 +22,11 @@ from rankgauge.workspace import scratch_scope
 logger = logging.getLogger(__name__)
 
 
-def _backup(text: str) -> tuple[str, str]:
-    run_id, _, file_name = text.partition("=")
-    if not (run_id and file_name):
-        raise argparse.ArgumentTypeError(f"expected RUN=FILE, not {text!r}")
-    return run_id, file_name
+def _assignment(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not (name and value):
+        raise argparse.ArgumentTypeError(f"expected a name, '=' and a value, not {text!r}")
+    return name, value
 
 
 def _positive(text: str) -> int:
@@ -62,7 +62,7 @@ _ARGUMENTS = {
     },
     "--expected-systems": {"type": _positive, "help": "number of systems that there must be"},
     "--backup": {
-        "type": _backup,
+        "type": _assignment,
         "action": "append",
         "default": [],
         "metavar": "RUN=FILE",
@@ -93,6 +93,14 @@ _ARGUMENTS = {
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("rankgauge", description="Evaluate search systems on Spark.")
     parser.add_argument("--local", type=_positive, metavar="CORES", help="run on this machine")
+    parser.add_argument(
+        "--conf",
+        type=_assignment,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="Spark setting that overrides the library's own; may be repeated",
+    )
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     for command in ALL_COMMANDS:
@@ -109,10 +117,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command and return its exit status, which is 1 if the input fails a check."""
     options = vars(build_parser().parse_args(argv))
-    command, cores, rows = (options.pop(name) for name in ("command", "local", "show"))
+    command, cores, settings, rows = map(options.pop, ("command", "local", "conf", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rankgauge").setLevel(logging.INFO)
-    spark = spark or build_session(cores)
+    spark = spark or build_session(cores, dict(settings))
     with scratch_scope(spark):
         try:
             result = command(spark, **options)

@@ -23,6 +23,7 @@ _ON_A_CLUSTER = {
 _ON_ONE_MACHINE = {
     # Runs compress to a few bytes per row, so even a small file is worth splitting over the cores.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.driver.memory": "4g",
     "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
     "spark.ui.showConsoleProgress": "false",
 }

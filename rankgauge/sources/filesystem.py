@@ -17,6 +17,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def require(self) -> None:
+        if not self.exists():
+            raise FileNotFoundError(f"There is no file or folder {self}")
+
     def names(self) -> list[str]:
         """The names of the folder's entries in order; none if there is no such folder."""
         if not self.exists():

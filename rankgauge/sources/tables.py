@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rankgauge import schema
+from rankgauge.sources.filesystem import SharedPath
 from rankgauge.sources.qrels_file import parse_qrels
 from rankgauge.sources.run_files import RunFolder
 
@@ -52,7 +53,9 @@ class Tables:
     folder: str
 
     def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        path = f"{self.folder}/{name}.parquet"
+        SharedPath(self.spark, path).require()
+        return path
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMA_OF_TABLE[name]).parquet(self._path(name))

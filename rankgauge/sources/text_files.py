@@ -16,14 +16,9 @@ def _file_name() -> Column:
     return F.when(name.contains("%"), decoded).otherwise(name).alias("file_name")
 
 
-def _require(spark: SparkSession, path: str) -> None:
-    if not SharedPath(spark, path).exists():
-        raise FileNotFoundError(f"There is no file or folder {path}")
-
-
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name`` and ``modified_at`` of a folder's files; no time is known of empty ones."""
-    _require(spark, path)
+    SharedPath(spark, path).require()
     names = [(unquote(uri.rpartition("/")[2]),) for uri in spark.read.text(path).inputFiles()]
     times = (
         spark.read.format("binaryFile")
@@ -41,7 +36,7 @@ def read_lines(
     ``line_no`` is null unless ``numbered``, which costs a copy of the lines. With
     ``skip_corrupt``, a file that cannot be decompressed ends early instead of failing the job.
     """
-    _require(spark, path)
+    SharedPath(spark, path).require()
     text = spark.read.option("ignoreCorruptFiles", skip_corrupt).text(path, lineSep="\n")
     if numbered:
         return _number_lines(text)
