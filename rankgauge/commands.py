@@ -7,6 +7,7 @@ what it published, or a table to show.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankgauge import schema
 from rankgauge.metric import Metric, metrics_at
@@ -22,7 +23,7 @@ from rankgauge.plans.maintenance import CampaignStore
 from rankgauge.queries.catalog import all_queries
 from rankgauge.sources.qrels_file import read_qrels
 from rankgauge.sources.reports import Published, publish_table
-from rankgauge.sources.run_files import RunFolder
+from rankgauge.sources.run_files import RunFolder, is_named_like
 from rankgauge.sources.tables import Tables, conform
 from rankgauge.streaming.completeness import CompletenessTracker
 from rankgauge.streaming.feed_health import FeedHealthMonitor
@@ -63,7 +64,7 @@ def _scores(
 
 def load(spark: SparkSession, runs: str, output: str, pattern: str) -> Published:
     """Turn run files into a typed Parquet table, accounting for every line."""
-    folder = RunFolder.open(spark, runs, numbered=True).matching(pattern)
+    folder = RunFolder.open(spark, runs, only=is_named_like(pattern), numbered=True)
     return cleaning.convert_files(folder, output)
 
 
@@ -77,7 +78,8 @@ def inspect(
     last_topic: int | None,
 ) -> Published:
     """Audit run files for short topics and malformed topic ids."""
-    folder = RunFolder.open(spark, runs, numbered=True, skip_corrupt=True)
+    only = F.col("file_name").isin(list(file)) if file else None
+    folder = RunFolder.open(spark, runs, only=only, numbered=True, skip_corrupt=True)
     topics = TopicRange(first_topic, last_topic)
     return cleaning.inspect_files(folder, output, file, min_docs, topics)
 

@@ -64,21 +64,20 @@ def rank_starts(runs: DataFrame) -> DataFrame:
 
 
 def profile_rankings(runs: DataFrame) -> DataFrame:
-    """Everything that the jobs warn about, per run and topic, from one pass over the results.
+    """Everything that the jobs warn about, per run and topic.
 
     ``doc_count`` counts all rows, ``n_valid`` those without a missing field, ``n_repeats`` the
     second and later listings of documents, and the ``missing_`` columns each field's gaps.
     """
-    summed = ["doc_count", "n_valid", "n_repeats", *[f"missing_{name}" for name in RESULT_COLUMNS]]
-    return (
-        runs.groupBy(*RANKING, "doc_id")
-        .agg(
-            F.count("*").alias("doc_count"),
-            F.count_if(is_valid_result()).alias("n_valid"),
-            F.greatest(F.expr("count(run_id, topic_id, doc_id)") - 1, F.lit(0)).alias("n_repeats"),
-            *_missing_counts("missing_"),
-            F.min(F.when(is_valid_result(), F.col("submitted_rank"))).alias("first_rank"),
-        )
+    repeats = (
+        runs.dropna(subset=[*RANKING, "doc_id"])
         .groupBy(*RANKING)
-        .agg(F.min("first_rank").alias("first_rank"), *[F.sum(name).alias(name) for name in summed])
+        .agg((F.count("*") - F.count_distinct("doc_id")).alias("n_repeats"))
+    )
+    counts = runs.groupBy(*RANKING).agg(
+        F.count("*").alias("doc_count"),
+        F.count_if(is_valid_result()).alias("n_valid"),
+        F.min(F.when(is_valid_result(), F.col("submitted_rank"))).alias("first_rank"),
+        *_missing_counts("missing_"),
     )
+    return counts.join(repeats, RANKING, "left").fillna({"n_repeats": 0})

@@ -26,14 +26,14 @@ from rankgauge.schema import RANKING
 _MEASURE_OF_FAMILY = {"P": "binary_precision", "MAP": "ap", "nDCG": "ndcg"}
 
 
-def scoring_rows(ranked: DataFrame, grades: DataFrame) -> DataFrame:
-    """The ranked results whose grade is not 0, and the first of each ranking.
+def _affects_a_score() -> Column:
+    """Only a grade other than 0 does. The first row keeps a ranking without any from vanishing."""
+    return (F.col("grade") != 0) | (F.col("pos") == 1)
 
-    No other row affects a score, and the first keeps a ranking without hits from vanishing.
-    """
-    matters = F.col("grade") != 0
-    graded = with_grades(ranked, grades.where(matters)).drop("judged")
-    return graded.where(matters | (F.col("pos") == 1))
+
+def scoring_rows(ranked: DataFrame, grades: DataFrame) -> DataFrame:
+    """The few ranked results that scores depend on, with their grades."""
+    return with_grades(ranked, grades.where(F.col("grade") != 0)).where(_affects_a_score())
 
 
 def hits_so_far(hit: Column) -> Column:
@@ -48,7 +48,12 @@ def precision_at_hit(hit: Column) -> Column:
 
 
 def measure_ranked(ranked: DataFrame, grades: DataFrame, depths: Sequence[int]) -> DataFrame:
-    """All measures of rankings that are already numbered and cut: a row per ranking and ``k``.
+    """The measures of ``measure_graded`` for rankings that are already numbered and cut."""
+    return measure_graded(scoring_rows(ranked, grades), grades, depths)
+
+
+def measure_graded(graded: DataFrame, grades: DataFrame, depths: Sequence[int]) -> DataFrame:
+    """All measures of results that have a ``pos`` and a ``grade``: a row per ranking and ``k``.
 
     ``binary_precision``  hits over k, even if fewer than k results came back
     ``graded_precision``  summed grades over k
@@ -69,7 +74,7 @@ def measure_ranked(ranked: DataFrame, grades: DataFrame, depths: Sequence[int])
         "dcg": binary_grade() / discount,
     }
     sums = (
-        scoring_rows(ranked, grades)
+        graded.where(_affects_a_score() & (F.col("pos") <= max(depths)))
         .withColumns(terms)
         .withColumn("k", each_depth)
         .where(F.col("pos") <= F.col("k"))
@@ -101,7 +106,7 @@ def _ideal_dcg() -> Column:
 def measures_by_depth(
     runs: DataFrame, qrels: DataFrame, depths: Sequence[int] = DEPTHS, tie_break: str = "doc_id"
 ) -> DataFrame:
-    """The measures of ``measure_ranked`` for raw runs and judgments."""
+    """The measures of ``measure_graded`` for raw runs and judgments."""
 
     def measure(runs: DataFrame, qrels: DataFrame) -> DataFrame:
         ranked = top_results(runs, max(depths), tie_break)

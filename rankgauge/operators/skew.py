@@ -40,20 +40,16 @@ def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
     """
     min_rows = _min_hot_rows(rows)
     rate = min(1.0, _PROBES_PER_HOT_KEY / min_rows)
-    most = 2 * shuffle_partitions(rows)
-    # The leading constant is a key that all rows share, so its size is the total.
-    hashes = F.array(F.lit(0), *[F.xxhash64(*key) for key in keys])
+    hashes = F.array(*[F.xxhash64(*key) for key in keys])
     sizes = (
         rows.sample(rate, seed=0)
         .select(F.posexplode(hashes).alias("key_no", "hash"))
         .groupBy("key_no", "hash")
-        .agg(F.count("*").alias("probes"))
-        .where(F.col("probes") >= min_rows * rate)
-        .orderBy(F.desc("probes"))
-        .take(1 + most * len(keys))
+        .agg((F.count("*") / rate).alias("size"))
     )
-    hot = [size for size in sizes if size.probes * most >= sizes[0].probes]
-    return [[size.hash for size in hot if size.key_no == n] for n in range(1, len(keys) + 1)]
+    per_partition = sizes.agg(F.sum("size")).scalar() / len(keys) / shuffle_partitions(rows)
+    hot = sizes.where(F.col("size") >= F.greatest(per_partition / 2, F.lit(min_rows))).collect()
+    return [[key.hash for key in hot if key.key_no == number] for number in range(len(keys))]
 
 
 def is_hot_key(key: Sequence[str], hot: Sequence[int]) -> Column:

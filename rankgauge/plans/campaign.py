@@ -7,7 +7,8 @@ stage that was completed for the same fingerprint is read back instead of being
 import hashlib
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +71,7 @@ def run_campaign(
 ) -> Published:
     """Go from raw run files to a leaderboard. A failed check stops the job before any scoring."""
     inputs = [folder.files, qrels.select("topic_id", "doc_id", "relevance"), replacements]
-    stages = _Stages(qrels.sparkSession, output, _fingerprint(inputs, (rules, alpha)))
+    stages = _Stages(qrels.sparkSession, output, _digest(_checksum(inputs), rules))
 
     def clean(report: Report) -> DataFrame:
         repair = repair_runs(folder, qrels, replacements, rules)
@@ -89,17 +90,22 @@ def run_campaign(
         report.csv("leaderboard", board, ["place"])
         return board
 
-    return stages.run("leaderboard", summarise)
+    # Only this stage depends on alpha, so trying another one repeats none of the others.
+    with_alpha = replace(stages, fingerprint=_digest(stages.fingerprint, alpha))
+    return with_alpha.run("leaderboard", summarise)
 
 
-def _fingerprint(tables: list[DataFrame], settings: tuple) -> str:
-    """A short digest of the settings and of the tables' rows, in whatever order they are.
+def _checksum(tables: list[DataFrame]) -> Decimal | None:
+    """A number that depends on the tables' rows but not on their order.
 
     Run files enter through their listing, so a changed file is noticed without being read.
     """
-    hashes = (table.select(F.xxhash64(*table.columns).alias("hash")) for table in tables)
-    total = reduce(DataFrame.union, hashes).agg(F.sum(F.col("hash").cast("decimal(38)"))).first()[0]
-    return hashlib.sha256(repr((total, settings)).encode()).hexdigest()[:12]
+    hashes = reduce(DataFrame.union, (t.select(F.xxhash64("*").alias("hash")) for t in tables))
+    return hashes.agg(F.sum(F.col("hash").cast("decimal(38)"))).first()[0]
+
+
+def _digest(*values: object) -> str:
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:12]
 
 
 def _leaderboard(

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from rankgauge.metric import DEPTHS, FAMILIES, MAIN_METRIC, metrics_at
 from rankgauge.operators.fusion import as_run, reciprocal_rank_scores
-from rankgauge.operators.judgments import document_grades, grade_distribution
-from rankgauge.operators.rankings import rank_as_submitted, rank_by_score, top_results
+from rankgauge.operators.judgments import count_grades, document_grades, rank_all_results
+from rankgauge.operators.rankings import RANKED_COLUMNS, rank_as_submitted, top_results
 from rankgauge.operators.scoring import (
     as_topic_scores,
-    measure_ranked,
+    measure_graded,
     measures_by_depth,
     score_whole_rankings,
 )
@@ -47,12 +47,11 @@ def evaluate_files(
     results = load_results(folder)
     with publish(qrels.sparkSession, output) as report:
         add_diagnostics(report, folder, results)
-        report.csv("diagnostics/grades", grade_distribution(results, qrels), ["relevance"])
-        ranked = materialize(rank_by_score(results))
-        add_ranked_export(report, ranked)
+        graded = materialize(rank_all_results(results, qrels))
+        add_ranked_export(report, graded.select(RANKED_COLUMNS))
+        report.csv("diagnostics/grades", count_grades(graded), ["relevance"])
 
-        top = ranked.where(F.col("pos") <= max(depths))
-        measures = measure_ranked(top, document_grades(qrels), depths)
+        measures = measure_graded(graded, document_grades(qrels), depths)
         scores = materialize(as_topic_scores(measures, metrics_at(depths)))
         add_score_matrices(report, scores)
         summaries = materialize(family_summaries(scores, depths))
@@ -94,16 +93,12 @@ def fuse_runs(
     depth: int = MAIN_METRIC.depth,
 ) -> Published:
     """Publish all systems fused into one run, and compare it with the best one on each topic."""
-    ranked = materialize(top_results(runs, depth).drop("score"))
-    candidates = materialize(reciprocal_rank_scores(ranked))
+    candidates = materialize(reciprocal_rank_scores(top_results(runs, depth)))
     saved = publish_table(as_run(candidates, run_id, depth), output, "runs")
 
     fused = measures_by_depth(saved.table, qrels, [depth])
-    best = (
-        measure_ranked(ranked, document_grades(qrels), [depth])
-        .groupBy("topic_id")
-        .agg(F.max("ap").alias("best_run_ap"))
-    )
+    of_runs = measures_by_depth(runs, qrels, [depth])
+    best = of_runs.groupBy("topic_id").agg(F.max("ap").alias("best_run_ap"))
     comparison = (
         candidates.groupBy("topic_id")
         .agg(F.count("*").alias("n_documents"))

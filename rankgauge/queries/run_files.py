@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankgauge.functions.text import matches
 from rankgauge.operators.audit import load_report, malformed_rows
 from rankgauge.operators.completeness import (
     noisy_runs,
@@ -17,7 +16,7 @@ from rankgauge.operators.validation import enforce, run_violations
 from rankgauge.plans.intake import load_results
 from rankgauge.schema import RANKING
 from rankgauge.sources.qrels_file import require_topics
-from rankgauge.sources.run_files import SUBMITTED
+from rankgauge.sources.run_files import SUBMITTED, is_named_like
 from rankgauge.sources.tables import Tables
 from rankgauge.workspace import materialize
 
@@ -78,11 +77,8 @@ def noisy_run_replacements(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder, replacements = tables.run_folder, tables.read("run_replacements")
     topics = materialize(judged_topics(tables.file_qrels))
     inventory = materialize(file_inventory(folder.results()))
-    sizes = (
-        inventory.where(matches(F.col("file_name"), SUBMITTED))
-        .groupBy(*RANKING)
-        .agg(F.sum("doc_count").alias("doc_count"))
-    )
+    submitted = inventory.where(is_named_like(SUBMITTED))
+    sizes = submitted.groupBy(*RANKING).agg(F.sum("doc_count").alias("doc_count"))
     checked = check_backups(backup_files(replacements), inventory, folder.files, topics)
     return plan_repair(sizes, noisy_runs(sizes, topics), replacements, checked)
 

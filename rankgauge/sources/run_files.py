@@ -16,6 +16,11 @@ RUN_FIELDS = 6
 SUBMITTED = "input.*"
 
 
+def is_named_like(pattern: str = SUBMITTED) -> Column:
+    """Whether the row's ``file_name`` fits a pattern; by default, that of the submitted runs."""
+    return matches(F.col("file_name"), pattern)
+
+
 def split_run_lines(lines: DataFrame) -> DataFrame:
     """Every line with its ``n_fields`` and a result's five fields, null where they are unusable.
 
@@ -46,15 +51,22 @@ class RunFolder:
 
     @classmethod
     def open(
-        cls, spark: SparkSession, path: str, *, numbered: bool = False, skip_corrupt: bool = False
+        cls,
+        spark: SparkSession,
+        path: str,
+        *,
+        only: Column | None = None,
+        numbered: bool = False,
+        skip_corrupt: bool = False,
     ) -> RunFolder:
         """A folder of text files, or a single one. The options are those of ``read_lines``."""
-        lines = read_lines(spark, path, numbered=numbered, skip_corrupt=skip_corrupt)
-        return cls(list_files(spark, path), lines)
+        files = list_files(spark, path)
+        lines = read_lines(spark, path, only=only, numbered=numbered, skip_corrupt=skip_corrupt)
+        return cls(files if only is None else files.where(only), lines)
 
     def matching(self, pattern: str = SUBMITTED) -> RunFolder:
         """Only the files whose name fits a pattern; by default, the submitted runs."""
-        return self.where(matches(F.col("file_name"), pattern))
+        return self.where(is_named_like(pattern))
 
     def where(self, condition: Column) -> RunFolder:
         """Only the files whose ``file_name`` meets a condition."""

@@ -5,6 +5,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankgauge.operators.skew import broadcast_if_small
 from rankgauge.sources.filesystem import SharedPath
 from rankgauge.workspace import literal_table, materialize
 
@@ -29,37 +30,39 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(
-    spark: SparkSession, path: str, *, numbered: bool = False, skip_corrupt: bool = False
+    spark: SparkSession,
+    path: str,
+    *,
+    only: Column | None = None,
+    numbered: bool = False,
+    skip_corrupt: bool = False,
 ) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of a plain or compressed file, or a folder.
 
-    ``line_no`` is null unless ``numbered``, which costs a copy of the lines. With
-    ``skip_corrupt``, a file that cannot be decompressed ends early instead of failing the job.
+    ``only`` is a condition on ``file_name``. ``line_no`` is null unless ``numbered``, which costs a
+    copy of the lines. With ``skip_corrupt``, a file that cannot be decompressed ends early instead
+    of failing the job.
     """
     SharedPath(spark, path).require()
     text = spark.read.option("ignoreCorruptFiles", skip_corrupt).text(path, lineSep="\n")
-    if numbered:
-        return _number_lines(text)
-    return text.select(
-        _file_name(), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line_text")
+    lines = text.select(
+        _file_name(),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
     )
+    if only is not None:
+        lines = lines.where(only)
+    lines = _number_lines(lines) if numbered else lines.withColumn("line_no", F.lit(None))
+    return lines.select("file_name", F.col("line_no").cast("long"), "line_text")
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
+def _number_lines(lines: DataFrame) -> DataFrame:
     """Number lines within each split of a file, then add the lines of its earlier splits."""
     split = ["file_name", "split_start"]
-    lines = materialize(
-        text.select(
-            _file_name(),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
-    )
+    lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
     up_to_here = Window.partitionBy("file_name").orderBy("split_start")
     shifts = lines.groupBy(*split).agg(
         (F.sum(F.count("*")).over(up_to_here) - F.max("serial")).alias("shift")
     )
-    return lines.join(materialize(shifts), split, "left").select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    shifted = lines.join(broadcast_if_small(materialize(shifts)), split)
+    return shifted.withColumn("line_no", F.col("serial") + F.col("shift"))

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rankgauge.functions.text import matches
 from rankgauge.operators.completeness import MIN_DOCS, completeness, ranking_sizes
 from rankgauge.operators.judgments import judged_topics
 from rankgauge.operators.skew import restrict_to
 from rankgauge.schema import RANKING
 from rankgauge.sources.keyed_table import KeyedTable
-from rankgauge.sources.run_files import RUN_FIELDS, SUBMITTED, split_run_lines
+from rankgauge.sources.run_files import RUN_FIELDS, SUBMITTED, is_named_like, split_run_lines
 from rankgauge.streaming.runner import start_batches
 from rankgauge.workspace import materialize
 
@@ -40,7 +39,7 @@ class CompletenessTracker:
         self.status = KeyedTable(spark, f"{folder}/status", _STATUS, ["run_id"])
 
     def start(self, lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        submitted = split_run_lines(lines.where(matches(F.col("file_name"), self.pattern)))
+        submitted = split_run_lines(lines.where(is_named_like(self.pattern)))
         sizes = ranking_sizes(submitted.where(F.col("n_fields") == RUN_FIELDS))
         return [start_batches(sizes, self.folder, self._apply, interval)]
 

@@ -6,9 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rankgauge import schema
-from rankgauge.functions.text import matches
 from rankgauge.operators.rankings import is_valid_result
-from rankgauge.sources.run_files import RUN_FIELDS, SUBMITTED, split_run_lines
+from rankgauge.sources.run_files import RUN_FIELDS, SUBMITTED, is_named_like, split_run_lines
 from rankgauge.streaming.runner import resumable
 
 _LAYOUTS = {
@@ -37,7 +36,7 @@ class RunLineIngest:
             .when(~is_valid_result(), "bad_number")
         )
         checked = (
-            split_run_lines(lines.where(matches(F.col("file_name"), self.pattern)))
+            split_run_lines(lines.where(is_named_like(self.pattern)))
             .where(n_fields > 0)
             .withColumn("reason", reason)
         )

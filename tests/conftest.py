@@ -2,14 +2,17 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from rankgauge.queries.catalog import all_queries
 from rankgauge.session import build_session
 from tests.support.builders import AS_ON_A_CLUSTER
 from tests.support.campaigns import Campaign, odd_tables, write_campaign
+from tests.support.compare import rows_of
 
 MADE_UP = "made-up"
 
@@ -37,10 +40,7 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
 def spark(
     pytestconfig: pytest.Config, tmp_path_factory: pytest.TempPathFactory
 ) -> Iterator[SparkSession]:
-    settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
-    }
+    settings = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
     if pytestconfig.getoption("as_on_a_cluster", False):
         settings |= AS_ON_A_CLUSTER
     session = build_session(local_cores=4, settings=settings)
@@ -64,3 +64,26 @@ def campaign(request: pytest.FixtureRequest) -> Campaign:
     if request.param == MADE_UP:
         return request.getfixturevalue("odd_campaign")
     return Campaign(Path(os.environ["TEST_DATA_DIR"], request.param))
+
+
+@pytest.fixture(scope="module")
+def answers(
+    request: pytest.FixtureRequest, spark: SparkSession, campaign: Campaign
+) -> Iterator[dict[str, Future]]:
+    """The columns and rows of each query that the module's selected tests are parametrised with.
+
+    Small queries mostly wait on scheduling, so several are run at a time.
+    """
+
+    def answer(name: str) -> tuple[list[str], list[tuple]]:
+        table = all_queries()[name](spark, campaign.folder)
+        return table.columns, rows_of(table)
+
+    names = dict.fromkeys(
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.module is request.module and "answers" in test.fixturenames
+    )
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(answer, name) for name in names}
+    pool.shutdown(cancel_futures=True)

@@ -250,8 +250,9 @@ def relevance_calibration(campaign):
 
 
 @pytest.mark.parametrize("name", EXPECTED_ROWS)
-def test_query_matches_brute_force(spark, campaign, name):
-    assert_same_rows(all_queries()[name](spark, campaign.folder), EXPECTED_ROWS[name](campaign))
+def test_query_matches_brute_force(campaign, answers, name):
+    _, rows = answers[name].result()
+    assert_same_rows(rows, EXPECTED_ROWS[name](campaign))
 
 
 def test_sampled_scores_are_true_scores_of_distinct_rankings(spark, campaign):

@@ -2,14 +2,13 @@
 
 import pytest
 
-from rankgauge.queries.catalog import all_queries
 from tests.support.campaigns import STATEMENTS
 from tests.support.compare import assert_same_rows
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, campaign, name):
+def test_query_matches_its_statement(campaign, answers, name):
     expected = campaign.sql(STATEMENTS[name])
-    actual = all_queries()[name](spark, campaign.folder)
-    assert actual.columns == expected.columns
-    assert_same_rows(actual, expected.fetchall())
+    columns, rows = answers[name].result()
+    assert columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())

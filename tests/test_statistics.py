@@ -109,6 +109,22 @@ def test_signed_ranks_on_both_sides_of_each_exact_limit(spark, single_band_limit
     )
 
 
+def test_known_p_values_on_fifty_topics(spark):
+    expected = [
+        (2.039063, 450, 0.046857, 0.070826),
+        (1.954467, 374, 0.056365, 0.010262),
+        (-0.02203, 636, 0.982513, 0.992367),
+    ]
+    table = literal_table(spark, [row[:2] for row in expected], "t double, w int")
+    p_values = table.withColumn("pmf", distributions.subset_sum_shares("sequence(1, 50)")).select(
+        "t",
+        "w",
+        distributions.student_two_sided("t", "49"),
+        2 * distributions.share_at_most("pmf", "w"),
+    )
+    assert_same_rows(p_values, expected, tolerance=1e-6)
+
+
 def test_a_lone_system_has_no_pairs_to_count(spark):
     compared = compare_systems(scores_of(spark, {"P@1": {"only": by_topic([1, 0])}}))
     counts = count_significant_after_bonferroni(compared, [Metric("P", 1)])
