@@ -14,7 +14,11 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_REPLICATES_AT_ONCE = 64
+# Differences have 12 decimals, so sums of them that are closer than this are equal.
+EQUAL_SUMS = 0.5e-12
+
+_PAIR = ["metric", "run_a", "run_b"]
+_REPLICATES_AT_ONCE = 32
 
 Derivatives = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -73,7 +77,7 @@ def resampled_sums(key: tuple, block: pd.DataFrame, replicates: int, seed: int)
     values = block.sort_values("topic_id")["value"].to_numpy()
     generator = _generator(seed, key)
     sums = [
-        values[generator.integers(len(values), size=(size, len(values)))].sum(axis=1)
+        values.take(generator.integers(len(values), size=(size, len(values)))).sum(axis=1)
         for size in _batch_sizes(replicates)
     ]
     return block[["metric", "run_id"]].head(1).assign(sums=[np.concatenate(sums)])
@@ -81,13 +85,19 @@ def resampled_sums(key: tuple, block: pd.DataFrame, replicates: int, seed: int)
 
 def sign_flipped_sums(key: tuple, tile: pd.DataFrame, replicates: int, seed: int) -> pd.DataFrame:
     """For some pairs on one block of topics, the sum of the differences under each random flip."""
-    differences = tile.pivot(
-        index=["metric", "run_a", "run_b"], columns="topic_id", values="difference"
-    ).sort_index(axis="columns")
-    matrix = differences.fillna(0.0).to_numpy()
+    differences = tile.pivot(index=_PAIR, columns="topic_id", values="difference")
+    matrix = differences.sort_index(axis="columns").fillna(0.0).to_numpy()
     generator = _generator(seed, key)
     sums = [
         matrix @ (generator.integers(2, size=(matrix.shape[1], size), dtype=bool) * 2.0 - 1.0)
         for size in _batch_sizes(replicates)
     ]
     return differences.index.to_frame(index=False).assign(sums=list(np.hstack(sums)))
+
+
+def extreme_flip_counts(key: tuple, tile: pd.DataFrame, replicates: int, seed: int) -> pd.DataFrame:
+    """For some pairs on all their topics, how many flips give a sum as large as the observed."""
+    flipped = sign_flipped_sums(key, tile, replicates, seed)
+    observed = flipped.join(tile.groupby(_PAIR)["difference"].sum(), on=_PAIR)[["difference"]]
+    is_extreme = np.abs(np.stack(flipped["sums"])) >= observed.abs().to_numpy() - EQUAL_SUMS
+    return flipped[_PAIR].assign(n_extreme=is_extreme.sum(axis=1))

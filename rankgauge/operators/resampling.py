@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rankgauge.functions import kernels
-from rankgauge.functions.rounding import TICKS_PER_UNIT, denoised
+from rankgauge.functions.rounding import denoised
 from rankgauge.operators.skew import broadcast_if_small, shuffle_partitions
 from rankgauge.operators.systems import METRIC_PAIR, paired_scores, scored_pairs
 from rankgauge.workspace import materialize
@@ -19,6 +19,7 @@ from rankgauge.workspace import materialize
 TOPICS_PER_BLOCK = 4096
 
 _SYSTEM = ["metric", "run_id"]
+_PAIR_LAYOUT = "metric string, run_a string, run_b string"
 _PAIRS_PER_TILE = 32
 _LANES = 32
 
@@ -111,25 +112,35 @@ def randomization_tests(
     dealt = differences.withColumns(
         {"tile": _dealt(n_tiles, *METRIC_PAIR), "block": _dealt(n_blocks, "topic_id")}
     )
-    partial_sums = _one_task_each(dealt, "tile", "block").applyInPandas(
-        lambda key, rows: kernels.sign_flipped_sums(key, rows, replicates, seed),
-        "metric string, run_a string, run_b string, sums array<double>",
-    )
-    # Differences are whole ticks, so sums within half a tick of each other are equal.
-    is_as_extreme = F.abs("total") >= F.abs("observed") - 0.5 / TICKS_PER_UNIT
-    tests = (
-        _add_up_blocks(partial_sums, METRIC_PAIR)
-        .join(observed, METRIC_PAIR)
-        .groupBy(*observed.columns)
-        .agg((F.count_if(is_as_extreme) / replicates).alias("p_value"))
-    )
+    tiles = _one_task_each(dealt, "tile", "block")
+    if n_blocks == 1:
+        counts = tiles.applyInPandas(
+            lambda key, rows: kernels.extreme_flip_counts(key, rows, replicates, seed),
+            f"{_PAIR_LAYOUT}, n_extreme long",
+        )
+    else:
+        partial_sums = tiles.applyInPandas(
+            lambda key, rows: kernels.sign_flipped_sums(key, rows, replicates, seed),
+            f"{_PAIR_LAYOUT}, sums array<double>",
+        )
+        counts = _count_extreme_totals(partial_sums, observed)
     return (
         scored_pairs(scores)
-        .join(tests, METRIC_PAIR, "left")
+        .join(observed.join(counts, METRIC_PAIR), METRIC_PAIR, "left")
         .select(
             *METRIC_PAIR,
             F.coalesce("n_topics", F.lit(0)).alias("n_topics"),
             (F.col("observed") / F.col("n_topics")).alias("mean_difference"),
-            "p_value",
+            (F.col("n_extreme") / replicates).alias("p_value"),
         )
     )
+
+
+def _count_extreme_totals(partial_sums: DataFrame, observed: DataFrame) -> DataFrame:
+    with_observed = partial_sums.join(broadcast_if_small(observed), METRIC_PAIR)
+    is_extreme = F.abs("total") >= F.abs("observed") - kernels.EQUAL_SUMS
+    return (
+        _add_up_blocks(with_observed, [*METRIC_PAIR, "observed"])
+        .groupBy(*METRIC_PAIR)
+        .agg(F.count_if(is_extreme).alias("n_extreme"))
+    )

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankgauge.operators.rankings import valid_results
+from rankgauge.operators.skew import broadcast_if_small, shuffle_partitions
 from rankgauge.operators.systems import PAIR, system_pairs
 from rankgauge.schema import JUDGMENT
 from rankgauge.workspace import materialize
 
 SCORE_QUANTILES = {"score_p05": 0.05, "score_p50": 0.5, "score_p95": 0.95}
 
-# 2^14 entries per sketch give a standard error of 0.8%.
+# 2^14 entries per sketch give a standard error of 0.8% and take at most 128 KiB.
 _SKETCH_BITS = 14
+_BROADCAST_SKETCHES = 1000
 _QUANTILE_ACCURACY = 1000
 
 
@@ -39,6 +41,12 @@ def sketch_overlaps(runs: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg(F.xxhash64(*JUDGMENT), _SKETCH_BITS).alias("sketch"))
     )
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    # With room for both sketches, the union keeps the same sample as the intersection.
-    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _SKETCH_BITS + 1))
-    return system_pairs(sketches).select(*PAIR, (shared / either).alias("jaccard"))
+    either = F.theta_sketch_estimate("sketch_a") + F.theta_sketch_estimate("sketch_b") - shared
+    lookup = broadcast_if_small(sketches, _BROADCAST_SKETCHES)
+    return (
+        system_pairs(sketches.select("run_id"))
+        .repartition(shuffle_partitions(runs), *PAIR)
+        .join(lookup.toDF("run_a", "sketch_a"), "run_a", "left")
+        .join(lookup.toDF("run_b", "sketch_b"), "run_b", "left")
+        .select(*PAIR, F.least(shared / either, F.lit(1.0)).alias("jaccard"))
+    )

@@ -57,9 +57,9 @@ def is_hot_key(key: Sequence[str], hot: Sequence[int]) -> Column:
     return F.xxhash64(*key).isin(list(hot))
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
+def broadcast_if_small(stored: DataFrame, most_rows: int = _BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table for broadcast if a count shows that it is small, else leave it be."""
-    return F.broadcast(stored) if stored.count() <= _BROADCAST_ROWS else stored
+    return F.broadcast(stored) if stored.count() <= most_rows else stored
 
 
 def restrict_to(rows: DataFrame, values: DataFrame) -> DataFrame:

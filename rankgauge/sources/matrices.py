@@ -21,7 +21,7 @@ from rankgauge.sources.reports import CSV_DIALECT
 from rankgauge.sources.versions import current_folder
 from rankgauge.workspace import materialize
 
-ROWS_PER_PAGE = 1_000_000
+ROWS_PER_PAGE = 100_000
 
 _POSITION_DIGITS = 4
 _PARTITIONED_NAME = re.compile(r"/family=(?P<family>\w+)/depth=(?P<depth>\d+)/page=\d+/[^/]+$")
