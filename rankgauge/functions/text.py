@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The number at which a campaign's topics start unless another is given.
 FIRST_TOPIC = 401
 
 _NUMBER = r"\A[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:inf(?:inity)?+))\z"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+# The three metric families, and the depths at which they are reported unless others are asked for.
 FAMILIES = ("P", "MAP", "nDCG")
 DEPTHS = (1, 10, 50, 500, 1000)
 

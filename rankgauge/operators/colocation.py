@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from rankgauge.operators.skew import find_hot_keys, is_hot_key, shuffle_partitions
+from rankgauge.operators.skew import find_hot_keys, hot_keys_removed, is_hot_key, shuffle_partitions
 
 # Spark joins in place on part of the keys only if this is "false".
 ALL_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
@@ -19,14 +19,11 @@ TopicStep = Callable[[DataFrame, DataFrame], DataFrame]
 _TOPIC = ["topic_id"]
 
 
-def topic_by_topic(
-    step: TopicStep, runs: DataFrame, qrels: DataFrame, when_colocated: TopicStep | None = None
-) -> DataFrame:
+def topic_by_topic(step: TopicStep, runs: DataFrame, qrels: DataFrame) -> DataFrame:
     """The result of ``step(runs, qrels)``, for a step that treats each topic on its own.
 
-    If the session allows it, ordinary topics are partitioned once, and may go through a leaner
-    ``when_colocated`` that takes no care of skew. Topics too large for one task are left to
-    ``step`` as they are, to be spread by its finer keys.
+    If the session allows it, ordinary topics are partitioned once before the step. Topics too
+    large for one task are handed to it as they are, to be spread by its own, finer keys.
     """
     if runs.sparkSession.conf.get(ALL_KEYS_SETTING).lower() != "false":
         return step(runs, qrels)
@@ -36,5 +33,6 @@ def topic_by_topic(
         table.where(~is_hot).repartition(shuffle_partitions(runs), *_TOPIC)
         for table in (runs, qrels)
     )
-    result = (when_colocated or step)(*ordinary)
+    with hot_keys_removed():
+        result = step(*ordinary)
     return result.unionByName(step(runs.where(is_hot), qrels.where(is_hot))) if hot else result

@@ -8,6 +8,7 @@ from rankgauge.operators.rankings import score_order
 from rankgauge.operators.skew import first_rows
 from rankgauge.schema import JUDGMENT, RANKING, RESULT_COLUMNS
 
+# Added to every position, so that one system's first place cannot outweigh all the others.
 RANK_DAMPING = 60
 
 

@@ -87,32 +87,18 @@ def with_grades(results: DataFrame, grades: DataFrame, hot: Sequence[int] = ())
     )
 
 
-def grade_all_results(runs: DataFrame, grades: DataFrame) -> DataFrame:
-    """Every valid result, at any depth, with its grade."""
-    results = valid_results(runs)
-    (hot_documents,) = find_hot_keys(results, JUDGMENT)
-    return with_grades(results, grades, hot_documents)
-
-
 def rank_all_results(
     runs: DataFrame, qrels: DataFrame, running_counts: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Every valid result with its grade, its ``pos`` by score and counts along its ranking."""
 
-    def rank(
-        results: DataFrame,
-        qrels: DataFrame,
-        hot_documents: Sequence[int] = (),
-        hot_rankings: Sequence[int] = (),
-    ) -> DataFrame:
-        graded = with_grades(results, document_grades(qrels), hot_documents)
+    def rank(results: DataFrame, qrels: DataFrame) -> DataFrame:
+        hot_documents, hot_rankings = find_hot_keys(results, JUDGMENT, RANKING)
+        valid = valid_results(results).select(*RANKING, "doc_id", "score")
+        graded = with_grades(valid, document_grades(qrels), hot_documents)
         return number_rows(graded, RANKING, score_order(), running_counts, hot_rankings)
 
-    def rank_despite_skew(results: DataFrame, qrels: DataFrame) -> DataFrame:
-        return rank(results, qrels, *find_hot_keys(results, JUDGMENT, RANKING))
-
-    valid = valid_results(runs).select(*RANKING, "doc_id", "score")
-    return topic_by_topic(rank_despite_skew, valid, qrels, when_colocated=rank)
+    return topic_by_topic(rank, runs, qrels)
 
 
 def judged_results(runs: DataFrame, qrels: DataFrame) -> DataFrame:
@@ -145,11 +131,11 @@ def count_grades(graded: DataFrame, times: Column | int = 1) -> DataFrame:
 
 
 def retrieval_totals(runs: DataFrame, qrels: DataFrame) -> DataFrame:
-    """Per ranking, over its whole depth: results, hits and summed binary grades, beside the
-    number of relevant documents that there were to find."""
-    grades = document_grades(qrels)
+    """Each whole ranking's results, hits and summed binary grades, beside its topic's total."""
+    (hot_documents,) = find_hot_keys(runs, JUDGMENT)
+    grades = document_grades(qrels).where(F.col("grade") != 0)
     totals = (
-        grade_all_results(runs, grades.where(F.col("grade") != 0))
+        with_grades(valid_results(runs), grades, hot_documents)
         .groupBy(*RANKING)
         .agg(
             F.count("*").alias("n_retrieved"),

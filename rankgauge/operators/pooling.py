@@ -24,6 +24,7 @@ from rankgauge.operators.scoring import precision_at_hit, scoring_rows
 from rankgauge.operators.summaries import with_place
 from rankgauge.schema import JUDGMENT, RANKING
 
+# How many of each ranking's results enter the pool.
 POOL_DEPTH = 100
 
 

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankgauge.functions.rounding import ratio
@@ -10,16 +10,14 @@ from rankgauge.metric import MAIN_METRIC
 from rankgauge.operators.colocation import topic_by_topic
 from rankgauge.operators.judgments import (
     document_grades,
-    grade_all_results,
     is_hit,
     rank_all_results,
     with_relevant_count,
 )
 from rankgauge.operators.rankings import top_results
-from rankgauge.operators.scoring import hits_so_far, measures_by_depth, scoring_rows
-from rankgauge.operators.skew import first_rows, lookup_join
+from rankgauge.operators.scoring import hits_so_far, scoring_rows
+from rankgauge.operators.skew import lookup_join
 from rankgauge.schema import RANKING
-from rankgauge.workspace import materialize
 
 RECALL_LEVELS = range(0, 101, 10)
 
@@ -82,56 +80,51 @@ def _curve_per_ranking(runs: DataFrame, qrels: DataFrame, depth: int) -> DataFra
 def tie_bounds(runs: DataFrame, qrels: DataFrame, depth: int = MAIN_METRIC.depth) -> DataFrame:
     """Each run's MAP, between its values when hits come first and last among equal scores.
 
-    Both bounds follow from the number of rows and hits at each score, so a group of ties is never
-    sorted, however large it is. ``tied_rows`` counts the rows that share their score, at any depth.
+    Rankings are sorted once: both bounds follow from where each score's rows lie and how many of
+    them are hits. ``tied_rows`` counts the rows that share their score, at any depth.
     """
-    relevant = document_grades(qrels).where(is_hit())
-    levels = materialize(
-        grade_all_results(runs, relevant)
-        .groupBy(*RANKING, "score")
-        .agg(F.count("*").alias("n_rows"), F.count_if(is_hit()).alias("n_hits"))
-    )
-    n_rows, n_hits = F.col("n_rows"), F.col("n_hits")
-    ties = levels.groupBy("run_id").agg(
-        F.sum(F.when(n_rows > 1, n_rows).otherwise(0)).alias("tied_rows")
-    )
-    so_far = Window.partitionBy(*RANKING).orderBy(F.desc("score"))
-    after_misses = F.col("rows_above") + n_rows - n_hits
+    pos, n_rows, n_hits = F.col("pos"), F.col("n_rows"), F.col("n_hits")
+    precision = F.when(is_hit() & (pos <= depth), F.col("hits_so_far") / pos)
+    precision_sums = {
+        "mean_ap": F.col("as_ranked"),
+        "mean_ap_best": _precision_of_streak(F.col("last_pos") - n_rows, depth),
+        "mean_ap_worst": _precision_of_streak(F.col("last_pos") - n_hits, depth),
+    }
     per_ranking = (
-        first_rows(levels, RANKING, [F.desc("score")], depth)
-        .withColumns(
-            {
-                "rows_above": F.sum(n_rows).over(so_far) - n_rows,
-                "hits_above": F.sum(n_hits).over(so_far) - n_hits,
-            }
+        rank_all_results(runs, qrels, {"hits_so_far": is_hit()})
+        .groupBy(*RANKING, "score")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(is_hit()).alias("n_hits"),
+            F.max(pos).alias("last_pos"),
+            F.max("hits_so_far").alias("last_hit"),
+            F.sum(precision).alias("as_ranked"),
         )
+        .withColumns(precision_sums)
         .groupBy(*RANKING)
         .agg(
-            F.sum(_precision_of_streak(F.col("rows_above"), depth)).alias("best"),
-            F.sum(_precision_of_streak(after_misses, depth)).alias("worst"),
+            F.sum(F.when(n_rows > 1, n_rows).otherwise(0)).alias("tied_rows"),
+            *[F.sum(name).alias(name) for name in precision_sums],
         )
     )
-    bounds = (
-        with_relevant_count(per_ranking, relevant)
+    return (
+        with_relevant_count(per_ranking, document_grades(qrels))
         .groupBy("run_id")
         .agg(
-            F.avg(ratio("best", "n_relevant")).alias("mean_ap_best"),
-            F.avg(ratio("worst", "n_relevant")).alias("mean_ap_worst"),
+            F.sum("tied_rows").alias("tied_rows"),
+            *[F.avg(ratio(name, "n_relevant")).alias(name) for name in precision_sums],
         )
     )
-    as_ranked = measures_by_depth(runs, qrels, [depth])
-    actual = as_ranked.groupBy("run_id").agg(F.avg("ap").alias("mean_ap"))
-    return ties.join(actual, "run_id").join(bounds, "run_id")
 
 
 def _precision_of_streak(after: Column, depth: int) -> Column:
     """The summed precision of a score's hits if they directly follow position ``after``."""
-    length = F.least("n_hits", depth - after)
+    length, hits_above = F.least("n_hits", depth - after), F.col("last_hit") - F.col("n_hits")
     return F.when(
         length > 0,
         F.aggregate(
             F.sequence(F.lit(1), length),
             F.lit(0.0),
-            lambda total, hit: total + (F.col("hits_above") + hit) / (after + hit),
+            lambda total, hit: total + (hits_above + hit) / (after + hit),
         ),
     )

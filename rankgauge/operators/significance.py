@@ -16,6 +16,7 @@ from rankgauge.operators.signed_rank import signed_rank_tests
 from rankgauge.operators.systems import METRIC_PAIR, PAIR, paired_scores, scored_pairs
 from rankgauge.workspace import literal_table
 
+# The usual significance level.
 ALPHA = 0.05
 
 TEST_VALUES = ["t_stat", "t_p", "w_stat", "w_p"]

@@ -5,7 +5,9 @@ one document repeated over and over, may be a third of the table, so operators o
 through these functions. They change where rows are processed, never which rows come out.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,18 @@ _LANES = 1000
 _BROADCAST_ROWS = 100_000
 _FILTER_VALUES = 200
 
+_skew_is_possible: ContextVar[bool] = ContextVar("skew_is_possible", default=True)
+
+
+@contextmanager
+def hot_keys_removed() -> Iterator[None]:
+    """Build plans without precautions inside the block, for rows known to have no hot key."""
+    token = _skew_is_possible.set(False)
+    try:
+        yield
+    finally:
+        _skew_is_possible.reset(token)
+
 
 def shuffle_partitions(table: DataFrame) -> int:
     """Into how many partitions the table's session shuffles."""
@@ -38,6 +52,8 @@ def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
     There cannot be more of those than twice the number of partitions. Sizes are estimated from a
     thin probe in one scan: a wrong estimate or a hash collision only changes a key's route.
     """
+    if not _skew_is_possible.get():
+        return [[] for _ in keys]
     min_rows = _min_hot_rows(rows)
     rate = min(1.0, _PROBES_PER_HOT_KEY / min_rows)
     hashes = F.array(*[F.xxhash64(*key) for key in keys])
@@ -118,15 +134,17 @@ def first_rows(
     """The first ``limit`` rows of each group, numbered from 1 in ``pos``.
 
     Spark cuts each group within every input split before the shuffle, so a hot group moves only
-    ``limit`` rows per split. In a job so wide that even those would swamp a task, hot groups are
-    first cut in many separate lanes. Limits too deep for Spark's cut are numbered in slices.
+    ``limit`` rows per split. In a job so wide that even those would swamp a task, the splits are
+    first merged and cut in separate lanes; a group's first rows are among the first of its lanes.
+    Limits too deep for Spark's cut are numbered in slices.
     """
     spark = rows.sparkSession
     if limit > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         return number_rows(rows, group, order).where(F.col("pos") <= limit)
     width = max(shuffle_partitions(rows), spark.sparkContext.defaultParallelism)
-    if limit * width > _MERGE_FACTOR * _min_hot_rows(rows):
-        rows = _cut_hot_groups_in_lanes(rows, group, order, limit)
+    if _skew_is_possible.get() and limit * width > _MERGE_FACTOR * _min_hot_rows(rows):
+        in_lanes = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
+        rows = _cut(in_lanes, [*group, "_lane"], order, limit).select(rows.columns)
     return _cut(rows, group, order, limit).withColumn("pos", F.col("pos").cast("long"))
 
 
@@ -135,20 +153,6 @@ def _cut(rows: DataFrame, group: Sequence[str], order: Sequence[Column], limit:
     return rows.withColumn("pos", pos).where(F.col("pos") <= limit)
 
 
-def _cut_hot_groups_in_lanes(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column], limit: int
-) -> DataFrame:
-    """A group's first rows are among the first rows of its lanes, so this loses none of them."""
-    (hot,) = find_hot_keys(rows, group)
-    if not hot:
-        return rows
-    is_hot = is_hot_key(group, hot)
-    in_lanes = rows.where(is_hot).withColumn("_lane", F.spark_partition_id() % _LANES)
-    return rows.where(~is_hot).union(
-        _cut(in_lanes, [*group, "_lane"], order, limit).select(rows.columns)
-    )
-
-
 def number_rows(
     rows: DataFrame,
     group: Sequence[str],

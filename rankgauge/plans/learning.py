@@ -76,6 +76,7 @@ def _fuse(ranked: DataFrame, model: RelevanceModel) -> DataFrame:
 def _fusion_against_runs(fused: DataFrame, ranked: DataFrame, grades: DataFrame) -> DataFrame:
     """MAP over all the fused topics, where a run scores 0 on one that it lacks."""
     depth = MAIN_METRIC.depth
+    # A null id keeps the fusion apart from every run, whatever the runs are called.
     as_run = fused.withColumn("run_id", F.lit(None)).where(F.col("pos") <= depth)
     columns = [*RANKING, "pos", "doc_id"]
     n_topics = fused.select("topic_id").distinct().groupBy().count().scalar()
@@ -142,17 +143,18 @@ def rescore_with_predictions(
     """Score systems with unjudged results counted by their predicted chance of being relevant.
 
     The table has each run's ``unjudged_share``, and its MAP and place both the usual way and as
-    predicted. The model learns from the judged documents of the training topics; its error on
-    those of the other topics is published with it, as are the predicted judgments.
+    predicted. A random fifth of the topics is kept out of training, and the model's error on their
+    judged documents is published with it, as are the predicted judgments.
     """
+    is_held_out = F.pmod(F.xxhash64("topic_id"), 5) == 0
     grades = materialize(document_grades(qrels))
     ranked = materialize(top_results(runs, depth))
     signals = materialize(document_signals(ranked))
     labels = grades.select(*JUDGMENT, _as_label())
-    model = RelevanceModel.fit(signals.join(labels.where(is_training_topic()), JUDGMENT))
+    model = RelevanceModel.fit(signals.join(labels.where(~is_held_out), JUDGMENT))
     predictions = materialize(model.predict(signals).join(labels, JUDGMENT, "left"))
 
-    held_out_error = predictions.where(~is_training_topic() & F.isnotnull("label")).agg(
+    held_out_error = predictions.where(is_held_out & F.isnotnull("label")).agg(
         F.count("*").alias("n_documents"),
         F.avg((F.col("probability") - F.col("label")) ** 2).alias("model_brier_score"),
         F.var_pop("label").alias("constant_brier_score"),

@@ -20,6 +20,7 @@ from rankgauge.sources.run_files import SUBMITTED, is_named_like
 from rankgauge.sources.tables import Tables
 from rankgauge.workspace import materialize
 
+# How many systems a finished campaign has.
 EXPECTED_SYSTEMS = 15
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rankgauge.errors import ValidationError
 from rankgauge.functions.text import to_number
-from rankgauge.operators.skew import number_rows
+from rankgauge.operators.skew import hot_keys_removed, number_rows
 from rankgauge.operators.summaries import OVERALL, depth_of, family_of
 from rankgauge.sources.reports import CSV_DIALECT
 from rankgauge.sources.versions import current_folder
@@ -39,10 +39,11 @@ def write_matrices(cells: DataFrame, path: str, by: Sequence[str], corner: str)
     """Write one CSV matrix per value of the ``by`` columns, in folders named after them.
 
     ``cells`` has a ``value``, and a ``row`` and ``column`` made by ``heading``; ``corner`` heads
-    the first column.
+    the first column. The rows are systems or metrics, so each matrix is laid out by one task.
     """
-    rows, labels = _pivot(cells, by)
-    _write_pages(rows, [corner, *labels], path, by, ROWS_PER_PAGE)
+    rows, labels = _pivot(cells, by, together=by)
+    with hot_keys_removed():
+        _write_pages(rows, [corner, *labels], path, by, ROWS_PER_PAGE)
 
 
 def write_score_matrices(scores: DataFrame, path: str, rows_per_page: int = ROWS_PER_PAGE) -> None:
@@ -52,7 +53,7 @@ def write_score_matrices(scores: DataFrame, path: str, rows_per_page: int = ROWS
     """
     by = ["family", "depth"]
     cells = scores.select(family_of(), depth_of(), heading("topic_id"), heading("run_id"), "value")
-    topics, run_ids = _pivot(cells.toDF(*by, "row", "column", "value"), by)
+    topics, run_ids = _pivot(cells.toDF(*by, "row", "column", "value"), by, together=["row"])
     *slots, margin = _slots(len(run_ids) + 1)
     filled = F.array_compact(F.array(*slots).cast("array<double>"))
     total = F.aggregate(filled, F.lit(0.0), lambda so_far, cell: so_far + cell)
@@ -66,18 +67,26 @@ def _slots(count: int) -> list[str]:
     return [f"_c{position}" for position in range(count)]
 
 
-def _pivot(cells: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """The matrices' rows with their cells in numbered columns, and the labels of those columns."""
-    wide = cells.groupBy(*by, "row").pivot("column").max("value")
-    labels = [name[_POSITION_DIGITS:] for name in wide.columns[len(by) + 1 :]]
+def _pivot(
+    cells: DataFrame, by: Sequence[str], together: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """The matrices' rows with their cells in numbered columns, and the labels of those columns.
+
+    Partitioning by ``together`` first lets both steps of the pivot share one shuffle.
+    """
+    most = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    headings = sorted(cell.column for cell in cells.select("column").distinct().take(most + 1))
+    if len(headings) > most:
+        raise ValueError(f"A matrix has over {most} columns; raise spark.sql.pivotMaxValues")
+    wide = cells.repartition(*together).groupBy(*by, "row").pivot("column", headings).max("value")
+    labels = [name[_POSITION_DIGITS:] for name in headings]
     return wide.toDF(*by, "row", *_slots(len(labels))), labels
 
 
 def _write_pages(
     rows: DataFrame, header: Sequence[str], path: str, by: Sequence[str], rows_per_page: int
 ) -> None:
-    """Write rows in order. A long matrix continues on further pages, each a file with a header,
-    so that many tasks can write it."""
+    """Write rows in order, on pages with a header each, so that many tasks can share the work."""
     fields = [f"substr(row, {_POSITION_DIGITS + 1})", *_slots(len(header) - 1)]
     body = F.expr("array({})".format(", ".join(f"string({field})" for field in fields)))
     index = F.col("pos") - 1

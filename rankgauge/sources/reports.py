@@ -16,6 +16,8 @@ from rankgauge.sources.versions import Versions
 # Standard CSV that keeps ids verbatim: quotes are doubled and blanks are never trimmed.
 CSV_DIALECT = {
     "escape": '"',
+    # Left unset this is the NUL character, which the reader would then drop from quoted ids.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

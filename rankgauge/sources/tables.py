@@ -73,8 +73,12 @@ class Tables:
 
     @property
     def run_folder(self) -> RunFolder:
-        """The run files, as stored line by line."""
-        return RunFolder(self.read("run_files"), self.read("run_lines"))
+        """The run files, as stored line by line. Without a listing, empty files are unknown."""
+        lines = self.read("run_lines")
+        try:
+            return RunFolder(self.read("run_files"), lines)
+        except FileNotFoundError:
+            return RunFolder(lines.select("file_name").distinct(), lines)
 
     @property
     def file_qrels(self) -> DataFrame:

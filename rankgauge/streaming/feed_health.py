@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rankgauge.operators.rankings import is_valid_result
+from rankgauge.operators.skew import restrict_to
 from rankgauge.sources.keyed_table import KeyedTable
 from rankgauge.streaming.runner import start_batches
 from rankgauge.workspace import materialize
@@ -51,7 +52,7 @@ class FeedHealthMonitor:
             )
         )
         touched = cells.select(*_HOUR).distinct()
-        already_seen = self.seen.read().join(touched, _HOUR, "left_semi")
+        already_seen = restrict_to(self.seen.read(), cells.select("log_date").distinct())
         new_topics = materialize(
             cells.select(*self.seen.key).dropna().join(already_seen, self.seen.key, "left_anti")
         )

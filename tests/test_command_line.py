@@ -1,11 +1,14 @@
 """The commands, from text files on disk to the reports that they publish."""
 
 import random
+import re
 from pathlib import Path
 
 import pytest
 
 from rankgauge.cli import main
+from rankgauge.commands import ALL_COMMANDS
+from rankgauge.queries.catalog import all_queries
 from tests.support.builders import csv_lines, write_files
 
 TOPICS = range(401, 409)
@@ -106,6 +109,20 @@ def test_a_query_is_run_by_name(spark, published, sample_campaign, tmp_path):
     assert spark.read.parquet(str(saved / "null_profile.parquet")).count() == 6
 
 
+def test_a_learned_model_rates_unjudged_topics(spark, published, odd_campaign, tmp_path):
+    published("learn", "difficulty", odd_campaign.folder, tmp_path / "model")
+    runs = f"{odd_campaign.folder}/runs.parquet"
+    rated = published("rate-topics", tmp_path / "model", runs, tmp_path / "rated")
+    predictions = dict(spark.read.parquet(str(rated / "difficulty.parquet")).collect())
+    assert 0 <= predictions["lonely"] <= 1
+
+
+def test_a_stream_catches_up_and_shows_its_table(spark, odd_campaign, tmp_path, capsys):
+    command = ["stream", "feed-health", odd_campaign.folder, str(tmp_path), "--batch-bytes", "1"]
+    assert main(command, spark) == 0
+    assert "2024-03-10" in capsys.readouterr().out
+
+
 def test_a_failed_check_ends_in_an_error(spark, inputs, tmp_path, caplog):
     assert main(["validate", *inputs, "--strict", "--min-docs", "12"], spark) == 0
     assert main(["clean", *inputs, str(tmp_path / "out"), "--backup", "best=lost"], spark) == 1
@@ -118,3 +135,10 @@ def test_a_failed_check_ends_in_an_error(spark, inputs, tmp_path, caplog):
 def test_senseless_options_are_refused(option):
     with pytest.raises(SystemExit, match="2"):
         main(["significance", "runs", "qrels", "out", *option])
+
+
+def test_every_command_and_query_is_documented():
+    root = Path(__file__).parents[1]
+    readme, listing = (root / "README.md").read_text(), (root / "docs/queries.md").read_text()
+    assert all(f"`{command.__name__.replace('_', '-')}`" in readme for command in ALL_COMMANDS)
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(all_queries())

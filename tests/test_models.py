@@ -155,3 +155,24 @@ def test_predicted_judgments_beat_the_base_rate_when_held_out(spark, sample_camp
     assert float(of_model) < 0.9 * float(of_constant)
     usual = brute_force.means(sample_campaign.scores["MAP@1000"])
     assert_same_rows(rescored.table.select("run_id", "mean_ap"), usual.items())
+
+
+def test_predicted_map_follows_from_the_published_predictions(spark, odd_campaign, tmp_path):
+    inputs = runs_and_qrels(spark, odd_campaign.folder)
+    rescored = learning.rescore_with_predictions(*inputs, str(tmp_path))
+    expected = odd_campaign.sql(
+        f"""{SCORED_TABLES},
+        beliefs AS (
+            SELECT topic_id, doc_id, (grade > 0)::DOUBLE AS p FROM grades
+            UNION ALL FROM '{rescored.folder}/predicted_judgments.parquet/*.parquet'),
+        terms AS (
+            SELECT run_id, topic_id, judged,
+                p * (1 - p + sum(p) OVER (PARTITION BY run_id, topic_id ORDER BY pos)) / pos AS term
+            FROM ranked JOIN beliefs USING (topic_id, doc_id) WHERE pos <= 1000)
+        SELECT run_id, avg((NOT judged)::DOUBLE),
+            sum(if(total > 0, term / total, 0)) / count(DISTINCT topic_id)
+        FROM terms NATURAL JOIN (SELECT topic_id, sum(p) AS total FROM beliefs GROUP BY ALL)
+        GROUP BY ALL"""
+    )
+    actual = rescored.table.select("run_id", "unjudged_share", "predicted_mean_ap")
+    assert_same_rows(actual, expected.fetchall())

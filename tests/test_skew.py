@@ -93,7 +93,7 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, sample_campaign):
     assert "row_number(), 1000, Partial" in below_shuffle
 
 
-def test_in_a_wide_job_hot_groups_are_cut_in_lanes_first(spark):
+def test_in_a_wide_job_groups_are_cut_in_lanes_first(spark):
     rows = _rows_with_hot_groups()
     table = literal_table(spark, rows, "key string, value int")
     with settings(spark, {HOT_ROWS_SETTING: 10}):
@@ -152,3 +152,9 @@ def test_colocated_and_hot_topics_add_up_to_the_same_result(spark, odd_campaign,
         result = all_queries()[name](spark, odd_campaign.folder)
         assert "Union" in plan_of(result)
         assert_same_rows(result, odd_campaign.sql(STATEMENTS[name]).fetchall())
+
+
+def test_only_the_hot_topics_pay_for_precautions(spark, odd_campaign):
+    with settings(spark, AS_ON_A_CLUSTER):
+        plan = plan_of(all_queries()["topic_scores"](spark, odd_campaign.folder))
+    assert plan.count("SPARK_PARTITION_ID()") == 1

@@ -1,5 +1,7 @@
 """Published reports, stored tables and scratch tables."""
 
+import math
+from itertools import cycle, product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +13,7 @@ from rankgauge.errors import ValidationError
 from rankgauge.plans.evaluation import save_matrices
 from rankgauge.sources.keyed_table import KeyedTable
 from rankgauge.sources.matrices import read_score_matrices, write_score_matrices
-from rankgauge.sources.reports import publish_table
+from rankgauge.sources.reports import publish_table, read_csv, write_csv
 from rankgauge.sources.versions import Versions, current_folder
 from rankgauge.workspace import literal_table, materialize, scratch_scope, shared_folder
 from tests.support.builders import csv_lines, scores_of, write_files
@@ -78,6 +80,28 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def _troublesome_ids():
+    """Made-up ids from every short mix of the characters that CSV readers treat specially."""
+    characters = ['"', ",", "\\", "#", " ", "\0", "\x1f", "\N{BOM}", "\N{LINE SEPARATOR}", "a"]
+    return ["".join(mix) for length in (1, 2, 3) for mix in product(characters, repeat=length)]
+
+
+def test_a_csv_export_gives_back_any_id_and_number(spark, tmp_path):
+    numbers = cycle([math.inf, -math.inf, 5e-324, 0.1 + 0.2, None])
+    rows = [(text, number, text) for text, number in zip(_troublesome_ids(), numbers, strict=False)]
+    table = literal_table(spark, rows, "first string, number double, last string")
+    write_csv(table, str(tmp_path / "export"))
+    assert_same_rows(read_csv(spark, str(tmp_path / "export"), table.schema), rows, tolerance=0)
+
+
+def test_a_matrix_gives_back_any_id(spark, tmp_path):
+    ids = [*_troublesome_ids(), "\r", "\n", "a\rb", "\r\n", "\t"]
+    by_run = {run: {"t": 0.5} for run in ids[:30] + ids[-5:]} | {"all": dict.fromkeys(ids, 0.25)}
+    scores = scores_of(spark, {"P@1": by_run})
+    write_score_matrices(scores, str(tmp_path / "m"))
+    assert_same_rows(read_score_matrices(spark, str(tmp_path)), scores, tolerance=0)
+
+
 def test_a_matrix_is_ordered_and_its_margins_skip_empty_cells(spark, tmp_path):
     scores = {"b.1": {"9": 0.25, "10": 1.0}, "C": {"9": 0.75}}
     write_score_matrices(scores_of(spark, {"P@10": scores}), str(tmp_path / "m"))
