@@ -16,7 +16,7 @@ from rankgauge.operators.judgments import (
 )
 from rankgauge.operators.rankings import top_results
 from rankgauge.operators.scoring import hits_so_far, scoring_rows
-from rankgauge.operators.skew import lookup_join
+from rankgauge.operators.skew import find_hot_keys, lookup_join
 from rankgauge.schema import RANKING
 
 RECALL_LEVELS = range(0, 101, 10)
@@ -35,10 +35,11 @@ def score_without_depth(runs: DataFrame, qrels: DataFrame) -> DataFrame:
         F.count_if(is_hit()).alias("n_relevant"), F.count_if(~is_hit()).alias("n_rejected")
     )
     numbered = rank_all_results(runs, qrels, {"misses": F.col("judged") & ~is_hit()})
+    (hot_topics,) = find_hot_keys(runs, ["topic_id"])
     pos, most_misses = F.col("pos"), F.least("n_relevant", "n_rejected")
     share = F.when(is_hit(), 1 / F.col("n_relevant")).otherwise(0.0)
     return (
-        lookup_join(numbered.where(is_hit() | (pos == 1)), totals, ["topic_id"], "left")
+        lookup_join(numbered.where(is_hit() | (pos == 1)), totals, ["topic_id"], "left", hot_topics)
         .groupBy(*RANKING)
         .agg(
             F.max(F.when(is_hit(), 1 / pos).otherwise(0.0)).alias("reciprocal_rank"),
