@@ -11,7 +11,7 @@ import logging
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Estimator
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -28,8 +28,10 @@ logger = logging.getLogger(__name__)
 
 SIGNALS = ["listed", "prominence", "relative_score"]
 
+# The most features that Spark's generalised linear regression accepts.
+NEWTON_FEATURE_LIMIT = 4096
+
 _PENALTY = 1e-4
-_NEWTON_FEATURE_LIMIT = 4096
 # Newton's method about squares its error with each step, so it may stop after one this small.
 _LAST_STEP = 1e-2
 # Coefficients are rounded so that the order in which tasks finish leaves no trace in the model.
@@ -82,7 +84,7 @@ class RelevanceModel:
         weights = np.zeros((n_systems + 1, len(SIGNALS)))
         if has_both:
             vectors = materialize(_feature_vectors(examples, systems, n_systems))
-            fitted = _logistic_regression(weights.size).fit(vectors)
+            fitted = _logistic_regression(vectors, weights.size)
             intercept = round(fitted.intercept, _DECIMALS)
             weights = fitted.coefficients.toArray().round(_DECIMALS).reshape(weights.shape)
         else:
@@ -124,11 +126,16 @@ class RelevanceModel:
         return cls(intercept, shared, spark.read.parquet(f"{path}/departures"))
 
 
-def _logistic_regression(n_features: int) -> Estimator:
-    """Newton's method needs a tenth of the passes, but Spark offers it only for narrow vectors."""
-    if n_features <= _NEWTON_FEATURE_LIMIT:
-        return GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=_LAST_STEP)
-    return LogisticRegression(regParam=_PENALTY, standardization=False)
+def _logistic_regression(vectors: DataFrame, n_features: int) -> Model:
+    """Newton's method needs a tenth of the passes, but Spark offers it only for narrow vectors.
+
+    Its penalty is relative to the labels' variance, so that of the other solver is scaled to match.
+    """
+    if n_features <= NEWTON_FEATURE_LIMIT:
+        newton = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=_LAST_STEP)
+        return newton.fit(vectors)
+    variance = vectors.agg(F.var_pop("label")).first()[0]
+    return LogisticRegression(regParam=_PENALTY * variance, standardization=False).fit(vectors)
 
 
 def _feature_vectors(examples: DataFrame, systems: DataFrame, n_systems: int) -> DataFrame:

@@ -178,3 +178,40 @@ def _ap_per_pool(
         .select(*RANKING, F.inline("per_pool"))
         .withColumn("ap", ratio("precision_sum", n_relevant))
     )
+
+
+def standings_by_strictness(
+    runs: DataFrame, qrels: DataFrame, depth: int = MAIN_METRIC.depth
+) -> DataFrame:
+    """Each run's MAP and place, and both again if relevance took a unanimous vote.
+
+    Usually one assessor's grade above 0 makes a document relevant. For the ``strict_`` columns all
+    its judgments have to be, so the gap shows how much rests on disputed documents.
+    """
+    means = (
+        topic_by_topic(partial(_ap_by_strictness, depth=depth), runs, qrels)
+        .groupBy("run_id")
+        .agg(F.avg("by_any").alias("mean_ap"), F.avg("by_all").alias("strict_mean_ap"))
+    )
+    return with_place(with_place(means, "mean_ap"), "strict_mean_ap", name="strict_place")
+
+
+def _ap_by_strictness(runs: DataFrame, qrels: DataFrame, depth: int) -> DataFrame:
+    relevance = F.coalesce("relevance", F.lit(0))
+    grades = (
+        qrels.dropna(subset=JUDGMENT)
+        .groupBy(*JUDGMENT)
+        .agg(F.max(relevance).alias("grade"), F.min(relevance).alias("lowest_grade"))
+    )
+    votes = {"by_any": is_hit(), "by_all": F.col("lowest_grade") > 0}
+    totals = grades.groupBy("topic_id").agg(
+        *[F.count_if(hit).alias(f"n_{name}") for name, hit in votes.items()]
+    )
+    return (
+        scoring_rows(top_results(runs, depth), grades)
+        .withColumns({name: precision_at_hit(hit) for name, hit in votes.items()})
+        .groupBy(*RANKING)
+        .agg(*[F.sum(name).alias(name) for name in votes])
+        .join(totals, "topic_id", "left")
+        .select("run_id", *[ratio(name, f"n_{name}").alias(name) for name in votes])
+    )

@@ -5,6 +5,7 @@ The functions that take scores read them several times: pass a stored or materia
 """
 
 from collections.abc import Callable, Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ TEST_VALUES = ["t_stat", "t_p", "w_stat", "w_p"]
 VERDICT_COLUMNS = ["t_stat", "t_p", "t_significant", "w_stat", "w_p", "w_significant"]
 
 _PREFIX_OF_TEST = {"t": "t", "wilcoxon": "w"}
+_COUNTABLE_TOPICS = 1e12
 
 
 def t_tests(scores: DataFrame) -> DataFrame:
@@ -218,6 +220,18 @@ def p_value_cells(compared: DataFrame, scores: DataFrame) -> DataFrame:
     return off_diagonal.unionByName(diagonal.withColumns({"t_p": F.lit(1.0), "w_p": F.lit(1.0)}))
 
 
+def with_topics_needed(compared: DataFrame, alpha: float = ALPHA, power: float = 0.8) -> DataFrame:
+    """Add each pair's ``effect_size`` and the ``topics_needed`` for the t-test to detect it.
+
+    The effect is the mean difference over its standard deviation. The count follows Guenther
+    (1981), and is null where there is no effect, or one too small to count the topics for.
+    """
+    critical, margin = NormalDist().inv_cdf(1 - alpha / 2), NormalDist().inv_cdf(power)
+    needed = F.try_divide(F.lit(critical + margin), "effect_size") ** 2 + critical**2 / 2
+    sized = compared.withColumn("effect_size", F.try_divide("t_stat", F.sqrt("n_topics")))
+    return sized.withColumn("topics_needed", F.when(needed < _COUNTABLE_TOPICS, F.ceil(needed)))
+
+
 def significant_wins(compared: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """The ``winner`` and ``loser`` of each pair that one metric's t-tests tell apart."""
     a_wins = F.col("mean_difference") > 0

@@ -31,6 +31,11 @@ def pool_depth_stability(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pooling.standings_by_pool_depth(*runs_and_qrels(spark, sf_dir), [1, 10, 50, 100])
 
 
+def disputed_judgment_sensitivity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The leaderboard beside the one in which only undisputed documents count as relevant."""
+    return pooling.standings_by_strictness(*runs_and_qrels(spark, sf_dir))
+
+
 def tie_break_sensitivity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each system's MAP between the best and the worst that any order of tied scores could give."""
     return ranking_analysis.tie_bounds(*runs_and_qrels(spark, sf_dir))

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries that examine the topics and the judgments."""
 
-from rankgauge.queries.inputs_sql import SCORED_TABLES
+from rankgauge.queries.inputs_sql import SCORED_TABLES, SCORING
 
 JUDGED_COVERAGE_AND_RECALL = f"""{SCORED_TABLES},
 per_ranking AS (
@@ -52,6 +52,18 @@ SELECT *,
     row_number() OVER (PARTITION BY pool_depth ORDER BY round(mean_ap, 12) DESC, run_id) AS place
 FROM board"""
 
+DISPUTED_JUDGMENT_SENSITIVITY = f"""WITH
+usual AS ({SCORED_TABLES} SELECT run_id, avg(ap) AS mean_ap FROM aps GROUP BY ALL),
+unanimous AS (
+    WITH results AS (FROM runs),
+    judgments AS (
+        SELECT topic_id, doc_id, min(coalesce(relevance, 0)) AS relevance FROM qrels GROUP BY ALL),
+    {SCORING}
+    SELECT run_id, avg(ap) AS strict_mean_ap FROM aps GROUP BY ALL)
+SELECT *, row_number() OVER (ORDER BY round(mean_ap, 12) DESC, run_id) AS place,
+    row_number() OVER (ORDER BY round(strict_mean_ap, 12) DESC, run_id) AS strict_place
+FROM usual JOIN unanimous USING (run_id)"""
+
 TIE_BREAK_SENSITIVITY = f"""{SCORED_TABLES},
 reordered AS (
     SELECT *, count(*) OVER (PARTITION BY run_id, topic_id, score) > 1 AS is_tied,

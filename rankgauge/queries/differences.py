@@ -101,6 +101,13 @@ def one_sided_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rounded(tests, "t_stat", "t_p", "w_p").drop("metric")
 
 
+def topics_needed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many topics the t-test needs to find each pair's difference four times out of five."""
+    compared = compare_systems(stored_scores(spark, sf_dir), [significance.t_tests])
+    sized = significance.with_topics_needed(compared)
+    return sized.select(*PAIR, "n_topics", "effect_size", "topics_needed")
+
+
 def significance_from_saved_matrices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both tests under the three metrics at depth 10, from nothing but their saved matrices."""
     scores = stored_scores(spark, sf_dir, metrics_at([10]))

@@ -9,17 +9,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rankgauge.models import relevance
 from rankgauge.models.expected_scores import expected_average_precision
 from rankgauge.models.imputation import predict_missing_scores
 from rankgauge.models.strengths import rate_systems
 from rankgauge.models.tiers import assign_tiers
-from rankgauge.operators.judgments import document_grades
+from rankgauge.operators.judgments import document_grades, with_grades
 from rankgauge.operators.rankings import top_results
 from rankgauge.operators.topic_groups import group_related_topics
 from rankgauge.plans import learning
 from rankgauge.queries.inputs import runs_and_qrels
 from rankgauge.queries.inputs_sql import SCORED_TABLES
-from rankgauge.workspace import literal_table
+from rankgauge.workspace import literal_table, materialize
 from tests.support import brute_force
 from tests.support.builders import csv_lines, qrels_of, runs_of, scores_of
 from tests.support.compare import assert_same_rows, rows_of
@@ -132,6 +133,19 @@ def test_without_training_topics_there_is_still_an_answer(spark, tmp_path, caplo
     assert "to learn from" in caplog.text
 
 
+def test_the_solver_for_very_many_systems_finds_the_same_model(spark, odd_campaign, monkeypatch):
+    runs, qrels = runs_and_qrels(spark, odd_campaign.folder)
+    graded = with_grades(relevance.document_signals(top_results(runs, 10)), document_grades(qrels))
+    examples = materialize(graded.withColumn("label", (F.col("grade") > 0).cast("double")))
+
+    def probabilities():
+        return relevance.RelevanceModel.fit(examples).predict(examples).drop("log_odds")
+
+    by_newton = probabilities()
+    monkeypatch.setattr(relevance, "NEWTON_FEATURE_LIMIT", 0)
+    assert_same_rows(probabilities(), by_newton, tolerance=0.01)
+
+
 def test_expected_average_precision_averages_over_the_possible_judgments(spark):
     ranked = top_results(runs_of(spark, {("r", "t"): ["u", "hit", "miss", "v"]}), 10)
     grades = document_grades(qrels_of(spark, {"t": {"hit": 1, "miss": 0, "unseen": 2}}))

@@ -154,6 +154,18 @@ def one_sided_significance(campaign):
         yield *pair, six(test.t_stat), six(t_p), under(t_p), *w
 
 
+@expected_of_query
+def topics_needed(campaign):
+    critical, margin = map(statistics.NormalDist().inv_cdf, [0.975, 0.8])
+    for pair, test in pair_tests(campaign.scores[MAP]).items():
+        n, effect, needed = len(test.differences), None, None
+        if test.t_stat is not None:
+            effect = test.t_stat / math.sqrt(n)
+        if effect and abs(effect) > 3e-6:
+            needed = math.ceil(((critical + margin) / effect) ** 2 + critical**2 / 2)
+        yield *pair, n, effect, needed
+
+
 @expected_of_query
 def significance_from_saved_matrices(campaign):
     for metric in ("P@10", "MAP@10", "nDCG@10"):

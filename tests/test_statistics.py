@@ -16,6 +16,7 @@ from rankgauge.operators.significance import (
     VERDICT_COLUMNS,
     compare_systems,
     count_significant_after_bonferroni,
+    with_topics_needed,
     with_verdicts,
 )
 from rankgauge.workspace import literal_table
@@ -125,6 +126,16 @@ def test_known_p_values_on_fifty_topics(spark):
     assert_same_rows(p_values, expected, tolerance=1e-6)
 
 
+def test_the_topics_needed_give_the_promised_power(spark):
+    compared = literal_table(spark, [(5.0, 100), (-2.0, 100)], "t_stat double, n_topics long")
+    generator = np.random.default_rng(3)
+    for _, _, effect, n in rows_of(with_topics_needed(compared)):
+        draws = generator.normal(effect, 1, (4000, n))
+        t_stats = draws.mean(axis=1) / draws.std(axis=1, ddof=1) * math.sqrt(n)
+        found = [brute_force.student_two_sided(t, n - 1) < 0.05 for t in t_stats]
+        assert np.mean(found) == pytest.approx(0.8, abs=0.03)
+
+
 def test_a_lone_system_has_no_pairs_to_count(spark):
     compared = compare_systems(scores_of(spark, {"P@1": {"only": by_topic([1, 0])}}))
     counts = count_significant_after_bonferroni(compared, [Metric("P", 1)])
