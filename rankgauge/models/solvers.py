@@ -29,7 +29,8 @@ def few_systems(per_system: DataFrame, limit: int) -> pd.DataFrame | None:
 def as_matrix(cells: DataFrame, run_ids: pd.Index, value: str | None = None) -> np.ndarray:
     """Lay out a table whose first two columns are a distinct pair of the few ``run_ids``.
 
-    A cell holds the pair's ``value``, or 1 if no column is named, and 0 for an absent pair.
+    A cell holds the pair's ``value``, or 1 if no column is named, and 0 for an absent pair. The ids
+    come from ``few_systems``, which bounds the rows fetched here by the square of its limit.
     """
     fetched = cells.toArrow().to_pandas()
     rows, columns = (run_ids.get_indexer(fetched.iloc[:, side]) for side in (0, 1))

@@ -93,7 +93,10 @@ def _rank_systems(scores: DataFrame, labels: list[str]) -> DataFrame:
 
 
 def _side_by_side(ranks: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per requested pair of metrics and system, its two standings ``a`` and ``b``."""
+    """Per requested pair of metrics and system, its two standings ``a`` and ``b``.
+
+    ``labels`` is the caller's own list of pairs, so its size does not depend on the data.
+    """
     return (
         ranks.select("n_runs", "standings", F.explode("standings").alias("metric_a", "a"))
         .join(F.broadcast(labels), "metric_a")

@@ -80,6 +80,16 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_only_a_local_session_falls_back_on_a_temporary_folder():
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(session) == shared_folder(session) == folders[1]
+    assert Path(folders[1].removeprefix("file://")).is_dir()
+
+
 def _troublesome_ids():
     """Made-up ids from every short mix of the characters that CSV readers treat specially."""
     characters = ['"', ",", "\\", "#", " ", "\0", "\x1f", "\N{BOM}", "\N{LINE SEPARATOR}", "a"]

@@ -13,10 +13,11 @@ from rankgauge.operators.audit import load_report
 from rankgauge.plans.intake import load_results
 from rankgauge.sources.qrels_file import read_qrels
 from rankgauge.sources.run_files import RunFolder
-from rankgauge.sources.tables import conform
+from rankgauge.sources.tables import Tables, conform
 from rankgauge.sources.text_files import read_lines
 from rankgauge.workspace import literal_table
 from tests.support.builders import run_text, settings, write_files
+from tests.support.campaigns import write_table
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -108,3 +109,9 @@ def test_tables_with_other_types_are_brought_into_the_layout(spark):
     rows = [("x", 7, 401, True), ("2", 8, 402, False)]
     table = literal_table(spark, rows, "relevance string, doc_id long, topic_id int, extra boolean")
     assert_same_rows(conform(table, schema.QRELS), [("401", "7", None), ("402", "8", 2)])
+
+
+def test_run_lines_can_be_used_without_a_listing(spark, tmp_path):
+    write_table(tmp_path / "run_lines.parquet", "run_lines", [("input.a", 1, "401 Q0 d 1 2 a")])
+    report = load_report(Tables(spark, str(tmp_path)).run_folder)
+    assert_same_rows(report, [("input.a", 1, 0, 0, 1, 0, 0, 1, False)])
