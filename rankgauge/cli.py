@@ -121,7 +121,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rankgauge").setLevel(logging.INFO)
     spark = spark or build_session(cores, dict(settings))
-    with scratch_scope(spark):
+    with scratch_scope():
         try:
             result = command(spark, **options)
         except (ValidationError, FileNotFoundError) as error:

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from rankgauge.workspace import materialize
 
 HOT_ROWS_SETTING = "spark.rankgauge.minHotKeyRows"
+BROADCAST_ROWS_SETTING = "spark.rankgauge.maxBroadcastRows"
 
 _DEFAULT_HOT_ROWS = 50_000
 _PROBES_PER_HOT_KEY = 50
 # One task may merge this many times the rows that make a key hot, which is a million by default.
 _MERGE_FACTOR = 20
 _LANES = 1000
-_BROADCAST_ROWS = 100_000
+_DEFAULT_BROADCAST_ROWS = 100_000
 _FILTER_VALUES = 200
 
 _skew_is_possible: ContextVar[bool] = ContextVar("skew_is_possible", default=True)
@@ -73,9 +74,14 @@ def is_hot_key(key: Sequence[str], hot: Sequence[int]) -> Column:
     return F.xxhash64(*key).isin(list(hot))
 
 
-def broadcast_if_small(stored: DataFrame, most_rows: int = _BROADCAST_ROWS) -> DataFrame:
+def _is_small(stored: DataFrame, most_rows: int | None = None) -> bool:
+    setting = stored.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS))
+    return stored.count() <= (int(setting) if most_rows is None else most_rows)
+
+
+def broadcast_if_small(stored: DataFrame, most_rows: int | None = None) -> DataFrame:
     """Mark a stored table for broadcast if a count shows that it is small, else leave it be."""
-    return F.broadcast(stored) if stored.count() <= most_rows else stored
+    return F.broadcast(stored) if _is_small(stored, most_rows) else stored
 
 
 def restrict_to(rows: DataFrame, values: DataFrame) -> DataFrame:
@@ -107,12 +113,20 @@ def lookup_join(
     return lookup_join(rows.where(~is_hot), lookup, on, how).union(in_place)
 
 
+def join_stored(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join a table with any number of rows per key to a stored table of narrow rows.
+
+    The lookup is broadcast if a count shows that it is small. Otherwise hot keys are looked for.
+    """
+    if _is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    (hot,) = find_hot_keys(rows, on)
+    return lookup_join(rows, lookup, on, how, hot)
+
+
 def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join a table with any number of rows per key to a stored table of keys."""
-    if keys.count() <= _BROADCAST_ROWS:
-        return rows.join(F.broadcast(keys), keys.columns, how)
-    (hot,) = find_hot_keys(rows, keys.columns)
-    return lookup_join(rows, keys, keys.columns, how, hot)
+    return join_stored(rows, keys, keys.columns, how)
 
 
 def _with_input_split(rows: DataFrame) -> DataFrame:

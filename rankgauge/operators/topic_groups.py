@@ -1,82 +1,41 @@
 """Group topics that are connected through shared relevant documents.
 
-The groups are connected components, found by alternating the large-star and small-star steps of
-Kiveris and others (2014). The number of passes grows with the logarithm of a chain's length, and
-a document shared by n topics gives n - 1 links, not one for every two of them.
+A document shared by n topics gives n - 1 links, not one for every two of them. Neither a document
+that is relevant to most topics nor a group that holds most of them is joined in a single task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankgauge.operators.components import connected_components
 from rankgauge.operators.judgments import document_grades, is_hit
-from rankgauge.operators.skew import lookup_join
-from rankgauge.workspace import materialize
+from rankgauge.operators.skew import join_stored
+from rankgauge.workspace import materialize, tidy
 
 
+@tidy
 def group_related_topics(qrels: DataFrame) -> DataFrame:
     """Every judged topic with its group's first topic as ``group_id``, and the ``group_size``."""
-    grades = document_grades(qrels)
-    links = materialize(_links(grades.where(is_hit())))
-    while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    members = links.toDF("topic_id", "group_id")
-    sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    grouped = (
+    relevant = materialize(document_grades(qrels).where(is_hit()).select("topic_id", "doc_id"))
+    members = connected_components(_links(relevant)).toDF("topic_id", "group_id")
+    grouped = materialize(
         qrels.dropna(subset=["topic_id", "doc_id"])
         .select("topic_id")
         .distinct()
         .join(members, "topic_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "topic_id"))
     )
-    return lookup_join(grouped, sizes, ["group_id"], "left").select(
+    sizes = materialize(members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size")))
+    return join_stored(grouped, sizes, ["group_id"], "left").select(
         "topic_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
 
 
 def _links(relevant: DataFrame) -> DataFrame:
-    """Link each topic of a document, ``high``, to the document's first topic, ``low``."""
-    anchors = (
+    """Link each topic of a shared document to the document's first topic."""
+    anchors = materialize(
         relevant.groupBy("doc_id")
-        .agg(F.min("topic_id").alias("low"), F.count("*").alias("n_topics"))
+        .agg(F.min("topic_id").alias("anchor"), F.count("*").alias("n_topics"))
         .where(F.col("n_topics") > 1)
     )
-    return (
-        lookup_join(relevant, anchors, ["doc_id"], "inner")
-        .where(F.col("topic_id") != F.col("low"))
-        .select(F.col("topic_id").alias("high"), "low")
-        .distinct()
-    )
-
-
-def _with_lowest_neighbour(links: DataFrame, of: str) -> DataFrame:
-    """Add the ``lowest`` topic that one end of each link is linked down to, if any."""
-    lowest = links.groupBy("high").agg(F.min("low")).toDF(of, "lowest")
-    return lookup_join(links, lowest, [of], "left")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Every topic hands its higher neighbours to its lowest one."""
-    return _with_lowest_neighbour(links, of="low").select(
-        "high", F.coalesce("lowest", "low").alias("low")
-    )
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Every topic hands its other lower neighbours to its lowest one."""
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return (
-        _with_lowest_neighbour(links, of="high")
-        .select(moved.alias("high"), F.col("lowest").alias("low"))
-        .distinct()
-    )
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every topic that links down to another has no other link."""
-    return (
-        links.unpivot([], None, "end", "topic_id")
-        .groupBy("topic_id")
-        .agg(F.bool_or(F.col("end") == "high").alias("links_down"), F.count("*").alias("n_links"))
-        .where(F.col("links_down") & (F.col("n_links") > 1))
-        .isEmpty()
-    )
+    return join_stored(relevant, anchors, ["doc_id"], "inner").select("topic_id", "anchor")

@@ -30,7 +30,7 @@ def start_batches(
     """
 
     def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(stream.sparkSession):
+        with scratch_scope():
             apply(batch, batch_id)
 
     writer = resumable(stream, f"{folder}/checkpoint", interval)

@@ -9,12 +9,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import is_dataclass
+from functools import wraps
 from pathlib import Path
+from typing import ParamSpec, TypeVar
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,7 +27,12 @@ from rankgauge.sources.filesystem import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_Arguments = ParamSpec("_Arguments")
+_Result = TypeVar("_Result")
+
+# The tables that this process wrote, by their unique names. Nothing else is ever removed.
+_scratch: dict[str, SharedPath] = {}
+_made_in_scope: ContextVar[set[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,24 +58,87 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` once, store it in the shared folder and read it back from there."""
     spark = table.sparkSession
     path = new_folder(spark, "table")
+    name = path.rpartition("/")[2]
+    _scratch[name] = SharedPath(spark, path)
     made = _made_in_scope.get()
     if made is not None:
-        made.append(path)
+        made.add(name)
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 
+def release(*stored: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    _remove(_folders_read_by(stored))
+
+
+def advance(state: DataFrame, successor: DataFrame) -> DataFrame:
+    """Store the next state of an iteration and release the one that it was computed from."""
+    stored = materialize(successor)
+    release(state)
+    return stored
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the tables that ``materialize`` wrote inside it."""
-    made: list[str] = []
+def scratch_scope() -> Iterator[list[object]]:
+    """On leaving the block, remove the tables that ``materialize`` wrote inside it.
+
+    Those read by a result that was appended to the yielded list stay, as part of the outer scope.
+    """
+    made: set[str] = set()
+    results: list[object] = []
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield results
     finally:
         _made_in_scope.reset(token)
-        for path in made:
-            SharedPath(spark, path).remove()
+        needed = made and made & _folders_read_by(results)
+        _remove(made - needed)
+        if (outer := _made_in_scope.get()) is not None:
+            outer |= needed
+
+
+def tidy(job: Callable[_Arguments, _Result]) -> Callable[_Arguments, _Result]:
+    """Make a job leave only the scratch tables that its result still reads."""
+
+    @wraps(job)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> _Result:
+        with scratch_scope() as results:
+            results.append(result := job(*args, **kwargs))
+        return result
+
+    return run
+
+
+def _remove(names: Iterable[str]) -> None:
+    for name in names:
+        if path := _scratch.pop(name, None):
+            path.remove()
+
+
+def _folders_read_by(result: object) -> set[str]:
+    """The last parts of the paths that a table reads, or the tables in a record or collection."""
+    if is_dataclass(result):
+        result = vars(result)
+    if isinstance(result, Mapping):
+        result = list(result.values())
+    if isinstance(result, list | tuple):
+        return set().union(*map(_folders_read_by, result))
+    if not isinstance(result, DataFrame):
+        return set()
+    plan = result._jdf.queryExecution().analyzed()
+    return {
+        path.getName()
+        for part in [plan, *_elements(plan.subqueriesAll())]
+        for leaf in _elements(part.collectLeaves())
+        if leaf.nodeName() == "LogicalRelation"
+        and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation"
+        for path in _elements(leaf.relation().location().rootPaths().take(1))
+    }
+
+
+def _elements(sequence: JavaObject) -> list[JavaObject]:
+    return [sequence.apply(index) for index in range(sequence.size())]
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -67,7 +67,7 @@ def test_a_keyed_table_follows_its_changes_through_compaction(spark, tmp_path):
 
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     kept = materialize(spark.range(3))
-    with scratch_scope(spark):
+    with scratch_scope():
         file = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
         assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and file.exists()
     assert not file.parent.exists()
