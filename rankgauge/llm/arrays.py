@@ -4,7 +4,7 @@ Many short sequences, such as the words of many texts, are held as one array and
 span i is ``values[bounds[i]:bounds[i + 1]]``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,18 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy())
 
 
+def in_matrices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[np.ndarray]:
+    """Batches of numeric columns, gathered into matrices of about so many rows."""
+    held = []
+    for batch in batches:
+        held.append(np.column_stack([column.to_numpy() for column in batch.columns]))
+        if sum(map(len, held)) >= rows:
+            yield np.concatenate(held)
+            held = []
+    if held:
+        yield np.concatenate(held)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one."""
     mixed = values * _MIXERS[0]

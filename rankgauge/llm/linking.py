@@ -9,6 +9,7 @@ Work is cut into *tiles*: one or two slices of a group, each of bounded weight.
 that it already knows to be connected, and returns fewer links than its tile has items.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankgauge.llm.arrays import join_labels
+from rankgauge.llm.arrays import in_matrices, join_labels
 from rankgauge.operators.components import connected_components
 from rankgauge.operators.skew import join_stored
 from rankgauge.workspace import materialize, tidy
@@ -30,6 +31,7 @@ SMALL_STAR = 16
 # A group is cut into about this many slices, as far as these limits on a slice's bytes allow.
 _SLICES = 8
 _LEAST_SLICE, _MOST_SLICE = 250_000, 8_000_000
+_LINKS_AT_ONCE = 1_000_000
 
 
 @tidy
@@ -55,17 +57,31 @@ def link_stars(
         F.col("item").alias("component"),
         (F.col("count").isNull() | is_leader).alias("is_probe"),
     )
-    components = connected_components(_compare(first_pass, details, matcher))
+    components = _connect(_compare(first_pass, details, matcher))
     if not crowded.isEmpty():
         followers = members.where(F.col("count").isNotNull() & ~is_leader)
         unsettled = materialize(_regroup(followers, crowded, components))
         second_pass = (prune(unsettled) if prune else unsettled).withColumn(
             "is_probe", F.col("component") != F.col("group")
         )
-        components = connected_components(components.union(_compare(second_pass, details, matcher)))
+        components = _connect(components.union(_compare(second_pass, details, matcher)))
     return components.toDF("item", "component")
 
 
+def _connect(links: DataFrame) -> DataFrame:
+    """The components of links. Tasks first merge their own share, which saves passes of joins."""
+    stored = materialize(links)
+    shares = stored.coalesce(max(1, math.ceil(stored.count() / _LINKS_AT_ONCE)))
+    return connected_components(shares.mapInArrow(_contract, "node long, component long"))
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for links in in_matrices(batches, _LINKS_AT_ONCE):
+        nodes, ends = np.unique(links, return_inverse=True)
+        labels = join_labels(np.arange(len(nodes)), *ends.T)
+        yield pa.record_batch({"node": nodes, "component": nodes[labels]})
+
+
 def _regroup(followers: DataFrame, crowded: DataFrame, components: DataFrame) -> DataFrame:
     """Merge the stars whose leaders are connected, into a ``group`` named after that component."""
     groups = crowded.join(components.toDF("leader", "group"), "leader", "left").select(
