@@ -2,20 +2,21 @@
 
 Each query keeps a *pool* of the best nodes it has seen. In a step, it takes the best ones that it
 has not expanded yet, a join with the graph gives their neighbours, and those are scored where their
-vectors are. A query is done when its whole pool is expanded. Neither the graph nor the vectors are
-ever gathered in one place, and a query's cost depends on its pool, not on the size of the index.
+vectors are. A query is done when all its answers and nine tenths of its pool are expanded. Neither
+the graph nor the vectors are ever gathered in one place, and a query's cost depends on its pool, not
+on the size of the index.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankgauge.llm.arrays import as_lists, bounds_of, from_lists, owners
+from rankgauge.llm.arrays import as_lists, bounds_of, from_lists
 from rankgauge.llm.neighbour_graph import (
     NeighbourGraph,
     as_matrix,
@@ -28,7 +29,7 @@ from rankgauge.operators.skew import first_rows, lookup_join
 from rankgauge.workspace import materialize, tidy
 
 _REQUESTS_PER_LANE = 200_000
-_QUERIES_AT_ONCE = 64
+_UNEXPANDED_SHARE = 0.1
 _FOUND = "query long, found array<struct<distance: double, node: long>>"
 
 
@@ -55,12 +56,14 @@ def search_graph(
     wanted = searches.select("query", entries.alias("nodes"))
 
     finished = [searches.select("query", "query_id", "pool")]
+    is_open = F.arrays_overlap("frontier", F.slice("pool.node", 1, k + 1)) | (
+        F.size("frontier") >= min(width, math.ceil(_UNEXPANDED_SHARE * pool_size))
+    )
     with spent_shuffles_dropped(queries.sparkSession):
         while n_open:
             lanes = math.ceil(n_open / _REQUESTS_PER_LANE)
             found = _score(graph, searches.join(wanted, "query"), pool_size, lanes)
             stepped = materialize(_merge(searches, found, pool_size, width))
-            is_open = F.size("frontier") > 0
             finished.append(stepped.where(~is_open).select("query", "query_id", "pool"))
             searches = stepped.where(is_open)
             n_open = searches.count()
@@ -111,9 +114,28 @@ def _score(graph: NeighbourGraph, asking: DataFrame, pool_size: int, lanes: int)
     """
     worst = F.coalesce(F.get("pool", pool_size - 1)["distance"], F.lit(math.inf)).alias("worst")
     unseen = F.sort_array(F.array_except("nodes", "pool.node")).alias("nodes")
-    asking = asking.select("query", "vector", worst, unseen)
-    layout = asking.withColumn("block", F.lit(0).cast("long")).schema.toNullable()
-    requests = asking.mapInArrow(partial(_split_by_block, graph.block_size), layout)
+    nodes = F.col("nodes")
+
+    def block_at(place: Column) -> Column:
+        return F.floor(F.get(nodes, place) / graph.block_size)
+
+    def request(start: Column, end: Column) -> Column:
+        wanted = F.slice(nodes, start + 1, F.coalesce(end, F.size(nodes)) - start)
+        return F.struct(block_at(start).alias("block"), wanted.alias("nodes"))
+
+    places = F.transform(nodes, lambda _, place: place)
+    starts = F.filter(places, lambda place: ~block_at(place).eqNullSafe(block_at(place - 1)))
+    by_block = F.zip_with("starts", F.slice("starts", 2, F.size("starts")), request)
+    requests = (
+        asking.select("query", "vector", worst, unseen)
+        .withColumn("starts", starts)
+        .select("query", "vector", "worst", F.inline(by_block))
+    )
+    shape = graph.block_size, graph.dimension
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _score_requests(np.zeros(shape), pool_size, batches)
+
     residents = graph.vectors.select(
         "node",
         "vector",
@@ -124,8 +146,9 @@ def _score(graph: NeighbourGraph, asking: DataFrame, pool_size: int, lanes: int)
         requests.withColumn("lane", F.pmod("query", F.lit(lanes)))
         .unionByName(residents, allowMissingColumns=True)
         .repartition("block", "lane")
-        .sortWithinPartitions("block", F.asc_nulls_last("node"))
-        .mapInArrow(partial(_score_requests, graph.block_size, graph.dimension, pool_size), _FOUND)
+        .sortWithinPartitions("block", "lane", F.asc_nulls_last("node"))
+        .groupBy("block", "lane")
+        .applyInArrow(score, _FOUND)
         .groupBy("query")
         .agg(F.flatten(F.collect_list("found")).alias("found"))
     )
@@ -158,33 +181,16 @@ def _answers(graph: NeighbourGraph, pools: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _split_by_block(block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each block in which a query wants some of its ascending ``nodes``."""
-    for batch in batches:
-        for start in range(0, len(batch), _QUERIES_AT_ONCE):
-            some = batch[start : start + _QUERIES_AT_ONCE]
-            nodes, bounds = from_lists(some["nodes"])
-            rows, blocks = owners(bounds), nodes // block_size
-            starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(blocks, prepend=-1))
-            requests = some.drop_columns("nodes").take(rows[starts])
-            lists = as_lists(nodes, np.append(starts, len(nodes)))
-            yield requests.append_column("nodes", lists).append_column("block", blocks[starts])
-
-
 def _score_requests(
-    block_size: int, dimension: int, pool_size: int, batches: Iterator[pa.RecordBatch]
+    residents: np.ndarray, pool_size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Score a stream in which each block's vectors come before the requests to it."""
-    residents = np.zeros((block_size, dimension))
+    """Score a block's stream of rows, in which its own vectors come before the requests to it."""
     for batch in batches:
-        is_request = batch["node"].is_null().to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero(np.diff(2 * batch["block"].to_numpy() + is_request, prepend=-1))
-        for start, end in zip(cuts, [*cuts[1:], len(batch)], strict=True):
-            rows = batch[start:end]
-            if is_request[start]:
-                yield _nearest_wanted(residents, rows, pool_size)
-            else:
-                residents[rows["node"].to_numpy() % block_size] = as_matrix(rows["vector"])
+        n_own = len(batch) - batch["node"].null_count
+        if len(own := batch[:n_own]):
+            residents[own["node"].to_numpy() % len(residents)] = as_matrix(own["vector"])
+        if len(requests := batch[n_own:]):
+            yield _nearest_wanted(residents, requests, pool_size)
 
 
 def _nearest_wanted(residents: np.ndarray, requests: pa.RecordBatch, limit: int) -> pa.RecordBatch:
