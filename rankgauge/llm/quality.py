@@ -82,7 +82,8 @@ def classify_quality(
         .join(described.where("has_words"), "doc_id", "left_semi")
     )
     weights = fit_strengths(described, preference_pairs(marks), max_pairs)
-    strength = sum(F.col("features")[i] * weight for i, weight in enumerate(weights.tolist()))
+    features = _within_labelled_range(described, marks)
+    strength = sum(f * weight for f, weight in zip(features, weights.tolist(), strict=True))
     rated = described.select("doc_id", F.when(F.col("has_words"), strength).alias("strength"))
     cut = _cut_at_quantile(rated, marks, drop_share)
     score = F.coalesce(_shifted_logistic(F.col("strength") - cut, pass_mark), F.lit(0.0))
@@ -140,6 +141,20 @@ def fit_strengths(described: DataFrame, pairs: DataFrame, max_pairs: int = 50_00
     return minimize(derivatives, len(FEATURES)) / scale
 
 
+def _within_labelled_range(described: DataFrame, marks: DataFrame) -> list[Column]:
+    """The features, held to the range in which their weights were learned.
+
+    Otherwise one extreme value, such as the length of a huge text, would outweigh all the others.
+    """
+    features = [F.col("features")[place] for place in range(len(FEATURES))]
+    extremes = (F.array(*map(extreme, features)) for extreme in (F.min, F.max))
+    ranges = zip(*described.join(marks, "doc_id", "left_semi").agg(*extremes).first(), strict=True)
+    return [
+        F.least(F.greatest(feature, F.lit(low)), F.lit(high))
+        for feature, (low, high) in zip(features, ranges, strict=True)
+    ]
+
+
 def _cut_at_quantile(rated: DataFrame, marks: DataFrame, drop_share: float | None) -> float:
     """The strength below which the share lies, midway between the documents on its two sides."""
     rated = rated.dropna(subset=["strength"])
