@@ -1,38 +1,64 @@
-"""Bring each topic's results and judgments together with a single shuffle.
+"""Bring each topic's whole rankings and its judgments together with a single shuffle.
 
-Scoring groups by ranking, joins by document and then groups by ranking again. Once the judgments
-are too large to broadcast, each of those steps shuffles. But every one of their keys includes the
-topic, so inputs that are partitioned by topic can pass through all of them where they are.
+Judging joins by document and ranking then groups by run. Once the judgments are too large to
+broadcast, each of those steps shuffles. But both keys include the topic, so inputs that are
+partitioned by topic can pass through them where they are.
+
+Rankings that are cut at a depth do not come here. Spark cuts a huge one before the shuffle, so
+they need no search for hot keys and are read only once.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rankgauge.operators.skew import find_hot_keys, hot_keys_removed, is_hot_key, shuffle_partitions
+from rankgauge.operators.skew import find_hot_keys, is_hot_key, shuffle_partitions
+from rankgauge.schema import JUDGMENT, RANKING
+from rankgauge.workspace import materialize
 
 # Spark joins in place on part of the keys only if this is "false".
 ALL_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
 
-TopicStep = Callable[[DataFrame, DataFrame], DataFrame]
-
 _TOPIC = ["topic_id"]
 
 
-def topic_by_topic(step: TopicStep, runs: DataFrame, qrels: DataFrame) -> DataFrame:
-    """The result of ``step(runs, qrels)``, for a step that treats each topic on its own.
+class HotKeys(NamedTuple):
+    """A campaign's hot keys of each kind. A hot document or ranking lies in a hot topic."""
+
+    topics: Sequence[int] = ()
+    documents: Sequence[int] = ()
+    rankings: Sequence[int] = ()
+
+
+TopicStep = Callable[[DataFrame, DataFrame, HotKeys], DataFrame]
+
+
+def probe_campaign(runs: DataFrame, qrels: DataFrame) -> HotKeys:
+    """Find all kinds of hot keys in one scan. Judgments count towards topics and documents."""
+    judged = qrels.select(F.col("doc_id").alias("run_id"), *JUDGMENT)
+    rows = runs.select("run_id", *JUDGMENT).union(judged)
+    return HotKeys(*find_hot_keys(rows, _TOPIC, JUDGMENT, RANKING))
+
+
+def topic_by_topic(step: TopicStep, runs: DataFrame, qrels: DataFrame, hot: HotKeys) -> DataFrame:
+    """The result of ``step(runs, qrels, hot)``, for a step that treats each topic on its own.
 
     If the session allows it, ordinary topics are partitioned once before the step. Topics too
-    large for one task are handed to it as they are, to be spread by its own, finer keys.
+    large for one task are handed to it as they are, to be spread by its own, finer keys. The runs
+    are read at most twice.
     """
-    if runs.sparkSession.conf.get(ALL_KEYS_SETTING).lower() != "false":
-        return step(runs, qrels)
-    (hot,) = find_hot_keys(runs.select(_TOPIC).union(qrels.select(_TOPIC)), _TOPIC)
-    is_hot = is_hot_key(_TOPIC, hot)
-    ordinary = (
-        table.where(~is_hot).repartition(shuffle_partitions(runs), *_TOPIC)
-        for table in (runs, qrels)
-    )
-    with hot_keys_removed():
-        result = step(*ordinary)
-    return result.unionByName(step(runs.where(is_hot), qrels.where(is_hot))) if hot else result
+    may_colocate = runs.sparkSession.conf.get(ALL_KEYS_SETTING).lower() == "false"
+    has_finer_keys = bool(hot.documents or hot.rankings)
+    if not may_colocate and not has_finer_keys:
+        return step(runs, qrels, hot)
+    is_hot = is_hot_key(_TOPIC, hot.topics)
+    ordinary = [table.where(~is_hot) for table in (runs, qrels)]
+    if may_colocate:
+        ordinary = [table.repartition(shuffle_partitions(runs), *_TOPIC) for table in ordinary]
+    result = step(*ordinary, HotKeys())
+    if not hot.topics:
+        return result
+    crowded = materialize(runs.where(is_hot)) if has_finer_keys else runs.where(is_hot)
+    return result.unionByName(step(crowded, qrels.where(is_hot), hot))

@@ -21,11 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     A node that is missing from the result is its own component.
     """
     ends = links.columns
-    stars = materialize(
-        links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-        .where(F.col("high") != F.col("low"))
-        .distinct()
-    )
+    directed = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    stars = materialize(directed.where(F.col("high") != F.col("low")))
     while not _are_stars(stars):
         # The large-star step keeps the high ends, so one probe serves both steps.
         hot_lows, hot_highs = find_hot_keys(stars, ["low"], ["high"])

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankgauge.operators.colocation import topic_by_topic
+from rankgauge.operators.colocation import HotKeys, probe_campaign, topic_by_topic
 from rankgauge.operators.rankings import RANKED_COLUMNS, score_order, top_results, valid_results
 from rankgauge.operators.skew import find_hot_keys, lookup_join, number_rows
 from rankgauge.schema import JUDGMENT, RANKING
@@ -87,18 +87,31 @@ def with_grades(results: DataFrame, grades: DataFrame, hot: Sequence[int] = ())
     )
 
 
+def with_retrieved(judgments: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add to each judgment whether any row of the runs, valid or not, ``retrieved`` its document."""
+    listed = runs.select(JUDGMENT).distinct().withColumn("retrieved", F.lit(True))
+    (hot,) = find_hot_keys(judgments, JUDGMENT)
+    joined = lookup_join(judgments, listed, JUDGMENT, "left", hot).fillna({"retrieved": False})
+    return joined.select(*judgments.columns, "retrieved")
+
+
 def rank_all_results(
-    runs: DataFrame, qrels: DataFrame, running_counts: Mapping[str, Column] | None = None
+    runs: DataFrame,
+    qrels: DataFrame,
+    running_counts: Mapping[str, Column] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Every valid result with its grade, its ``pos`` by score and counts along its ranking."""
+    """Every valid result with its grade, its ``pos`` by score and counts along its ranking.
+
+    The ``hot`` keys are looked for unless they are given.
+    """
 
-    def rank(results: DataFrame, qrels: DataFrame) -> DataFrame:
-        hot_documents, hot_rankings = find_hot_keys(results, JUDGMENT, RANKING)
-        valid = valid_results(results).select(*RANKING, "doc_id", "score")
-        graded = with_grades(valid, document_grades(qrels), hot_documents)
-        return number_rows(graded, RANKING, score_order(), running_counts, hot_rankings)
+    def rank(results: DataFrame, qrels: DataFrame, hot: HotKeys) -> DataFrame:
+        graded = with_grades(results, document_grades(qrels), hot.documents)
+        return number_rows(graded, RANKING, score_order(), running_counts, hot.rankings)
 
-    return topic_by_topic(rank, runs, qrels)
+    valid = valid_results(runs).select(*RANKING, "doc_id", "score")
+    return topic_by_topic(rank, valid, qrels, hot or probe_campaign(runs, qrels))
 
 
 def judged_results(runs: DataFrame, qrels: DataFrame) -> DataFrame:

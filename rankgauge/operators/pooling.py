@@ -5,14 +5,12 @@ come after the cut in depth, so a group holds at most that many rows per system.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankgauge.functions.rounding import ratio
 from rankgauge.metric import DEPTHS, MAIN_METRIC
-from rankgauge.operators.colocation import topic_by_topic
 from rankgauge.operators.judgments import (
     document_grades,
     is_hit,
@@ -36,7 +34,7 @@ def coverage_and_recall(
     A relevant document that is listed twice is recalled once.
     """
     return (
-        topic_by_topic(partial(_coverage_per_ranking, depths=depths), runs, qrels)
+        _coverage_per_ranking(runs, qrels, depths)
         .groupBy("run_id", "k")
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -65,10 +63,6 @@ def _coverage_per_ranking(runs: DataFrame, qrels: DataFrame, depths: Sequence[in
 
 def judging_queue(runs: DataFrame, qrels: DataFrame, pool_depth: int = POOL_DEPTH) -> DataFrame:
     """The pooled documents that nobody has judged, with the most widely retrieved ones first."""
-    return topic_by_topic(partial(_queue_per_topic, pool_depth=pool_depth), runs, qrels)
-
-
-def _queue_per_topic(runs: DataFrame, qrels: DataFrame, pool_depth: int) -> DataFrame:
     urgency = Window.partitionBy("topic_id").orderBy(F.desc("n_runs"), "best_pos", "doc_id")
     return (
         top_results(runs, pool_depth)
@@ -88,10 +82,9 @@ def leave_one_run_out(
     ``mean_ap_without`` they are not relevant. All runs are rescored in the same pass, since a
     run's unique hits affect only its own score.
     """
-    step = partial(_with_and_without_own_hits, pool_depth=pool_depth, depth=depth)
     still_relevant = F.col("n_relevant") - F.col("n_unique")
     return (
-        topic_by_topic(step, runs, qrels)
+        _with_and_without_own_hits(runs, qrels, pool_depth, depth)
         .groupBy("run_id")
         .agg(
             F.sum("n_unique").alias("unique_hits"),
@@ -135,9 +128,8 @@ def standings_by_pool_depth(
     runs: DataFrame, qrels: DataFrame, pool_depths: Sequence[int], depth: int = MAIN_METRIC.depth
 ) -> DataFrame:
     """Each run's MAP and place had only the pool of each depth been judged."""
-    step = partial(_ap_per_pool, pool_depths=pool_depths, depth=depth)
     means = (
-        topic_by_topic(step, runs, qrels)
+        _ap_per_pool(runs, qrels, pool_depths, depth)
         .groupBy("pool_depth", "run_id")
         .agg(F.avg("ap").alias("mean_ap"))
     )
@@ -189,7 +181,7 @@ def standings_by_strictness(
     its judgments have to be, so the gap shows how much rests on disputed documents.
     """
     means = (
-        topic_by_topic(partial(_ap_by_strictness, depth=depth), runs, qrels)
+        _ap_by_strictness(runs, qrels, depth)
         .groupBy("run_id")
         .agg(F.avg("by_any").alias("mean_ap"), F.avg("by_all").alias("strict_mean_ap"))
     )

@@ -1,13 +1,11 @@
 """Views of a ranking beyond its scores at fixed depths: uncut, along recall and across ties."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankgauge.functions.rounding import ratio
 from rankgauge.metric import MAIN_METRIC
-from rankgauge.operators.colocation import topic_by_topic
+from rankgauge.operators.colocation import probe_campaign
 from rankgauge.operators.judgments import (
     document_grades,
     is_hit,
@@ -16,30 +14,47 @@ from rankgauge.operators.judgments import (
 )
 from rankgauge.operators.rankings import top_results
 from rankgauge.operators.scoring import hits_so_far, scoring_rows
-from rankgauge.operators.skew import find_hot_keys, lookup_join
+from rankgauge.operators.skew import lookup_join, number_rows
 from rankgauge.schema import RANKING
+from rankgauge.workspace import materialize, tidy
 
 RECALL_LEVELS = range(0, 101, 10)
 
 
+@tidy
 def score_without_depth(runs: DataFrame, qrels: DataFrame) -> DataFrame:
     """Three measures of each whole ranking, all 0 if it has no hit.
 
     ``reciprocal_rank``  one over the position of the first hit
     ``r_precision``      precision at R, the topic's number of relevant documents
     ``bpref``            how seldom hits come after results that were judged not relevant
-                         (Buckley and Voorhees, 2004); unjudged results play no part in it
+                         (Buckley and Voorhees, 2004); unjudged results and junk play no part in it
+
+    A document counts once, at its best position, so all three lie from 0 to 1.
     """
-    grades = document_grades(qrels)
-    totals = grades.groupBy("topic_id").agg(
-        F.count_if(is_hit()).alias("n_relevant"), F.count_if(~is_hit()).alias("n_rejected")
+    totals = (
+        document_grades(qrels)
+        .groupBy("topic_id")
+        .agg(
+            F.count_if(is_hit()).alias("n_relevant"),
+            F.count_if(F.col("grade") == 0).alias("n_rejected"),
+        )
+    )
+    hot = probe_campaign(runs, qrels)
+    first_listings = (
+        rank_all_results(runs, qrels, hot=hot)
+        .where(F.col("judged") | (F.col("pos") == 1))
+        .groupBy(*RANKING, "doc_id", "grade", "judged")
+        .agg(F.min("pos").alias("best_pos"))
     )
-    numbered = rank_all_results(runs, qrels, {"misses": F.col("judged") & ~is_hit()})
-    (hot_topics,) = find_hot_keys(runs, ["topic_id"])
-    pos, most_misses = F.col("pos"), F.least("n_relevant", "n_rejected")
+    if hot.topics:
+        first_listings = materialize(first_listings.drop("doc_id"))
+    misses = {"misses": F.col("judged") & (F.col("grade") == 0)}
+    numbered = number_rows(first_listings, RANKING, [F.col("best_pos")], misses, hot.rankings)
+    pos, most_misses = F.col("best_pos"), F.least("n_relevant", "n_rejected")
     share = F.when(is_hit(), 1 / F.col("n_relevant")).otherwise(0.0)
     return (
-        lookup_join(numbered.where(is_hit() | (pos == 1)), totals, ["topic_id"], "left", hot_topics)
+        lookup_join(numbered.where(is_hit() | (pos == 1)), totals, ["topic_id"], "left", hot.topics)
         .groupBy(*RANKING)
         .agg(
             F.max(F.when(is_hit(), 1 / pos).otherwise(0.0)).alias("reciprocal_rank"),
@@ -54,7 +69,7 @@ def interpolated_precision(
 ) -> DataFrame:
     """Per run and ``recall_pct``, the mean of the best precision at that recall or beyond."""
     return (
-        topic_by_topic(partial(_curve_per_ranking, depth=depth), runs, qrels)
+        _curve_per_ranking(runs, qrels, depth)
         .groupBy("run_id", "recall_pct")
         .agg(F.avg("precision").alias("mean_precision"))
     )

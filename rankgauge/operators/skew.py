@@ -55,17 +55,21 @@ def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
     """
     if not _skew_is_possible.get():
         return [[] for _ in keys]
-    min_rows = _min_hot_rows(rows)
-    rate = min(1.0, _PROBES_PER_HOT_KEY / min_rows)
+    rate = min(1.0, _PROBES_PER_HOT_KEY / _min_hot_rows(rows))
+    return heavy_keys(rows.sample(rate, seed=0), F.lit(1 / rate), *keys)
+
+
+def heavy_keys(counted: DataFrame, size: Column, *keys: Sequence[str]) -> list[list[int]]:
+    """The same from a summary in which each row stands for ``size`` rows, without a probe."""
     hashes = F.array(*[F.xxhash64(*key) for key in keys])
     sizes = (
-        rows.sample(rate, seed=0)
-        .select(F.posexplode(hashes).alias("key_no", "hash"))
+        counted.select(F.posexplode(hashes).alias("key_no", "hash"), size.alias("size"))
         .groupBy("key_no", "hash")
-        .agg((F.count("*") / rate).alias("size"))
+        .agg(F.sum("size").alias("size"))
     )
-    per_partition = sizes.agg(F.sum("size")).scalar() / len(keys) / shuffle_partitions(rows)
-    hot = sizes.where(F.col("size") >= F.greatest(per_partition / 2, F.lit(min_rows))).collect()
+    per_partition = sizes.agg(F.sum("size")).scalar() / len(keys) / shuffle_partitions(counted)
+    least = F.greatest(per_partition / 2, F.lit(_min_hot_rows(counted)))
+    hot = sizes.where(F.col("size") >= least).collect()
     return [[key.hash for key in hot if key.key_no == number] for number in range(len(keys))]
 
 

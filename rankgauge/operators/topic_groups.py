@@ -38,4 +38,5 @@ def _links(relevant: DataFrame) -> DataFrame:
         .agg(F.min("topic_id").alias("anchor"), F.count("*").alias("n_topics"))
         .where(F.col("n_topics") > 1)
     )
-    return join_stored(relevant, anchors, ["doc_id"], "inner").select("topic_id", "anchor")
+    linked = join_stored(relevant, anchors, ["doc_id"], "inner")
+    return linked.select("topic_id", "anchor").distinct()

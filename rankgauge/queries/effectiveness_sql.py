@@ -17,11 +17,12 @@ SELECT run_id, topic_id, max(hits) AS n_hits, coalesce(avg(hits / pos) FILTER (g
 FROM ranked GROUP BY ALL"""
 
 DEPTH_FREE_METRICS = f"""{SCORED_TABLES},
-rejected AS (SELECT topic_id, count(*) AS n FROM grades WHERE grade <= 0 GROUP BY ALL),
+rejected AS (SELECT topic_id, count(*) AS n FROM grades WHERE grade = 0 GROUP BY ALL),
+once AS (FROM ranked QUALIFY pos = min(pos) OVER (PARTITION BY run_id, topic_id, doc_id)),
 passed AS (
-    SELECT *, count(*) FILTER (judged AND grade <= 0)
+    SELECT *, count(*) FILTER (judged AND grade = 0)
         OVER (PARTITION BY run_id, topic_id ORDER BY pos) AS misses
-    FROM ranked LEFT JOIN rejected USING (topic_id))
+    FROM once LEFT JOIN rejected USING (topic_id))
 SELECT run_id, topic_id, max(if(grade > 0, 1 / pos, 0)) AS reciprocal_rank,
     sum(if(grade > 0 AND pos <= r, 1 / r, 0)) AS r_precision,
     sum(if(grade > 0, if(misses = 0, 1, 1 - least(misses, n, r) / least(n, r)) / r, 0)) AS bpref

@@ -16,7 +16,7 @@ _EVERYWHERE = {
 }
 
 _ON_A_CLUSTER = {
-    # Lets scoring shuffle the results once, by topic; see ``operators.colocation``.
+    # Lets whole rankings be shuffled once, by topic; see ``operators.colocation``.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from rankgauge import schema
@@ -79,6 +80,18 @@ def csv_lines(folder: Path | str) -> list[list[str]]:
     return lines
 
 
+def counting_reads(table: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same table, and a running count of the rows that are read from it."""
+    rows_read = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(count, table.schema), rows_read
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings, which must be at their defaults, for the length of a block."""

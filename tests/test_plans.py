@@ -5,8 +5,16 @@ import re
 import pytest
 
 from rankgauge.operators.colocation import ALL_KEYS_SETTING
+from rankgauge.operators.judgments import judged_results
+from rankgauge.operators.pooling import judging_queue
+from rankgauge.operators.ranking_analysis import score_without_depth
+from rankgauge.operators.scoring import score_topics
+from rankgauge.operators.significance import compare_systems, with_bonferroni_verdicts
+from rankgauge.plans.evaluation import fuse_runs
 from rankgauge.queries import agreement, collection, differences, effectiveness, profiles, run_files
-from tests.support.builders import settings
+from rankgauge.queries.inputs import runs_and_qrels
+from rankgauge.workspace import materialize
+from tests.support.builders import AS_ON_A_CLUSTER, counting_reads, scores_of, settings
 from tests.support.compare import plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -25,14 +33,40 @@ def test_all_metrics_come_from_one_scan_and_one_shuffle_of_the_runs(spark, sampl
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*run_id", plan)) == 1
 
 
-def test_on_a_cluster_results_are_shuffled_once_even_without_broadcasts(spark, sample_campaign):
+def test_on_a_cluster_whole_rankings_are_shuffled_once_without_broadcasts(spark, sample_campaign):
     with settings(spark, NO_BROADCAST | {ALL_KEYS_SETTING: "false"}):
-        for query in (effectiveness.topic_scores, profiles.judge_runs, collection.unjudged_pool):
+        for query in (profiles.judge_runs, effectiveness.running_precision):
             plan = plan_of(query(spark, sample_campaign.folder))
             keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+", "", plan))
             assert set(keys) == {"topic_id"}
 
 
+@pytest.mark.parametrize(
+    ("operator", "most_scans"),
+    [(score_topics, 1), (judging_queue, 1), (judged_results, 3), (score_without_depth, 3)],
+)
+def test_hot_topics_do_not_multiply_the_scans(spark, odd_campaign, operator, most_scans):
+    runs, qrels = runs_and_qrels(spark, odd_campaign.folder)
+    counted, rows_read = counting_reads(runs)
+    with settings(spark, AS_ON_A_CLUSTER):
+        operator(counted, qrels).collect()
+    assert runs.count() <= rows_read.value <= most_scans * runs.count()
+
+
+def test_fusion_ranks_the_runs_once(spark, odd_campaign, tmp_path):
+    runs, qrels = runs_and_qrels(spark, odd_campaign.folder)
+    counted, rows_read = counting_reads(runs)
+    fuse_runs(counted, qrels, str(tmp_path)).table.collect()
+    assert rows_read.value == runs.count()
+
+
+def test_both_tests_share_one_join_and_no_correction_gathers_all_pairs(spark):
+    scores = materialize(scores_of(spark, {"m": {"a": {"t": 1}, "b": {"t": 0}}}))
+    compared = compare_systems(scores)
+    assert len(re.findall(r"run_a#\d+ < run_b", plan_of(compared))) == 1
+    assert "Window" not in plan_of(with_bonferroni_verdicts(compared))
+
+
 def test_judgments_are_never_broadcast_by_force(spark, sample_campaign):
     with settings(spark, NO_BROADCAST):
         for query in (effectiveness.leaderboard, profiles.judge_runs, collection.unjudged_pool):

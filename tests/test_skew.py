@@ -140,6 +140,7 @@ def test_whole_rankings_are_right_when_sliced(spark, odd_campaign, name):
     [
         "topic_scores",
         "running_precision",
+        "depth_free_metrics",
         "judged_coverage_and_recall",
         "unjudged_pool",
         "leave_one_run_out_bias",
@@ -147,14 +148,14 @@ def test_whole_rankings_are_right_when_sliced(spark, odd_campaign, name):
         "precision_recall_curve",
     ],
 )
-def test_colocated_and_hot_topics_add_up_to_the_same_result(spark, odd_campaign, name):
+def test_the_routes_for_a_cluster_give_the_same_result(spark, odd_campaign, name):
     with settings(spark, AS_ON_A_CLUSTER):
         result = all_queries()[name](spark, odd_campaign.folder)
-        assert "Union" in plan_of(result)
         assert_same_rows(result, odd_campaign.sql(STATEMENTS[name]).fetchall())
 
 
 def test_only_the_hot_topics_pay_for_precautions(spark, odd_campaign):
     with settings(spark, AS_ON_A_CLUSTER):
-        plan = plan_of(all_queries()["topic_scores"](spark, odd_campaign.folder))
-    assert plan.count("SPARK_PARTITION_ID()") == 1
+        plan = plan_of(all_queries()["running_precision"](spark, odd_campaign.folder))
+    ordinary, hot = plan.split("relevance:int", 1)
+    assert "Union" in ordinary and "_slice" not in ordinary and "_slice" in hot
