@@ -1,15 +1,18 @@
-"""The numeric steps that run in NumPy, each on one bounded group that Spark has prepared.
+"""The steps that run in Python, each on one bounded group or file that Spark has prepared.
 
-The module travels with the tasks that use it, so executors need NumPy and pandas but not this
-package.
+The module travels with the tasks that use it, so executors need NumPy, pandas and PyArrow but not
+this package.
 """
 
+import io
 import sys
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -19,6 +22,7 @@ EQUAL_SUMS = 0.5e-12
 
 _PAIR = ["metric", "run_a", "run_b"]
 _REPLICATES_AT_ONCE = 32
+_TEXT_BYTES_AT_ONCE = 4_000_000
 
 Derivatives = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -72,14 +76,22 @@ def _batch_sizes(replicates: int) -> list[int]:
     return [min(_REPLICATES_AT_ONCE, replicates - start) for start in starts]
 
 
-def resampled_sums(key: tuple, block: pd.DataFrame, replicates: int, seed: int) -> pd.DataFrame:
-    """For one block of a run's topics, the sum of the scores in each draw with replacement."""
-    values = block.sort_values("topic_id")["value"].to_numpy()
-    generator = _generator(seed, key)
-    sums = [
-        values.take(generator.integers(len(values), size=(size, len(values)))).sum(axis=1)
-        for size in _batch_sizes(replicates)
-    ]
+def resampled_sums(
+    key: tuple, block: pd.DataFrame, block_size: int, replicates: int, seed: int
+) -> pd.DataFrame:
+    """For one block of a run's topics, the sum of the scores that each replicate draws from it.
+
+    All blocks but the last are full. Each works out the same division of the draws among them.
+    """
+    *system, number = key
+    values, n_topics = block.sort_values("pos")["value"].to_numpy(), block["n_topics"].iloc[0]
+    shares = np.diff(np.arange(0, n_topics, block_size), append=n_topics) / n_topics
+    shared, own = _generator(seed, tuple(system)), _generator(seed, key)
+    sums = []
+    for size in _batch_sizes(replicates):
+        counts = shared.multinomial(n_topics, shares, size)[:, number]
+        drawn = values.take(own.integers(len(values), size=counts.sum()))
+        sums.append(np.bincount(np.repeat(np.arange(size), counts), drawn, minlength=size))
     return block[["metric", "run_id"]].head(1).assign(sums=[np.concatenate(sums)])
 
 
@@ -101,3 +113,21 @@ def extreme_flip_counts(key: tuple, tile: pd.DataFrame, replicates: int, seed: i
     observed = flipped.join(tile.groupby(_PAIR)["difference"].sum(), on=_PAIR)[["difference"]]
     is_extreme = np.abs(np.stack(flipped["sums"])) >= observed.abs().to_numpy() - EQUAL_SUMS
     return flipped[_PAIR].assign(n_extreme=is_extreme.sum(axis=1))
+
+
+def stream_lines(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The numbered lines of each file name and URI, and a line without number if reading fails."""
+    layout = pa.schema({"file_name": pa.string(), "line_no": pa.int64(), "line_text": pa.string()})
+    for file in (file for batch in files for file in batch.to_pylist()):
+        system, path = FileSystem.from_uri(file["uri"])
+        name, done = file["file_name"], 0
+        try:
+            with io.BufferedReader(system.open_input_stream(path)) as stream:
+                while lines := stream.readlines(_TEXT_BYTES_AT_ONCE):
+                    texts = [line.removesuffix(b"\n").decode(errors="replace") for line in lines]
+                    texts[0] = texts[0] if done else texts[0].removeprefix("\ufeff")
+                    numbers = np.arange(len(texts)) + done + 1
+                    done += len(texts)
+                    yield pa.record_batch([[name] * len(texts), numbers, texts], schema=layout)
+        except OSError:
+            yield pa.record_batch([[name], [None], [None]], schema=layout)

@@ -46,7 +46,7 @@ class DifficultyModel:
 
     @classmethod
     def fit(cls, ranked: DataFrame, labels: DataFrame) -> DifficultyModel:
-        """Fit to the topics in ``labels``, given rankings that are cut at some depth."""
+        """Fit to the topics in ``labels``, given ranked results with their ranking's ``length``."""
         training = ranked.join(labels, "topic_id", "left_semi")
         norms = materialize(
             _ranking_shapes(training)
@@ -98,7 +98,7 @@ def _ranking_shapes(ranked: DataFrame) -> DataFrame:
     """Per ranking: its length, the ``spread`` of its scores and the ``lead`` of the best one."""
     score = _if_finite(F.col("score"))
     return ranked.groupBy(*RANKING).agg(
-        F.count("*").alias("length"),
+        F.max("length").alias("length"),
         _if_finite(F.stddev_pop(score)).alias("spread"),
         _if_finite(F.max(score) - F.avg(score)).alias("lead"),
     )

@@ -1,96 +1,30 @@
 """Estimate what a system would have scored on the topics it lacks.
 
 A score is modelled as the overall mean plus an effect of the run plus an effect of the topic, by
-least squares with a unit penalty on every squared effect. Given the run effects, each topic's
-effect has a closed form. That leaves one unknown per system, however many topics there are.
+least squares with a unit penalty on every squared effect.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankgauge.models.solvers import (
-    DIRECT_SOLVE_LIMIT,
-    TOLERANCE,
-    as_matrix,
-    few_systems,
-    fixed_point,
-)
-from rankgauge.operators.skew import broadcast_if_small
-from rankgauge.operators.systems import PAIR, on_common_topics, with_every_system
+from rankgauge.models.effects import fit_effects
+from rankgauge.operators.systems import with_every_system
 from rankgauge.schema import RANKING
-from rankgauge.workspace import literal_table, materialize
+from rankgauge.workspace import tidy
 
 
-def predict_missing_scores(
-    scores: DataFrame, direct_limit: int = DIRECT_SOLVE_LIMIT, tolerance: float = TOLERANCE
-) -> DataFrame:
+@tidy
+def predict_missing_scores(scores: DataFrame) -> DataFrame:
     """A ``predicted`` value from 0 to 1 for every run and topic that occur, but not together.
 
     ``scores`` has one ``value`` per ranking and is read several times.
     """
     overall = scores.agg(F.avg("value")).first()[0] or 0.0
-    same_topic = Window.partitionBy("topic_id")
-    cells = materialize(
-        scores.select(*RANKING, (F.col("value") - overall).alias("excess"))
-        .withColumn("weight", 1 / (F.count("*").over(same_topic) + 1))
-        .withColumn("topic_excess", F.sum("excess").over(same_topic))
-    )
-    run_effects = _solve_directly(cells, direct_limit)
-    if run_effects is None:
-        run_effects = _solve_by_iteration(cells, tolerance)
+    excess = scores.withColumns({"metric": F.lit("excess"), "value": F.col("value") - overall})
+    effects = fit_effects(excess, penalty=1.0)
     predicted = overall + F.col("run_effect") + F.col("topic_effect")
     return (
-        with_every_system(_topic_effects(cells, run_effects), run_effects)
-        .join(cells, RANKING, "left_anti")
+        with_every_system(effects.of_topics, effects.of_runs.drop("metric"))
+        .join(scores, RANKING, "left_anti")
         .select(*RANKING, F.least(F.greatest(predicted, F.lit(0.0)), F.lit(1.0)).alias("predicted"))
     )
-
-
-def _topic_effects(cells: DataFrame, run_effects: DataFrame) -> DataFrame:
-    """The best topic effects for given run effects."""
-    return (
-        cells.join(broadcast_if_small(run_effects), "run_id")
-        .groupBy("topic_id")
-        .agg(F.sum(F.col("weight") * (F.col("excess") - F.col("run_effect"))).alias("topic_effect"))
-    )
-
-
-def _solve_directly(cells: DataFrame, limit: int) -> DataFrame | None:
-    """Solve the normal equations with the topic effects eliminated, if there are few systems."""
-    unexplained = F.col("excess") - F.col("weight") * F.col("topic_excess")
-    systems = few_systems(
-        cells.groupBy("run_id").agg(
-            (1 + F.sum(1 - F.col("weight"))).alias("diagonal"), F.sum(unexplained).alias("target")
-        ),
-        limit,
-    )
-    if systems is None:
-        return None
-    coupling = on_common_topics(cells).groupBy(*PAIR).agg(F.sum("weight_a").alias("coupling"))
-    off_diagonal = as_matrix(coupling, systems.index, "coupling")
-    matrix = np.diag(systems["diagonal"]) - off_diagonal - off_diagonal.T
-    effects = zip(systems.index, np.linalg.solve(matrix, systems["target"]), strict=True)
-    return literal_table(cells.sparkSession, effects, "run_id string, run_effect double")
-
-
-def _solve_by_iteration(cells: DataFrame, tolerance: float) -> DataFrame:
-    """Refit topic and run effects in turn.
-
-    Moving a constant from one kind of effect to the other changes only the penalty, so refitting
-    alone is slow to settle it. At the optimum both kinds have the same sum, so each pass ends by
-    evening them out.
-    """
-
-    def improve(run_effects: DataFrame) -> DataFrame:
-        topics = materialize(_topic_effects(cells, run_effects))
-        refit = F.sum(F.col("excess") - F.col("topic_effect")) / (F.count("*") + 1)
-        runs = materialize(
-            cells.join(topics, "topic_id").groupBy("run_id").agg(refit.alias("run_effect"))
-        )
-        signed = topics.select("topic_effect").union(runs.select(-F.col("run_effect")))
-        shift = signed.agg(F.avg("topic_effect")).scalar()
-        return runs.withColumn("run_effect", F.col("run_effect") + shift)
-
-    start = cells.select("run_id", F.lit(0.0).alias("run_effect")).distinct()
-    return fixed_point(start, improve, "run_effect", tolerance)

@@ -11,12 +11,11 @@ import logging
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rankgauge.functions.rounding import TICKS_PER_UNIT, ticks
 from rankgauge.operators.skew import broadcast_if_small
@@ -28,12 +27,12 @@ logger = logging.getLogger(__name__)
 
 SIGNALS = ["listed", "prominence", "relative_score"]
 
-# The most features that Spark's generalised linear regression accepts.
-NEWTON_FEATURE_LIMIT = 4096
+# Spark's Newton solver takes 4,096 features. Systems are dealt in turn to so many departures, so
+# each has its own unless there are more systems than that.
+DEPARTURES = 4096 // len(SIGNALS) - 1
 
 _PENALTY = 1e-4
-# Newton's method about squares its error with each step, so it may stop after one this small.
-_LAST_STEP = 1e-2
+_TOLERANCE = 1e-8
 # Coefficients are rounded so that the order in which tasks finish leaves no trace in the model.
 _DECIMALS = 6
 
@@ -79,12 +78,15 @@ class RelevanceModel:
         label_ranges = examples.groupBy("run_id").agg(
             F.min("label").alias("low"), F.max("label").alias("high")
         )
-        systems = materialize(number_systems(label_ranges))
-        n_systems, has_both = systems.agg(F.count("*"), F.min("low") < F.max("high")).first()
-        weights = np.zeros((n_systems + 1, len(SIGNALS)))
+        slot = (F.col("system_no") - 1) % DEPARTURES + 1
+        systems = materialize(number_systems(label_ranges).withColumn("slot", slot))
+        n_slots, has_both = systems.agg(F.max("slot"), F.min("low") < F.max("high")).first()
+        weights = np.zeros(((n_slots or 0) + 1, len(SIGNALS)))
         if has_both:
-            vectors = materialize(_feature_vectors(examples, systems, n_systems))
-            fitted = _logistic_regression(vectors, weights.size)
+            newton = GeneralizedLinearRegression(
+                family="binomial", regParam=_PENALTY, tol=_TOLERANCE, maxIter=100
+            )
+            fitted = newton.fit(_feature_vectors(examples, systems, weights.size))
             intercept = round(fitted.intercept, _DECIMALS)
             weights = fitted.coefficients.toArray().round(_DECIMALS).reshape(weights.shape)
         else:
@@ -93,9 +95,9 @@ class RelevanceModel:
         departures = literal_table(
             examples.sparkSession,
             enumerate(weights[1:].tolist(), start=1),
-            "system_no int, departure array<double>",
+            "slot int, departure array<double>",
         )
-        by_run = systems.join(departures, "system_no").select("run_id", "departure")
+        by_run = systems.join(departures, "slot").select("run_id", "departure")
         return cls(intercept, weights[0].tolist(), materialize(by_run))
 
     def predict(self, signals: DataFrame) -> DataFrame:
@@ -126,34 +128,23 @@ class RelevanceModel:
         return cls(intercept, shared, spark.read.parquet(f"{path}/departures"))
 
 
-def _logistic_regression(vectors: DataFrame, n_features: int) -> Model:
-    """Newton's method needs a tenth of the passes, but Spark offers it only for narrow vectors.
-
-    Its penalty is relative to the labels' variance, so that of the other solver is scaled to match.
-    """
-    if n_features <= NEWTON_FEATURE_LIMIT:
-        newton = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=_LAST_STEP)
-        return newton.fit(vectors)
-    variance = vectors.agg(F.var_pop("label")).first()[0]
-    return LogisticRegression(regParam=_PENALTY * variance, standardization=False).fit(vectors)
-
-
-def _feature_vectors(examples: DataFrame, systems: DataFrame, n_systems: int) -> DataFrame:
-    """One vector per document: the signals summed over runs, then those of each run in turn."""
-    silent = F.lit([0.0] * len(SIGNALS))
-
-    def of_system(number: Column) -> Column:
-        return F.coalesce(F.col("by_system")[number], silent)
-
-    own = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(n_systems)), of_system))
-    return (
+def _feature_vectors(examples: DataFrame, systems: DataFrame, size: int) -> DataFrame:
+    """A stored sparse vector per document: its signals summed over all runs, then by departure."""
+    entries = [
+        F.struct((slot * len(SIGNALS) + place).alias("index"), F.col(name).alias("value"))
+        for slot in (F.lit(0), F.col("slot"))
+        for place, name in enumerate(SIGNALS)
+    ]
+    # These are the fields in which Spark stores a sparse vector.
+    sparse = F.expr(f"struct(0Y AS type, {size} AS size, e.index AS indices, e.value AS values)")
+    rows = (
         examples.join(broadcast_if_small(systems), "run_id")
+        .repartition(*JUDGMENT)
+        .select(*JUDGMENT, "label", F.inline(F.array(*entries)))
+        .groupBy(*JUDGMENT, "label", "index")
+        .agg(F.sum("value").alias("value"))
         .groupBy(*JUDGMENT, "label")
-        .agg(
-            F.array(*map(F.sum, SIGNALS)).alias("summed"),
-            F.map_from_entries(F.collect_list(F.struct("system_no", F.array(*SIGNALS)))).alias(
-                "by_system"
-            ),
-        )
-        .select("label", array_to_vector(F.concat("summed", own)).alias("features"))
+        .agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("e"))
+        .select("label", sparse.alias("features"))
     )
+    return materialize(rows, StructType().add("label", "double").add("features", VectorUDT()))

@@ -1,55 +1,88 @@
-"""Two ways to fit one parameter per system.
+"""Fit one number per system, the same way for any number of systems.
 
-Spark reduces the scores to a summary per pair of systems. With few enough systems, that summary
-is a small matrix and is solved directly. With more, the fit iterates on distributed tables.
+Spark reduces the scores to a stored table with a row per pair of systems. The driver holds only the
+numbers being fitted. A pass sends them out with one aggregation over the pairs, and gets one sum per
+system back.
 """
 
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankgauge.errors import ConvergenceError
-from rankgauge.workspace import materialize
+from rankgauge.workspace import literal_table, materialize
 
-DIRECT_SOLVE_LIMIT = 1000
-TOLERANCE = 1e-10
+TOLERANCE = 1e-11
 
 _MAX_PASSES = 10_000
 
 
-def few_systems(per_system: DataFrame, limit: int) -> pd.DataFrame | None:
-    """The table indexed by ``run_id`` if it has at most ``limit`` rows, else None."""
-    fetched = per_system.orderBy("run_id").limit(limit + 1).toArrow()
-    return fetched.to_pandas().set_index("run_id") if len(fetched) <= limit else None
+def fetch_systems(per_system: DataFrame, within: Sequence[str] = ()) -> pd.DataFrame:
+    """A table with one row per system, in order. A system's row number stands for it."""
+    fetched = per_system.toArrow().to_pandas()
+    return fetched.sort_values([*within, "run_id"], ignore_index=True)
 
 
-def as_matrix(cells: DataFrame, run_ids: pd.Index, value: str | None = None) -> np.ndarray:
-    """Lay out a table whose first two columns are a distinct pair of the few ``run_ids``.
+def as_array(values: np.ndarray) -> Column:
+    """A literal array of doubles, handed over in one call instead of one per element."""
+    return F.split(F.lit(",".join(map(repr, values.tolist()))), ",").try_cast("array<double>")
 
-    A cell holds the pair's ``value``, or 1 if no column is named, and 0 for an absent pair. The ids
-    come from ``few_systems``, which bounds the rows fetched here by the square of its limit.
-    """
-    fetched = cells.toArrow().to_pandas()
-    rows, columns = (run_ids.get_indexer(fetched.iloc[:, side]) for side in (0, 1))
-    matrix = np.zeros((len(run_ids), len(run_ids)))
-    matrix[rows, columns] = fetched[value] if value else 1
-    return matrix
+
+class PairTable:
+    """Rows of ``run_a``, ``run_b`` and any facts about them, ready for many passes."""
+
+    def __init__(self, pairs: DataFrame, systems: pd.DataFrame, within: Sequence[str] = ()):
+        key = [*within, "run_id"]
+        layout = ", ".join(["number int", *(f"{name} string" for name in key)])
+        numbers = literal_table(pairs.sparkSession, systems[key].itertuples(), layout)
+        for side in "ab":
+            on = [*within, f"run_{side}"]
+            pairs = pairs.join(numbers.toDF(side, *on), on)
+        self.rows = materialize(pairs)
+
+    def sums(
+        self, values: np.ndarray, terms: Callable[[Column, Column], tuple[Column, Column]]
+    ) -> np.ndarray:
+        """Each system's sum over its pairs. ``terms`` turns a pair's two values into two terms."""
+        sides, vector = (F.col("a"), F.col("b")), as_array(values)
+        both = zip(sides, terms(*(vector[side] for side in sides)), strict=True)
+        entries = [F.struct(side.alias("number"), term.alias("term")) for side, term in both]
+        found = self.rows.select(F.inline(F.array(*entries))).groupBy("number").sum("term")
+        numbers, totals = (column.to_numpy() for column in found.toArrow().columns)
+        return np.bincount(numbers, totals, minlength=len(values))
 
 
 def fixed_point(
-    start: DataFrame, improve: Callable[[DataFrame], DataFrame], column: str, tolerance: float
-) -> DataFrame:
-    """Apply ``improve`` to a table of ``run_id`` and ``column`` until no value moves any more."""
-    current = materialize(start)
+    improve: Callable[[np.ndarray], np.ndarray],
+    size: int,
+    memory: int = 100,
+    tolerance: float = TOLERANCE,
+) -> np.ndarray:
+    """Apply ``improve`` from 0 until no value moves any more, with Anderson's acceleration.
+
+    Each pass starts from the mixture of the last ``memory`` results whose moves best cancel. If
+    that makes the move much larger, the fit goes on from the last plain result.
+    """
+    point = np.zeros(size)
+    images, moves = deque(maxlen=memory), deque(maxlen=memory)
     for _ in range(_MAX_PASSES):
-        before = current.withColumnRenamed(column, "before")
-        current = materialize(improve(current))
-        moved = current.join(before, "run_id").where(
-            F.abs(F.col(column) - F.col("before")) > tolerance
-        )
-        if moved.isEmpty():
-            return current
-    raise ConvergenceError(f"{column} still moves by over {tolerance} after {_MAX_PASSES} passes")
+        image = improve(point)
+        move = image - point
+        if np.abs(move).max(initial=0) <= tolerance:
+            return image
+        if len(moves) > 1 and not np.linalg.norm(move) < 2 * np.linalg.norm(moves[-1]):
+            point = images[-1]
+            images.clear()
+            moves.clear()
+            continue
+        images.append(image)
+        moves.append(move)
+        changes = np.diff(moves, axis=0)
+        scale = np.maximum(np.linalg.norm(changes, axis=1), np.finfo(float).tiny)
+        weights = np.linalg.lstsq(changes.T / scale, move, rcond=1e-10)[0] / scale
+        point = image - weights @ np.diff(images, axis=0)
+    raise ConvergenceError(f"The fit still moves by over {tolerance} after {_MAX_PASSES} passes")

@@ -6,47 +6,38 @@ strength(a) / (strength(a) + strength(b)).
 """
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankgauge.functions.kernels import minimize, sigmoid
 from rankgauge.functions.rounding import ticks
-from rankgauge.models.solvers import (
-    DIRECT_SOLVE_LIMIT,
-    TOLERANCE,
-    as_matrix,
-    few_systems,
-    fixed_point,
-)
+from rankgauge.models.solvers import PairTable, fetch_systems, fixed_point
 from rankgauge.operators.systems import PAIR, paired_scores, scored_pairs
-from rankgauge.workspace import literal_table, materialize
+from rankgauge.workspace import literal_table, materialize, tidy
 
+# The fit is not linear, so passes from further back would mislead its acceleration.
+_PASSES_REMEMBERED = 6
 
-def rate_systems(
-    scores: DataFrame, direct_limit: int = DIRECT_SOLVE_LIMIT, tolerance: float = TOLERANCE
-) -> DataFrame:
+
+@tidy
+def rate_systems(scores: DataFrame) -> DataFrame:
     """Each system's ``wins`` and its most likely ``strength``; the strengths add up to 1.
 
     ``scores`` holds one metric. A tie is half a win. Every pair plays one extra tied game, which
     keeps the strengths finite and comparable even between systems that never met.
     """
     games = materialize(_games(scores))
-    wins = (
-        games.select(F.col("run_a").alias("run_id"), F.col("wins_a").alias("wins"))
-        .union(games.select("run_b", F.col("n_games") - F.col("wins_a")))
-        .union(scores.select("run_id", F.lit(0.0)))
+    systems = fetch_systems(
+        games.select(F.col("run_a").alias("run_id"), F.col("wins_a").alias("wins"), "n_games")
+        .union(games.select("run_b", F.col("n_games") - F.col("wins_a"), "n_games"))
+        .union(scores.select("run_id", F.lit(0.0), F.lit(0)))
         .groupBy("run_id")
-        .agg(F.sum("wins").alias("wins"))
+        .agg(F.sum("wins").alias("wins"), F.sum("n_games").alias("n_games"))
     )
-    systems = few_systems(wins, max(direct_limit, 1))
-    if systems is None:
-        return _fit_by_iteration(games, materialize(wins), tolerance)
-    n_games = as_matrix(games, systems.index, "n_games")
-    strengths = _fit_directly(n_games + n_games.T, systems["wins"])
+    wins, n_games = systems["wins"].to_numpy(), systems["n_games"].to_numpy()
+    strengths = _fit(PairTable(games, systems), wins, n_games) if len(wins) > 1 else wins + 1
     return literal_table(
         scores.sparkSession,
-        zip(systems.index, systems["wins"], strengths, strict=True),
+        zip(systems["run_id"], wins, strengths, strict=True),
         "run_id string, wins double, strength double",
     )
 
@@ -62,35 +53,21 @@ def _games(scores: DataFrame) -> DataFrame:
     )
 
 
-def _fit_directly(n_games: np.ndarray, wins: pd.Series) -> np.ndarray:
-    """Maximise the likelihood over log strengths, held in place by a penalty on their sum."""
+def _fit(games: PairTable, wins: np.ndarray, n_games: np.ndarray) -> np.ndarray:
+    """The likeliest strengths are those at which every system is expected to win as often as it did.
 
-    def derivatives(logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        beats = sigmoid(logs[:, None] - logs)
-        curvature = n_games * beats * beats.T
-        gradient = (n_games * beats).sum(axis=1) - wins.to_numpy() + logs.sum()
-        return gradient, np.diag(curvature.sum(axis=1)) - curvature + 1
+    A pass moves each log strength by half the gap between its actual and expected log odds.
+    """
 
-    strengths = np.exp(minimize(derivatives, len(wins)))
-    return strengths / strengths.sum()
+    def expected_wins(a: Column, b: Column) -> tuple[Column, Column]:
+        return F.col("n_games") / (1 + F.exp(b - a)), F.col("n_games") / (1 + F.exp(a - b))
 
+    def log_odds(won: np.ndarray) -> np.ndarray:
+        return np.log(won / (n_games - won))
 
-def _fit_by_iteration(games: DataFrame, wins: DataFrame, tolerance: float) -> DataFrame:
-    """The minorise-maximise updates of Hunter (2004), each a join and an aggregation."""
-
-    def improve(current: DataFrame) -> DataFrame:
-        exposure = F.col("n_games") / (F.col("strength_a") + F.col("strength_b"))
-        unscaled = materialize(
-            games.join(current.toDF("run_a", "strength_a"), "run_a")
-            .join(current.toDF("run_b", "strength_b"), "run_b")
-            .select(F.explode(F.array(*PAIR)).alias("run_id"), exposure.alias("exposure"))
-            .groupBy("run_id")
-            .agg(F.sum("exposure").alias("exposure"))
-            .join(wins, "run_id")
-            .select("run_id", (F.col("wins") / F.col("exposure")).alias("strength"))
-        )
-        total = unscaled.agg(F.sum("strength")).scalar()
-        return unscaled.withColumn("strength", F.col("strength") / total)
-
-    start = wins.select("run_id", F.col("wins").alias("strength"))
-    return wins.join(fixed_point(start, improve, "strength", tolerance), "run_id")
+    def improve(logs: np.ndarray) -> np.ndarray:
+        moved = logs + (log_odds(wins) - log_odds(games.sums(logs, expected_wins))) / 2
+        return moved - moved.mean()
+
+    strengths = np.exp(fixed_point(improve, len(wins), memory=_PASSES_REMEMBERED))
+    return strengths / strengths.sum()

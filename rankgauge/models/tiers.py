@@ -4,14 +4,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankgauge.models.solvers import DIRECT_SOLVE_LIMIT, as_matrix, few_systems
+from rankgauge.models.solvers import PairTable, fetch_systems
 from rankgauge.operators.significance import ALPHA, significant_wins, t_tests, with_win_counts
-from rankgauge.workspace import literal_table, materialize
+from rankgauge.operators.systems import PAIR
+from rankgauge.workspace import literal_table, materialize, tidy
 
 
-def assign_tiers(
-    scores: DataFrame, alpha: float = ALPHA, direct_limit: int = DIRECT_SOLVE_LIMIT
-) -> DataFrame:
+@tidy
+def assign_tiers(scores: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Each system's ``tier``, with the numbers of systems that it beats and that beat it.
 
     ``scores`` holds one metric. Tier 1 holds the systems that none beats, tier 2 those that none
@@ -19,33 +19,18 @@ def assign_tiers(
     circle; once every remaining system is beaten, they all share the last tier.
     """
     wins = materialize(significant_wins(t_tests(scores), alpha))
-    systems = scores.select("run_id").distinct()
-    few = few_systems(systems, direct_limit)
-    if few is None:
-        return with_win_counts(_peel_by_joins(systems, wins), wins)
-    tiers = zip(few.index, _peel_directly(as_matrix(wins, few.index) > 0), strict=True)
-    return with_win_counts(literal_table(wins.sparkSession, tiers, "run_id string, tier int"), wins)
+    systems = fetch_systems(scores.select("run_id").distinct())
+    tiers = _peel(PairTable(wins.toDF(*PAIR), systems), len(systems))
+    rows = zip(systems["run_id"], tiers, strict=True)
+    return with_win_counts(literal_table(wins.sparkSession, rows, "run_id string, tier int"), wins)
 
 
-def _peel_directly(beats: np.ndarray) -> np.ndarray:
-    tiers, remaining = np.zeros(len(beats), dtype=int), np.ones(len(beats), dtype=bool)
+def _peel(wins: PairTable, n_systems: int) -> np.ndarray:
+    """Move the systems that a remaining one beats down a tier with each pass."""
+    tiers, remaining = np.zeros(n_systems, dtype=int), np.ones(n_systems, dtype=bool)
     while True:
         tiers += remaining
-        beaten = beats[remaining].any(axis=0)
+        beaten = wins.sums(remaining.astype(float), lambda winner, _: (F.lit(0.0), winner)) > 0
         if beaten.sum() in (0, remaining.sum()):
             return tiers
         remaining = beaten
-
-
-def _peel_by_joins(systems: DataFrame, wins: DataFrame) -> DataFrame:
-    """The same, moving the systems that a remaining one beats down a tier with each pass."""
-    tiers = materialize(systems.withColumn("tier", F.lit(1)))
-    remaining = tiers.select("run_id")
-    while True:
-        defeats = wins.join(remaining.toDF("winner"), "winner", "left_semi")
-        beaten = materialize(defeats.select(F.col("loser").alias("run_id")).distinct())
-        if beaten.count() in (0, remaining.count()):
-            return tiers
-        steps = tiers.union(beaten.withColumn("tier", F.lit(1)))
-        tiers = materialize(steps.groupBy("run_id").agg(F.sum("tier").cast("int").alias("tier")))
-        remaining = beaten

@@ -1,6 +1,6 @@
 """Confidence intervals and tests by resampling topics, with no assumed distribution.
 
-Topics are dealt by hash into blocks of bounded size. A task resamples one block and returns a sum
+Topics are dealt into blocks of bounded size. A task resamples one block and returns a sum
 per replicate, and Spark adds those up, so no task ever holds all of a system's topics. The same
 seed and scores give the same result on any cluster. Scores are read several times.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rankgauge.functions import kernels
 from rankgauge.functions.rounding import denoised
-from rankgauge.operators.skew import broadcast_if_small, shuffle_partitions
+from rankgauge.operators.skew import broadcast_if_small, heavy_keys, number_rows, shuffle_partitions
 from rankgauge.operators.systems import METRIC_PAIR, paired_scores, scored_pairs
 from rankgauge.workspace import materialize
 
@@ -58,8 +58,8 @@ def bootstrap_intervals(
 ) -> DataFrame:
     """Each system's ``mean_value`` with a percentile interval from ``ci_low`` to ``ci_high``.
 
-    Each block draws as many of its own topics as it has. Blocks are random subsets of thousands of
-    topics, so this has the spread of drawing from all topics, and with one block it is the same.
+    A replicate draws as many topics as the system has, with replacement. One seeded multinomial
+    says how many of them fall in each block, so this is exactly a draw from all topics.
     """
     systems = materialize(
         scores.groupBy(*_SYSTEM).agg(
@@ -68,10 +68,14 @@ def bootstrap_intervals(
             (F.min("value") == F.max("value")).alias("is_constant"),
         )
     )
-    block = _dealt(F.ceil(F.col("n_topics") / topics_per_block), "topic_id").alias("block")
-    dealt = scores.join(broadcast_if_small(systems), _SYSTEM).select(*scores.columns, block)
+    (hot,) = heavy_keys(systems, F.col("n_topics"), _SYSTEM)
+    dealt = (
+        number_rows(scores, _SYSTEM, [F.col("topic_id")], hot=hot)
+        .join(broadcast_if_small(systems.select(*_SYSTEM, "n_topics")), _SYSTEM)
+        .withColumn("block", F.floor((F.col("pos") - 1) / topics_per_block))
+    )
     partial_sums = _one_task_each(dealt, *_SYSTEM, "block").applyInPandas(
-        lambda key, rows: kernels.resampled_sums(key, rows, replicates, seed),
+        lambda key, rows: kernels.resampled_sums(key, rows, topics_per_block, replicates, seed),
         "metric string, run_id string, sums array<double>",
     )
     tail = (1 - confidence) / 2

@@ -54,7 +54,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(table: DataFrame) -> DataFrame:
+def materialize(table: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute ``table`` once, store it in the shared folder and read it back from there."""
     spark = table.sparkSession
     path = new_folder(spark, "table")
@@ -64,7 +64,7 @@ def materialize(table: DataFrame) -> DataFrame:
     if made is not None:
         made.add(name)
     table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return spark.read.schema(read_as or table.schema).parquet(path)
 
 
 def release(*stored: DataFrame) -> None:

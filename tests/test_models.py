@@ -1,4 +1,4 @@
-"""The fitted models: both ways of solving agree, and learned ones work on topics they never saw."""
+"""The fitted models: solvers reach the optimum, and learned ones work on topics they never saw."""
 
 import random
 import statistics
@@ -10,45 +10,50 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankgauge.models import relevance
+from rankgauge.models.difficulty import DifficultyModel
 from rankgauge.models.expected_scores import expected_average_precision
-from rankgauge.models.imputation import predict_missing_scores
+from rankgauge.models.solvers import fixed_point
 from rankgauge.models.strengths import rate_systems
 from rankgauge.models.tiers import assign_tiers
-from rankgauge.operators.judgments import document_grades, with_grades
+from rankgauge.operators.judgments import document_grades
 from rankgauge.operators.rankings import top_results
+from rankgauge.operators.skew import BROADCAST_ROWS_SETTING, HOT_ROWS_SETTING
 from rankgauge.operators.topic_groups import group_related_topics
 from rankgauge.plans import learning
 from rankgauge.queries.inputs import runs_and_qrels
 from rankgauge.queries.inputs_sql import SCORED_TABLES
 from rankgauge.workspace import literal_table, materialize
 from tests.support import brute_force
-from tests.support.builders import csv_lines, qrels_of, runs_of, scores_of
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.builders import by_topic, csv_lines, qrels_of, runs_of, scores_of, settings
+from tests.support.compare import assert_same_rows, plan_of, rows_of
 
 HELD_OUT = "r > 0 AND NOT regexp_matches(topic_id, '[02468]$')"
 
-UNEVEN = {
-    "a": {"t1": 0.9, "t2": 0.4, "t3": 0.5},
-    "b": {"t1": 0.7, "t2": 0.4, "t4": 0.1},
-    "c": {"t1": 0.8, "t3": 0.6, "t4": 0.3},
-    "d": {"t2": 0.5, "t3": 0.2, "t4": 0.2},
-}
 
+def test_strengths_of_very_unequal_systems_explain_their_wins(spark):
+    draw = np.random.default_rng(0)
+    values = np.arange(12)[:, None] + draw.normal(size=(12, 400)) / 2
+    by_run = {f"r{n:02d}": by_topic(row) for n, row in enumerate(values)}
+    _, wins, strengths = zip(*sorted(rate_systems(scores_of(spark, {"m": by_run})).collect()))
+    chances = np.array(strengths)[:, None] / np.add.outer(strengths, strengths)
+    assert 401 * (chances.sum(axis=1) - 0.5) == pytest.approx(wins, rel=1e-9)
 
-@pytest.mark.parametrize("fit", [rate_systems, predict_missing_scores])
-def test_iterating_on_spark_reaches_the_direct_solution(spark, fit):
-    scores = scores_of(spark, {"m": UNEVEN})
-    assert_same_rows(fit(scores, direct_limit=0, tolerance=1e-4), fit(scores), tolerance=2e-4)
 
+def test_the_solver_settles_a_long_chain_of_systems():
+    coupling = np.eye(80, k=1) + np.eye(80, k=-1)
+    degree, truth = coupling.sum(axis=1), np.random.default_rng(0).normal(size=80)
+    target = degree * truth - coupling @ truth
+    found = fixed_point(lambda x: x + 0.8 * (target + coupling @ x - degree * x) / degree, 80)
+    assert found - found.mean() == pytest.approx(truth - truth.mean(), abs=1e-7)
 
-@pytest.mark.parametrize("direct_limit", [1000, 0], ids=["direct", "by joins"])
-def test_systems_that_beat_each_other_in_a_circle_share_the_last_tier(spark, direct_limit):
+
+def test_systems_that_beat_each_other_in_a_circle_share_the_last_tier(spark):
     scores = defaultdict(dict)
     for (winner, loser), n in product(["ab", "bc", "cd", "de", "ec", "ef"], range(2)):
         scores[winner][f"{winner}{loser}{n}"], scores[loser][f"{winner}{loser}{n}"] = 1, 0
     expected = brute_force.tiers(scores)
     assert sorted(row[1] for row in expected) == [1, 2, 3, 3, 3, 3]
-    tiers = assign_tiers(scores_of(spark, {"m": scores}), direct_limit=direct_limit)
+    tiers = assign_tiers(scores_of(spark, {"m": scores}))
     assert_same_rows(tiers, expected)
 
 
@@ -60,7 +65,10 @@ def test_topics_are_grouped_along_long_chains_and_around_popular_documents(spark
     grades["alone"] = {"popular": 0}
     groups = {"c": ("c000", 150), "s": ("s0", 200), "a": ("alone", 1)}
     expected = [(topic, *groups[topic[0]]) for topic in grades]
-    assert_same_rows(group_related_topics(qrels_of(spark, grades)), expected)
+    with settings(spark, {BROADCAST_ROWS_SETTING: 0, HOT_ROWS_SETTING: 10}):
+        groups = group_related_topics(qrels_of(spark, grades))
+    assert "Union" in plan_of(groups)
+    assert_same_rows(groups, expected)
 
 
 def _with_other_held_out_judgments(qrels):
@@ -133,17 +141,26 @@ def test_without_training_topics_there_is_still_an_answer(spark, tmp_path, caplo
     assert "to learn from" in caplog.text
 
 
-def test_the_solver_for_very_many_systems_finds_the_same_model(spark, odd_campaign, monkeypatch):
-    runs, qrels = runs_and_qrels(spark, odd_campaign.folder)
-    graded = with_grades(relevance.document_signals(top_results(runs, 10)), document_grades(qrels))
-    examples = materialize(graded.withColumn("label", (F.col("grade") > 0).cast("double")))
-
-    def probabilities():
-        return relevance.RelevanceModel.fit(examples).predict(examples).drop("log_odds")
-
-    by_newton = probabilities()
-    monkeypatch.setattr(relevance, "NEWTON_FEATURE_LIMIT", 0)
-    assert_same_rows(probabilities(), by_newton, tolerance=0.01)
+def test_systems_beyond_the_departures_share_them_in_the_same_fit(spark, monkeypatch):
+    monkeypatch.setattr(relevance, "DEPARTURES", 2)
+    runs = runs_of(spark, {(run, "t"): docs for run, docs in zip("abc", ["xyz", "zyx", "yxz"])})
+    signals = relevance.document_signals(top_results(runs, 10))
+    examples = materialize(signals.withColumn("label", F.expr("double(doc_id = 'x')")))
+    model = relevance.RelevanceModel.fit(examples)
+    departures = dict(model.departures.collect())
+    assert departures["a"] == departures["c"] != departures["b"]
+    # At the optimum of a logistic regression, the probabilities add up to the labels.
+    assert model.predict(examples).agg(F.sum("probability")).first()[0] == pytest.approx(1, abs=1e-5)
+
+
+def test_difficulty_features_see_deep_rows_and_whole_lengths(spark, tmp_path):
+    norms = "run_id string, usual_spread double, usual_lead double"
+    norms = literal_table(spark, [], f"{norms}, variation_spread double, variation_lead double")
+    DifficultyModel(0.0, [0, 0.5, 0.01, 0, 0], norms).save(f"{tmp_path}/model")
+    docs = [f"d{n}" for n in range(1500)]
+    runs = runs_of(spark, {("a", "t"): docs, ("b", "t"): docs[500:1000] + docs[:500] + docs[1000:]})
+    rated = learning.apply_difficulty(runs, str(tmp_path))
+    assert_same_rows(rated, [("t", 0.5 + 0.01 * np.log(1500))], tolerance=1e-8)
 
 
 def test_expected_average_precision_averages_over_the_possible_judgments(spark):
