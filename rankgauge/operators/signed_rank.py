@@ -25,6 +25,8 @@ UNTIED_EXACT_LIMIT = 50
 # With no more scores than this in all, each pair is a single band, which saves two shuffles.
 SINGLE_BAND_LIMIT = 1_000_000
 
+MOMENTS = ["mean_difference", "deviation", "lowest", "highest"]
+
 _BAND_BITS = 20
 
 # Twice the mean rank of each difference, which is whole: the first plus the last rank of its tie.
@@ -39,6 +41,8 @@ def signed_rank_tests(scores: DataFrame, single_band_limit: int = SINGLE_BAND_LI
     ``w_plus`` and ``w_minus`` are the rank sums of the positive and negative differences and
     ``w_stat`` is the smaller one. ``w_p`` is two-sided; ``w_p_greater`` and ``w_p_less`` test
     that ``run_a`` is better, or worse. All are null if every difference is zero.
+
+    The same grouping gives the ``MOMENTS`` of the differences, from which the t-test follows.
     """
     differences, band = paired_scores(scores), F.shiftright("size", _BAND_BITS)
     if scores.count() <= single_band_limit:
@@ -54,9 +58,25 @@ def _count_sizes(differences: DataFrame) -> DataFrame:
         F.count("*").alias("n_topics"),
         F.count_if(difference != 0).alias("n_nonzero"),
         F.count_if(difference > 0).alias("n_positive"),
+        F.sum(difference).alias("total"),
+        (F.var_pop(difference) * F.count("*")).alias("squares"),
+        F.min(difference).alias("lowest"),
+        F.max(difference).alias("highest"),
     )
 
 
+def _squares_around_mean(group: list[str]) -> Column:
+    """A part's summed squares, moved from around its own mean to around its group's."""
+    whole = Window.partitionBy(*group)
+    shift = F.expr("total / n_topics") - F.sum("total").over(whole) / F.sum("n_topics").over(whole)
+    return F.col("squares") + F.col("n_topics") * shift * shift
+
+
+def _merged_moments() -> list[Column]:
+    merges = {"total": F.sum, "squares": F.sum, "lowest": F.min, "highest": F.max}
+    return [merge(name).alias(name) for name, merge in merges.items()]
+
+
 def _nonzero_below(group: list[str], order: str) -> Column:
     earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum("n_nonzero").over(earlier), F.lit(0))
@@ -72,12 +92,14 @@ def _rank_within_bands(sizes: DataFrame) -> DataFrame:
     """One row per pair and band, ranked as if the band stood alone."""
     return (
         sizes.withColumn("below", _nonzero_below(["band", *METRIC_PAIR], "size"))
+        .withColumn("squares", _squares_around_mean(["band", *METRIC_PAIR]))
         .groupBy("band", *METRIC_PAIR)
         .agg(
             *[F.sum(name).alias(name) for name in ("n_topics", "n_nonzero", "n_positive")],
             F.expr("sum(n_positive * (below + (n_nonzero + 1) / 2))").alias("w_plus"),
             F.expr("sum(pow(n_nonzero, 3) - n_nonzero)").alias("tie_term"),
             _tie_ends("1", "below + n_nonzero"),
+            *_merged_moments(),
         )
     )
 
@@ -87,11 +109,13 @@ def _rank_sums(bands: DataFrame) -> DataFrame:
     moved_up = F.expr("w_plus + n_positive * double(below)")
     return (
         bands.withColumn("below", _nonzero_below(METRIC_PAIR, "band"))
+        .withColumn("squares", _squares_around_mean(METRIC_PAIR))
         .groupBy(*METRIC_PAIR)
         .agg(
             *[F.sum(name).alias(name) for name in ("n_topics", "n_nonzero", "tie_term")],
             F.sum(F.when(F.col("n_nonzero") > 0, moved_up)).alias("w_plus"),
             _tie_ends("tie_ends", "below"),
+            *_merged_moments(),
         )
     )
 
@@ -136,6 +160,10 @@ def _with_p_values(sums: DataFrame) -> DataFrame:
             "if(n_nonzero > 0, 2 * least(0.5d, w_p_less, w_p_greater), NULL) AS w_p",
             "w_p_greater",
             "w_p_less",
+            "total / n_topics AS mean_difference",
+            "sqrt(try_divide(squares, n_topics - 1)) AS deviation",
+            "lowest",
+            "highest",
         )
     )
 

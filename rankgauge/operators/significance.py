@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from rankgauge.functions.distributions import student_two_sided, upper_tail
 from rankgauge.functions.rounding import ratio
 from rankgauge.metric import Metric
-from rankgauge.operators.signed_rank import signed_rank_tests
+from rankgauge.operators.signed_rank import MOMENTS, signed_rank_tests
+from rankgauge.operators.skew import heavy_keys, number_rows
 from rankgauge.operators.systems import METRIC_PAIR, PAIR, paired_scores, scored_pairs
-from rankgauge.workspace import literal_table
+from rankgauge.workspace import literal_table, materialize, tidy
 
 # The usual significance level.
 ALPHA = 0.05
@@ -25,6 +26,7 @@ VERDICT_COLUMNS = ["t_stat", "t_p", "t_significant", "w_stat", "w_p", "w_signifi
 
 _PREFIX_OF_TEST = {"t": "t", "wilcoxon": "w"}
 _COUNTABLE_TOPICS = 1e12
+_STEPS_PER_SLICE = 10_000
 
 
 def t_tests(scores: DataFrame) -> DataFrame:
@@ -33,13 +35,7 @@ def t_tests(scores: DataFrame) -> DataFrame:
     ``t_stat`` and ``t_p`` are null with fewer than two topics or nothing but zeros. Any other
     constant difference gives an infinite statistic and a p-value of 0.
     """
-    n, mean, lowest = F.col("n_topics"), F.col("mean_difference"), F.col("lowest")
-    statistic = (
-        F.when(n < 2, None)
-        .when(lowest < F.col("highest"), F.try_divide(mean, F.col("deviation") / F.sqrt(n)))
-        .when(lowest != 0, lowest * float("inf"))
-    )
-    return (
+    moments = (
         paired_scores(scores)
         .groupBy(*METRIC_PAIR)
         .agg(
@@ -49,24 +45,41 @@ def t_tests(scores: DataFrame) -> DataFrame:
             F.min("difference").alias("lowest"),
             F.max("difference").alias("highest"),
         )
-        .withColumns({"t_stat": statistic, "freedom": n - 1})
+    )
+    return _with_t_test(moments)
+
+
+def both_tests(scores: DataFrame) -> DataFrame:
+    """The t-test and the signed-rank test of each pair, from one join of the scores."""
+    return _with_t_test(signed_rank_tests(scores))
+
+
+def _with_t_test(moments: DataFrame) -> DataFrame:
+    n, (mean, deviation, lowest, highest) = F.col("n_topics"), map(F.col, MOMENTS)
+    statistic = (
+        F.when(n < 2, None)
+        .when(lowest < highest, F.try_divide(mean, deviation / F.sqrt(n)))
+        .when(lowest != 0, lowest * float("inf"))
+    )
+    return (
+        moments.withColumns({"t_stat": statistic, "freedom": n - 1})
         .withColumn("t_p", student_two_sided("t_stat", "freedom"))
-        .select(*METRIC_PAIR, n, mean, "t_stat", "t_p")
+        .drop("deviation", "lowest", "highest", "freedom")
     )
 
 
 def compare_systems(
     scores: DataFrame,
-    tests: Sequence[Callable[[DataFrame], DataFrame]] = (t_tests, signed_rank_tests),
+    test: Callable[[DataFrame], DataFrame] = both_tests,
+    systems: DataFrame | None = None,
 ) -> DataFrame:
-    """Run ``tests`` on every pair of systems under every metric, on the topics both answered.
+    """Run a test on every pair of systems under every metric, on the topics both answered.
 
-    A pair without common topics keeps its row, with null statistics. Nothing is rounded.
+    ``systems`` has each ``metric`` and ``run_id`` to compare, by default those with scores. A pair
+    without common topics keeps its row, with null statistics. Nothing is rounded.
     """
-    first, *others = (test(scores) for test in tests)
-    compared = scored_pairs(scores).join(first, METRIC_PAIR, "left")
-    for results in others:
-        compared = compared.join(results.drop("n_topics"), METRIC_PAIR, "left")
+    pairs = scored_pairs(scores if systems is None else systems)
+    compared = pairs.join(test(scores), METRIC_PAIR, "left")
     return compared.fillna(0, [name for name in compared.columns if name.startswith("n_")])
 
 
@@ -85,35 +98,56 @@ def with_verdicts(compared: DataFrame, alpha: float = ALPHA) -> DataFrame:
     )
 
 
+def _with_pair_count(compared: DataFrame) -> DataFrame:
+    """The pairs, stored, with their number under the metric as ``_n_pairs``."""
+    stored = materialize(compared)
+    per_metric = stored.groupBy("metric").agg(F.count("*").alias("_n_pairs"))
+    return stored.join(F.broadcast(per_metric), "metric")
+
+
 def with_bonferroni_verdicts(compared: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Add verdicts and adjusted p-values that allow for the number of pairs under each metric."""
-    n_pairs = F.count("*").over(Window.partitionBy("metric"))
+    n_pairs = F.col("_n_pairs")
     columns = {}
     for test in _PREFIX_OF_TEST.values():
         p = F.col(f"{test}_p")
         columns[f"{test}_p_adjusted"] = _capped(p * n_pairs, p)
         columns[f"{test}_significant"] = _holds(p <= alpha / n_pairs)
-    return compared.withColumns(columns)
+    return _with_pair_count(compared).withColumns(columns).drop("_n_pairs")
 
 
+@tidy
 def with_stepwise_corrections(compared: DataFrame, p_value: str = "t_p") -> DataFrame:
     """Add two corrections of a p-value that reject more than Bonferroni's at the same alpha.
 
     ``holm_p`` still bounds the chance of any false finding (Holm, 1979), and ``fdr_p`` the expected
     share of false ones (Benjamini and Hochberg, 1995). An undefined p-value counts as a pair.
     """
-    p = F.col(p_value)
-    ascending = Window.partitionBy("metric").orderBy(p.asc_nulls_last(), *PAIR)
-    n_pairs, step = F.col("_n_pairs"), F.col("_step")
+    p, n_pairs, step = F.col(p_value), F.col("_n_pairs"), F.col("pos")
+    counted = _with_pair_count(compared)
+    (hot,) = heavy_keys(counted, F.lit(1), ["metric"])
+    steps = materialize(
+        number_rows(counted, ["metric"], [p.asc_nulls_last(), *PAIR], hot=hot).withColumns(
+            {
+                "holm_p": p * (n_pairs - step + 1),
+                "fdr_p": p * n_pairs / step,
+                "_part": F.floor(step / _STEPS_PER_SLICE),
+            }
+        )
+    )
+    # The running extremes are taken within slices of steps, and then over one row per slice.
+    other_slices = Window.partitionBy("metric").rowsBetween(Window.unboundedPreceding, -1)
+    carried = steps.groupBy("metric", "_part").agg(
+        F.max(F.max("holm_p")).over(other_slices.orderBy("_part")).alias("_before"),
+        F.min(F.min("fdr_p")).over(other_slices.orderBy(F.desc("_part"))).alias("_after"),
+    )
+    in_slice = Window.partitionBy("metric", "_part")
     adjusted = {
-        "holm_p": F.max(p * (n_pairs - step + 1)).over(ascending),
-        "fdr_p": F.min(p * n_pairs / step).over(Window.partitionBy("metric").orderBy(step.desc())),
+        "holm_p": F.greatest("_before", F.max("holm_p").over(in_slice.orderBy(step))),
+        "fdr_p": F.least("_after", F.min("fdr_p").over(in_slice.orderBy(step.desc()))),
     }
-    return (
-        compared.withColumn("_step", F.row_number().over(ascending))
-        .withColumn("_n_pairs", F.count("*").over(Window.partitionBy("metric")))
-        .withColumns({name: _capped(value, p) for name, value in adjusted.items()})
-        .drop("_step", "_n_pairs")
+    return steps.join(carried, ["metric", "_part"]).select(
+        *compared.columns, *[_capped(value, p).alias(name) for name, value in adjusted.items()]
     )
 
 
@@ -201,10 +235,11 @@ def one_sided(compared: DataFrame, alpha: float = ALPHA) -> DataFrame:
     )
 
 
-def p_value_cells(compared: DataFrame, scores: DataFrame) -> DataFrame:
+def p_value_cells(compared: DataFrame, systems: DataFrame) -> DataFrame:
     """The cells of both tests' symmetric system-by-system matrices of p-values.
 
-    The diagonal is 1. So is an undefined signed-rank p-value; an undefined t-test stays null.
+    Each ``metric`` and ``run_id`` of ``systems`` has a 1 on the diagonal. An undefined signed-rank
+    p-value is 1 too; an undefined t-test stays null.
     """
     w_p = "coalesce(w_p, 1d)"
     off_diagonal = _both_ways(
@@ -214,7 +249,7 @@ def p_value_cells(compared: DataFrame, scores: DataFrame) -> DataFrame:
         t_p=("t_p", "t_p"),
         w_p=(w_p, w_p),
     )
-    diagonal = scores.select(
+    diagonal = systems.select(
         "metric", F.col("run_id").alias("row_run"), F.col("run_id").alias("column_run")
     ).distinct()
     return off_diagonal.unionByName(diagonal.withColumns({"t_p": F.lit(1.0), "w_p": F.lit(1.0)}))

@@ -29,8 +29,8 @@ def number_systems(per_system: DataFrame, within: Sequence[str] = ()) -> DataFra
 def with_every_system(rows: DataFrame, per_system: DataFrame) -> DataFrame:
     """Each row once for every system, with that system's columns.
 
-    Rows fan out where they are and look their system up by number, so neither side has to fit
-    in one place.
+    This is the product of the two tables. Rows fan out where they are and look their system up by
+    number, so neither side has to fit in one place.
     """
     numbered = materialize(number_systems(per_system))
     numbers = F.explode(F.sequence(F.lit(1), F.lit(numbered.count())))
@@ -45,7 +45,10 @@ def _as_side(table: DataFrame, side: str, shared: Sequence[str]) -> DataFrame:
 
 
 def system_pairs(per_system: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Each two systems once, ``run_a`` before ``run_b``; other columns end in ``_a`` and ``_b``."""
+    """Each two systems once, ``run_a`` before ``run_b``; other columns end in ``_a`` and ``_b``.
+
+    This is half the product of the systems with themselves: S(S - 1) / 2 rows for S systems.
+    """
     shared = [*within, "system_no"]
     numbered = number_systems(per_system, within)
     earlier_numbers = F.explode(F.sequence(F.lit(1), F.col("system_no") - 1))

@@ -27,9 +27,9 @@ from rankgauge.operators.significance import (
 )
 from rankgauge.operators.summaries import comparison_table, depth_of, family_of, of_metric
 from rankgauge.operators.systems import METRIC_PAIR, PAIR
-from rankgauge.sources.matrices import heading, read_score_matrices, write_matrices
+from rankgauge.sources.matrices import heading, read_saved_matrices, write_matrices
 from rankgauge.sources.reports import Published, Report, publish
-from rankgauge.workspace import materialize
+from rankgauge.workspace import materialize, tidy
 
 
 def _position_in(metrics: Sequence[Metric], column: str) -> Column:
@@ -69,6 +69,7 @@ def add_correlations(report: Report, scores: DataFrame, metrics: Sequence[Metric
     return agreement
 
 
+@tidy
 def correlation_report(
     scores: DataFrame, output: str, metrics: Sequence[Metric] = ALL_METRICS
 ) -> Published:
@@ -85,9 +86,9 @@ def add_pair_tests(report: Report, verdicts: DataFrame) -> DataFrame:
     return shown
 
 
-def add_p_value_matrices(report: Report, compared: DataFrame, scores: DataFrame) -> DataFrame:
+def add_p_value_matrices(report: Report, compared: DataFrame, systems: DataFrame) -> DataFrame:
     """Add a system-by-system matrix per metric and test to a report, and return the cells."""
-    p_values = rounded(p_value_cells(compared, scores), "t_p", "w_p")
+    p_values = rounded(p_value_cells(compared, systems), "t_p", "w_p")
     cells = p_values.select(
         "metric",
         heading("row_run").alias("row"),
@@ -125,6 +126,7 @@ def add_significance(
     return summary
 
 
+@tidy
 def significance_report(
     scores: DataFrame,
     output: str,
@@ -140,6 +142,7 @@ def significance_report(
     return Published(report.folder, summary)
 
 
+@tidy
 def pair_test_report(scores: DataFrame, output: str, alpha: float = ALPHA) -> Published:
     """Publish both tests of every pair of systems in stored scores."""
     verdicts = with_verdicts(materialize(compare_systems(scores)), alpha)
@@ -148,6 +151,7 @@ def pair_test_report(scores: DataFrame, output: str, alpha: float = ALPHA) -> Pu
     return Published(report.folder, shown)
 
 
+@tidy
 def p_value_report(scores: DataFrame, output: str) -> Published:
     """Publish both tests' p-values for stored scores as system-by-system matrices."""
     compared = materialize(compare_systems(scores))
@@ -156,13 +160,15 @@ def p_value_report(scores: DataFrame, output: str) -> Published:
     return Published(report.folder, cells)
 
 
+@tidy
 def significance_from_matrices(
     spark: SparkSession, matrices: str, output: str, alpha: float = ALPHA
 ) -> Published:
     """Test all pairs of systems from a folder of saved score matrices, without the runs."""
-    scores = materialize(read_score_matrices(spark, matrices))
-    verdicts = with_verdicts(materialize(compare_systems(scores)), alpha)
+    systems, scores = read_saved_matrices(spark, matrices)
+    compared = materialize(compare_systems(materialize(scores), systems=systems))
+    verdicts = with_verdicts(compared, alpha)
     with publish(spark, output) as report:
-        add_p_value_matrices(report, verdicts, scores)
+        add_p_value_matrices(report, verdicts, systems)
         shown = add_pair_tests(report, verdicts)
     return Published(report.folder, shown)

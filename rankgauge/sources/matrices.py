@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,7 +20,7 @@ from rankgauge.operators.skew import hot_keys_removed, number_rows
 from rankgauge.operators.summaries import OVERALL, depth_of, family_of
 from rankgauge.sources.reports import CSV_DIALECT
 from rankgauge.sources.versions import current_folder
-from rankgauge.workspace import materialize
+from rankgauge.workspace import literal_table, materialize
 
 ROWS_PER_PAGE = 100_000
 
@@ -106,8 +107,20 @@ def _write_pages(
     )
 
 
+class SavedMatrices(NamedTuple):
+    """The ``metric`` and ``run_id`` of every column, filled or not, and the per-topic scores."""
+
+    systems: DataFrame
+    scores: DataFrame
+
+
 def read_score_matrices(spark: SparkSession, folder: str) -> DataFrame:
-    """The per-topic scores in all matrices under a folder, without their margins.
+    """Only the scores of ``read_saved_matrices``."""
+    return read_saved_matrices(spark, folder).scores
+
+
+def read_saved_matrices(spark: SparkSession, folder: str) -> SavedMatrices:
+    """The contents of all matrices under a folder, without their margins.
 
     It finds those of ``write_score_matrices`` and single files named like ``MAP_at_10.csv``. A
     cell that is empty or not a finite number is a missing score.
@@ -122,21 +135,32 @@ def read_score_matrices(spark: SparkSession, folder: str) -> DataFrame:
             pages[f"{family}@{name['depth']}"].append(path)
     if not pages:
         raise ValidationError("no_matrices", f"There are no score matrices in {folder}")
-    rows = reduce(DataFrame.union, (_read_rows(spark, *matrix) for matrix in pages.items()))
+    headers = {metric: _read_header(spark, own[0]) for metric, own in pages.items()}
+    systems = [(metric, run) for metric, header in headers.items() for run in _run_ids(header)]
+    rows = reduce(DataFrame.union, (_read_rows(spark, m, headers[m], pages[m]) for m in pages))
     value = to_number(F.trim("cell"))
-    return (
+    scores = (
         _without_margin_rows(materialize(rows))
         .select("metric", "topic_id", F.inline(F.arrays_zip("run_id", "cell")))
         .select("run_id", "topic_id", "metric", value.alias("value"))
         .where(F.abs("value") < float("inf"))
     )
+    return SavedMatrices(literal_table(spark, systems, "metric string, run_id string"), scores)
+
+
+def _read_header(spark: SparkSession, page: str) -> list[str]:
+    first_line = spark.read.options(multiLine=True, **CSV_DIALECT).csv(page).first()
+    return [label or "" for label in first_line]
+
+
+def _run_ids(header: list[str]) -> list[str]:
+    return header[1:-1] if header[-1] == OVERALL else header[1:]
 
 
-def _read_rows(spark: SparkSession, metric: str, pages: list[str]) -> DataFrame:
+def _read_rows(spark: SparkSession, metric: str, header: list[str], pages: list[str]) -> DataFrame:
     """A matrix's rows, each with arrays of the header's run ids and of its own cells."""
     options = {**CSV_DIALECT, "multiLine": "true"}
-    header = [label or "" for label in spark.read.options(**options).csv(pages[0]).first()]
-    run_ids = header[1:-1] if header[-1] == OVERALL else header[1:]
+    run_ids = _run_ids(header)
     first, *others = _slots(len(header))
     schema = ", ".join(f"{name} string" for name in [first, *others])
     page = F.regexp_extract("_metadata.file_path", r"/page=(\d+)/[^/]+$", 1).try_cast("long")
