@@ -7,9 +7,8 @@ order of arrival, the split into batches or the number of deliveries.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankgauge.operators.rankings import nan_as_null
 from rankgauge.operators.skew import filter_by_keys
-from rankgauge.schema import JUDGMENT, RANKING, RESULT_COLUMNS
+from rankgauge.schema import JUDGMENT, RANKING
 from rankgauge.workspace import materialize
 
 
@@ -27,21 +26,25 @@ def resubmitted_rankings(resubmissions: DataFrame) -> DataFrame:
     )
 
 
-def newer_rankings(resubmissions: DataFrame, stored_runs: DataFrame) -> DataFrame:
-    """The rows of each ranking's newest submission, unless one as new is stored already.
+def merged_rows(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Each different row as often as it is stored or arrives, whichever is more often."""
+    return stored.union(arriving.select(stored.columns).exceptAll(stored))
 
-    A submission is expected to arrive whole.
+
+def newest_rankings(resubmissions: DataFrame, stored_runs: DataFrame) -> DataFrame:
+    """All known rows of each ranking's newest arriving submission, unless a newer one is stored.
+
+    A submission may arrive in parts, so rows of it that are stored already are merged in.
     """
-    stored = resubmitted_rankings(stored_runs.where(F.isnotnull("submission_id"))).toDF(
-        *RANKING, "stored_id"
-    )
-    winners = (
+    resubmitted = stored_runs.where(F.isnotnull("submission_id"))
+    winners = materialize(
         resubmitted_rankings(resubmissions)
-        .join(stored, RANKING, "left")
-        .where(F.isnull("stored_id") | (F.col("submission_id") > F.col("stored_id")))
+        .join(resubmitted_rankings(resubmitted).toDF(*RANKING, "stored_id"), RANKING, "left")
+        .where(F.isnull("stored_id") | (F.col("submission_id") >= F.col("stored_id")))
+        .drop("stored_id")
     )
-    rows = filter_by_keys(resubmissions, materialize(winners.drop("stored_id")), "left_semi")
-    return nan_as_null(rows.select(*RESULT_COLUMNS, "submission_id"))
+    parts = (filter_by_keys(rows, winners, "left_semi") for rows in (resubmitted, resubmissions))
+    return merged_rows(*parts)
 
 
 def revised_topics(revisions: DataFrame) -> DataFrame:

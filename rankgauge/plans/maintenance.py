@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from rankgauge import schema
 from rankgauge.metric import MAIN_METRIC, Metric
 from rankgauge.operators.changes import (
-    newer_rankings,
+    merged_rows,
     newer_revisions,
+    newest_rankings,
     resubmitted_rankings,
     revised_topics,
     unattributable,
@@ -15,12 +16,14 @@ from rankgauge.operators.changes import (
 from rankgauge.operators.judgments import document_grades
 from rankgauge.operators.rankings import nan_as_null
 from rankgauge.operators.scoring import score_topics
-from rankgauge.operators.skew import filter_by_keys, restrict_to
-from rankgauge.operators.summaries import of_metric, system_means
-from rankgauge.schema import JUDGMENT, RANKING
+from rankgauge.operators.skew import filter_by_keys
+from rankgauge.operators.summaries import of_metric
+from rankgauge.schema import JUDGMENT, RANKING, RESULT_COLUMNS
 from rankgauge.sources.keyed_table import KeyedTable
-from rankgauge.workspace import materialize
+from rankgauge.sources.score_sums import ScoreSums
+from rankgauge.workspace import materialize, tidy
 
+_DELIVERED = f"{schema.RESUBMISSIONS}, delivery string"
 _MEANS = "metric string, run_id string, n_topics bigint, mean_value double"
 
 
@@ -32,19 +35,22 @@ class CampaignStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        def table(name: str, layout: str, key: list[str], large: bool = False) -> KeyedTable:
-            return KeyedTable(spark, f"{folder}/{name}", layout, key, has_large_keys=large)
+        def table(name: str, layout: str, key: list[str], bucket_by: str | None) -> KeyedTable:
+            path, is_large = f"{folder}/{name}", layout == _DELIVERED
+            return KeyedTable(spark, path, layout, key, bucket_by, has_large_keys=is_large)
 
-        self.runs = table("runs", schema.RESUBMISSIONS, RANKING, large=True)
-        self.set_aside = table("set_aside", schema.RESUBMISSIONS, ["submission_id"], large=True)
-        self.judgments = table("judgments", schema.REVISIONS, JUDGMENT)
-        self.scores = table("topic_scores", schema.TOPIC_SCORES, RANKING)
-        self.means = table("system_means", _MEANS, ["metric", "run_id"])
+        self.runs = table("runs", _DELIVERED, RANKING, "topic_id")
+        self.set_aside = table("set_aside", _DELIVERED, ["submission_id"], "submission_id")
+        self.judgments = table("judgments", schema.REVISIONS, JUDGMENT, "topic_id")
+        self.scores = table("topic_scores", schema.TOPIC_SCORES, RANKING, "topic_id")
+        self.sums = ScoreSums(self.scores, f"{folder}/score_sums")
+        self.means = table("system_means", _MEANS, ["metric", "run_id"], None)
 
     def load_runs(self, runs: DataFrame) -> None:
         """Store the original runs, unless the store already has runs."""
         if not self.runs.exists():
-            self.runs.replace(nan_as_null(runs).withColumn("submission_id", F.lit(None)))
+            unset = dict.fromkeys(["submission_id", "logged_at", "delivery"], F.lit(None))
+            self.runs.replace(nan_as_null(runs).withColumns(unset))
 
     def load_qrels(self, qrels: DataFrame) -> None:
         """Store the original judgments, one per document, unless the store already has some."""
@@ -56,6 +62,7 @@ class CampaignStore:
                 .withColumns({name: F.lit(value) for name, value in unrevised.items()})
             )
 
+    @tidy
     def load(self, runs: DataFrame, qrels: DataFrame) -> None:
         """Store the original runs and judgments with their scores, unless that was done."""
         self.load_runs(runs)
@@ -65,26 +72,49 @@ class CampaignStore:
         if not self.means.exists():
             self._refresh_means()
 
-    def qrels(self) -> DataFrame:
+    def results(self) -> DataFrame:
+        """The results in force, each with the ``submission_id`` that brought it, if any."""
+        return self.runs.read().select(*RESULT_COLUMNS, "submission_id")
+
+    def qrels(self, topics: DataFrame | None = None) -> DataFrame:
         """The judgments in force, each with the ``revision_id`` that last changed it."""
-        in_force = self.judgments.read().where(~F.col("withdrawn"))
-        return in_force.select(*JUDGMENT, "relevance", "revision_id")
+        stored = self.judgments.read() if topics is None else self.judgments.read_matching(topics)
+        return stored.where(~F.col("withdrawn")).select(*JUDGMENT, "relevance", "revision_id")
 
-    def merge_resubmissions(self, resubmissions: DataFrame) -> None:
-        """Replace or add whole rankings, and set aside the rows that belong to none."""
-        self.set_aside.upsert(unattributable(resubmissions))
-        self.runs.upsert(newer_rankings(resubmissions, self.runs.read()))
+    @tidy
+    def merge_resubmissions(self, resubmissions: DataFrame, delivery: str | None = None) -> None:
+        """Replace or add whole rankings, and set aside the rows that belong to none.
 
+        A submission may be spread over several calls. A row that equals a stored one in every
+        column, ``logged_at`` included, is taken to be delivered again. If true copies of a row can
+        fall into different calls, name each ``delivery``, and use that name again for a replay.
+        """
+        logged_at = F.col("logged_at") if "logged_at" in resubmissions.columns else F.lit(None)
+        stamps = {"logged_at": logged_at, "delivery": F.lit(delivery)}
+        arriving = nan_as_null(resubmissions).withColumns(stamps)
+        strays = unattributable(arriving)
+        known = self.set_aside.read_matching(strays.select("submission_id").distinct())
+        self.set_aside.upsert(merged_rows(known, strays))
+        topics = materialize(arriving.select("topic_id").distinct())
+        self.runs.upsert(newest_rankings(arriving, self.runs.read_matching(topics)))
+
+    @tidy
     def apply_revisions(self, revisions: DataFrame) -> None:
         """Insert, update and withdraw judgments.
 
         A withdrawal stays in the table, hidden, so that an older revision that arrives later
         cannot bring the judgment back.
         """
-        self.judgments.upsert(newer_revisions(revisions, self.judgments.read()))
+        stored = self.judgments.read_matching(materialize(revised_topics(revisions)))
+        self.judgments.upsert(newer_revisions(revisions, stored))
 
+    @tidy
     def update(
-        self, resubmissions: DataFrame, revisions: DataFrame, shown: Metric = MAIN_METRIC
+        self,
+        resubmissions: DataFrame,
+        revisions: DataFrame,
+        shown: Metric = MAIN_METRIC,
+        delivery: str | None = None,
     ) -> DataFrame:
         """Apply both kinds of correction and rescore only the rankings that they touch.
 
@@ -92,23 +122,22 @@ class CampaignStore:
         ``touched``.
         """
         before = self.scores.read()
-        self.merge_resubmissions(resubmissions)
+        self.merge_resubmissions(resubmissions, delivery)
         self.apply_revisions(revisions)
 
-        revised = before.join(revised_topics(revisions), "topic_id", "left_semi").select(RANKING)
+        revised = self.scores.read_matching(materialize(revised_topics(revisions))).select(RANKING)
         resent = resubmitted_rankings(resubmissions).select(RANKING)
         touched = materialize(revised.union(resent).distinct())
-        rescored = score_topics(
-            filter_by_keys(self.runs.read(), touched, "left_semi"),
-            restrict_to(self.qrels(), touched.select("topic_id").distinct()),
-        )
-        self.scores.upsert(rescored, clear=touched)
-        self._refresh_means()
+        topics = materialize(touched.select("topic_id").distinct())
+        results = filter_by_keys(self.runs.read_matching(topics), touched, "left_semi")
+        self.scores.upsert(score_topics(results, self.qrels(topics)), clear=touched)
+        self._refresh_means(topics)
         after = self.scores.read()
         return _before_and_after(of_metric(before, shown), of_metric(after, shown), touched)
 
-    def _refresh_means(self) -> None:
-        self.means.replace(system_means(self.scores.read()))
+    def _refresh_means(self, topics: DataFrame | None = None) -> None:
+        self.sums.refresh(topics)
+        self.means.replace(self.sums.means())
 
 
 def _before_and_after(before: DataFrame, after: DataFrame, touched: DataFrame) -> DataFrame:

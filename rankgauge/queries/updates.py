@@ -18,7 +18,7 @@ def merge_resubmitted_rankings(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, store = Tables(spark, sf_dir), CampaignStore(spark, new_folder(spark, "store"))
     store.load_runs(tables.runs)
     store.merge_resubmissions(tables.read("run_resubmissions"))
-    return store.runs.read()
+    return store.results()
 
 
 def apply_qrel_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:

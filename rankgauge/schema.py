@@ -11,9 +11,11 @@ RESULT_NUMBERS = ["submitted_rank", "score"]
 
 RESULTS = "topic_id string, doc_id string, submitted_rank double, score double, run_id string"
 RUNS = f"{RESULTS}, logged_at timestamp_ntz"
-RESUBMISSIONS = f"{RESULTS}, submission_id bigint"
+RESUBMISSIONS = f"{RESULTS}, submission_id bigint, logged_at timestamp_ntz"
 
 QRELS = "topic_id string, doc_id string, relevance int"
+DATED_QRELS = f"{QRELS}, judged_at timestamp_ntz"
+ASSESSMENTS = f"assessment_id bigint, assessor_id string, {QRELS}"
 REVISIONS = f"{QRELS}, withdrawn boolean, revised_at timestamp_ntz, revision_id bigint"
 
 RUN_FILES = "file_name string, modified_at timestamp_ntz"

@@ -1,8 +1,16 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import re
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
+def as_pattern(path: str) -> str:
+    """The pattern that matches only this path, for readers that would expand its wildcards."""
+    return re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path)
+
+
 class SharedPath:
     """A path on any file system that the session can reach: local, HDFS or an object store."""
 
@@ -17,6 +25,13 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
+    def uri(self) -> str:
+        """The absolute, percent-encoded form of the path."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def require(self) -> None:
         if not self.exists():
             raise FileNotFoundError(f"There is no file or folder {self}")
@@ -37,6 +52,22 @@ class SharedPath:
         """Create an empty file, and fail if there already is one."""
         self._system.create(self._path, False).close()
 
+    def write_text(self, text: str) -> None:
+        """Create a small file, and fail if there already is one."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._system.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def rename(self, target: str) -> None:
+        if not self._system.rename(self._path, self._jvm.org.apache.hadoop.fs.Path(target)):
+            raise OSError(f"Could not rename {self} to {target}")
+
     def remove(self) -> None:
         """Remove a scratch table. Inputs and published outputs are never removed."""
         self._system.delete(self._path, True)

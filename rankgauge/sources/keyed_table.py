@@ -1,27 +1,43 @@
 """A Parquet table whose rows can be replaced and deleted by key.
 
-The table is a snapshot followed by changes, each an atomic version. An update writes only the
-changed keys, however large the table is, and reading keeps each key's rows from the last version
-that mentions it. After a number of changes they are folded into a new snapshot.
+Rows are dealt into buckets by one column of their key, and sorted by key. Each bucket is a snapshot
+followed by changes. An update writes only the changed keys, as one atomic version, and reading
+keeps each key's rows from the last version that mentions it. A lookup opens only the buckets that
+it needs, and a bucket is folded into a new snapshot when it has gathered enough changes itself.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rankgauge.operators.skew import filter_by_keys
-from rankgauge.sources.versions import Version, Versions
-from rankgauge.workspace import literal_table, materialize
+from rankgauge.operators.skew import filter_by_keys, restrict_to
+from rankgauge.sources.filesystem import SharedPath
+from rankgauge.sources.versions import Versions
+from rankgauge.workspace import literal_table, materialize, tidy
 
 _SNAPSHOT, _CHANGE = "snapshot", "change"
+_BUCKET = "_bucket"
+_STATE = "_state.json"
+_BATCHES_REMEMBERED = 100
+
+
+class _State(NamedTuple):
+    """Stored with each version: the versions that make up each bucket, and the last batches."""
+
+    buckets: list[list[str]]
+    batches: list[int]
 
 
 class KeyedTable:
     """A stored table. A key may have several rows, which are always replaced together.
 
-    With ``has_large_keys`` there is no bound on their number, and reads guard against hot keys.
+    With ``bucket_by``, a column of the key, the table has as many buckets as the session that
+    creates it has shuffle partitions. With ``has_large_keys`` there is no bound on a key's rows,
+    and reads guard against hot keys.
     """
 
     def __init__(
@@ -30,6 +46,7 @@ class KeyedTable:
         folder: str,
         schema: str,
         key: Sequence[str],
+        bucket_by: str | None = None,
         *,
         has_large_keys: bool = False,
         changes_per_snapshot: int = 32,
@@ -37,6 +54,7 @@ class KeyedTable:
         self.spark = spark
         self.schema = schema
         self.key = list(key)
+        self.bucket_by = bucket_by
         self.has_large_keys = has_large_keys
         self.changes_per_snapshot = changes_per_snapshot
         self._versions = Versions(spark, folder)
@@ -44,38 +62,49 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._versions.current() is not None
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a write was already completed for this batch of a stream."""
-        suffix = _label("", batch_id)
-        return any(version.label.endswith(suffix) for version in self._versions.complete())
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        snapshot, changes = self._live_versions()
-        rows = literal_table(self.spark, [], self.schema)
-        if snapshot:
-            rows = self.spark.read.schema(self.schema).parquet(snapshot.path)
-        if not changes:
-            return rows
-        changed = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version int").parquet(
-            *[change.path for change in changes]
-        )
-        newest = changed.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-        if self.has_large_keys:
-            newest = materialize(newest)
-        kept = self._filter(rows, newest.select(self.key), "left_anti")
-        if len(changes) > 1:
-            changed = self._filter(changed, newest, "left_semi")
-        written = changed.where(~F.col("_deleted"))
-        return kept.select(rows.columns).union(written.select(rows.columns))
+    def has_batch(self, batch_id: int | None) -> bool:
+        """Whether a write was already completed for this recent batch of a stream."""
+        return batch_id in self._state().batches
+
+    def bucket(self) -> Column:
+        """The number of a row's bucket."""
+        return self._bucket(self._state())
+
+    def buckets_of(self, values: DataFrame) -> list[int]:
+        """The buckets that hold the rows of any table with the ``bucket_by`` column."""
+        return [bucket for (bucket,) in values.select(self.bucket()).distinct().collect()]
+
+    def read_matching(self, values: DataFrame) -> DataFrame:
+        """The rows that match a stored table of distinct values of the ``bucket_by`` column."""
+        if not self.exists():
+            return self.read()
+        return restrict_to(self.read(self.buckets_of(values)), values)
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table, or some buckets, as it is now. Later writes do not change the returned rows."""
+        versions = self._state().buckets
+        paths = [
+            [f"{self._versions.folder}/{name}/{_BUCKET}={bucket}" for name in versions[bucket]]
+            for bucket in (range(len(versions)) if buckets is None else buckets)
+        ]
+        rows = self._scan([path for own in paths for path in own[:1]])
+        if changes := [path for own in paths for path in own[1:]]:
+            changed = self._scan(changes)
+            newest = changed.groupBy(*self.key).agg(F.max("_version").alias("_version"))
+            if self.has_large_keys:
+                newest = materialize(newest)
+            if max(map(len, paths)) > 2:
+                changed = self._filter(changed, newest, "left_semi")
+            rows = self._filter(rows, newest.select(self.key), "left_anti").unionByName(changed)
+        return rows.where(~F.col("_deleted")).select(StructType.fromDDL(self.schema).names)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table, unless that was already done for ``batch_id``."""
-        if batch_id is not None and self.has_batch(batch_id):
-            return
-        with self._versions.add(_label(_SNAPSHOT, batch_id)) as version:
-            self._typed(rows).write.parquet(version.path)
+        state = self._state()
+        if batch_id not in state.batches:
+            self._write(_SNAPSHOT, self._live(rows), range(len(state.buckets)), batch_id)
 
+    @tidy
     def upsert(
         self, rows: DataFrame, clear: DataFrame | None = None, batch_id: int | None = None
     ) -> None:
@@ -83,35 +112,61 @@ class KeyedTable:
 
         The keys in ``clear`` lose their stored rows even if ``rows`` has no new ones for them.
         """
-        if batch_id is not None and self.has_batch(batch_id):
+        if self.has_batch(batch_id):
             return
-        change = self._typed(rows).withColumn("_deleted", F.lit(False))
+        change = self._live(rows)
         if clear is not None:
             tombstones = clear.select(*self.key, F.lit(True).alias("_deleted"))
             change = change.unionByName(tombstones, allowMissingColumns=True)
-        with self._versions.add(_label(_CHANGE, batch_id)) as version:
-            change.withColumn("_version", F.lit(version.number)).write.parquet(version.path)
-        if len(self._live_versions()[1]) >= self.changes_per_snapshot:
-            self.replace(self.read())
+        versions = self._write(_CHANGE, change, (), batch_id).buckets
+        if due := {b for b, own in enumerate(versions) if len(own) > self.changes_per_snapshot}:
+            self._write(_SNAPSHOT, self._live(self.read(due)), due)
+
+    def _write(
+        self, kind: str, rows: DataFrame, replaced: Collection[int], batch_id: int | None = None
+    ) -> _State:
+        """Add a version to the buckets of ``rows``, after emptying the ``replaced`` ones."""
+        state = self._state()
+        order = dict.fromkeys([_BUCKET, self.bucket_by or _BUCKET, *self.key])
+        with self._versions.add(kind) as version:
+            (
+                rows.withColumns({"_version": F.lit(version.number), _BUCKET: self._bucket(state)})
+                .hint("rebalance", _BUCKET)
+                .sortWithinPartitions(*order)
+                .write.partitionBy(_BUCKET)
+                .parquet(version.path)
+            )
+            written = set(SharedPath(self.spark, version.path).names())
+            for bucket, own in enumerate(state.buckets):
+                if bucket in replaced:
+                    own.clear()
+                if f"{_BUCKET}={bucket}" in written:
+                    own.append(version.path.rpartition("/")[2])
+            if batch_id is not None:
+                state.batches[:] = [*state.batches, batch_id][-_BATCHES_REMEMBERED:]
+            SharedPath(self.spark, f"{version.path}/{_STATE}").write_text(json.dumps(state._asdict()))
+        return state
+
+    def _state(self) -> _State:
+        if current := self._versions.current():
+            return _State(**json.loads(SharedPath(self.spark, f"{current.path}/{_STATE}").read_text()))
+        n_buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if self.bucket_by else 1
+        return _State([[] for _ in range(n_buckets)], [])
+
+    def _bucket(self, state: _State) -> Column:
+        spread = F.xxhash64(self.bucket_by) if self.bucket_by else F.lit(0)
+        return F.pmod(spread, F.lit(len(state.buckets))).cast("int")
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        layout = f"{self.schema}, _deleted boolean, _version int"
+        if not paths:
+            return literal_table(self.spark, [], layout)
+        return self.spark.read.schema(layout).parquet(*paths)
 
     def _filter(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         if self.has_large_keys:
             return filter_by_keys(rows, keys, how)
         return rows.join(keys, keys.columns, how)
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.to(StructType.fromDDL(self.schema))
-
-    def _live_versions(self) -> tuple[Version | None, list[Version]]:
-        """The last snapshot and the changes since."""
-        snapshot, changes = None, []
-        for version in self._versions.complete():
-            if version.label.startswith(_SNAPSHOT):
-                snapshot, changes = version, []
-            else:
-                changes.append(version)
-        return snapshot, changes
-
-
-def _label(kind: str, batch_id: int | None) -> str:
-    return kind if batch_id is None else f"{kind}-batch{batch_id}"
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.schema)).withColumn("_deleted", F.lit(False))

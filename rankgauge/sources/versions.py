@@ -17,6 +17,8 @@ from pyspark.sql import SparkSession
 from rankgauge.sources.filesystem import SharedPath
 
 _MARKERS = "_complete"
+# Later markers go into numbered subfolders, so that finding the last takes two short listings.
+_MARKERS_PER_FOLDER = 1000
 _NAME = re.compile(r"v(?P<number>\d+)-[0-9a-f]{8}(?:-(?P<label>.+))?")
 
 
@@ -38,16 +40,26 @@ class Versions:
 
     def complete(self) -> list[Version]:
         """The versions that were written to the end, oldest first."""
-        markers = SharedPath(self.spark, f"{self.folder}/{_MARKERS}").names()
+        names = self._markers()
+        later = (marker for name in names if name.isdecimal() for marker in self._markers(name))
+        return self._parse([*names, *later])
+
+    def current(self) -> Version | None:
+        names = self._markers()
+        subfolders = sorted(filter(str.isdecimal, names), key=int, reverse=True)
+        last = next(filter(None, map(self._markers, subfolders)), names)
+        return max(self._parse(last), default=None)
+
+    def _markers(self, subfolder: str = "") -> list[str]:
+        return SharedPath(self.spark, f"{self.folder}/{_MARKERS}/{subfolder}").names()
+
+    def _parse(self, markers: list[str]) -> list[Version]:
         return sorted(
             Version(int(name["number"]), name["label"] or "", f"{self.folder}/{name[0]}")
             for name in map(_NAME.fullmatch, markers)
             if name
         )
 
-    def current(self) -> Version | None:
-        return max(self.complete(), default=None)
-
     @contextmanager
     def add(self, label: str = "") -> Iterator[Version]:
         """Write the next version inside the block; it becomes current if the block succeeds."""
@@ -57,7 +69,8 @@ class Versions:
         yield Version(number, label, f"{self.folder}/{name}")
         if self.current() != previous:
             raise RuntimeError(f"Another job wrote to {self.folder} in the meantime")
-        SharedPath(self.spark, f"{self.folder}/{_MARKERS}/{name}").touch()
+        subfolder = number // _MARKERS_PER_FOLDER or ""
+        SharedPath(self.spark, f"{self.folder}/{_MARKERS}/{subfolder}/{name}").touch()
 
 
 def current_folder(spark: SparkSession, folder: str) -> str:

@@ -1,18 +1,21 @@
 """Track which systems are complete enough to evaluate while their files are still arriving."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rankgauge.operators.completeness import MIN_DOCS, completeness, ranking_sizes
+from rankgauge.operators.completeness import MIN_DOCS, ranking_sizes
 from rankgauge.operators.judgments import judged_topics
-from rankgauge.operators.skew import restrict_to
 from rankgauge.schema import RANKING
 from rankgauge.sources.keyed_table import KeyedTable
 from rankgauge.sources.run_files import RUN_FIELDS, SUBMITTED, is_named_like, split_run_lines
 from rankgauge.streaming.runner import start_batches
 from rankgauge.workspace import materialize
 
+_TOPIC = ["topic_id"]
+_COUNTS = ["n_rows", "complete_topics", "short_topics", "unknown_rows"]
 _SIZES = "run_id string, topic_id string, doc_count bigint"
 _STATUS = (
     "run_id string, n_rows bigint, complete_topics bigint, short_topics bigint, "
@@ -23,8 +26,9 @@ _STATUS = (
 class CompletenessTracker:
     """Keeps the stored table ``status``, with one row per run.
 
-    The stream's state is one count per ranking. A run is ``ready`` once it is complete on every
-    judged topic and has no rows on others.
+    A run is ``ready`` once it is complete on every judged topic and has no rows on others. The
+    stream holds no state: a batch adds its counts to the stored sizes of the rankings that it
+    touches, and the changes that this makes to the status of their runs.
     """
 
     def __init__(
@@ -34,23 +38,52 @@ class CompletenessTracker:
         self.folder = folder
         self.pattern = pattern
         self.min_docs = min_docs
-        self.topics = materialize(judged_topics(qrels))
-        self.sizes = KeyedTable(spark, f"{folder}/ranking_sizes", _SIZES, RANKING)
+        self.qrels = qrels
+        self.topics = KeyedTable(spark, f"{folder}/topics", "topic_id string", _TOPIC, *_TOPIC)
+        self.sizes = KeyedTable(spark, f"{folder}/ranking_sizes", _SIZES, RANKING, *_TOPIC)
         self.status = KeyedTable(spark, f"{folder}/status", _STATUS, ["run_id"])
 
     def start(self, lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+        if not self.topics.exists():
+            self.topics.replace(judged_topics(self.qrels))
         submitted = split_run_lines(lines.where(is_named_like(self.pattern)))
-        sizes = ranking_sizes(submitted.where(F.col("n_fields") == RUN_FIELDS))
-        return [start_batches(sizes, self.folder, self._apply, interval)]
+        results = submitted.where(F.col("n_fields") == RUN_FIELDS).select(RANKING)
+        apply = partial(self._apply, self.topics.read().count())
+        return [start_batches(results, self.folder, apply, interval)]
 
     def current(self) -> DataFrame:
         """The status of every run seen so far."""
         return self.status.read()
 
-    def _apply(self, changed_sizes: DataFrame, batch_id: int) -> None:
-        changed_sizes = materialize(changed_sizes)
-        self.sizes.upsert(changed_sizes, batch_id=batch_id)
-        sizes = restrict_to(self.sizes.read(), changed_sizes.select("run_id").distinct())
-        ready = F.col("short_topics") + F.col("absent_topics") + F.col("unknown_rows") == 0
-        status = completeness(sizes, self.topics, self.min_docs).withColumn("ready", ready)
-        self.status.upsert(status, batch_id=batch_id)
+    def _apply(self, n_expected: int, arrived: DataFrame, batch_id: int) -> None:
+        arrivals = materialize(ranking_sizes(arrived).withColumnRenamed("doc_count", "n_rows"))
+        topics = arrivals.select("topic_id").distinct()
+        expected = self.topics.read_matching(topics).withColumn("expected", F.lit(1))
+        changed = materialize(
+            arrivals.join(self.sizes.read_matching(topics), RANKING, "left")
+            .join(expected, "topic_id", "left")
+            .fillna(0)
+        )
+        before = F.col("doc_count")
+        after = before + F.col("n_rows")
+
+        def newly_at_least(depth: int) -> Column:
+            return F.col("expected") * ((before < depth) & (after >= depth)).cast("int")
+
+        steps = {
+            "complete_topics": newly_at_least(self.min_docs),
+            "short_topics": newly_at_least(1) - newly_at_least(self.min_docs),
+            "unknown_rows": (1 - F.col("expected")) * F.col("n_rows"),
+        }
+        absent = n_expected - F.col("complete_topics") - F.col("short_topics")
+        is_ready = (F.col("complete_topics") == n_expected) & (F.col("unknown_rows") == 0)
+        status = (
+            changed.withColumns(steps)
+            .unionByName(self.status.read(), allowMissingColumns=True)
+            .groupBy("run_id")
+            .agg(*[F.sum(name).alias(name) for name in _COUNTS])
+            .withColumns({"absent_topics": absent, "ready": is_ready})
+        )
+        # In this order, a stop between the two writes cannot make the batch count twice.
+        self.status.replace(status, batch_id)
+        self.sizes.upsert(changed.withColumn("doc_count", after), batch_id=batch_id)

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rankgauge.operators.rankings import is_valid_result
-from rankgauge.operators.skew import restrict_to
 from rankgauge.sources.keyed_table import KeyedTable
 from rankgauge.streaming.runner import start_batches
 from rankgauge.workspace import materialize
 
 _HOUR = ["run_id", "log_date", "log_hour"]
 _HOUR_LAYOUT = "run_id string, log_date date, log_hour int"
+_SEEN = f"{_HOUR_LAYOUT}, topic_id string"
 _COUNTS = ["n_rows", "invalid_rows", "n_topics"]
 
 
@@ -26,10 +26,10 @@ class FeedHealthMonitor:
     def __init__(self, spark: SparkSession, folder: str):
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
         self.folder = folder
-        self.hours = KeyedTable(spark, f"{folder}/hours", f"{_HOUR_LAYOUT}, {counts}", _HOUR)
-        self.seen = KeyedTable(
-            spark, f"{folder}/topics_seen", f"{_HOUR_LAYOUT}, topic_id string", [*_HOUR, "topic_id"]
+        self.hours = KeyedTable(
+            spark, f"{folder}/hours", f"{_HOUR_LAYOUT}, {counts}", _HOUR, "log_date"
         )
+        self.seen = KeyedTable(spark, f"{folder}/topics_seen", _SEEN, [*_HOUR, "topic_id"], "log_date")
 
     def start(self, runs: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         rows = runs.dropna(subset=["run_id", "logged_at"]).select(
@@ -52,12 +52,13 @@ class FeedHealthMonitor:
             )
         )
         touched = cells.select(*_HOUR).distinct()
-        already_seen = restrict_to(self.seen.read(), cells.select("log_date").distinct())
+        dates = cells.select("log_date").distinct()
+        already_seen = self.seen.read_matching(dates)
         new_topics = materialize(
             cells.select(*self.seen.key).dropna().join(already_seen, self.seen.key, "left_anti")
         )
         totals = (
-            self.hours.read()
+            self.hours.read_matching(dates)
             .join(touched, _HOUR, "left_semi")
             .unionByName(cells, allowMissingColumns=True)
             .unionByName(new_topics.withColumn("n_topics", F.lit(1)), allowMissingColumns=True)

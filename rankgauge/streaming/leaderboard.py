@@ -4,39 +4,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rankgauge.metric import MAIN_METRIC
+from rankgauge.metric import MAIN_METRIC, Metric
 from rankgauge.operators.rankings import top_results
-from rankgauge.operators.scoring import measure_ranked
-from rankgauge.operators.skew import restrict_to
+from rankgauge.operators.scoring import as_topic_scores, measure_ranked
 from rankgauge.operators.summaries import with_place
-from rankgauge.schema import JUDGMENT, RANKING
+from rankgauge.schema import JUDGMENT, RANKING, TOPIC_SCORES
 from rankgauge.sources.keyed_table import KeyedTable
+from rankgauge.sources.score_sums import ScoreSums
 from rankgauge.streaming.runner import start_batches
 from rankgauge.workspace import materialize
 
+_BOARD = "run_id string, mean_ap double, place bigint"
+
 
 class LiveLeaderboard:
     """Keeps the stored table ``leaderboard``, published anew after every batch of judgments.
 
     The runs are ranked once. Only a relevant judgment can move average precision, and only on its
-    own topic, so each batch rescores just the topics that have one.
+    own topic, so each batch rescores just the topics that have one, and reads only their buckets.
     """
 
     def __init__(self, runs: DataFrame, folder: str, depth: int = MAIN_METRIC.depth):
         def table(name: str, layout: str, key: list[str]) -> KeyedTable:
-            return KeyedTable(runs.sparkSession, f"{folder}/{name}", layout, key)
+            return KeyedTable(runs.sparkSession, f"{folder}/{name}", layout, key, "topic_id")
 
         self.runs = runs
         self.folder = folder
-        self.depth = depth
+        self.metric = Metric("MAP", depth)
         self.ranked = table(
             "ranked", "run_id string, topic_id string, pos bigint, doc_id string", RANKING
         )
         self.relevant = table("relevant", "topic_id string, doc_id string", JUDGMENT)
-        self.scores = table("scores", "run_id string, topic_id string, ap double", RANKING)
-        self.leaderboard = table(
-            "leaderboard", "run_id string, mean_ap double, place bigint", ["run_id"]
-        )
+        self.scores = table("scores", TOPIC_SCORES, RANKING)
+        self.sums = ScoreSums(self.scores, f"{folder}/score_sums")
+        self.leaderboard = KeyedTable(runs.sparkSession, f"{folder}/leaderboard", _BOARD, ["run_id"])
 
     def start(self, qrels: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         self._start_from_zero()
@@ -49,22 +50,23 @@ class LiveLeaderboard:
 
     def _start_from_zero(self) -> None:
         if not self.ranked.exists():
-            self.ranked.replace(top_results(self.runs, self.depth))
+            self.ranked.replace(top_results(self.runs, self.metric.depth))
         if not self.scores.exists():
             rankings = self.ranked.read().where(F.col("pos") == 1)
-            self.scores.replace(rankings.withColumn("ap", F.lit(0.0)))
+            zero = {"metric": F.lit(self.metric.label), "value": F.lit(0.0)}
+            self.scores.replace(rankings.withColumns(zero))
         if not self.leaderboard.exists():
             self._publish()
 
     def _apply(self, arrived: DataFrame, batch_id: int) -> None:
         self.relevant.upsert(arrived.distinct(), batch_id=batch_id)
         topics = materialize(arrived.select("topic_id").distinct())
-        ranked = restrict_to(self.ranked.read(), topics)
-        relevant = restrict_to(self.relevant.read(), topics)
-        rescored = measure_ranked(ranked, relevant.withColumn("grade", F.lit(1)), [self.depth])
-        self.scores.upsert(rescored, batch_id=batch_id)
-        self._publish(batch_id)
+        grades = self.relevant.read_matching(topics).withColumn("grade", F.lit(1))
+        measures = measure_ranked(self.ranked.read_matching(topics), grades, [self.metric.depth])
+        self.scores.upsert(as_topic_scores(measures, [self.metric]), batch_id=batch_id)
+        self._publish(topics, batch_id)
 
-    def _publish(self, batch_id: int | None = None) -> None:
-        means = self.scores.read().groupBy("run_id").agg(F.avg("ap").alias("mean_ap"))
+    def _publish(self, topics: DataFrame | None = None, batch_id: int | None = None) -> None:
+        self.sums.refresh(topics)
+        means = self.sums.means().withColumnRenamed("mean_value", "mean_ap")
         self.leaderboard.replace(with_place(means, "mean_ap"), batch_id)

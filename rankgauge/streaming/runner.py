@@ -23,7 +23,7 @@ def resumable(stream: DataFrame, checkpoint: str, interval: str | None) -> DataS
 def start_batches(
     stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], interval: str | None
 ) -> StreamingQuery:
-    """Hand each batch of new rows, or of updated aggregates, to ``apply`` with its number.
+    """Hand each batch of new rows to ``apply`` with its number.
 
     After a stop Spark delivers the unfinished batch again, so ``apply`` has to pass the number on
     to every table that it writes.
@@ -34,7 +34,7 @@ def start_batches(
             apply(batch, batch_id)
 
     writer = resumable(stream, f"{folder}/checkpoint", interval)
-    return writer.outputMode("update").foreachBatch(apply_and_tidy).start()
+    return writer.foreachBatch(apply_and_tidy).start()
 
 
 def wait_for(streams: Sequence[StreamingQuery]) -> None:

@@ -9,11 +9,12 @@ from rankgauge.operators.judgments import document_grades
 from rankgauge.operators.rankings import score_order, valid_results
 from rankgauge.operators.scoring import measure_ranked
 from rankgauge.operators.skew import first_rows
-from rankgauge.schema import RANKING
+from rankgauge.schema import JUDGMENT, RANKING
 from rankgauge.sources.keyed_table import KeyedTable
 from rankgauge.streaming.runner import start_batches
 from rankgauge.workspace import materialize
 
+_GRADES = "topic_id string, doc_id string, grade int"
 _SCORES = (
     "run_id string, topic_id string, n_rows bigint, binary_precision double, ap double, "
     "ndcg double, best array<struct<doc_id: string, score: double>>"
@@ -24,16 +25,21 @@ class TopScoreTracker:
     """Keeps the stored table ``scores``, with precision, AP and nDCG at ``depth`` per ranking.
 
     Beside its scores, a ranking's row holds its ``best`` results. That is all it takes to place a
-    later result, so rows never grow with the ranking and no result is too late to count.
+    later result, so rows never grow with the ranking and no result is too late to count. Scores and
+    grades are stored by topic, and a batch reads only those of its own topics.
     """
 
     def __init__(self, qrels: DataFrame, folder: str, depth: int = 10):
         self.folder = folder
         self.depth = depth
-        self.grades = materialize(document_grades(qrels))
-        self.scores = KeyedTable(qrels.sparkSession, f"{folder}/scores", _SCORES, RANKING)
+        self.qrels = qrels
+        spark = qrels.sparkSession
+        self.grades = KeyedTable(spark, f"{folder}/grades", _GRADES, JUDGMENT, "topic_id")
+        self.scores = KeyedTable(spark, f"{folder}/scores", _SCORES, RANKING, "topic_id")
 
     def start(self, runs: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+        if not self.grades.exists():
+            self.grades.replace(document_grades(self.qrels).where(F.col("grade") != 0))
         results = valid_results(runs).select(*RANKING, "doc_id", "score")
         return [start_batches(results, self.folder, self._apply, interval)]
 
@@ -47,7 +53,8 @@ class TopScoreTracker:
         if self.scores.has_batch(batch_id):
             return
         arrivals = materialize(ranking_sizes(arrived))
-        stored = self.scores.read().join(arrivals, RANKING, "left_semi")
+        topics = arrivals.select("topic_id").distinct()
+        stored = self.scores.read_matching(topics).join(arrivals, RANKING, "left_semi")
         contenders = stored.select(*RANKING, F.inline("best")).unionByName(arrived)
         best = materialize(first_rows(contenders, RANKING, score_order(), self.depth))
         sizes = (
@@ -60,6 +67,6 @@ class TopScoreTracker:
             best.groupBy(*RANKING)
             .agg(F.collect_list(F.struct("doc_id", "score")).alias("best"))
             .join(sizes, RANKING)
-            .join(measure_ranked(best, self.grades, [self.depth]), RANKING)
+            .join(measure_ranked(best, self.grades.read_matching(topics), [self.depth]), RANKING)
         )
         self.scores.upsert(rescored, batch_id=batch_id)

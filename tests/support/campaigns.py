@@ -29,6 +29,12 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+# Assessments are stored as a judging tool might: with whole numbers for topics and text for grades.
+_LAYOUTS = SCHEMA_OF_TABLE | {
+    "assessments": "assessment_id bigint, assessor_id string, topic_id bigint, doc_id string, "
+    "relevance string"
+}
+
 # Clocks in much of North America skip from 02:00 to 03:00 on this night.
 _START = datetime(2024, 3, 9, 23, 30)
 
@@ -73,7 +79,7 @@ class Campaign:
 
 def write_table(path: Path, name: str, rows: list[tuple]) -> None:
     """Write rows as one Parquet file in the layout of the campaign table ``name``."""
-    columns = (column.split() for column in SCHEMA_OF_TABLE[name].split(", "))
+    columns = (column.split() for column in _LAYOUTS[name].split(", "))
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -150,10 +156,20 @@ def _odd_typed_tables(generator: random.Random) -> dict[str, list[tuple]]:
         for number in range(90)
     ]
     revisions += [("410", None, 1, False, _START, 100), *revisions[:10]]
+    grades = ["2", "2.0", " 1.5\t", "1e0", "0.00", "-1.7", "x", "", "1d", "3000000000", None]
+    assessors, topics = ["ann", "Ann", "b c", "\u00e9", None], [401, 402, 403, 999, None]
+
+    def timed(rows: list[tuple]) -> list[tuple]:
+        return [(*row, *with_gaps((moment(),))) for row in rows]
+
     return {
-        "runs": [(*row, *with_gaps((moment(),))) for row in results],
-        "qrels": qrels,
-        "run_resubmissions": resubmissions,
+        "runs": timed(results),
+        "qrels": timed(qrels),
+        "run_resubmissions": timed(resubmissions),
+        "assessments": [
+            *((n, *map(choice, (assessors, topics, _DOC_IDS, grades))) for n in range(600)),
+            *((600 + n, who, 998, "d1", "0") for n, who in enumerate(["idle", "ann"])),
+        ],
         "qrel_revisions": revisions,
     }
 

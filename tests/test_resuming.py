@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 from unittest import mock
 
@@ -16,6 +17,7 @@ from rankgauge.plans.campaign import run_campaign
 from rankgauge.plans.cleaning import CleaningRules
 from rankgauge.plans.maintenance import CampaignStore
 from rankgauge.sources.filesystem import SharedPath
+from rankgauge.sources.keyed_table import KeyedTable
 from rankgauge.sources.run_files import RunFolder
 from rankgauge.sources.tables import Tables
 from rankgauge.sources.versions import Versions
@@ -54,7 +56,7 @@ STREAMS = {
     "stream_run_completeness": (
         "run_lines",
         lambda t, at: CompletenessTracker(t.file_qrels, at),
-        "status",
+        "ranking_sizes",
     ),
     "stream_topic_scores": ("runs", lambda t, at: TopScoreTracker(t.qrels, at), "scores"),
     "stream_judgment_leaderboard": ("qrels", lambda t, at: LiveLeaderboard(t.runs, at), "scores"),
@@ -114,7 +116,7 @@ def test_corrections_may_arrive_in_any_order_and_more_than_once(spark, odd_campa
         store.apply_revisions(revisions.where((F.hour("revised_at").between(2, 4)) == late))
 
     for stored, statement in [
-        (store.runs.read(), STATEMENTS["merge_resubmitted_rankings"]),
+        (store.results(), STATEMENTS["merge_resubmitted_rankings"]),
         (store.qrels(), STATEMENTS["apply_qrel_revisions"]),
     ]:
         assert_same_rows(stored, odd_campaign.sql(statement).fetchall())
@@ -122,6 +124,55 @@ def test_corrections_may_arrive_in_any_order_and_more_than_once(spark, odd_campa
     assert store.set_aside.read().count() == unattributable.count() > 0
 
 
+def test_a_submission_may_straddle_batches(spark, sample_campaign, tmp_path):
+    tables, store = Tables(spark, sample_campaign.folder), CampaignStore(spark, str(tmp_path))
+    resubmissions, revisions = tables.read("run_resubmissions"), tables.read("qrel_revisions")
+    rows = resubmissions.toArrow()
+    size = len(rows) // 3 + 1
+    store.load(tables.runs, tables.qrels)
+    for part in (2, 1, 0):
+        store.update(spark.createDataFrame(rows.slice(part * size, size), resubmissions.schema), revisions)
+    store.merge_resubmissions(spark.createDataFrame(rows.slice(size, size), resubmissions.schema))
+    expected = sample_campaign.sql(STATEMENTS["merge_resubmitted_rankings"]).fetchall()
+    assert_same_rows(store.results(), expected)
+    assert_same_rows(store.means.read(), system_means(score_topics(store.results(), store.qrels())))
+
+
+def test_named_deliveries_tell_copies_of_a_row_from_replays(spark, tmp_path):
+    rows = [("401", "d", 1.0, 1.0, "a", 7, None), (None, "d", 1.0, 1.0, "a", 7, None)]
+    store = CampaignStore(spark, str(tmp_path))
+    for delivery in ("monday", "tuesday", "monday"):
+        store.merge_resubmissions(literal_table(spark, rows, schema.RESUBMISSIONS), delivery)
+    assert store.results().count() == store.set_aside.read().count() == 2
+
+
+# For each stream that keeps tables, a batch of one made-up row.
+ONE_ROW = {
+    "stream_run_completeness": ("input.full", 1, "401 Q0 d 1 1 full"),
+    "stream_topic_scores": ("402", "d1", 1.0, 9.0, "a", None),
+    "stream_judgment_leaderboard": ("402", "d1", 1, None),
+    "stream_hourly_run_health": ("402", "d1", 1.0, 9.0, "a", datetime(2024, 3, 9, 23, 45)),
+}
+
+
+@pytest.mark.parametrize("name", ONE_ROW)
+def test_a_small_batch_reads_one_bucket_of_each_table(spark, odd_campaign, tmp_path, name):
+    feed, make_job, _ = STREAMS[name]
+    job = make_job(Tables(spark, odd_campaign.folder), str(tmp_path / "job"))
+    write_table(tmp_path / f"{feed}.parquet/first.parquet", feed, odd_tables()[feed])
+    (stream,) = job.start(Tables(spark, str(tmp_path)).stream(feed), "100 milliseconds")
+    stream.processAllAvailable()
+    with mock.patch.object(KeyedTable, "_scan", autospec=True, side_effect=KeyedTable._scan) as scan:
+        write_table(tmp_path / "next.parquet", feed, [ONE_ROW[name]])
+        (tmp_path / f"{feed}.parquet/next.parquet").hardlink_to(tmp_path / "next.parquet")
+        while not scan.called:
+            stream.processAllAvailable()
+        stream.processAllAvailable()
+    stream.stop()
+    opened = {(p.split("/")[-3], p.split("/")[-1]) for call in scan.mock_calls for p in call.args[1]}
+    assert len(opened) == len(dict(opened)) >= 2
+
+
 def test_a_stopped_rescore_ends_equal_to_a_full_evaluation(spark, odd_campaign, tmp_path):
     tables, store = Tables(spark, odd_campaign.folder), CampaignStore(spark, str(tmp_path))
 
@@ -176,3 +227,18 @@ def test_a_campaign_resumes_at_its_first_unfinished_stage(spark, tmp_path):
     with stopping_before_commit_of("topic_scores"):
         run()
     assert attempts("clean_runs") == 2
+
+
+def test_changed_lines_under_the_same_names_are_not_resumed_from(spark, tmp_path):
+    for depth in (3, 4):
+        lines = enumerate(run_text("a", {401: depth}).splitlines())
+        write_table(tmp_path / "run_lines.parquet", "run_lines", [("input.a", *line) for line in lines])
+        with stopping_before_commit_of("topic_scores"):
+            run_campaign(
+                Tables(spark, str(tmp_path)).run_folder,
+                qrels_of(spark, {"401": {"doc-2": 1}}),
+                literal_table(spark, [], schema.REPLACEMENTS),
+                str(tmp_path / "out"),
+                CleaningRules(min_docs=3),
+            )
+    assert len(list(tmp_path.glob("out/clean_runs/v*"))) == 2

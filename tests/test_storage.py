@@ -15,7 +15,7 @@ from rankgauge.sources.keyed_table import KeyedTable
 from rankgauge.sources.matrices import read_score_matrices, write_score_matrices
 from rankgauge.sources.reports import publish_table, read_csv, write_csv
 from rankgauge.sources.versions import Versions, current_folder
-from rankgauge.workspace import literal_table, materialize, scratch_scope, shared_folder
+from rankgauge.workspace import literal_table, materialize, scratch_scope, shared_folder, tidy
 from tests.support.builders import csv_lines, scores_of, write_files
 from tests.support.compare import assert_same_rows
 
@@ -65,6 +65,42 @@ def test_a_keyed_table_follows_its_changes_through_compaction(spark, tmp_path):
     assert_same_rows(before, original)
 
 
+def test_only_the_bucket_that_changes_is_compacted(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key int, n int", ["key"], "key", changes_per_snapshot=2)
+    table.replace(literal_table(spark, [(key, 0) for key in range(40)], table.schema))
+    before = set(table.read().inputFiles())
+    for n in (1, 2):
+        table.upsert(literal_table(spark, [(7, n)], table.schema))
+    after = set(table.read().inputFiles())
+    assert len(before) == len(after) == len(before & after) + 1 > 2
+    seventh = table.read_matching(literal_table(spark, [(7,)], "key int"))
+    assert set(seventh.inputFiles()) == after - before
+    assert_same_rows(table.read(), [(key, 2 * (key == 7)) for key in range(40)])
+
+
+def test_the_last_of_many_versions_is_found_in_short_listings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rankgauge.sources.versions._MARKERS_PER_FOLDER", 2)
+    versions = Versions(spark, str(tmp_path))
+    for number in range(1, 24):
+        with versions.add():
+            pass
+        assert versions.current().number == number
+    assert len(versions.complete()) == 23 > len(list((tmp_path / "_complete").iterdir()))
+
+
+def test_a_job_leaves_only_the_tables_that_its_result_reads(spark):
+    @tidy
+    def job():
+        spent = materialize(spark.range(5))
+        total = materialize(spent.agg(F.sum("id").alias("total")))
+        return {"shares": materialize(spent).select(F.col("id") / total.scalar())}
+
+    scratch = Path(shared_folder(spark))
+    before = set(scratch.iterdir())
+    assert_same_rows(job()["shares"], [(n / 10,) for n in range(5)])
+    assert len(set(scratch.iterdir()) - before) == 2
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     kept = materialize(spark.range(3))
     with scratch_scope():
