@@ -13,6 +13,7 @@ from rankgauge.functions.text import FIRST_TOPIC
 from rankgauge.metric import DEPTHS, MAIN_METRIC, Metric
 from rankgauge.operators.completeness import MIN_DOCS
 from rankgauge.operators.significance import ALPHA
+from rankgauge.operators.validation import in_order
 from rankgauge.queries.catalog import all_queries
 from rankgauge.session import build_session
 from rankgauge.sources.reports import Published
@@ -51,6 +52,7 @@ _ARGUMENTS = {
     "store": {"help": "folder of the stored tables and of the job's progress"},
     "model": {"help": "output folder of 'learn'"},
     "runs_table": {"help": "Parquet table of results"},
+    "qrels_table": {"help": "Parquet table of judgments"},
     "job": {"choices": STREAMS},
     "what": {"choices": LEARNERS},
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
@@ -126,6 +128,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             result = command(spark, **options)
         except (ValidationError, FileNotFoundError) as error:
             logger.error("%s", error)
+            if isinstance(error, ValidationError) and error.total > len(error.offenders):
+                # A local session's shared folder goes when the command ends, so list them here.
+                for violation in in_order(spark.read.parquet(error.listing)).toLocalIterator():
+                    logger.error("%s: %s", violation.check_name, violation.subject)
             return 1
         if isinstance(result, Published):
             print(f"Published {result.folder}")

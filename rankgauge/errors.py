@@ -6,13 +6,23 @@ from collections.abc import Sequence
 class ValidationError(ValueError):
     """A check on the input failed.
 
-    ``check`` names the check and ``offenders`` holds the first ids that violate it, in order.
+    ``check`` names the check and ``offenders`` holds the first of the ``total`` ids that violate
+    it, in order. ``listing``, if given, is the path of a Parquet table with every violation.
     """
 
-    def __init__(self, check: str, message: str, offenders: Sequence[str] = ()):
+    def __init__(
+        self,
+        check: str,
+        message: str,
+        offenders: Sequence[str] = (),
+        total: int = 0,
+        listing: str | None = None,
+    ):
         super().__init__(message)
         self.check = check
         self.offenders = tuple(offenders)
+        self.total = total
+        self.listing = listing
 
 
 class ConvergenceError(RuntimeError):

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # The number at which a campaign's topics start unless another is given.
 FIRST_TOPIC = 401
 
+ASCII_SPACE = " \t\n\v\f\r"
+
 _NUMBER = r"\A[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:inf(?:inity)?+))\z"
 _WHOLE_NUMBER = r"\A(?:0|[1-9]\d*+)\z"
 _WILDCARDS_AS_LIKE = str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_", "\\": r"\\"})

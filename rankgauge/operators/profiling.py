@@ -7,6 +7,8 @@ from rankgauge.operators.rankings import is_missing, is_valid_result, nan_as_nul
 from rankgauge.operators.skew import number_rows
 from rankgauge.schema import RANKING, RESULT_COLUMNS
 
+_LISTING = [*RANKING, "doc_id"]
+
 
 def campaign_size(runs: DataFrame, qrels: DataFrame) -> DataFrame:
     """One row that counts results, valid results, systems, topics and judgments."""
@@ -42,13 +44,12 @@ def missing_values(runs: DataFrame) -> DataFrame:
 
 def repeated_documents(runs: DataFrame) -> DataFrame:
     """Every listing of a document within a ranking but its best, numbered in ``occurrence``."""
-    listing = [*RANKING, "doc_id"]
     best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("submitted_rank")]
-    identified = nan_as_null(runs.select(*RESULT_COLUMNS).dropna(subset=listing))
+    identified = nan_as_null(runs.select(*RESULT_COLUMNS).dropna(subset=_LISTING))
     return (
-        number_rows(identified, listing, best_first)
+        number_rows(identified, _LISTING, best_first)
         .where(F.col("pos") > 1)
-        .select(*listing, F.col("pos").alias("occurrence"), "score", "submitted_rank")
+        .select(*_LISTING, F.col("pos").alias("occurrence"), "score", "submitted_rank")
     )
 
 
@@ -69,15 +70,33 @@ def profile_rankings(runs: DataFrame) -> DataFrame:
     ``doc_count`` counts all rows, ``n_valid`` those without a missing field, ``n_repeats`` the
     second and later listings of documents, and the ``missing_`` columns each field's gaps.
     """
-    repeats = (
-        runs.dropna(subset=[*RANKING, "doc_id"])
-        .groupBy(*RANKING)
-        .agg((F.count("*") - F.count_distinct("doc_id")).alias("n_repeats"))
+    return _sum_listings(runs.groupBy(*_LISTING).agg(*_listing_counts()), RANKING)
+
+
+def profile_files_and_rankings(results: DataFrame) -> DataFrame:
+    """The same from one scan, with ``invalid_numbers``, and also per non-null ``file_name``."""
+    bad_number = F.isnull("submitted_rank") | F.isnull("score")
+    counts = results.groupingSets([["file_name"], _LISTING], "file_name", *_LISTING).agg(
+        *_listing_counts(), F.count_if(bad_number).alias("invalid_numbers")
     )
-    counts = runs.groupBy(*RANKING).agg(
+    return _sum_listings(counts, ["file_name", *RANKING], "invalid_numbers")
+
+
+def _listing_counts() -> list[Column]:
+    return [
         F.count("*").alias("doc_count"),
         F.count_if(is_valid_result()).alias("n_valid"),
         F.min(F.when(is_valid_result(), F.col("submitted_rank"))).alias("first_rank"),
         *_missing_counts("missing_"),
+    ]
+
+
+def _sum_listings(counts: DataFrame, key: list[str], *more: str) -> DataFrame:
+    is_identified = F.isnotnull("run_id") & F.isnotnull("topic_id") & F.isnotnull("doc_id")
+    return counts.groupBy(key).agg(
+        *[F.sum(name).alias(name) for name in ("doc_count", "n_valid")],
+        F.min("first_rank").alias("first_rank"),
+        *[F.sum(f"missing_{name}").alias(f"missing_{name}") for name in RESULT_COLUMNS],
+        F.sum(F.when(is_identified, F.col("doc_count") - 1).otherwise(0)).alias("n_repeats"),
+        *[F.sum(name).alias(name) for name in more],
     )
-    return counts.join(repeats, RANKING, "left").fillna({"n_repeats": 0})

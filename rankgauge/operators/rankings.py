@@ -5,6 +5,7 @@ each at a position of its own, because that is what the system returned.
 """
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -47,17 +48,19 @@ def canonical_order() -> list[Column]:
     return [F.asc_nulls_last("run_id"), F.asc("topic_id"), *score_order()]
 
 
-def rank_by_score(runs: DataFrame, tie_break: str = "doc_id") -> DataFrame:
+def rank_by_score(
+    runs: DataFrame, tie_break: str = "doc_id", hot: Sequence[int] | None = None
+) -> DataFrame:
     """Every valid result with its position by score, whatever rank the system submitted."""
     needed = dict.fromkeys([*RANKING, "doc_id", "score", tie_break])
     results = valid_results(runs).select(*needed)
-    return number_rows(results, RANKING, score_order(tie_break)).select(*RANKED_COLUMNS)
+    return number_rows(results, RANKING, score_order(tie_break), hot=hot).select(*RANKED_COLUMNS)
 
 
-def rank_as_submitted(runs: DataFrame) -> DataFrame:
+def rank_as_submitted(runs: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:
     """Every valid result in the system's own order, renumbered from 1 without gaps."""
     order = [F.asc("submitted_rank"), F.asc("doc_id"), F.desc("score")]
-    return number_rows(valid_results(runs).select(*RESULT_COLUMNS), RANKING, order).select(
+    return number_rows(valid_results(runs).select(*RESULT_COLUMNS), RANKING, order, hot=hot).select(
         *RANKING, "pos", "doc_id", "submitted_rank", "score"
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rankgauge.errors import ValidationError
 from rankgauge.operators.completeness import MIN_DOCS, noisy_runs, unexpected_topics
+from rankgauge.workspace import new_folder
 
 # What each failed check means and what its ``found`` counts, in the order of reporting.
 _CHECKS = {
@@ -23,6 +24,7 @@ _CHECKS = {
     "system_count": ("The number of systems is not the expected one", "systems"),
 }
 
+# So many offenders are named in the text of an error. Its listing has all of them.
 _OFFENDERS_NAMED = 50
 
 
@@ -76,18 +78,28 @@ def run_violations(
     return topic_violations(sizes, topics).union(by_systems)
 
 
+def in_order(violations: DataFrame) -> DataFrame:
+    """The violations by check, in the order of reporting, and then by subject."""
+    return violations.orderBy(F.array_position(F.lit(list(_CHECKS)), F.col("check_name")), "subject")
+
+
 def enforce(violations: DataFrame) -> None:
-    """Raise ``ValidationError`` for the first violated check, naming its offenders in order."""
-    priority = F.array_position(F.lit(list(_CHECKS)), F.col("check_name"))
-    leading = violations.orderBy(priority, "subject").take(_OFFENDERS_NAMED + 1)
-    if not leading:
+    """Raise ``ValidationError`` for the first violated check, after storing all the violations.
+
+    They go, in order, to a new table in the shared folder, whose path the error gives.
+    """
+    if violations.isEmpty():
         return
+    spark = violations.sparkSession
+    listing = new_folder(spark, "violations")
+    in_order(violations).write.parquet(listing)
+    stored = spark.read.parquet(listing)
+    leading = in_order(stored).take(_OFFENDERS_NAMED)
     check = leading[0].check_name
     cause, unit = _CHECKS[check]
-    offenders = [row for row in leading if row.check_name == check]
-    named = offenders[:_OFFENDERS_NAMED]
-    listing = ", ".join(
-        f"{row.subject} ({row.found} {unit})" if unit else row.subject for row in named
-    )
-    rest = " and more" if len(offenders) > len(named) else ""
-    raise ValidationError(check, f"{cause}: {listing}{rest}", [row.subject for row in named])
+    named = [row for row in leading if row.check_name == check]
+    total = stored.where(F.col("check_name") == check).count()
+    names = ", ".join(f"{row.subject} ({row.found} {unit})" if unit else row.subject for row in named)
+    rest = f" and more; all {total} are in {listing}" if total > len(named) else ""
+    offenders = [row.subject for row in named]
+    raise ValidationError(check, f"{cause}: {names}{rest}", offenders, total, listing)

@@ -29,8 +29,9 @@ from rankgauge.plans.comparison import add_correlations, add_significance
 from rankgauge.plans.evaluation import add_score_matrices
 from rankgauge.sources.reports import Published, Report, publish
 from rankgauge.sources.run_files import RunFolder
+from rankgauge.sources.text_files import describe_sources
 from rankgauge.sources.versions import Versions
-from rankgauge.workspace import materialize
+from rankgauge.workspace import materialize, tidy
 
 logger = logging.getLogger(__name__)
 
@@ -61,6 +62,7 @@ class _Stages:
         return Published(path, self.spark.read.parquet(f"{path}/{name}.parquet"))
 
 
+@tidy
 def run_campaign(
     folder: RunFolder,
     qrels: DataFrame,
@@ -70,7 +72,8 @@ def run_campaign(
     alpha: float = ALPHA,
 ) -> Published:
     """Go from raw run files to a leaderboard. A failed check stops the job before any scoring."""
-    inputs = [folder.files, qrels.select("topic_id", "doc_id", "relevance"), replacements]
+    judgments = qrels.select("topic_id", "doc_id", "relevance")
+    inputs = [folder.files, describe_sources(folder.lines), judgments, replacements]
     stages = _Stages(qrels.sparkSession, output, _digest(_checksum(inputs), rules))
 
     def clean(report: Report) -> DataFrame:
@@ -98,7 +101,7 @@ def run_campaign(
 def _checksum(tables: list[DataFrame]) -> Decimal | None:
     """A number that depends on the tables' rows but not on their order.
 
-    Run files enter through their listing, so a changed file is noticed without being read.
+    The lines enter through the files that hold them, so a change is noticed without reading them.
     """
     hashes = reduce(DataFrame.union, (t.select(F.xxhash64("*").alias("hash")) for t in tables))
     return hashes.agg(F.sum(F.col("hash").cast("decimal(38)"))).first()[0]

@@ -7,22 +7,22 @@ from pyspark.sql import functions as F
 
 from rankgauge.metric import DEPTHS, FAMILIES, MAIN_METRIC, metrics_at
 from rankgauge.operators.fusion import as_run, reciprocal_rank_scores
-from rankgauge.operators.judgments import count_grades, document_grades, rank_all_results
-from rankgauge.operators.rankings import RANKED_COLUMNS, rank_as_submitted, top_results
+from rankgauge.operators.judgments import document_grades, grade_distribution
+from rankgauge.operators.rankings import rank_as_submitted, rank_by_score, top_results
 from rankgauge.operators.scoring import (
-    as_topic_scores,
-    measure_graded,
+    measure_ranked,
     measures_by_depth,
+    score_topics,
     score_whole_rankings,
 )
 from rankgauge.operators.summaries import family_summaries, matrix_cells, with_place
 from rankgauge.plans.cleaning import add_ranked_export
-from rankgauge.plans.intake import add_diagnostics, load_results
+from rankgauge.plans.intake import Intake
 from rankgauge.schema import RANKING
 from rankgauge.sources.matrices import write_score_matrices
 from rankgauge.sources.reports import Published, Report, publish, publish_table
 from rankgauge.sources.run_files import RunFolder
-from rankgauge.workspace import materialize
+from rankgauge.workspace import materialize, tidy
 
 
 def add_score_matrices(report: Report, scores: DataFrame) -> None:
@@ -30,6 +30,7 @@ def add_score_matrices(report: Report, scores: DataFrame) -> None:
     report.add("matrices", lambda path: write_score_matrices(scores, path))
 
 
+@tidy
 def save_matrices(scores: DataFrame, output: str) -> Published:
     """Publish stored scores as topic-by-system matrices; the table holds their filled cells."""
     with publish(scores.sparkSession, output) as report:
@@ -37,6 +38,7 @@ def save_matrices(scores: DataFrame, output: str) -> Published:
     return Published(report.folder, matrix_cells(scores))
 
 
+@tidy
 def evaluate_files(
     folder: RunFolder, qrels: DataFrame, output: str, depths: Sequence[int] = DEPTHS
 ) -> Published:
@@ -44,15 +46,13 @@ def evaluate_files(
 
     Publishes the re-ranked runs, a matrix per family and depth, and a summary per family.
     """
-    results = load_results(folder)
+    loaded = Intake.load(folder)
     with publish(qrels.sparkSession, output) as report:
-        add_diagnostics(report, folder, results)
-        graded = materialize(rank_all_results(results, qrels))
-        add_ranked_export(report, graded.select(RANKED_COLUMNS))
-        report.csv("diagnostics/grades", count_grades(graded), ["relevance"])
+        loaded.add_diagnostics(report)
+        add_ranked_export(report, rank_by_score(loaded.results, hot=loaded.hot_rankings()))
+        report.csv("diagnostics/grades", grade_distribution(loaded.results, qrels), ["relevance"])
 
-        measures = measure_graded(graded, document_grades(qrels), depths)
-        scores = materialize(as_topic_scores(measures, metrics_at(depths)))
+        scores = materialize(score_topics(loaded.results, qrels, metrics_at(depths)))
         add_score_matrices(report, scores)
         summaries = materialize(family_summaries(scores, depths))
         for family in FAMILIES:
@@ -61,17 +61,18 @@ def evaluate_files(
     return Published(report.folder, summaries)
 
 
+@tidy
 def precision_scoreboard(
     folder: RunFolder, qrels: DataFrame, output: str, depths: Sequence[int] = DEPTHS
 ) -> Published:
     """Rank systems by their mean precision at the hits they retrieved, beside graded precision."""
-    results = load_results(folder)
+    loaded = Intake.load(folder)
     precisions = [metric.column for metric in metrics_at(depths, ["P"])]
     with publish(qrels.sparkSession, output) as report:
-        add_diagnostics(report, folder, results)
-        add_ranked_export(report, rank_as_submitted(results))
+        loaded.add_diagnostics(report)
+        add_ranked_export(report, rank_as_submitted(loaded.results, loaded.hot_rankings()))
 
-        per_topic = materialize(score_whole_rankings(results, qrels, sorted(set(depths))))
+        per_topic = materialize(score_whole_rankings(loaded.results, qrels, sorted(set(depths))))
         report.csv("precision_by_topic", per_topic.select(*RANKING, *precisions), RANKING)
         report.csv("ap_by_topic", per_topic.select(*RANKING, "n_hits", "ap"), RANKING)
 
@@ -85,6 +86,7 @@ def precision_scoreboard(
     return Published(report.folder, scoreboard)
 
 
+@tidy
 def fuse_runs(
     runs: DataFrame,
     qrels: DataFrame,
@@ -93,11 +95,12 @@ def fuse_runs(
     depth: int = MAIN_METRIC.depth,
 ) -> Published:
     """Publish all systems fused into one run, and compare it with the best one on each topic."""
-    candidates = materialize(reciprocal_rank_scores(top_results(runs, depth)))
+    ranked = materialize(top_results(runs, depth).drop("score"))
+    candidates = materialize(reciprocal_rank_scores(ranked))
     saved = publish_table(as_run(candidates, run_id, depth), output, "runs")
 
     fused = measures_by_depth(saved.table, qrels, [depth])
-    of_runs = measures_by_depth(runs, qrels, [depth])
+    of_runs = measure_ranked(ranked, document_grades(qrels), [depth])
     best = of_runs.groupBy("topic_id").agg(F.max("ap").alias("best_run_ap"))
     comparison = (
         candidates.groupBy("topic_id")

@@ -1,14 +1,16 @@
 """The first step of every job on run files: parse them once, and say what is wrong with them."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankgauge.errors import ValidationError
-from rankgauge.operators.audit import rows_per_file
+from rankgauge.operators.audit import rows_per_file, with_skipped_files
 from rankgauge.operators.completeness import FULL_DEPTH
-from rankgauge.operators.profiling import profile_rankings
+from rankgauge.operators.profiling import profile_files_and_rankings
+from rankgauge.operators.skew import heavy_keys
 from rankgauge.schema import RANKING, RESULT_COLUMNS
 from rankgauge.sources.reports import Report, write_csv
 from rankgauge.sources.run_files import RunFolder
@@ -16,51 +18,77 @@ from rankgauge.workspace import literal_table, materialize
 
 logger = logging.getLogger(__name__)
 
-# The most files or runs that are named in the log. Reports list all of them.
-NAMES_LOGGED = 50
-
 
 def load_results(folder: RunFolder) -> DataFrame:
-    """Parse a folder's files into a stored table, warning of skipped files and invalid numbers.
+    """Parse a folder's files into a stored table, warning of each skipped or faulty file.
 
     Raises ``ValidationError`` if there is no file, or none of them gives a row.
     """
     results = materialize(folder.results())
-    troubled_first = (
-        rows_per_file(results, folder.files)
-        .rollup("file_name")
+    _check_files(rows_per_file(results, folder.files))
+    return results
+
+
+@dataclass(frozen=True)
+class Intake:
+    """A folder's stored ``results``, with the state of its ``files`` and ``rankings``."""
+
+    results: DataFrame
+    files: DataFrame
+    rankings: DataFrame
+
+    @classmethod
+    def load(cls, folder: RunFolder) -> "Intake":
+        """As ``load_results``, with one aggregation of the rows that serves all diagnostics."""
+        results = materialize(folder.results())
+        profile = materialize(profile_files_and_rankings(results))
+        is_file = F.isnotnull("file_name")
+        counts = profile.where(is_file).select(
+            "file_name", F.col("doc_count").alias("rows_loaded"), "invalid_numbers"
+        )
+        files = with_skipped_files(counts, folder.files)
+        _check_files(files)
+        return cls(results, files, profile.where(~is_file).drop("file_name", "invalid_numbers"))
+
+    def hot_rankings(self) -> list[int]:
+        return heavy_keys(self.rankings, F.col("doc_count"), RANKING)[0]
+
+    def add_diagnostics(self, report: Report, full_depth: int = FULL_DEPTH) -> None:
+        """Add the state of the files and rankings to a report, and log the totals.
+
+        Missing values, repeated documents and short rankings are warned of, but never stop a job.
+        """
+        report.csv("diagnostics/files", self.files, ["file_name"])
+        report.add("diagnostics", lambda path: _diagnose_rankings(self.rankings, path, full_depth))
+
+
+def _check_files(files: DataFrame) -> None:
+    """The troubled files are streamed to the log, so that however many there are, all are named."""
+    total_first = (
+        files.rollup("file_name")
         .agg(F.sum("rows_loaded").alias("loaded"), F.sum("invalid_numbers").alias("invalid"))
         .where(F.isnull("file_name") | (F.col("loaded") == 0) | (F.col("invalid") > 0))
         .orderBy(F.asc_nulls_first("file_name"))
-        .take(NAMES_LOGGED + 1)
+        .toLocalIterator()
     )
-    if not troubled_first:
+    total = next(total_first, None)
+    if total is None:
         raise ValidationError("no_files", "No run file matches")
-    total, *troubled = troubled_first
     if total.loaded == 0:
         raise ValidationError("no_results", "None of the run files holds a result")
-    for file in troubled:
+    n_troubled = 0
+    for file in total_first:
+        n_troubled += 1
         if file.loaded == 0:
             logger.warning("Skipped %s, which holds no result", file.file_name)
         else:
             logger.warning("%s has %d rows with invalid numbers", file.file_name, file.invalid)
-    return results
-
-
-def add_diagnostics(
-    report: Report, folder: RunFolder, results: DataFrame, full_depth: int = FULL_DEPTH
-) -> None:
-    """Add the state of the loaded files and rankings to a report, and log the totals.
-
-    Missing values, repeated documents and short rankings are warned of, but never stop a job.
-    """
-    report.csv("diagnostics/files", rows_per_file(results, folder.files), ["file_name"])
-    report.add("diagnostics", lambda path: _diagnose_rankings(results, path, full_depth))
+    if n_troubled:
+        logger.info("In all, %d files were skipped or have invalid numbers", n_troubled)
 
 
-def _diagnose_rankings(results: DataFrame, folder: str, full_depth: int) -> None:
-    is_short = F.col("n_valid").between(1, full_depth - 1)
-    rankings = materialize(profile_rankings(results).withColumn("is_short", is_short))
+def _diagnose_rankings(rankings: DataFrame, folder: str, full_depth: int) -> None:
+    rankings = rankings.withColumn("is_short", F.col("n_valid").between(1, full_depth - 1))
     missing = [f"missing_{name}" for name in RESULT_COLUMNS]
     totals = (
         rankings.agg(
@@ -83,6 +111,6 @@ def _diagnose_rankings(results: DataFrame, folder: str, full_depth: int) -> None
     for problem, count in problems.items():
         if count:
             logger.warning("%d %s; see %s/rankings.csv", count, problem, folder)
-    summary = literal_table(results.sparkSession, totals.asDict().items(), "what string, n long")
+    summary = literal_table(rankings.sparkSession, totals.asDict().items(), "what string, n long")
     write_csv(summary.coalesce(1), f"{folder}/totals.csv", ["what"])
     write_csv(rankings, f"{folder}/rankings.csv", RANKING)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rankgauge.functions.text import fields_of, matches, to_number
 from rankgauge.operators.skew import restrict_to
 from rankgauge.schema import RESULT_COLUMNS
-from rankgauge.sources.text_files import list_files, read_lines
+from rankgauge.sources.text_files import list_files, read_intact_files, read_lines
 
 RUN_FIELDS = 6
 SUBMITTED = "input.*"
@@ -59,9 +59,15 @@ class RunFolder:
         numbered: bool = False,
         skip_corrupt: bool = False,
     ) -> RunFolder:
-        """A folder of text files, or a single one. The options are those of ``read_lines``."""
-        files = list_files(spark, path)
-        lines = read_lines(spark, path, only=only, numbered=numbered, skip_corrupt=skip_corrupt)
+        """A folder of text files, or a single one. The options are those of ``read_lines``.
+
+        With ``skip_corrupt`` it is opened for an audit, as ``read_intact_files`` describes.
+        """
+        files = list_files(spark, path, hidden=skip_corrupt)
+        if skip_corrupt:
+            lines = read_intact_files(spark, path, only)
+        else:
+            lines = read_lines(spark, path, only=only, numbered=numbered)
         return cls(files if only is None else files.where(only), lines)
 
     def matching(self, pattern: str = SUBMITTED) -> RunFolder:

@@ -1,20 +1,29 @@
 """Campaign data that is already in Parquet."""
 
-import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    FractionalType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from rankgauge import schema
-from rankgauge.sources.filesystem import SharedPath
+from rankgauge.functions.text import ASCII_SPACE, to_grade
+from rankgauge.sources.filesystem import SharedPath, as_pattern
 from rankgauge.sources.qrels_file import parse_qrels
 from rankgauge.sources.run_files import RunFolder
 
 SCHEMA_OF_TABLE = {
     "runs": schema.RUNS,
-    "qrels": schema.QRELS,
+    "qrels": schema.DATED_QRELS,
+    "assessments": schema.ASSESSMENTS,
     "run_resubmissions": schema.RESUBMISSIONS,
     "qrel_revisions": schema.REVISIONS,
     "run_files": schema.RUN_FILES,
@@ -27,22 +36,58 @@ SCHEMA_OF_TABLE = {
 def conform(table: DataFrame, layout: str) -> DataFrame:
     """Bring any table with the right column names into one of the layouts in ``schema``.
 
-    Numeric ids become strings, and a value that does not fit its type becomes null.
+    Numeric ids become strings, so 401 and 401.0 are both ``401``. A grade in text or with a
+    fraction is cut toward zero, and is 0 if it is unreadable or beyond 32 bits. Any other value that
+    does not fit its type becomes null, and nulls stay null.
     """
     fields = StructType.fromDDL(layout)
-    return table.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
+    given = table.select(fields.names).schema
+    return table.select(*[_converted(f, g.dataType).alias(f.name) for f, g in zip(fields, given)])
+
+
+def _converted(field: StructField, given: DataType) -> Column:
+    value = F.col(field.name)
+    if given == field.dataType:
+        return value
+    if field.name == "relevance":
+        text = F.btrim(value, F.lit(ASCII_SPACE))
+        grade = to_grade(text) if isinstance(given, StringType) else value.try_cast("int")
+        return F.when(value.isNotNull(), F.coalesce(grade, F.lit(0)))
+    if isinstance(given, FractionalType) and isinstance(field.dataType, StringType):
+        whole = value.try_cast("long")
+        return F.when(whole == value, whole.cast("string")).otherwise(value.cast("string"))
+    return value.try_cast(field.dataType)
+
+
+def _stored_layout(spark: SparkSession, path: str, layout: str) -> StructType:
+    """The layout's columns in the types that the files have. Times are read as they are stored."""
+    fields = StructType.fromDDL(layout)
+    try:
+        stored = {f.name.lower(): f.dataType for f in spark.read.parquet(path).schema}
+    except AnalysisException:
+        # There are no files yet, or a column that is not needed has a type that Spark lacks.
+        return fields
+    stored |= {f.name: f.dataType for f in fields if isinstance(f.dataType, TimestampNTZType)}
+    return StructType([StructField(f.name, stored.get(f.name, f.dataType)) for f in fields])
+
+
+def read_table(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    """A Parquet table, conformed to a layout. Columns that it lacks are null."""
+    SharedPath(spark, path).require()
+    return conform(spark.read.schema(_stored_layout(spark, path, layout)).parquet(path), layout)
 
 
 def read_feed(
     spark: SparkSession, path: str, layout: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, or of a single Parquet file."""
-    reader = spark.readStream.schema(layout)
+    SharedPath(spark, path).require()
+    reader = spark.readStream.schema(_stored_layout(spark, path, layout))
     if max_bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     # A stream takes a folder or a pattern, so the path is given as a pattern of itself.
-    parent, slash, name = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path.rstrip("/")).rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    parent, slash, name = as_pattern(path.rstrip("/")).rpartition("/")
+    return conform(reader.parquet(f"{parent}{slash}{{{name}}}"), layout)
 
 
 @dataclass(frozen=True)
@@ -53,12 +98,10 @@ class Tables:
     folder: str
 
     def _path(self, name: str) -> str:
-        path = f"{self.folder}/{name}.parquet"
-        SharedPath(self.spark, path).require()
-        return path
+        return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMA_OF_TABLE[name]).parquet(self._path(name))
+        return read_table(self.spark, self._path(name), SCHEMA_OF_TABLE[name])
 
     def stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         return read_feed(self.spark, self._path(name), SCHEMA_OF_TABLE[name], max_bytes_per_batch)
@@ -69,7 +112,7 @@ class Tables:
 
     @property
     def qrels(self) -> DataFrame:
-        return self.read("qrels")
+        return self.read("qrels").drop("judged_at")
 
     @property
     def run_folder(self) -> RunFolder:

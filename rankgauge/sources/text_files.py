@@ -1,14 +1,24 @@
 """Read text files as a table of lines that remember where they came from."""
 
+import logging
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankgauge.functions.kernels import stream_lines
 from rankgauge.operators.skew import broadcast_if_small
-from rankgauge.sources.filesystem import SharedPath
+from rankgauge.schema import RUN_LINES
+from rankgauge.sources.filesystem import SharedPath, as_pattern
 from rankgauge.workspace import literal_table, materialize
 
+logger = logging.getLogger(__name__)
+
+# The names that Spark's readers pass over, and the archives that PyArrow can check as it reads.
+_HIDDEN = r"^[_.]|\._COPYING_$"
+_COMPRESSED = r"\.(gz|bz2|zst)$"
+
 
 def _file_name() -> Column:
     """The name of the file that a row was read from, which Spark gives percent-encoded."""
@@ -17,34 +27,50 @@ def _file_name() -> Column:
     return F.when(name.contains("%"), decoded).otherwise(name).alias("file_name")
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``modified_at`` of a folder's files; no time is known of empty ones."""
+def _hidden_files(spark: SparkSession, path: str) -> list[str]:
+    folder = SharedPath(spark, path)
+    names = [name for name in folder.names() if re.search(_HIDDEN, name)]
+    entries = [folder if folder.is_file() else SharedPath(spark, f"{path}/{n}") for n in names]
+    return [entry.uri() for entry in entries if entry.is_file()]
+
+
+def _names_and_uris(spark: SparkSession, path: str, hidden: bool) -> DataFrame:
     SharedPath(spark, path).require()
-    names = [(unquote(uri.rpartition("/")[2]),) for uri in spark.read.text(path).inputFiles()]
+    uris = spark.read.text(path).inputFiles() + (_hidden_files(spark, path) if hidden else [])
+    rows = {unquote(uri.rpartition("/")[2]): uri for uri in uris}
+    return literal_table(spark, rows.items(), "file_name string, uri string")
+
+
+def describe_sources(table: DataFrame) -> DataFrame:
+    """Rows that change whenever the table does: its files' paths, sizes and times, or its own."""
+    paths = [as_pattern(unquote(uri)) for uri in table.inputFiles()]
+    return table.sparkSession.read.format("binaryFile").load(paths).drop("content") if paths else table
+
+
+def list_files(spark: SparkSession, path: str, hidden: bool = False) -> DataFrame:
+    """The ``file_name`` and ``modified_at`` of a folder's files, if wanted also of ``hidden`` ones.
+
+    No time is known of empty and hidden files.
+    """
+    names = _names_and_uris(spark, path, hidden).select("file_name")
     times = (
         spark.read.format("binaryFile")
         .load(path)
         .select(_file_name(), F.col("modificationTime").alias("modified_at"))
     )
-    return literal_table(spark, names, "file_name string").join(times, "file_name", "left")
+    return names.join(times, "file_name", "left")
 
 
 def read_lines(
-    spark: SparkSession,
-    path: str,
-    *,
-    only: Column | None = None,
-    numbered: bool = False,
-    skip_corrupt: bool = False,
+    spark: SparkSession, path: str, *, only: Column | None = None, numbered: bool = False
 ) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of a plain or compressed file, or a folder.
 
     ``only`` is a condition on ``file_name``. ``line_no`` is null unless ``numbered``, which costs a
-    copy of the lines. With ``skip_corrupt``, a file that cannot be decompressed ends early instead
-    of failing the job.
+    copy of the lines. A file that cannot be decompressed fails the job.
     """
     SharedPath(spark, path).require()
-    text = spark.read.option("ignoreCorruptFiles", skip_corrupt).text(path, lineSep="\n")
+    text = spark.read.text(path, lineSep="\n")
     lines = text.select(
         _file_name(),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -56,6 +82,23 @@ def read_lines(
     return lines.select("file_name", F.col("line_no").cast("long"), "line_text")
 
 
+def read_intact_files(spark: SparkSession, path: str, only: Column | None = None) -> DataFrame:
+    """The numbered lines of every file that can be read to its end, hidden ones included.
+
+    Any other file is logged and gives no lines at all, so that its start cannot pass for the whole.
+    """
+    only = F.lit(True) if only is None else only
+    is_streamed = F.col("file_name").rlike(f"{_HIDDEN}|{_COMPRESSED}")
+    files = _names_and_uris(spark, path, hidden=True).where(only & is_streamed)
+    spread = files.repartition(spark.sparkContext.defaultParallelism)
+    streamed = materialize(spread.mapInArrow(stream_lines, RUN_LINES))
+    damaged = materialize(streamed.where(F.isnull("line_no")).select("file_name"))
+    for file in damaged.toLocalIterator():
+        logger.warning("%s cannot be read to its end", file.file_name)
+    intact = streamed.join(broadcast_if_small(damaged), "file_name", "left_anti")
+    return read_lines(spark, path, only=only & ~is_streamed, numbered=True).union(intact)
+
+
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Number lines within each split of a file, then add the lines of its earlier splits."""
     split = ["file_name", "split_start"]

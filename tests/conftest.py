@@ -17,6 +17,12 @@ from tests.support.compare import rows_of
 MADE_UP = "made-up"
 
 
+def _sample_folder(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"], name)
+
+
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
         "--campaign",
@@ -56,14 +62,14 @@ def odd_campaign(tmp_path_factory: pytest.TempPathFactory) -> Campaign:
 
 @pytest.fixture(scope="session")
 def sample_campaign() -> Campaign:
-    return Campaign(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Campaign(_sample_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def campaign(request: pytest.FixtureRequest) -> Campaign:
     if request.param == MADE_UP:
         return request.getfixturevalue("odd_campaign")
-    return Campaign(Path(os.environ["TEST_DATA_DIR"], request.param))
+    return Campaign(_sample_folder(request.param))
 
 
 @pytest.fixture(scope="module")
