@@ -15,8 +15,8 @@ from rankgauge.operators.audit import TopicRange
 from rankgauge.operators.completeness import ranking_sizes
 from rankgauge.operators.judgments import judged_topics
 from rankgauge.operators.scoring import score_topics
-from rankgauge.operators.validation import enforce, run_violations
-from rankgauge.plans import cleaning, comparison, evaluation, learning
+from rankgauge.operators.validation import enforce, in_order, run_violations
+from rankgauge.plans import cleaning, comparison, evaluation, exporting, learning
 from rankgauge.plans.campaign import run_campaign
 from rankgauge.plans.intake import load_results
 from rankgauge.plans.maintenance import CampaignStore
@@ -24,7 +24,7 @@ from rankgauge.queries.catalog import all_queries
 from rankgauge.sources.qrels_file import read_qrels
 from rankgauge.sources.reports import Published, publish_table
 from rankgauge.sources.run_files import RunFolder, is_named_like
-from rankgauge.sources.tables import Tables, conform
+from rankgauge.sources.tables import Tables, read_table
 from rankgauge.streaming.completeness import CompletenessTracker
 from rankgauge.streaming.feed_health import FeedHealthMonitor
 from rankgauge.streaming.ingest import RunLineIngest
@@ -92,14 +92,16 @@ def validate(
     min_docs: int,
     expected_systems: int | None,
     strict: bool,
-) -> DataFrame:
+    save: str | None,
+) -> Published | DataFrame:
     """List unknown topics, incomplete runs and a wrong number of systems."""
     sizes = materialize(ranking_sizes(_submitted(spark, runs, pattern).results()))
     topics = judged_topics(read_qrels(spark, qrels))
-    violations = run_violations(sizes, topics, min_docs, expected_systems)
+    violations = in_order(run_violations(sizes, topics, min_docs, expected_systems))
+    result = publish_table(violations, save, "violations") if save else violations
     if strict:
         enforce(violations)
-    return violations
+    return result
 
 
 def clean(
@@ -122,6 +124,17 @@ def rerank(spark: SparkSession, runs: str, output: str, pattern: str) -> Publish
     return cleaning.rerank_and_export(_submitted(spark, runs, pattern), output)
 
 
+def export(spark: SparkSession, runs_table: str, qrels_table: str, output: str) -> Published:
+    """Write tables as run files and judgments, setting aside rows that text cannot hold."""
+    runs = read_table(spark, runs_table, schema.RESULTS)
+    return exporting.export_campaign(runs, read_table(spark, qrels_table, schema.QRELS), output)
+
+
+def consensus(spark: SparkSession, tables: str, output: str) -> Published:
+    """Merge assessors' votes into one set of judgments, and rate the assessors."""
+    return learning.merge_assessments(Tables(spark, tables).read("assessments"), output)
+
+
 def evaluate(
     spark: SparkSession, runs: str, qrels: str, output: str, pattern: str, depths: Sequence[int]
 ) -> Published:
@@ -226,13 +239,13 @@ def learn(spark: SparkSession, what: str, tables: str, output: str) -> Published
 
 def fuse_with_model(spark: SparkSession, model: str, runs_table: str, output: str) -> Published:
     """Rank the documents of new topics with a saved fusion model."""
-    runs = conform(spark.read.parquet(runs_table), schema.RESULTS)
+    runs = read_table(spark, runs_table, schema.RESULTS)
     return publish_table(learning.apply_fusion(runs, model), output, "fused")
 
 
 def rate_topics(spark: SparkSession, model: str, runs_table: str, output: str) -> Published:
     """Predict how well systems do on unjudged topics with a saved difficulty model."""
-    runs = conform(spark.read.parquet(runs_table), schema.RESULTS)
+    runs = read_table(spark, runs_table, schema.RESULTS)
     return publish_table(learning.apply_difficulty(runs, model), output, "difficulty")
 
 
@@ -248,6 +261,8 @@ ALL_COMMANDS = (
     validate,
     clean,
     rerank,
+    export,
+    consensus,
     evaluate,
     scoreboard,
     correlate,

@@ -4,6 +4,9 @@ They are evaluated once per test, never per result row. Text arguments are colum
 a null gives a null. Formula numbers are from Abramowitz and Stegun's handbook.
 """
 
+import math
+from itertools import count
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,6 +66,31 @@ def _student_as_normal(t: str, freedom: str) -> str:
     return _let("y", f"{a} * log1p({t} * {t} / {freedom})", deviate)
 
 
+def f_upper_tail(f: float, numerator_freedom: int, denominator_freedom: int) -> float:
+    """P(F >= f) by 26.6.2, as a plain number, since there is only one such test per metric."""
+    spread = numerator_freedom * f
+    x, rest = (part / (denominator_freedom + spread) for part in (denominator_freedom, spread))
+    a, b = denominator_freedom / 2, numerator_freedom / 2
+    if x < (a + 1) / (a + b + 2):
+        return _incomplete_beta(x, a, b)
+    return 1 - _incomplete_beta(rest, b, a)
+
+
+def _incomplete_beta(x: float, a: float, b: float) -> float:
+    """The continued fraction 26.5.8, evaluated from the front by Lentz's method."""
+    if x == 0:
+        return 0.0
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    fraction, above, below = 1.0, 1.0, 0.0
+    for step in count(1):
+        m = step // 2
+        term = x * (-(a + m) * (a + b + m) if step % 2 else m * (b - m)) / (a + step - 1) / (a + step)
+        above, below = 1 + term / above, 1 / (1 + term * below)
+        fraction *= above * below
+        if step % 2 and abs(above * below - 1) < 1e-14:
+            return math.exp(a * math.log(x) + b * math.log1p(-x) - log_beta) / a / fraction
+
+
 def upper_tail(statistic: Column, two_sided: Column) -> Column:
     """P(X >= statistic) of a distribution that is symmetric about 0, from its two-sided p-value."""
     return F.when(statistic > 0, two_sided / 2).otherwise(1 - two_sided / 2)

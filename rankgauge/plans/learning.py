@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from rankgauge.metric import DEPTHS, MAIN_METRIC
 from rankgauge.models.calibration import fit_curves, probabilities_at
+from rankgauge.models.consensus import merge_votes
 from rankgauge.models.difficulty import DifficultyModel
 from rankgauge.models.expected_scores import expected_average_precision
 from rankgauge.models.relevance import RelevanceModel, document_signals
+from rankgauge.operators.assessors import newest_grades
+from rankgauge.operators.completeness import ranking_sizes
 from rankgauge.operators.judgments import document_grades, is_hit, relevant_counts, with_grades
 from rankgauge.operators.pooling import POOL_DEPTH
-from rankgauge.operators.rankings import top_results
+from rankgauge.operators.rankings import top_results, valid_results
 from rankgauge.operators.scoring import measure_ranked
 from rankgauge.operators.skew import number_rows
 from rankgauge.operators.summaries import with_place
 from rankgauge.schema import JUDGMENT, RANKING
 from rankgauge.sources.reports import Published, publish, publish_table
 from rankgauge.sources.versions import current_folder
-from rankgauge.workspace import materialize
+from rankgauge.workspace import materialize, tidy
 
 
 def is_training_topic() -> Column:
@@ -31,6 +34,7 @@ def _as_label() -> Column:
     return is_hit().cast("double").alias("label")
 
 
+@tidy
 def calibrate_runs(
     runs: DataFrame, qrels: DataFrame, output: str, positions: Sequence[int] = DEPTHS
 ) -> Published:
@@ -39,6 +43,7 @@ def calibrate_runs(
     return Published(saved.folder, probabilities_at(saved.table, positions))
 
 
+@tidy
 def learn_fusion(
     runs: DataFrame, qrels: DataFrame, output: str, pool_depth: int = POOL_DEPTH
 ) -> Published:
@@ -93,25 +98,29 @@ def _fusion_against_runs(fused: DataFrame, ranked: DataFrame, grades: DataFrame)
     return with_place(means, "mean_ap")
 
 
-def learn_difficulty(
-    runs: DataFrame, qrels: DataFrame, output: str, pool_depth: int = POOL_DEPTH
-) -> Published:
+def _scored_results(runs: DataFrame) -> DataFrame:
+    """Every result that average precision covers, with the ``length`` of its whole ranking."""
+    lengths = ranking_sizes(valid_results(runs)).withColumnRenamed("doc_count", "length")
+    return top_results(runs, MAIN_METRIC.depth).join(lengths, RANKING)
+
+
+@tidy
+def learn_difficulty(runs: DataFrame, qrels: DataFrame, output: str) -> Published:
     """Learn to predict a topic's mean average precision, and predict it for held-out topics.
 
     Publishes the model, and its held-out error beside that of always guessing the training mean.
     """
-    ranked = materialize(top_results(runs, MAIN_METRIC.depth))
+    ranked = materialize(_scored_results(runs))
     labels = materialize(
         measure_ranked(ranked, document_grades(qrels), [MAIN_METRIC.depth])
         .where(F.col("n_relevant") > 0)
         .groupBy("topic_id")
         .agg(F.avg("ap").alias("label"))
     )
-    pooled = ranked.where(F.col("pos") <= pool_depth)
     training = labels.where(is_training_topic())
-    model = DifficultyModel.fit(pooled, training)
+    model = DifficultyModel.fit(ranked, training)
     predictions = materialize(
-        model.predict(pooled.where(~is_training_topic()))
+        model.predict(ranked.where(~is_training_topic()))
         .join(labels, "topic_id")
         .select("topic_id", F.col("label").alias("actual_ap"), "predicted_ap")
     )
@@ -130,13 +139,14 @@ def learn_difficulty(
     return Published(report.folder, predictions)
 
 
-def apply_difficulty(runs: DataFrame, learned: str, pool_depth: int = POOL_DEPTH) -> DataFrame:
+def apply_difficulty(runs: DataFrame, learned: str) -> DataFrame:
     """Rate any topics, judged or not, with the model that ``learn_difficulty`` published."""
     spark = runs.sparkSession
     model = DifficultyModel.load(spark, f"{current_folder(spark, learned)}/model")
-    return model.predict(top_results(runs, pool_depth))
+    return model.predict(materialize(_scored_results(runs)))
 
 
+@tidy
 def rescore_with_predictions(
     runs: DataFrame, qrels: DataFrame, output: str, depth: int = MAIN_METRIC.depth
 ) -> Published:
@@ -177,3 +187,14 @@ def rescore_with_predictions(
     )
     as_predicted = with_place(means, "predicted_mean_ap", name="predicted_place")
     return Published(report.folder, with_place(as_predicted, "mean_ap"))
+
+
+@tidy
+def merge_assessments(assessments: DataFrame, output: str) -> Published:
+    """Publish the assessors' consensus as a table of judgments, with each one's reliability."""
+    spark = assessments.sparkSession
+    judgments, assessors = merge_votes(newest_grades(assessments))
+    with publish(spark, output) as report:
+        path = report.parquet("qrels", judgments)
+        report.csv("assessors", assessors, ["assessor_id"])
+    return Published(report.folder, spark.read.schema(judgments.schema).parquet(path))

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rankgauge.operators import pooling, ranking_analysis
+from rankgauge.operators.assessors import compare_assessors
+from rankgauge.operators.history import daily_standings
+from rankgauge.operators.judgments import with_retrieved
 from rankgauge.operators.topic_groups import group_related_topics
 from rankgauge.operators.topic_selection import choose_topics
 from rankgauge.plans.evaluation import fuse_runs
+from rankgauge.plans.learning import merge_assessments
 from rankgauge.queries.inputs import runs_and_qrels, stored_scores
 from rankgauge.sources.tables import Tables
 from rankgauge.workspace import new_folder
@@ -59,3 +63,27 @@ def related_topic_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def representative_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten topics on which the systems score almost their full MAP, for quick repeated checks."""
     return choose_topics(stored_scores(spark, sf_dir), count=10)
+
+
+def normalize_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The assessments in the standard types, and whether any run retrieved each one's document."""
+    tables = Tables(spark, sf_dir)
+    return with_retrieved(tables.read("assessments").fillna({"relevance": 0}), tables.runs)
+
+
+def assessor_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often each two assessors agree, and how far the leaderboards by their grades differ."""
+    tables = Tables(spark, sf_dir)
+    return compare_assessors(tables.read("assessments"), tables.runs)
+
+
+def consensus_judgments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One judgment per document from the assessors' votes, weighted by their reliability."""
+    assessments = Tables(spark, sf_dir).read("assessments")
+    return merge_assessments(assessments, new_folder(spark, "consensus")).table
+
+
+def leaderboard_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The standings on every past day, by the judgments and revisions made until then."""
+    tables = Tables(spark, sf_dir)
+    return daily_standings(tables.runs, tables.read("qrels"), tables.read("qrel_revisions"))

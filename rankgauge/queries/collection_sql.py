@@ -1,6 +1,6 @@
 """DuckDB statements of the queries that examine the topics and the judgments."""
 
-from rankgauge.queries.inputs_sql import SCORED_TABLES, SCORING
+from rankgauge.queries.inputs_sql import ASSESSED, SCORED_TABLES, SCORING
 
 JUDGED_COVERAGE_AND_RECALL = f"""{SCORED_TABLES},
 per_ranking AS (
@@ -110,3 +110,76 @@ reached AS (
     SELECT topic_id, there FROM reached JOIN links USING (here))
 SELECT topic_id, min(here) AS group_id, count(*) OVER (PARTITION BY min(here)) AS group_size
 FROM reached GROUP BY topic_id"""
+
+NORMALIZE_KEYS = f"""WITH {ASSESSED}
+SELECT *, EXISTS (FROM runs r WHERE r.topic_id = a.topic_id AND r.doc_id = a.doc_id) AS retrieved
+FROM assessed a"""
+
+ASSESSOR_AGREEMENT = f"""{SCORED_TABLES}, {ASSESSED},
+shared AS (
+    SELECT a.assessor_id AS assessor_a, b.assessor_id AS assessor_b, topic_id, doc_id,
+        a.vote = b.vote AS same, (a.vote > 0)::INTEGER AS x, (b.vote > 0)::INTEGER AS y
+    FROM votes a JOIN votes b USING (topic_id, doc_id) WHERE a.assessor_id < b.assessor_id),
+topics AS (SELECT assessor_a, assessor_b, topic_id, sum(x) AS rx, sum(y) AS ry FROM shared GROUP BY ALL),
+precisions AS (
+    SELECT assessor_a, assessor_b, run_id, topic_id,
+        if(x = 1, sum(x) OVER so_far / pos / rx, 0) AS px,
+        if(y = 1, sum(y) OVER so_far / pos / ry, 0) AS py
+    FROM topics JOIN ranked USING (topic_id)
+        LEFT JOIN shared USING (assessor_a, assessor_b, topic_id, doc_id)
+    WHERE pos <= 1000
+    WINDOW so_far AS (PARTITION BY assessor_a, assessor_b, run_id, topic_id ORDER BY pos)),
+boards AS (
+    SELECT assessor_a, assessor_b, run_id, round(sum(px) / count(DISTINCT topic_id), 12) AS x,
+        round(sum(py) / count(DISTINCT topic_id), 12) AS y
+    FROM precisions GROUP BY ALL),
+compared AS (
+    SELECT assessor_a, assessor_b, count(DISTINCT a.run_id) AS n_runs,
+        max(abs(a.x - a.y)) AS max_map_shift,
+        sum(sign(a.x - b.x) * sign(a.y - b.y))
+            / nullif(sqrt(count(*) FILTER (a.x <> b.x) * count(*) FILTER (a.y <> b.y)), 0) AS tau
+    FROM boards a JOIN boards b USING (assessor_a, assessor_b) GROUP BY ALL),
+agreement AS (
+    SELECT assessor_a, assessor_b, count(*) AS n_shared, avg(same::INTEGER) AS same_grade,
+        avg((x = y)::INTEGER) AS same_relevance,
+        avg(x) * avg(y) + (1 - avg(x)) * (1 - avg(y)) AS chance
+    FROM shared GROUP BY ALL)
+SELECT assessor_a, assessor_b, n_shared, same_grade, same_relevance,
+    round((same_relevance - chance) / nullif(1 - chance, 0), 12) AS kappa,
+    coalesce(n_runs, 0) AS n_runs, max_map_shift, tau AS kendall_tau
+FROM agreement LEFT JOIN compared USING (assessor_a, assessor_b)"""
+
+LEADERBOARD_HISTORY = f"""{SCORED_TABLES},
+events AS (
+    FROM (
+        SELECT topic_id, doc_id, judged_at AS made, NULL AS revision_id, relevance > 0 AS says_yes
+        FROM qrels
+        UNION ALL
+        SELECT topic_id, doc_id, revised_at, revision_id, relevance > 0 AND NOT withdrawn
+        FROM qrel_revisions)
+    WHERE topic_id IS NOT NULL AND doc_id IS NOT NULL),
+days AS (SELECT DISTINCT made::DATE AS as_of_date FROM events WHERE made IS NOT NULL),
+deciding AS (
+    FROM days JOIN events ON made IS NULL OR made::DATE <= as_of_date
+    QUALIFY row_number() OVER (
+        PARTITION BY as_of_date, topic_id, doc_id
+        ORDER BY if(revision_id IS NULL, NULL, made) DESC, revision_id DESC, says_yes DESC) = 1),
+relevant AS (
+    SELECT as_of_date, topic_id, doc_id, count(*) OVER (PARTITION BY as_of_date, topic_id) AS n
+    FROM deciding WHERE says_yes),
+precisions AS (
+    SELECT as_of_date, run_id,
+        row_number() OVER (PARTITION BY as_of_date, run_id, topic_id ORDER BY pos) / pos / n AS part
+    FROM relevant JOIN ranked USING (topic_id, doc_id) WHERE pos <= 1000),
+scored AS (
+    SELECT as_of_date, run_id, count(*) AS n_topics, count(n) AS scored_topics
+    FROM (FROM days, aps) LEFT JOIN (SELECT DISTINCT as_of_date, topic_id, n FROM relevant)
+        USING (as_of_date, topic_id)
+    GROUP BY ALL),
+boards AS (
+    SELECT as_of_date, run_id, scored_topics, coalesce(total, 0) / n_topics AS mean_ap
+    FROM scored LEFT JOIN (SELECT as_of_date, run_id, sum(part) AS total FROM precisions GROUP BY ALL)
+        USING (as_of_date, run_id))
+SELECT *,
+    row_number() OVER (PARTITION BY as_of_date ORDER BY round(mean_ap, 12) DESC, run_id) AS place
+FROM boards"""

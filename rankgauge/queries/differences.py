@@ -7,6 +7,7 @@ from rankgauge.functions.rounding import rounded
 from rankgauge.metric import ALL_METRICS, metrics_at
 from rankgauge.models.strengths import rate_systems
 from rankgauge.models.tiers import assign_tiers
+from rankgauge.models.variance import analyse_variance
 from rankgauge.operators import resampling, significance
 from rankgauge.operators.signed_rank import signed_rank_tests
 from rankgauge.operators.significance import compare_systems
@@ -38,13 +39,13 @@ def system_pair_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def paired_t_test(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The two-sided paired t-test of each two systems."""
-    compared = compare_systems(stored_scores(spark, sf_dir), [significance.t_tests])
+    compared = compare_systems(stored_scores(spark, sf_dir), significance.t_tests)
     return rounded(compared.select(*PAIR, "n_topics", "t_stat", "t_p"), "t_stat", "t_p")
 
 
 def wilcoxon_test(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The two-sided signed-rank test of each two systems, which is exact for few topics."""
-    compared = compare_systems(stored_scores(spark, sf_dir), [signed_rank_tests])
+    compared = compare_systems(stored_scores(spark, sf_dir), signed_rank_tests)
     return rounded(compared.select(*PAIR, "n_topics", "n_nonzero", "w_stat", "w_p"), "w_p")
 
 
@@ -89,7 +90,7 @@ def bonferroni_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stepwise_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each pair's t-test with Holm's and the false discovery rate correction, which lose less."""
-    compared = compare_systems(stored_scores(spark, sf_dir), [significance.t_tests])
+    compared = compare_systems(stored_scores(spark, sf_dir), significance.t_tests)
     p_values = ["t_p", "holm_p", "fdr_p"]
     corrected = significance.with_stepwise_corrections(compared)
     return rounded(corrected.select(*PAIR, *p_values), *p_values)
@@ -103,7 +104,7 @@ def one_sided_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def topics_needed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many topics the t-test needs to find each pair's difference four times out of five."""
-    compared = compare_systems(stored_scores(spark, sf_dir), [significance.t_tests])
+    compared = compare_systems(stored_scores(spark, sf_dir), significance.t_tests)
     sized = significance.with_topics_needed(compared)
     return sized.select(*PAIR, "n_topics", "effect_size", "topics_needed")
 
@@ -140,3 +141,9 @@ def significance_tiers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def system_strengths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A rating from head-to-head wins, which is fair to systems that answered different topics."""
     return rate_systems(stored_scores(spark, sf_dir))
+
+
+def score_variance_analysis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each metric's variation by topics, by systems and the rest, with an F-test of the systems."""
+    analysis = analyse_variance(stored_scores(spark, sf_dir, ALL_METRICS))
+    return rounded(analysis, "topic_share", "run_share", "residual_share", "f_stat", "p_value")

@@ -57,3 +57,16 @@ SELECT *, row_number() OVER (ORDER BY round(mean_ap, 12) DESC, run_id) AS place
 METRIC_CORRELATION_REPORT = f"""WITH {FROM_FILES}, {SCORING}, {CORRELATING}
 SELECT metric_a, metric_b, spearman, kendall_tau, {two_decimals("spearman - kendall_tau")} AS delta
 FROM correlations"""
+
+_FIT_ID = r"'[^ \t\n\v\f\r]+'"
+
+EXPORT_CAMPAIGN_FILES = f"""
+SELECT 'run' AS kind, run_id, topic_id, doc_id,
+    row_number() OVER (PARTITION BY run_id, topic_id ORDER BY score DESC, doc_id) AS pos,
+    score, NULL::INTEGER AS relevance
+FROM runs
+WHERE regexp_full_match(run_id, {_FIT_ID}) AND regexp_full_match(topic_id, {_FIT_ID})
+    AND regexp_full_match(doc_id, {_FIT_ID}) AND NOT isnan(submitted_rank) AND NOT isnan(score)
+UNION ALL
+SELECT 'qrel', NULL, topic_id, doc_id, NULL, NULL, coalesce(relevance, 0)
+FROM qrels WHERE regexp_full_match(topic_id, {_FIT_ID}) AND regexp_full_match(doc_id, {_FIT_ID})"""

@@ -10,6 +10,18 @@ _FIELDS = r"regexp_extract_all(line_text, '[^ \t\n\v\f\r]+')"
 # ``results`` and ``judgments`` from the typed tables.
 FROM_TABLES = "results AS (FROM runs), judgments AS (FROM qrels)"
 
+# The assessments in the standard types, ``assessed``, and each assessor's newest ``votes``.
+ASSESSED = f"""
+assessed AS (
+    SELECT assessment_id, assessor_id, topic_id::VARCHAR AS topic_id, doc_id,
+        coalesce(if(regexp_full_match(text, '{_NUMBER}'),
+            try_cast(trunc(try_cast(text AS DOUBLE)) AS INTEGER), NULL), 0) AS relevance
+    FROM (SELECT *, trim(relevance::VARCHAR, ' \t\n\v\f\r') AS text FROM assessments)),
+votes AS (
+    SELECT assessor_id, topic_id, doc_id, arg_max(relevance, assessment_id) AS vote
+    FROM assessed WHERE assessor_id IS NOT NULL AND topic_id IS NOT NULL AND doc_id IS NOT NULL
+    GROUP BY ALL)"""
+
 PARSED_FILES = f"""
 split_lines AS (
     SELECT file_name, line_no, len(f) AS n_fields, f[1] AS topic_id, f[3] AS doc_id,

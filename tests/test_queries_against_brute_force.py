@@ -11,7 +11,7 @@ from rankgauge.metric import ALL_METRICS, DEPTHS
 from rankgauge.queries import differences, effectiveness
 from rankgauge.queries.catalog import all_queries
 from rankgauge.queries.file_jobs_sql import REPAIRED_FILES
-from rankgauge.queries.inputs_sql import FROM_FILES, SCORED_TABLES
+from rankgauge.queries.inputs_sql import ASSESSED, FROM_FILES, SCORED_TABLES
 from tests.support import brute_force
 from tests.support.brute_force import PairTests, correlation, means, pair_tests, six, under
 from tests.support.compare import assert_same_rows, rows_of
@@ -261,6 +261,45 @@ def relevance_calibration(campaign):
             yield run, pos, len(rows), 1 / (1 + math.exp(-weights @ [1, math.log(pos)]))
 
 
+@expected_of_query
+def consensus_judgments(campaign):
+    votes = {}
+    for who, *document, vote in campaign.sql(f"WITH {ASSESSED} FROM votes").fetchall():
+        votes.setdefault(tuple(document), {})[who] = vote > 0
+    chances = {document: np.mean(list(own.values())) for document, own in votes.items()}
+    for _ in range(20):
+        prior, tables = np.mean(list(chances.values())), {}
+        for document, own in votes.items():
+            for who, says_yes in own.items():
+                truth = [1 - chances[document], chances[document]]
+                tables.setdefault(who, np.ones((2, 2)))[int(says_yes)] += truth
+        rates = {who: table / table.sum(axis=0) for who, table in tables.items()}
+        for document, own in votes.items():
+            no, yes = np.prod([rates[who][int(vote)] for who, vote in own.items()], axis=0)
+            chances[document] = prior * yes / (prior * yes + (1 - prior) * no)
+    return [(*d, len(votes[d]), p, int(round(p, 9) > 0.5)) for d, p in chances.items()]
+
+
+@expected_of_query
+def score_variance_analysis(campaign):
+    for metric, by_run in campaign.scores.items():
+        runs, topics, values = zip(*((r, *cell) for r, own in by_run.items() for cell in own.items()))
+        of_runs, of_topics = (np.equal.outer(ids, list(set(ids))) * 1.0 for ids in (runs, topics))
+        designs = np.ones((len(values), 1)), of_topics, np.hstack([of_topics, of_runs])
+        fits = [np.linalg.lstsq(design, values, rcond=1e-9) for design in designs]
+        total, within, rest = (np.sum((x @ fit[0] - values) ** 2) for x, fit in zip(designs, fits))
+        df_runs, df_rest = fits[2][2] - fits[1][2], len(values) - fits[2][2]
+        f_stat = (within - rest) / df_runs / (rest / df_rest)
+
+        def area(end):
+            angles = (np.arange(200_000) + 0.5) / 200_000 * end
+            return end * np.sum(np.sin(angles) ** (df_rest - 1) * np.cos(angles) ** (df_runs - 1))
+
+        p_value = area(np.arcsin(np.sqrt(rest / within))) / area(np.pi / 2)
+        shares = np.round([1 - within / total, (within - rest) / total, rest / total], 6)
+        yield metric, len(values), *shares, df_runs, df_rest, *np.round([f_stat, p_value], 6)
+
+
 @pytest.mark.parametrize("name", EXPECTED_ROWS)
 def test_query_matches_brute_force(campaign, answers, name):
     _, rows = answers[name].result()
@@ -326,3 +365,9 @@ def test_sketched_overlaps_are_near_the_true_ones(spark, campaign):
     ]
     estimates = all_queries()["approx_run_overlap"](spark, campaign.folder)
     assert_same_rows(estimates, exact, tolerance=0.02)
+
+
+def test_stepwise_corrections_carry_across_slices(spark, odd_campaign, monkeypatch):
+    monkeypatch.setattr("rankgauge.operators.significance._STEPS_PER_SLICE", 7)
+    corrected = all_queries()["stepwise_significance"](spark, odd_campaign.folder)
+    assert_same_rows(corrected, EXPECTED_ROWS["stepwise_significance"](odd_campaign))
