@@ -11,7 +11,6 @@ a match. Case, punctuation and spacing play no part.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +54,9 @@ class LeakRules:
 
 
 @tidy
-def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+def find_leaks(
+    documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
+) -> DataFrame:
     """One row per ``document`` key and ``item_id`` that it leaks, for their best alignment.
 
     It has the alignment's ``score``, its ``similarity`` as a share of a verbatim copy's score, and
@@ -76,13 +77,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
         .groupBy("document")
         .agg(F.collect_list(F.struct("item", "words", "passages")).alias("items"))
     )
-    suspects = texts.join(broadcast_if_small(candidates.select("document")), "document", "left_semi")
+    suspected = broadcast_if_small(candidates.select("document"))
+    suspects = texts.join(suspected, "document", "left_semi")
     aligned = materialize(suspects.join(to_align, "document").mapInArrow(_align_all, _ALIGNED))
     verbatim = items.select("item", "item_id", (MATCH * F.size("words")).alias("verbatim"))
     similarity = F.col("score") / F.col("verbatim")
+    is_long = F.col("score") >= MATCH * rules.enough_words
     return (
         join_stored(aligned.distinct(), verbatim, ["item"], "inner")
-        .where((similarity >= rules.min_similarity) | (F.col("score") >= MATCH * rules.enough_words))
+        .where((similarity >= rules.min_similarity) | is_long)
         .select("document", "item_id", "score", similarity.alias("similarity"), "start", "end")
     )
 
@@ -116,7 +119,7 @@ def drop_contaminated(
 
 
 def _read_items(benchmark: DataFrame, n: int) -> DataFrame:
-    """Each different ``item`` of at least n words, with the hashes of its ``words`` and ``grams``."""
+    """Each different ``item`` of at least n words, with its hashed ``words`` and ``grams``."""
 
     def split(texts: Texts) -> tuple:
         words = texts.words()
@@ -131,7 +134,7 @@ def _read_items(benchmark: DataFrame, n: int) -> DataFrame:
 
 
 def _choose_seeds(items: DataFrame, texts: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each seed's ``gram``, ``item`` and ``place`` there, with the item's ``length``, ``n_seeds``."""
+    """Each seed's ``gram``, ``item`` and ``place``, and the item's ``length`` and ``n_seeds``."""
     words = items.select("item", "grams", F.posexplode("words").alias("place", "word"))
     counts, corpus_words = _count_words(texts, words.select("word"))
     in_item = Window.partitionBy("item")
@@ -196,8 +199,8 @@ def _join_on_seeds(texts: DataFrame, seeds: DataFrame, rules: LeakRules) -> Data
     return (
         join_stored(hits, seeds, ["gram"], "inner")
         .groupBy("document", "item", "n_seeds")
-        .agg(F.size(F.collect_set("place")).alias("found"), F.collect_set(passage).alias("passages"))
-        .where(F.col("found") >= F.least("n_seeds", F.lit(rules.min_seeds)))
+        .agg(F.collect_set("place").alias("found"), F.collect_set(passage).alias("passages"))
+        .where(F.size("found") >= F.least("n_seeds", F.lit(rules.min_seeds)))
         .select("document", "item", "passages")
     )
 
@@ -207,7 +210,8 @@ def _bit_filter(hashes: DataFrame) -> Broadcast:
     (value,) = map(F.col, hashes.columns)
     size = min(1 << (hashes.count() * _FILTER_BITS_PER_HASH // 64).bit_length(), _MAX_FILTER_WORDS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
-    filled = hashes.groupBy(F.shiftright(value, 6).bitwiseAND(size - 1)).agg(F.bit_or(bit)).toArrow()
+    word = F.shiftright(value, 6).bitwiseAND(size - 1)
+    filled = hashes.groupBy(word).agg(F.bit_or(bit)).toArrow()
     bitmap = np.zeros(size, np.int64)
     bitmap[filled.column(0).to_numpy()] = filled.column(1).to_numpy()
     return hashes.sparkSession.sparkContext.broadcast(bitmap)

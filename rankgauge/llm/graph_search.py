@@ -3,7 +3,7 @@
 Each query keeps a *pool* of the best nodes it has seen. In a step, it takes the best ones that it
 has not expanded yet, a join with the graph gives their neighbours, and those are scored where their
 vectors are. A query is done when all its answers and nine tenths of its pool are expanded. Neither
-the graph nor the vectors are ever gathered in one place, and a query's cost depends on its pool, not
+graph nor vectors are ever gathered in one place, and a query's cost depends on its pool, not
 on the size of the index.
 """
 
@@ -43,7 +43,7 @@ def search_graph(
     A step expands ``width`` nodes of a pool. A larger pool costs more and misses less.
 
     The row whose id is the query's is no answer, but the search starts from it. With fewer than k
-    other rows, all are returned. Ties go to the smaller id. A query without an id or a usable vector
+    other rows, all are returned. Ties go to the smaller id. A query without an id or usable vector
     has no answers, and a repeated one is answered once. Missing components count as zeros.
     """
     pool_size = max(pool_size, k + 1)
@@ -72,7 +72,7 @@ def search_graph(
 
 
 def _begin(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
-    """Each ``query`` with an empty pool, and its ``own`` node and that node's neighbours, if any."""
+    """Each ``query`` with an empty pool, and its ``own`` node and its neighbours, if any."""
     query_id, vector = F.col("query_id").cast("long"), F.col("embedding")
     asked = (
         queries.where(query_id.isNotNull() & is_usable(vector))

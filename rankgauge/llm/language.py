@@ -70,7 +70,8 @@ class LanguageModel:
 def document_evidence(documents: DataFrame, key: Column | None = None) -> DataFrame:
     """Evidence for ``identify_languages``: ``lang`` is the declaration, ``source`` the address."""
     key = document_key() if key is None else key
-    return documents.select(key, "text", "lang", "source").toDF("key", "text", "declared", "address")
+    evidence = documents.select(key, "text", "lang", "source")
+    return evidence.toDF("key", "text", "declared", "address")
 
 
 def page_evidence(pages: DataFrame, key: Column) -> DataFrame:
@@ -135,7 +136,8 @@ def identify_languages(
     """
     names = [UNDETERMINED, *model.languages]
     tag = _primary_tag(F.col("declared"))
-    declared = F.when(tag.isNotNull(), F.greatest(F.array_position(F.lit(names), tag), F.lit(1)) - 1)
+    number = F.greatest(F.array_position(F.lit(names), tag) - 1, F.lit(0))
+    declared = F.when(tag.isNotNull(), number)
     host = F.regexp_extract(F.lower(F.coalesce("address", F.lit(""))), _HOST, 1)
     texts = evidence.select("key", declared.alias("declared"), host.alias("host"), "text")
     scored = materialize(
@@ -159,7 +161,8 @@ def identify_languages(
             _likeliest(F.col("vote"), names).alias("text_language"),
         )
         .withColumn(
-            "accepted", (F.col("language") != UNDETERMINED) & (F.col("confidence") >= min_confidence)
+            "accepted",
+            (F.col("language") != UNDETERMINED) & (F.col("confidence") >= min_confidence)
         )
     )
 

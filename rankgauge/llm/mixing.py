@@ -64,7 +64,7 @@ def mix_sources(
     """The documents of the mixture, once for each ``epoch`` (from 0) in which they are taken.
 
     The mixture has ``total_tokens``, by default as many as the corpus, or as many as
-    ``max_epochs`` passes can supply. ``tokens`` gives a document's length and defaults to its words.
+    ``max_epochs`` passes can supply. ``tokens`` gives a document's length, by default its words.
     It is returned as ``n_tokens``. ``tokens_used`` is less only for the document in which a leaf's
     budget ends, so that it adds up to the budget; that document's text stays whole.
 

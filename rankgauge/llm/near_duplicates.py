@@ -69,7 +69,7 @@ def group_near_duplicates(
             )
         )
         firsts = materialize(labelled.groupBy("component").agg(F.min("document").alias("first")))
-        first_of_set = join_stored(labelled, firsts, ["component"], "inner").select("digest", "first")
+        first_of_set = join_stored(labelled, firsts, ["component"], "inner").drop("document")
         slim = sketched.drop("registers")
         placed = join_stored(slim, materialize(first_of_set), ["digest"], "left")
     first = F.coalesce("first", "document")
@@ -124,9 +124,8 @@ def _band(items: DataFrame, threshold: float) -> DataFrame:
     width = band_width(threshold)
     starts = range(1, 2 * (hyperminhash.BUCKETS - width + 1), 2 * width)
     band = F.xxhash64("start", F.substring("registers", F.col("start"), F.lit(2 * width)))
-    banded = items.select("item", "registers", F.explode(F.lit(list(starts))).alias("start")).select(
-        "item", band.alias("bucket")
-    )
+    start = F.explode(F.lit(list(starts))).alias("start")
+    banded = items.select("item", "registers", start).select("item", band.alias("bucket"))
     shared = materialize(banded.groupBy("bucket").count().where(F.col("count") > 1))
     members = materialize(
         join_stored(banded, shared, ["bucket"], "inner")
@@ -143,7 +142,8 @@ def _full_sets(texts: DataFrame, items: DataFrame, stars: DataFrame, n: int) ->
     """The sketch and all ``shingles`` of each item that is in a star."""
     wanted = materialize(items.join(stars, "item", "left_semi").select("document", "item"))
     suspects = texts.join(broadcast_if_small(wanted), "document").select("item", "text")
-    sets = scan_texts(suspects, partial(_sketch, n, with_sets=True), f"{_SET}, shingles array<long>")
+    kernel = partial(_sketch, n, with_sets=True)
+    sets = scan_texts(suspects, kernel, f"{_SET}, shingles array<long>")
     weight = 8 * F.col("size") + F.length("registers")
     return sets.drop("digest").dropDuplicates(["item"]).withColumn("weight", weight)
 

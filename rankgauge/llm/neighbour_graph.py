@@ -91,9 +91,8 @@ def build_graph(
         F.sequence(F.lit(1), F.lit(degree)),
         lambda turn: F.pmod(F.xxhash64(F.lit(seed), "node", turn), F.lit(max(n_nodes, 1))),
     )
-    graph = materialize(
-        numbered.select("node", drawn.alias("neighbours"), F.lit([-np.inf] * degree).alias("scores"))
-    )
+    unscored = F.lit([-np.inf] * degree).alias("scores")
+    graph = materialize(numbered.select("node", drawn.alias("neighbours"), unscored))
     with spent_shuffles_dropped(embeddings.sparkSession):
         for number in range(max_passes):
             improved = _descend(graph, vectors, degree, _block_size(dimension), seed + number)

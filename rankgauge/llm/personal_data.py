@@ -125,7 +125,7 @@ def _is_secret(value: str) -> bool:
     return any(map(str.isdigit, value)) and any(map(str.isalpha, value))
 
 
-_SCHEMES = ["amqp", "ftp", "http", "https", "mongodb", "mysql", "postgresql", "redis", "sftp", "ssh"]
+_SCHEMES = "amqp ftp http https mongodb mysql postgresql redis sftp ssh".split()
 _SECRET_CUES = ["access_key", "api_key", "apikey", "passwd", "password", "secret", "token"]
 
 # Each kind, in the order in which spans are reported, with its anchors and its parser.

@@ -110,13 +110,14 @@ def preference_pairs(marks: DataFrame, rivals: int = 4, seed: int = 0) -> DataFr
         .select("doc_id", turn)
         .select("doc_id", (F.col("turn") % sizes.get(smaller, 1)).alias("number"))
     )
-    few = numbered.where(F.col("quality") == smaller).select(F.col("doc_id").alias("rival"), "number")
+    few = numbered.where(F.col("quality") == smaller).selectExpr("doc_id AS rival", "number")
     pairs = join_stored(many, few, ["number"], "inner")
-    return pairs.select(["doc_id", "rival"] if larger else ["rival", "doc_id"]).toDF("winner", "loser")
+    better_first = ["doc_id", "rival"] if larger else ["rival", "doc_id"]
+    return pairs.select(better_first).toDF("winner", "loser")
 
 
 def fit_strengths(described: DataFrame, pairs: DataFrame, max_pairs: int = 50_000) -> np.ndarray:
-    """The weight of each feature, from at most ``max_pairs`` pairs of ``winner`` and ``loser`` ids."""
+    """Each feature's weight, from at most ``max_pairs`` pairs of ``winner`` and ``loser`` ids."""
     sample = pairs.orderBy(F.xxhash64("winner", "loser")).limit(max_pairs)
     by_id = described.where("has_words").groupBy("doc_id").agg(F.max("features"))
     differences = (
@@ -200,7 +201,7 @@ def _describe(texts: Texts) -> tuple:
         _repeated_share(words.hashes, words.bounds),
         _repeated_share(*ngrams(words.hashes, words.bounds, 3)),
         _repeated_share(lines, bounds_of_lines),
-        *(sum_spans(classes == c, texts.bounds, np.int32) / n_characters for c in range(_SYMBOL + 1)),
+        *(counts / n_characters for counts in by_class),
     ]
     features = np.column_stack([*np.log1p(sizes), *shares])
     rows = np.arange(0, features.size + 1, len(FEATURES))

@@ -90,7 +90,7 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's personal data: counts and a checksum of the four main kinds, and all spans."""
+    """Every document's personal data: counts and a checksum of four main kinds, and all spans."""
 
     def of_kinds(kinds: list[str]) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(kinds))

@@ -36,7 +36,7 @@ def unused_name(table: DataFrame, stem: str) -> str:
 
 
 def beside(rows: DataFrame, key: Column, found: DataFrame, how: str) -> tuple[DataFrame, str]:
-    """Join on ``found``'s first column. Its row comes as a struct, whose unused name is returned."""
+    """Join on ``found``'s first column. Its row comes as a struct, whose name is returned."""
     name = unused_name(rows, "_found")
     packed = found.select(F.struct("*").alias(name))
     return rows.join(packed, key == F.col(name)[found.columns[0]], how), name

@@ -56,7 +56,7 @@ def write_archives(
 
     Of the pages with one payload of at least ``min_revisit_bytes``, that with the largest id is a
     response and the others are revisits of it. Smaller payloads are always responses. The id is
-    kept in a ``Page-ID`` header. Spark names the files ``part-*.txt``; each is a valid ``.warc.gz``.
+    kept in a ``Page-ID`` header. Spark names the files ``part-*.txt``; each is a ``.warc.gz``.
 
     A null ``html`` is an empty payload, a null ``url`` is ``about:blank``, and characters that a
     header cannot hold are percent-encoded. A page without an id is a response without that header.
@@ -130,7 +130,7 @@ def index_pages(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
     """One row per response or revisit that can be recovered, with gaps logged at ``quarantine``.
 
     Rows have ``page_id``, ``payload_bytes``, ``payload_digest`` (SHA-1 in hexadecimal),
-    ``record_type``, ``refers_to`` and ``url``. A revisit takes its size and digest from the response
+    ``record_type``, ``refers_to`` and ``url``. A revisit takes size and digest from the response
     whose page it ``refers_to``; all three are null if that response was lost.
     """
     header = F.col("headers")
@@ -187,7 +187,7 @@ def _encode_page(page: dict, date: str) -> bytes:
 
 def _pack_records(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def as_row(pack: bytearray) -> pa.RecordBatch:
-        # A member ends in the highest byte of its size. Where that is not zero, an empty one follows.
+        # A member ends in the highest byte of its size. Unless that is 0, an empty one follows.
         whole = pack + warc_format.gzip_member(b"") if pack[-1] else pack
         return pa.record_batch({"pack": [bytes(whole[:-1])]})
 

@@ -1,4 +1,4 @@
-"""The bytes of WARC records (ISO 28500): how one is written, checked and found again after damage."""
+"""WARC records (ISO 28500) as bytes: how one is written, checked and found again after damage."""
 
 import base64
 import hashlib
@@ -21,7 +21,7 @@ _READ_BYTES = 1 << 14
 
 
 class Record(NamedTuple):
-    """A record that passed all checks. Its offset and length are its gzip member's, if it has one."""
+    """A record that passed all checks. Offset and length are its gzip member's, if it has one."""
 
     offset: int
     length: int
@@ -47,7 +47,8 @@ def digest_field(sha1: bytes) -> str:
 
 def encode_record(headers: Mapping[str, str], block: bytes) -> bytes:
     """A record with these headers, and with the block's digest and length."""
-    own = {"WARC-Block-Digest": digest_field(hashlib.sha1(block).digest()), "Content-Length": len(block)}
+    digest = digest_field(hashlib.sha1(block).digest())
+    own = {"WARC-Block-Digest": digest, "Content-Length": len(block)}
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in {**headers, **own}.items())]
     return b"".join(["\r\n".join(lines).encode(), _BLANK_LINE, block, _BLANK_LINE])
 

@@ -32,7 +32,8 @@ def model(spark):
 
 
 def test_context_decides_only_what_the_text_leaves_open(spark, model, either_route):
-    known = [("https://de.big.example.com/x", "de")] * 40 + [("http://a.shop.example.net", "fr")] * 3
+    known = [("https://de.big.example.com/x", "de")] * 40
+    known += [("http://a.shop.example.net", "fr")] * 3
     known += [(f"https://site{n}.example.net:80/", "fr") for n in range(20)]
     known += [(f"https://www.firm{n}.example/", "en") for n in range(30)]
     known += [(f"https://user@en{n}.example.com/", "en") for n in range(10)]
@@ -57,7 +58,8 @@ def test_context_decides_only_what_the_text_leaves_open(spark, model, either_rou
 
 def test_pages_give_their_content_and_their_declaration(spark):
     html = "<HTML xml:lang='de-CH'><script>x='</p>'</script><nav>menu</nav><p>a&amp;b<!-- c"
-    pages = literal_table(spark, [(1, "u", html), (2, None, None)], "n long, url string, html string")
+    layout = "n long, url string, html string"
+    pages = literal_table(spark, [(1, "u", html), (2, None, None)], layout)
     first, second = language.page_evidence(pages, F.col("n")).collect()
     assert (first.text.split(), first.declared) == (["a", "b"], "de-CH")
     assert tuple(second) == (2, None, None, None)
@@ -77,7 +79,8 @@ def test_filtering_odd_rows(spark, model):
     kept = language.keep_identified(documents, model)
     assert kept.columns == documents.columns
     found = kept.orderBy("doc_id").collect()
-    assert [(row.doc_id, row.lang) for row in found] == [(None, "fr"), (3, "de"), (3, "de"), (5, "en")]
+    expected = [(None, "fr"), (3, "de"), (3, "de"), (5, "en")]
+    assert [(row.doc_id, row.lang) for row in found] == expected
     assert_clashing_columns_survive(found)
 
 
@@ -98,7 +101,7 @@ def test_held_out_accuracy_without_declarations(spark, sample):
 
 def test_the_query_judges_every_document_and_page(spark, sample):
     verdicts = queries.identified_languages(spark, sample)
-    counts = verdicts.agg(F.count("doc_id"), F.count("page_id"), F.expr("avg(int(accepted))")).first()
+    counts = verdicts.selectExpr("count(doc_id)", "count(page_id)", "avg(int(accepted))").first()
     sizes = [queries.read_table(spark, sample, name).count() for name in ("documents", "pages")]
     assert list(counts[:2]) == sizes
     assert counts[2] > 0.99

@@ -84,9 +84,10 @@ def test_blocks_bring_together_exactly_the_close_fingerprints():
     for row in range(0, 480, 2):
         bits[row + 1] = bits[row] ^ (draw.permutation(128) < simhash.SURE_DISTANCE)
     prints = np.packbits(bits, axis=1).view(np.uint64)
-    close = [(i, j) for i in range(480) for j in np.flatnonzero(simhash.are_close(prints[i], prints))]
+    close = list(zip(*np.nonzero([simhash.are_close(one, prints) for one in prints]), strict=True))
     assert {(row, row + 1) for row in range(0, 480, 2)} <= set(close)
-    found = [link for b in range(simhash.BLOCKS) for link in enumerate(simhash.group_by_block(prints, b))]
+    by_block = [simhash.group_by_block(prints, block) for block in range(simhash.BLOCKS)]
+    found = [link for labels in by_block for link in enumerate(labels)]
     assert smallest_reachable(480, found) == smallest_reachable(480, close)
 
 

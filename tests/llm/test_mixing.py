@@ -22,7 +22,8 @@ def _fair_shares(pot, capacities, weight_of, path=()):
         if leaf[: len(path)] == path:
             room[leaf[: len(path) + 1]] += capacity
     given = dict.fromkeys(room, Fraction(0))
-    while (rest := pot - sum(given.values())) and (open_ := [c for c in room if given[c] < room[c]]):
+    while rest := min(pot, room.total()) - sum(given.values()):
+        open_ = [child for child in room if given[child] < room[child]]
         total = sum(map(weight_of, open_))
         for child in open_:
             given[child] = min(room[child], given[child] + rest * weight_of(child) / total)
@@ -93,7 +94,8 @@ def test_weights_must_not_be_negative(spark):
 def test_the_sample_mixture_meets_every_budget_in_the_jvm_alone(spark, sample):
     labels = [level.label for level in queries.mixture_levels()]
     supply = Counter()
-    for *path, text in queries.read_table(spark, sample, "documents").select(*labels, "text").collect():
+    documents = queries.read_table(spark, sample, "documents")
+    for *path, text in documents.select(*labels, "text").collect():
         supply[tuple(path)] += len(text.split())
     weights = [queries.DOMAIN_WEIGHTS, queries.LANGUAGE_WEIGHTS, defaultdict(lambda: 1)]
     expected = _fair_shares(

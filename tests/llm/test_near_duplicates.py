@@ -50,7 +50,8 @@ def test_the_estimate_is_unbiased(size):
     for _ in range(100):
         pool = draw.integers(0, 2**64, size * 4 // 3, np.uint64)
         registers = _sketches(pool[:size], pool[-size:])
-        estimate, _ = hyperminhash.estimate_jaccard(registers[0], size, registers[1:], np.array([size]))
+        sizes = np.array([size])
+        estimate, _ = hyperminhash.estimate_jaccard(registers[0], size, registers[1:], sizes)
         estimates.append(estimate[0])
     assert np.mean(estimates) == pytest.approx(0.5, abs=0.012)
 
@@ -59,7 +60,8 @@ def test_the_estimate_is_unbiased(size):
 def test_the_correction_matches_the_collisions_of_disjoint_sets(size):
     registers = _sketches(*np.random.default_rng(1).integers(0, 2**64, (400, size), np.uint64))
     sizes = np.full(200, size)
-    estimates = [hyperminhash.estimate_jaccard(one, size, registers[200:], sizes) for one in registers[:200]]
+    some, others = np.split(registers, 2)
+    estimates = [hyperminhash.estimate_jaccard(one, size, others, sizes) for one in some]
     surplus = np.mean([estimate * buckets for estimate, buckets in estimates])
     assert abs(surplus) < 0.2 * hyperminhash.expected_collisions(size, sizes)[0]
 

@@ -30,7 +30,8 @@ PATTERNS = {
     "card": (r"[0-9]([ -]?[0-9])+", _passes_luhn),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(re.findall("[0-9]", found)) <= 15),
 }
-PIECES = [*"aZ@@..--+  ()0179_İ😀٣\n", "255", "256", "0001", "1.2", "b.c", "4111111111111111", "555 01"]
+PIECES = [*"aZ@@..--+  ()0179_İ😀٣\n", "255", "256", "0001", "1.2", "b.c"]
+PIECES += ["4111111111111111", "555 01"]
 
 
 def _scanned(text):

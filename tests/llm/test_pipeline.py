@@ -22,7 +22,7 @@ def folder(spark, tmp_path):
 
 
 def _documents(spark, rows):
-    return literal_table(spark, rows, DOCUMENTS).withColumn("n_chars", F.length("text").cast("long"))
+    return literal_table(spark, rows, DOCUMENTS).selectExpr("*", "bigint(length(text)) AS n_chars")
 
 
 def test_every_stage_takes_effect_and_spares_clean_documents(spark, folder):
@@ -30,7 +30,8 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, folder):
         (n, prose(n, 100, lang), lang, "src12" if n < 6 else "src0")
         for n, lang in enumerate(["en", "de", "fr"] * 20)
     ]
-    clean += [(None, prose("no id", 100), None, None), clean[7], (60, prose(60, 2000), "en", "src0")]
+    clean += [(None, prose("no id", 100), None, None), clean[7]]
+    clean += [(60, prose(60, 2000), "en", "src0")]
     flawed = {
         "language_id": [(100, None, "en", "src0"), (101, "", None, None)],
         "near_dedup": [(102, *clean[9][1:]), (103, edited(clean[9][1], 0, 1), "en", "src0")],

@@ -29,7 +29,8 @@ def test_the_fit_recovers_the_weights_behind_noisy_preferences(spark):
         [(n, True, row) for n, row in enumerate(features.tolist())],
         "doc_id long, has_words boolean, features array<double>",
     )
-    fitted = fit_strengths(described, literal_table(spark, pairs, "winner long, loser long"), 20_000)
+    pairs = literal_table(spark, pairs, "winner long, loser long")
+    fitted = fit_strengths(described, pairs, max_pairs=20_000)
     assert fitted == pytest.approx(weights, abs=0.05)
 
 

@@ -34,7 +34,8 @@ def _read(data, limit=10_000):
 
 def _expected_index(rows):
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in rows]
-    largest = {payload: page_id for page_id, payload in sorted(p for p in payloads if p[0] is not None)}
+    identified = sorted(page for page in payloads if page[0] is not None)
+    largest = {payload: page_id for page_id, payload in identified}
     for page_id, payload in payloads:
         is_revisit = page_id is not None and len(payload) >= 1000 and largest[payload] != page_id
         kind = ("revisit", largest[payload]) if is_revisit else ("response", None)
