@@ -84,7 +84,8 @@ def _incomplete_beta(x: float, a: float, b: float) -> float:
     fraction, above, below = 1.0, 1.0, 0.0
     for step in count(1):
         m = step // 2
-        term = x * (-(a + m) * (a + b + m) if step % 2 else m * (b - m)) / (a + step - 1) / (a + step)
+        numerator = -(a + m) * (a + b + m) if step % 2 else m * (b - m)
+        term = x * numerator / (a + step - 1) / (a + step)
         above, below = 1 + term / above, 1 / (1 + term * below)
         fraction *= above * below
         if step % 2 and abs(above * below - 1) < 1e-14:

@@ -30,7 +30,7 @@ class Consensus(NamedTuple):
 
 @tidy
 def merge_votes(grades: DataFrame, passes: int = 20) -> Consensus:
-    """Fit to one ``grade`` per assessor and document, starting from each one's share of yes votes."""
+    """Fit to one ``grade`` per assessor and document, starting from the shares of yes votes."""
     spark, grades = grades.sparkSession, materialize(grades)
     names = sorted(name for (name,) in grades.select("assessor_id").distinct().collect())
     numbers = literal_table(spark, enumerate(names), "number int, assessor_id string")
@@ -47,9 +47,10 @@ def merge_votes(grades: DataFrame, passes: int = 20) -> Consensus:
     ratings = []
     for _ in range(passes if names else 0):
         cast, relevant, prior = _weigh_votes(patterns, probability, len(names))
-        if_relevant, if_not = ((1 + w) / (2 + w.sum(1, keepdims=True)) for w in (relevant, cast - relevant))
+        if_relevant, if_not = _smoothed_shares(relevant), _smoothed_shares(cast - relevant)
         probability = _posterior(prior, np.log(if_relevant / if_not).ravel())
-        ratings = zip(names, cast.sum(axis=1).astype(int), if_relevant[:, 1], if_not[:, 0], strict=True)
+        n_votes = cast.sum(axis=1).astype(int)
+        ratings = zip(names, n_votes, if_relevant[:, 1], if_not[:, 0], strict=True)
     judgments = documents.select(
         *JUDGMENT, F.size("votes").cast("long").alias("n_votes"), probability.alias("probability")
     ).withColumn("relevance", (F.bround("probability", 9) > 0.5).cast("int"))
@@ -73,6 +74,10 @@ def _weigh_votes(
     return cast, relevant, min(sums[3].sum() / sums[2].sum(), 1.0)
 
 
+def _smoothed_shares(votes: np.ndarray) -> np.ndarray:
+    return (1 + votes) / (2 + votes.sum(axis=1, keepdims=True))
+
+
 def _posterior(prior: float, evidence: np.ndarray) -> Column:
     with np.errstate(divide="ignore"):
         log_odds = as_array(np.append(evidence, np.log(prior) - np.log(1 - prior)))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 

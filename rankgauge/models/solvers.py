@@ -1,7 +1,7 @@
 """Fit one number per system, the same way for any number of systems.
 
 Spark reduces the scores to a stored table with a row per pair of systems. The driver holds only the
-numbers being fitted. A pass sends them out with one aggregation over the pairs, and gets one sum per
+numbers being fitted. A pass sends them out with one aggregation over the pairs and gets one sum per
 system back.
 """
 

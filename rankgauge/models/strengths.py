@@ -54,7 +54,7 @@ def _games(scores: DataFrame) -> DataFrame:
 
 
 def _fit(games: PairTable, wins: np.ndarray, n_games: np.ndarray) -> np.ndarray:
-    """The likeliest strengths are those at which every system is expected to win as often as it did.
+    """At the likeliest strengths, every system is expected to win as often as it did.
 
     A pass moves each log strength by half the gap between its actual and expected log odds.
     """

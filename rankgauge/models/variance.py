@@ -26,7 +26,8 @@ def analyse_variance(scores: DataFrame) -> DataFrame:
     effects = fit_effects(scores, penalty=0.0)
     # Each connected group of runs has one effect that cannot be told from those of its topics.
     ends = [F.struct("metric", F.col(run).alias("run_id")).alias(run) for run in PAIR]
-    free_runs = connected_components(effects.linked_runs.select(ends)).groupBy("node.metric").count()
+    later_runs = connected_components(effects.linked_runs.select(ends))
+    free_runs = later_runs.groupBy("node.metric").count()
 
     same_topic = Window.partitionBy("metric", "topic_id")
     value, adjusted = F.col("value"), F.col("value") - F.col("run_effect")

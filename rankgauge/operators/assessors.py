@@ -56,7 +56,7 @@ def _agreement(shared: DataFrame) -> DataFrame:
 
 
 def _mean_precisions(shared: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Per pair and run, its MAP on the pair's topics by the ``first`` and ``second`` one's grades."""
+    """Per pair and run, its MAP on the pair's topics by the ``first`` and ``second`` grades."""
     ranked = materialize(ranked.drop("score"))
     totals = shared.groupBy(*ASSESSORS, "topic_id").agg(
         *[F.count_if(F.col(side) > 0).alias(f"n_{side}") for side in _SIDES]

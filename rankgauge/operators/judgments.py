@@ -88,7 +88,7 @@ def with_grades(results: DataFrame, grades: DataFrame, hot: Sequence[int] = ())
 
 
 def with_retrieved(judgments: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add to each judgment whether any row of the runs, valid or not, ``retrieved`` its document."""
+    """Add to each judgment whether any result, valid or not, ``retrieved`` its document."""
     listed = runs.select(JUDGMENT).distinct().withColumn("retrieved", F.lit(True))
     (hot,) = find_hot_keys(judgments, JUDGMENT)
     joined = lookup_join(judgments, listed, JUDGMENT, "left", hot).fillna({"retrieved": False})

@@ -80,7 +80,8 @@ def run_violations(
 
 def in_order(violations: DataFrame) -> DataFrame:
     """The violations by check, in the order of reporting, and then by subject."""
-    return violations.orderBy(F.array_position(F.lit(list(_CHECKS)), F.col("check_name")), "subject")
+    priority = F.array_position(F.lit(list(_CHECKS)), F.col("check_name"))
+    return violations.orderBy(priority, "subject")
 
 
 def enforce(violations: DataFrame) -> None:
@@ -99,7 +100,9 @@ def enforce(violations: DataFrame) -> None:
     cause, unit = _CHECKS[check]
     named = [row for row in leading if row.check_name == check]
     total = stored.where(F.col("check_name") == check).count()
-    names = ", ".join(f"{row.subject} ({row.found} {unit})" if unit else row.subject for row in named)
+    names = ", ".join(
+        f"{row.subject} ({row.found} {unit})" if unit else row.subject for row in named
+    )
     rest = f" and more; all {total} are in {listing}" if total > len(named) else ""
     offenders = [row.subject for row in named]
     raise ValidationError(check, f"{cause}: {names}{rest}", offenders, total, listing)

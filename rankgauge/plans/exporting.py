@@ -19,7 +19,7 @@ _EXPORTED = ["kind", "run_id", "topic_id", "doc_id", "pos", "score", "relevance"
 def export_campaign(runs: DataFrame, qrels: DataFrame, output: str) -> Published:
     """Write ``runs/input.*``, the judgments in ``qrels/`` and the rest in ``quarantine.parquet``.
 
-    A row is set aside if an id is missing, empty or holds white space, or a number is missing. Every
+    A row is set aside if an id is missing, empty or holds white space, or a number is missing. Any
     other row becomes a line, and the returned table has those lines as they are read back.
     """
     spark = runs.sparkSession
@@ -31,7 +31,8 @@ def export_campaign(runs: DataFrame, qrels: DataFrame, output: str) -> Published
         for name, rows in (("runs", runs), ("qrels", qrels))
     ]
     grade = F.coalesce("relevance", F.lit(0))
-    judgments = qrels.where(is_fit).select(F.concat_ws(" ", "topic_id", F.lit("0"), "doc_id", grade))
+    line = F.concat_ws(" ", "topic_id", F.lit("0"), "doc_id", grade)
+    judgments = qrels.where(is_fit).select(line)
     with publish(spark, output) as report:
         run_path = report.add("runs", lambda path: _write_runs(runs.where(is_fit), path))
         qrels_path = report.add("qrels", judgments.write.text)

@@ -120,7 +120,8 @@ shared AS (
     SELECT a.assessor_id AS assessor_a, b.assessor_id AS assessor_b, topic_id, doc_id,
         a.vote = b.vote AS same, (a.vote > 0)::INTEGER AS x, (b.vote > 0)::INTEGER AS y
     FROM votes a JOIN votes b USING (topic_id, doc_id) WHERE a.assessor_id < b.assessor_id),
-topics AS (SELECT assessor_a, assessor_b, topic_id, sum(x) AS rx, sum(y) AS ry FROM shared GROUP BY ALL),
+topics AS (
+    SELECT assessor_a, assessor_b, topic_id, sum(x) AS rx, sum(y) AS ry FROM shared GROUP BY ALL),
 precisions AS (
     SELECT assessor_a, assessor_b, run_id, topic_id,
         if(x = 1, sum(x) OVER so_far / pos / rx, 0) AS px,
@@ -178,7 +179,8 @@ scored AS (
     GROUP BY ALL),
 boards AS (
     SELECT as_of_date, run_id, scored_topics, coalesce(total, 0) / n_topics AS mean_ap
-    FROM scored LEFT JOIN (SELECT as_of_date, run_id, sum(part) AS total FROM precisions GROUP BY ALL)
+    FROM scored
+    LEFT JOIN (SELECT as_of_date, run_id, sum(part) AS total FROM precisions GROUP BY ALL)
         USING (as_of_date, run_id))
 SELECT *,
     row_number() OVER (PARTITION BY as_of_date ORDER BY round(mean_ap, 12) DESC, run_id) AS place

@@ -81,7 +81,7 @@ class KeyedTable:
         return restrict_to(self.read(self.buckets_of(values)), values)
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The table, or some buckets, as it is now. Later writes do not change the returned rows."""
+        """The table, or some buckets, as it is now. Later writes do not change the result."""
         versions = self._state().buckets
         paths = [
             [f"{self._versions.folder}/{name}/{_BUCKET}={bucket}" for name in versions[bucket]]
@@ -144,13 +144,16 @@ class KeyedTable:
                     own.append(version.path.rpartition("/")[2])
             if batch_id is not None:
                 state.batches[:] = [*state.batches, batch_id][-_BATCHES_REMEMBERED:]
-            SharedPath(self.spark, f"{version.path}/{_STATE}").write_text(json.dumps(state._asdict()))
+            text = json.dumps(state._asdict())
+            SharedPath(self.spark, f"{version.path}/{_STATE}").write_text(text)
         return state
 
     def _state(self) -> _State:
         if current := self._versions.current():
-            return _State(**json.loads(SharedPath(self.spark, f"{current.path}/{_STATE}").read_text()))
-        n_buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if self.bucket_by else 1
+            text = SharedPath(self.spark, f"{current.path}/{_STATE}").read_text()
+            return _State(**json.loads(text))
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        n_buckets = partitions if self.bucket_by else 1
         return _State([[] for _ in range(n_buckets)], [])
 
     def _bucket(self, state: _State) -> Column:

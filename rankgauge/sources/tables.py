@@ -37,7 +37,7 @@ def conform(table: DataFrame, layout: str) -> DataFrame:
     """Bring any table with the right column names into one of the layouts in ``schema``.
 
     Numeric ids become strings, so 401 and 401.0 are both ``401``. A grade in text or with a
-    fraction is cut toward zero, and is 0 if it is unreadable or beyond 32 bits. Any other value that
+    fraction is cut toward zero, and is 0 if unreadable or beyond 32 bits. Any other value that
     does not fit its type becomes null, and nulls stay null.
     """
     fields = StructType.fromDDL(layout)

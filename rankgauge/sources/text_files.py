@@ -44,7 +44,9 @@ def _names_and_uris(spark: SparkSession, path: str, hidden: bool) -> DataFrame:
 def describe_sources(table: DataFrame) -> DataFrame:
     """Rows that change whenever the table does: its files' paths, sizes and times, or its own."""
     paths = [as_pattern(unquote(uri)) for uri in table.inputFiles()]
-    return table.sparkSession.read.format("binaryFile").load(paths).drop("content") if paths else table
+    if not paths:
+        return table
+    return table.sparkSession.read.format("binaryFile").load(paths).drop("content")
 
 
 def list_files(spark: SparkSession, path: str, hidden: bool = False) -> DataFrame:

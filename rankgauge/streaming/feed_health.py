@@ -29,7 +29,9 @@ class FeedHealthMonitor:
         self.hours = KeyedTable(
             spark, f"{folder}/hours", f"{_HOUR_LAYOUT}, {counts}", _HOUR, "log_date"
         )
-        self.seen = KeyedTable(spark, f"{folder}/topics_seen", _SEEN, [*_HOUR, "topic_id"], "log_date")
+        self.seen = KeyedTable(
+            spark, f"{folder}/topics_seen", _SEEN, [*_HOUR, "topic_id"], "log_date"
+        )
 
     def start(self, runs: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         rows = runs.dropna(subset=["run_id", "logged_at"]).select(

@@ -37,7 +37,9 @@ class LiveLeaderboard:
         self.relevant = table("relevant", "topic_id string, doc_id string", JUDGMENT)
         self.scores = table("scores", TOPIC_SCORES, RANKING)
         self.sums = ScoreSums(self.scores, f"{folder}/score_sums")
-        self.leaderboard = KeyedTable(runs.sparkSession, f"{folder}/leaderboard", _BOARD, ["run_id"])
+        self.leaderboard = KeyedTable(
+            runs.sparkSession, f"{folder}/leaderboard", _BOARD, ["run_id"]
+        )
 
     def start(self, qrels: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         self._start_from_zero()

@@ -150,7 +150,8 @@ def test_systems_beyond_the_departures_share_them_in_the_same_fit(spark, monkeyp
     departures = dict(model.departures.collect())
     assert departures["a"] == departures["c"] != departures["b"]
     # At the optimum of a logistic regression, the probabilities add up to the labels.
-    assert model.predict(examples).agg(F.sum("probability")).first()[0] == pytest.approx(1, abs=1e-5)
+    (total,) = model.predict(examples).agg(F.sum("probability")).first()
+    assert total == pytest.approx(1, abs=1e-5)
 
 
 def test_difficulty_features_see_deep_rows_and_whole_lengths(spark, tmp_path):

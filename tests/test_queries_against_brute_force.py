@@ -283,7 +283,8 @@ def consensus_judgments(campaign):
 @expected_of_query
 def score_variance_analysis(campaign):
     for metric, by_run in campaign.scores.items():
-        runs, topics, values = zip(*((r, *cell) for r, own in by_run.items() for cell in own.items()))
+        cells = [(run, *cell) for run, own in by_run.items() for cell in own.items()]
+        runs, topics, values = zip(*cells, strict=True)
         of_runs, of_topics = (np.equal.outer(ids, list(set(ids))) * 1.0 for ids in (runs, topics))
         designs = np.ones((len(values), 1)), of_topics, np.hstack([of_topics, of_runs])
         fits = [np.linalg.lstsq(design, values, rcond=1e-9) for design in designs]

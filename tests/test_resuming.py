@@ -131,7 +131,8 @@ def test_a_submission_may_straddle_batches(spark, sample_campaign, tmp_path):
     size = len(rows) // 3 + 1
     store.load(tables.runs, tables.qrels)
     for part in (2, 1, 0):
-        store.update(spark.createDataFrame(rows.slice(part * size, size), resubmissions.schema), revisions)
+        arrived = spark.createDataFrame(rows.slice(part * size, size), resubmissions.schema)
+        store.update(arrived, revisions)
     store.merge_resubmissions(spark.createDataFrame(rows.slice(size, size), resubmissions.schema))
     expected = sample_campaign.sql(STATEMENTS["merge_resubmitted_rankings"]).fetchall()
     assert_same_rows(store.results(), expected)
@@ -162,14 +163,16 @@ def test_a_small_batch_reads_one_bucket_of_each_table(spark, odd_campaign, tmp_p
     write_table(tmp_path / f"{feed}.parquet/first.parquet", feed, odd_tables()[feed])
     (stream,) = job.start(Tables(spark, str(tmp_path)).stream(feed), "100 milliseconds")
     stream.processAllAvailable()
-    with mock.patch.object(KeyedTable, "_scan", autospec=True, side_effect=KeyedTable._scan) as scan:
+    watching = mock.patch.object(KeyedTable, "_scan", autospec=True, side_effect=KeyedTable._scan)
+    with watching as scan:
         write_table(tmp_path / "next.parquet", feed, [ONE_ROW[name]])
         (tmp_path / f"{feed}.parquet/next.parquet").hardlink_to(tmp_path / "next.parquet")
         while not scan.called:
             stream.processAllAvailable()
         stream.processAllAvailable()
     stream.stop()
-    opened = {(p.split("/")[-3], p.split("/")[-1]) for call in scan.mock_calls for p in call.args[1]}
+    paths = [Path(path) for call in scan.mock_calls for path in call.args[1]]
+    opened = {(path.parent.parent.name, path.name) for path in paths}
     assert len(opened) == len(dict(opened)) >= 2
 
 
@@ -232,7 +235,8 @@ def test_a_campaign_resumes_at_its_first_unfinished_stage(spark, tmp_path):
 def test_changed_lines_under_the_same_names_are_not_resumed_from(spark, tmp_path):
     for depth in (3, 4):
         lines = enumerate(run_text("a", {401: depth}).splitlines())
-        write_table(tmp_path / "run_lines.parquet", "run_lines", [("input.a", *line) for line in lines])
+        rows = [("input.a", *line) for line in lines]
+        write_table(tmp_path / "run_lines.parquet", "run_lines", rows)
         with stopping_before_commit_of("topic_scores"):
             run_campaign(
                 Tables(spark, str(tmp_path)).run_folder,

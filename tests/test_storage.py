@@ -66,7 +66,8 @@ def test_a_keyed_table_follows_its_changes_through_compaction(spark, tmp_path):
 
 
 def test_only_the_bucket_that_changes_is_compacted(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key int, n int", ["key"], "key", changes_per_snapshot=2)
+    layout = "key int, n int"
+    table = KeyedTable(spark, str(tmp_path), layout, ["key"], "key", changes_per_snapshot=2)
     table.replace(literal_table(spark, [(key, 0) for key in range(40)], table.schema))
     before = set(table.read().inputFiles())
     for n in (1, 2):

@@ -41,7 +41,7 @@ def test_integer_topics_and_text_grades_give_the_same_leaderboard(spark, odd_cam
     for name in ("runs", "qrels"):
         table = Tables(spark, odd_campaign.folder).read(name).where("topic_id RLIKE '^4[0-9]+$'")
         table.write.parquet(f"{tmp_path}/usual/{name}.parquet")
-        changes = {column: F.expr(sql) for column, sql in other_types.items() if column in table.columns}
+        changes = {column: F.expr(other_types.get(column, column)) for column in table.columns}
         table.withColumns(changes).write.parquet(f"{tmp_path}/other/{name}.parquet")
     usual = leaderboard(spark, f"{tmp_path}/usual").collect()
     assert max(row.mean_ap for row in usual) > 0
@@ -108,8 +108,8 @@ def test_a_repeated_hit_and_junk_do_not_count_in_the_depth_free_metrics(spark):
 
 
 def test_an_export_accounts_for_every_row(spark, tmp_path):
-    runs = runs_of(spark, {("a/1", "402"): "x", ("a/1", "401"): ["y", "", "z"], ("A 1", "401"): "y"})
-    runs = runs.union(runs_of(spark, {("a_1", "401"): "x"}))
+    rankings = {("a/1", "402"): "x", ("a/1", "401"): ["y", "", "z"], ("A 1", "401"): "y"}
+    runs = runs_of(spark, rankings | {("a_1", "401"): "x"})
     exported = export_campaign(runs, qrels_of(spark, {"401": {"y": None, None: 1}}), str(tmp_path))
     texts = sorted(file.read_text() for file in Path(exported.folder).glob("runs/input.*"))
     assert texts == [
