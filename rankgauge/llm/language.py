@@ -85,7 +85,7 @@ def page_evidence(pages: DataFrame, key: Column) -> DataFrame:
 
 
 @tidy
-def train_language_model(documents: DataFrame, texts_per_language: int = 2000) -> LanguageModel:
+def train_language_model(documents: DataFrame, texts_per_language: int = 1000) -> LanguageModel:
     """Count trigrams in a seeded sample of at most ``texts_per_language`` documents per ``lang``.
 
     A trigram counts once per text, so one long or repetitive text cannot define a language. Rows

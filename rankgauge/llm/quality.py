@@ -75,17 +75,15 @@ def classify_quality(
     and everything with words is kept. Ids may be null or repeated, and other columns are ignored.
     """
     described = materialize(describe_texts(documents))
-    marks = materialize(
-        labels.select("doc_id", F.col("quality").alias("quality"))
-        .where(F.col("quality").isin(0, 1))
-        .distinct()
-        .join(described.where("has_words"), "doc_id", "left_semi")
-    )
-    weights = fit_strengths(described, preference_pairs(marks), max_pairs)
-    features = _within_labelled_range(described, marks)
-    strength = sum(f * weight for f, weight in zip(features, weights.tolist(), strict=True))
-    rated = described.select("doc_id", F.when(F.col("has_words"), strength).alias("strength"))
-    cut = _cut_at_quantile(rated, marks, drop_share)
+    marks = labels.select("doc_id", "quality").toDF("doc_id", "quality")
+    marks = marks.where(F.col("quality").isin(0, 1)).distinct()
+    labelled = materialize(described.where("has_words").join(marks, "doc_id"))
+    weights = fit_strengths(labelled, preference_pairs(labelled), max_pairs)
+    features = _within_range_of(labelled)
+    total = sum(f * weight for f, weight in zip(features, weights.tolist(), strict=True))
+    strength = F.when(F.col("has_words"), total).alias("strength")
+    rated = described.select("doc_id", strength)
+    cut = _cut_at_quantile(rated, labelled.select("quality", strength), drop_share)
     score = F.coalesce(_shifted_logistic(F.col("strength") - cut, pass_mark), F.lit(0.0))
     return rated.withColumn("score", score).withColumn("kept", F.col("score") >= pass_mark)
 
@@ -101,6 +99,7 @@ def preference_pairs(marks: DataFrame, rivals: int = 4, seed: int = 0) -> DataFr
 
     Both classes are shuffled, and each document of the larger one meets ``rivals`` of the other.
     """
+    marks = marks.select("doc_id", "quality")
     sizes = dict(marks.groupBy("quality").count().collect())
     larger, smaller = sorted((0, 1), key=lambda quality: -sizes.get(quality, 0))
     numbered = materialize(number_shuffled(marks, "quality", ["doc_id"], seed))
@@ -118,7 +117,9 @@ def preference_pairs(marks: DataFrame, rivals: int = 4, seed: int = 0) -> DataFr
 
 def fit_strengths(described: DataFrame, pairs: DataFrame, max_pairs: int = 50_000) -> np.ndarray:
     """Each feature's weight, from at most ``max_pairs`` pairs of ``winner`` and ``loser`` ids."""
-    sample = pairs.orderBy(F.xxhash64("winner", "loser")).limit(max_pairs)
+    draw = F.xxhash64("winner", "loser")
+    thinned = pairs.where(F.pmod(draw, F.lit(max(pairs.count(), 1))) < 2 * max_pairs)
+    sample = thinned.orderBy(draw).limit(max_pairs)
     by_id = described.where("has_words").groupBy("doc_id").agg(F.max("features"))
     differences = (
         sample.join(by_id.toDF("winner", "better"), "winner")
@@ -142,34 +143,34 @@ def fit_strengths(described: DataFrame, pairs: DataFrame, max_pairs: int = 50_00
     return minimize(derivatives, len(FEATURES)) / scale
 
 
-def _within_labelled_range(described: DataFrame, marks: DataFrame) -> list[Column]:
+def _within_range_of(labelled: DataFrame) -> list[Column]:
     """The features, held to the range in which their weights were learned.
 
     Otherwise one extreme value, such as the length of a huge text, would outweigh all the others.
     """
     features = [F.col("features")[place] for place in range(len(FEATURES))]
     extremes = (F.array(*map(extreme, features)) for extreme in (F.min, F.max))
-    ranges = zip(*described.join(marks, "doc_id", "left_semi").agg(*extremes).first(), strict=True)
+    ranges = zip(*labelled.agg(*extremes).first(), strict=True)
     return [
         F.least(F.greatest(feature, F.lit(low)), F.lit(high))
         for feature, (low, high) in zip(features, ranges, strict=True)
     ]
 
 
-def _cut_at_quantile(rated: DataFrame, marks: DataFrame, drop_share: float | None) -> float:
+def _cut_at_quantile(rated: DataFrame, labelled: DataFrame, drop_share: float | None) -> float:
     """The strength below which the share lies, midway between the documents on its two sides."""
     rated = rated.dropna(subset=["strength"])
     lowest, highest = rated.agg(F.min("strength"), F.max("strength")).first()
     if lowest == highest:
         return (lowest or 0.0) - 1
     width = (highest - lowest) / _HISTOGRAM_STEPS
-    stepped = rated.select("doc_id", F.floor((F.col("strength") - lowest) / width).alias("step"))
-    steps, counts = np.array(sorted(stepped.groupBy("step").count().collect())).T
+    own_step = F.floor((F.col("strength") - lowest) / width)
+    steps, counts = np.array(sorted(rated.groupBy(own_step).count().collect())).T
     share_below = np.append(0, counts.cumsum()) / counts.sum()
     if drop_share is None:
         # Dropping a step gains its bad documents and loses its good ones.
         gain = F.sum(1 - 2 * F.col("quality"))
-        gains = dict(stepped.join(marks, "doc_id").groupBy("step").agg(gain).collect())
+        gains = dict(labelled.groupBy(own_step).agg(gain).collect())
         total = np.append(0, np.cumsum([gains.get(step, 0) for step in steps.tolist()]))
         best = np.flatnonzero(total == total.max())
         gaps = np.diff(steps, prepend=steps[0], append=steps[-1])
@@ -191,6 +192,7 @@ def _describe(texts: Texts) -> tuple:
     lines = sum_spans(words.hashes, word_bounds)[worded]
     bounds_of_lines = np.searchsorted(line_bounds[worded], texts.bounds)
     classes = _CLASSES.take(texts.codes, mode="clip")
+    by_class = [sum_spans(classes == one, texts.bounds, np.int32) for one in range(_SYMBOL + 1)]
     sizes = [
         n_characters,
         sum_spans(lengths, words.bounds) / n_words,
