@@ -80,10 +80,9 @@ def _begin(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
         .toDF("query_id", "vector")
         .distinct()
     )
+    indexed = graph.members.toDF("query_id", "node").join(asked, "query_id", "left_semi")
     own = (
-        graph.members.toDF("query_id", "node")
-        .join(asked, "query_id", "left_semi")
-        .join(graph.edges, "node")
+        lookup_join(indexed, graph.edges, ["node"], "inner", graph.hubs)
         .groupBy("query_id")
         .agg(F.max(F.array_append(F.sort_array("neighbours"), F.col("node"))).alias("own"))
     )
@@ -101,7 +100,7 @@ def _begin(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
 def _neighbours_of(graph: NeighbourGraph, searches: DataFrame) -> DataFrame:
     steps = searches.select("query", F.explode("frontier").alias("node"))
     return (
-        lookup_join(steps, graph.edges, ["node"], "inner")
+        lookup_join(steps, graph.edges, ["node"], "inner", graph.hubs)
         .groupBy("query")
         .agg(F.flatten(F.collect_list("neighbours")).alias("nodes"))
     )
@@ -172,8 +171,9 @@ def _answers(graph: NeighbourGraph, pools: DataFrame, k: int) -> DataFrame:
     ids = first_rows(graph.members, ["node"], [F.col("vec_id")], k + 1)
     ids = ids.groupBy("node").agg(F.collect_list("vec_id").alias("ids"))
     rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "vec_id"))
+    nearest = pools.select("query", "query_id", F.inline(leading))
     return (
-        lookup_join(pools.select("query", "query_id", F.inline(leading)), ids, ["node"], "inner")
+        lookup_join(nearest, ids, ["node"], "inner", graph.hubs)
         .withColumn("vec_id", F.explode("ids"))
         .where(F.col("vec_id") != F.col("query_id"))
         .select("query_id", rank.alias("rank"), "vec_id", (0.0 - F.col("distance")).alias("score"))

@@ -15,18 +15,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankgauge.llm.arrays import as_lists, from_lists, owners
 from rankgauge.llm.tables import number_shuffled, spent_shuffles_dropped
 from rankgauge.operators.skew import find_hot_keys, first_rows, lookup_join
-from rankgauge.workspace import advance, materialize, tidy
+from rankgauge.workspace import advance, literal_table, materialize, tidy
 
 _COMPONENTS_PER_BLOCK = 1 << 18
 _INTRODUCTIONS = 5
 _HOSTS_AT_ONCE = 128
 _NODE_BITS = 40
+_TABLES = ["vectors", "members", "edges"]
+_FACTS = "n_nodes long, dimension int, hubs array<long>"
 _OFFERS = "node long, neighbours array<long>, scores array<double>"
 
 
@@ -35,7 +37,8 @@ class NeighbourGraph:
     """An index of ``n_nodes`` different vectors, all padded with zeros to ``dimension``.
 
     ``vectors`` has each ``node`` and its ``vector``, ``members`` each ``vec_id`` and its ``node``,
-    and ``edges`` each ``node`` and the ``neighbours`` to which a search may go on from it.
+    and ``edges`` each ``node`` and the ``neighbours`` to which a search may go on from it. ``hubs``
+    are the hot keys among the nodes: those that very many others lead to or very many rows share.
     """
 
     vectors: DataFrame
@@ -43,6 +46,19 @@ class NeighbourGraph:
     edges: DataFrame
     n_nodes: int
     dimension: int
+    hubs: list[int]
+
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder."""
+        facts = [(self.n_nodes, self.dimension, self.hubs)]
+        for name in _TABLES:
+            getattr(self, name).write.parquet(f"{folder}/{name}")
+        literal_table(self.edges.sparkSession, facts, _FACTS).write.parquet(f"{folder}/facts")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "NeighbourGraph":
+        tables = [spark.read.parquet(f"{folder}/{name}") for name in _TABLES]
+        return cls(*tables, *spark.read.parquet(f"{folder}/facts").first())
 
     @property
     def block_size(self) -> int:
@@ -104,7 +120,10 @@ def build_graph(
         ring = numbered.select("node", ((F.col("node") + 1) % max(n_nodes, 1)).alias("other"))
         links = _both_ways(graph, degree, seed).union(ring)
         edges = materialize(links.groupBy("node").agg(F.collect_set("other").alias("neighbours")))
-    return NeighbourGraph(vectors, materialize(members.distinct()), edges, n_nodes, dimension)
+    members = materialize(members.distinct())
+    mentions = members.select("node").union(edges.select(F.explode("neighbours")))
+    (hubs,) = find_hot_keys(mentions, ["node"])
+    return NeighbourGraph(vectors, members, edges, n_nodes, dimension, hubs)
 
 
 def block_of(node: str, block_size: int) -> Column:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankgauge.llm import graph_search, queries
-from rankgauge.llm.neighbour_graph import build_graph
+from rankgauge.llm.neighbour_graph import NeighbourGraph, build_graph
 from rankgauge.workspace import literal_table
 from tests.llm.corpora import with_clashing_columns
 from tests.support.compare import assert_same_rows
@@ -55,12 +55,14 @@ def test_descent_and_search_across_blocks_with_hubs_and_copies(spark, as_if_huge
     _assert_good(found, vectors, range(0, 2200, 50), 10)
 
 
-def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
+def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark, tmp_path):
     usable = {1: [1, 0], 2: [1, 0], 3: [0, 2], 4: [-1, 0], 5: [0, 2], 6: [3, 0], 7: [0, -1]}
     unusable = [None, [], [0, -0.0], [1, None], [1, np.nan], [np.inf, 1]]
     rows = [*{**usable, 6: [3]}.items(), (1, [1, 0]), (None, [9, 9]), *enumerate(unusable, 10)]
     embeddings = with_clashing_columns(literal_table(spark, rows, EMBEDDINGS), "query", "score")
-    found = graph_search.search_graph(build_graph(embeddings), _as_queries(embeddings), k=20)
+    build_graph(embeddings).save(str(tmp_path))
+    graph = NeighbourGraph.load(spark, str(tmp_path))
+    found = graph_search.search_graph(graph, _as_queries(embeddings), k=20)
     assert_same_rows(found, _exact(usable, usable, 20))
 
 
