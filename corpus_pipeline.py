@@ -3,12 +3,15 @@
 Each stage takes the documents that the one before it kept. All but the last return the columns
 ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, and drop any others. No documents give
 no documents at every stage, and texts of any length are read whole.
+
+    python corpus_pipeline.py --local 8 run TABLES OUTPUT
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rankgauge.llm.command_line import main
 from rankgauge.llm.decontamination import drop_contaminated
 from rankgauge.llm.language import keep_identified, train_language_model
 from rankgauge.llm.mixing import mix_sources
@@ -75,3 +78,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = apply(stage, docs)
     return docs
+
+
+if __name__ == "__main__":
+    main([run])

@@ -142,3 +142,17 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rated.select(
         "doc_id", held_out.alias("held_out"), "score", F.col("kept").cast("int").alias("predicted")
     )
+
+
+ALL_QUERIES = (
+    archived_pages,
+    identified_languages,
+    quality_scores,
+    personal_data_spans,
+    deduplicated_lines,
+    near_duplicate_groups,
+    benchmark_leaks,
+    nearest_neighbours,
+    source_mixture,
+    balanced_shards,
+)
