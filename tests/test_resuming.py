@@ -130,15 +130,24 @@ def test_a_submission_may_straddle_batches(spark, sample_campaign, tmp_path):
     rows = resubmissions.toArrow()
     size = len(rows) // 3 + 1
     store.load(tables.runs, tables.qrels)
-    for part in (2, 1, 0):
+    for part in (2, 0, 1):
         arrived = spark.createDataFrame(rows.slice(part * size, size), resubmissions.schema)
-        store.update(arrived, revisions)
-    store.merge_resubmissions(spark.createDataFrame(rows.slice(size, size), resubmissions.schema))
+        store.update(arrived, revisions, delivery=f"part {part}")
+    store.merge_resubmissions(arrived, delivery="part 1")
     expected = sample_campaign.sql(STATEMENTS["merge_resubmitted_rankings"]).fetchall()
     assert_same_rows(store.results(), expected)
     assert_same_rows(store.means.read(), system_means(score_topics(store.results(), store.qrels())))
 
 
+def test_unnamed_deliveries_may_overlap(spark, tmp_path):
+    a, b, c = (("401", doc, 1.0, 1.0, "run", 7, None) for doc in "abc")
+    logged_again = (*a[:6], datetime(2024, 3, 9))
+    store = CampaignStore(spark, str(tmp_path))
+    for rows in ([a, b], [b, b, c], [logged_again, c]):
+        store.merge_resubmissions(literal_table(spark, rows, schema.RESUBMISSIONS))
+    assert_same_rows(store.results(), [row[:6] for row in (a, a, b, b, c)])
+
+
 def test_named_deliveries_tell_copies_of_a_row_from_replays(spark, tmp_path):
     rows = [("401", "d", 1.0, 1.0, "a", 7, None), (None, "d", 1.0, 1.0, "a", 7, None)]
     store = CampaignStore(spark, str(tmp_path))
