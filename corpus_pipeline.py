@@ -26,7 +26,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the identified language, and drop documents that have none for sure.
 
-    Null and empty texts go. A missing ``lang`` or ``source`` is merely less evidence.
+    Null, empty and evenly mixed texts go. A missing ``lang`` or ``source`` is merely less evidence.
     """
     return keep_identified(docs.select(DOCUMENT_COLUMNS), train_language_model(docs))
 

@@ -2,11 +2,13 @@
 
     P(language | all) ~ P(text | language) * P(declared | language) * P(language | host)
 
-The text is scored by naive Bayes on character trigrams, against a hypothesis ``und`` under which
-all trigrams are equally likely. The other two factors are measured on the corpus itself, by adding
-up what the texts alone suggest. How often each language is declared as each other shows how far
-markup can be trusted. A host's prior comes from its other texts, and is smoothed towards the other
-hosts of its domain, the other domains under its address suffix, and at last the whole corpus.
+The text is scored by naive Bayes on character trigrams. One more hypothesis, ``und``, is that it
+has no single known language: that its trigrams are arbitrary, or an even mix of two languages.
+
+The other two factors are measured on the corpus itself, by adding up what the texts alone suggest.
+How often each language is declared as each other shows how far markup can be trusted. A host's
+prior comes from its other texts, and is smoothed towards the other hosts of its domain, the other
+domains under its address suffix, and at last the whole corpus.
 """
 
 from collections.abc import Sequence
@@ -45,6 +47,8 @@ _TRIGRAM_BITS = 16
 _MAX_LANGUAGES = 256
 # The share of a language's trigrams that may be anything, such as names and quotations.
 _FOREIGN_SHARE = 0.2
+# A text counts as mixed once this share of the evidence between its best two favours the second.
+_MIXED_SHARE = 0.4
 # Each level of the address counts for this many members of the level below it.
 _SMOOTHING = 5.0
 # Until the corpus shows otherwise, of so many declarations per language this share is right.
@@ -209,14 +213,26 @@ def _weigh_texts(log_ratios: np.ndarray, texts: Texts) -> tuple:
     """Each text's likelihoods under ``und`` and every language, scaled to add up to 1."""
     trigrams, bounds = _trigrams(texts)
     sums = [sum_spans(language.take(trigrams), bounds) for language in log_ratios]
+    logs = np.column_stack([np.zeros(len(texts.rows)), *sums])
+    if len(log_ratios) > 1:
+        logs[:, 0] = np.maximum(_as_mixed(log_ratios, trigrams, bounds, logs[:, 1:]), 0)
     # A character is in three trigrams, which would count its evidence three times.
-    logs = np.column_stack([np.zeros(len(texts.rows)), *sums]) / 3
+    logs /= 3
     logs[np.diff(bounds) == 0, 1:] = -np.inf
     votes = np.exp(logs - logs.max(axis=1, keepdims=True))
     votes /= votes.sum(axis=1, keepdims=True)
     return texts.rows, as_lists(votes.ravel(), np.arange(0, votes.size + 1, votes.shape[1]))
 
 
+def _as_mixed(
+    log_ratios: np.ndarray, trigrams: np.ndarray, bounds: np.ndarray, logs: np.ndarray
+) -> np.ndarray:
+    """Each text's score if every trigram may be in either of its best two languages, at a price."""
+    best_two = np.argsort(logs)[:, -2:].T << _TRIGRAM_BITS
+    second, best = (log_ratios.take(trigrams + own.repeat(np.diff(bounds))) for own in best_two)
+    return sum_spans(np.maximum(best, second) - _MIXED_SHARE * np.abs(best - second), bounds)
+
+
 def _measure_corpus(scored: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The share of each of n languages, and P(declared | language) with a row per declaration."""
     votes = np.zeros((n + 1, n))

@@ -46,6 +46,8 @@ def test_context_decides_only_what_the_text_leaves_open(spark, model, either_rou
         ("markup", NEUTRAL, "fr-CA", None): "fr",
         ("text", prose("x", 30, "fr"), "de", "https://de.big.example.com/y"): "fr",
         ("unknown script", "совершенно выдуманный текст на другом языке " * 5, "en", None): "und",
+        ("quotation", f"{prose(1, 80)} {prose(2, 20, 'de')}", None, None): "en",
+        ("half and half", f"{prose(1, 80)} {prose(2, 80, 'de')}", "en", None): "und",
         ("no words", "?!", "en", None): "und",
         (None, None, None, None): "und",
     }
