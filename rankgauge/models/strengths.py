@@ -15,7 +15,7 @@ from rankgauge.operators.systems import PAIR, paired_scores, scored_pairs
 from rankgauge.workspace import literal_table, materialize, tidy
 
 # The fit is not linear, so passes from further back would mislead its acceleration.
-_PASSES_REMEMBERED = 6
+_PASSES_REMEMBERED = 10
 
 
 @tidy
