@@ -102,15 +102,18 @@ def plan_budgets(
         .withColumn("capacity", F.floor(F.col("tokens") * max_epochs))
         .where((F.col("capacity") > 0) & (F.array_min(F.array(*weights)) > 0))
     )
-    total = F.sum("tokens") if total_tokens is None else F.lit(total_tokens).cast("long")
-    budgets = counted.agg(F.array().cast("array<string>").alias("path"), total.alias("budget"))
+    total = counted.agg(F.sum("tokens")).scalar() if total_tokens is None else F.lit(total_tokens)
+    budgets = None
     for depth, weight in zip(depths, weights):
         children = (
             leaves.groupBy(F.slice("path", 1, depth).alias("path"))
             .agg(F.sum("capacity").alias("capacity"))
             .withColumns({"parent": F.slice("path", 1, depth - 1), "weight": weight})
         )
-        budgets = _divide(children.join(budgets.toDF("parent", "pot"), "parent"))
+        if budgets is None:
+            budgets = _divide(children.withColumn("pot", total))
+        else:
+            budgets = _divide(children.join(budgets.toDF("parent", "pot"), "parent"))
     return leaves.join(budgets, "path").drop("capacity")
 
 
