@@ -72,7 +72,9 @@ def assign_shards(
 
     key = unused_name(rows, "_unit")
     places = slotted.select("unit", "shard", "number")
-    joined, found = beside(rows.withColumn(key, unit), F.col(key), places, "inner")
+    # With keys of exactly the same type, the window below reuses the join's shuffle of the rows.
+    keyed = rows.withColumn(key, unit.cast(places.schema["unit"].dataType))
+    joined, found = beside(keyed, F.col(key), places, "inner")
     copy = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
     added = {"shard": F.col(found)["shard"], "slot": F.col(found)["number"] + copy}
     return joined.withColumns(added).drop(key, found)

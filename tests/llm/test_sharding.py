@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rankgauge.llm import queries
 from rankgauge.llm.sharding import assign_shards, place_equal_groups, write_shards
 from tests.llm.corpora import assert_clashing_columns_survive, texts_of, with_clashing_columns
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 
 
 def _one_by_one(sizes, n_shards):
@@ -67,6 +67,12 @@ def test_own_groups_are_written_in_order_whatever_the_partitioning(spark, tmp_pa
     assert slots == [list(range(15)), list(range(15, 20))] * 3
 
 
+def test_texts_are_shuffled_once(spark, as_if_huge):
+    plan = plan_of(assign_shards(texts_of(spark, [(1, "text")]), 2))
+    assert plan.count("Exchange hashpartitioning(_unit") == 1
+    assert "hashpartitioning(cast" not in plan
+
+
 def test_no_rows(spark):
     assert assign_shards(texts_of(spark, []), 3).collect() == []
 
