@@ -99,17 +99,16 @@ def train_language_model(documents: DataFrame, texts_per_language: int = 1000) -
     labelled = documents.where((language != UNDETERMINED) & F.col("doc_id").isNotNull()).select(
         language.alias("language"), F.xxhash64("doc_id").alias("draw"), F.col("text").alias("text")
     )
-    drawn = first_rows(labelled.drop("text"), ["language"], [F.col("draw")], texts_per_language)
-    last_draws = materialize(drawn.groupBy("language").agg(F.max("draw").alias("last_draw")))
-    languages = sorted(row.language for row in last_draws.take(_MAX_LANGUAGES + 1))
-    if len(languages) > _MAX_LANGUAGES:
+    sizes = dict(labelled.groupBy("language").count().take(_MAX_LANGUAGES + 1))
+    if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {_MAX_LANGUAGES} languages")
+    languages = sorted(sizes)
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("language")) - 1
-    sample = (
-        labelled.join(F.broadcast(last_draws), "language")
-        .where(F.col("draw") <= F.col("last_draw"))
-        .select(number.alias("number"), "text")
-    )
+    size = F.get(F.lit([sizes[name] for name in languages]).cast("array<long>"), number.cast("int"))
+    # Thinning by the draw leaves about twice the sample, so no task sorts a whole language.
+    thinned = labelled.where(F.pmod("draw", size) < 2 * texts_per_language)
+    drawn = first_rows(thinned, ["language"], [F.col("draw"), F.col("text")], texts_per_language)
+    sample = drawn.select(number.alias("number"), "text")
     found = (
         scan_texts(sample, _distinct_trigrams, "trigrams array<long>")
         .select("number", F.explode("trigrams").alias("trigram"))
