@@ -6,7 +6,8 @@ neighbour is likely to be a neighbour. Each node keeps the best of those it was
 
 Nearness is the inner product. Nodes are numbered in a seeded order and handled in *blocks* of
 consecutive numbers, so a task's memory is bounded and a vector is sent to a block only once. A hub
-that is everybody's neighbour introduces a fresh sample of its admirers in each pass.
+that is everybody's neighbour introduces a fresh sample of its admirers in each pass, so a pass
+moves at most 2 * degree + 1 vectors per node, however large the graph is.
 """
 
 from collections.abc import Iterator
@@ -15,15 +16,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from rankgauge.llm.arrays import as_lists, from_lists, owners
 from rankgauge.llm.tables import number_shuffled, spent_shuffles_dropped
-from rankgauge.operators.skew import find_hot_keys, first_rows, lookup_join
+from rankgauge.operators.skew import find_hot_keys, first_rows, lookup_join, shuffle_partitions
 from rankgauge.workspace import advance, literal_table, materialize, tidy
 
 _COMPONENTS_PER_BLOCK = 1 << 18
+_FEWEST_BLOCKS = 16
 _INTRODUCTIONS = 5
 _HOSTS_AT_ONCE = 128
 _NODE_BITS = 40
@@ -62,7 +64,7 @@ class NeighbourGraph:
 
     @property
     def block_size(self) -> int:
-        return _block_size(self.dimension)
+        return _block_size(self.n_nodes, self.dimension)
 
 
 def is_usable(vector: Column) -> Column:
@@ -109,10 +111,10 @@ def build_graph(
     )
     unscored = F.lit([-np.inf] * degree).alias("scores")
     graph = materialize(numbered.select("node", drawn.alias("neighbours"), unscored))
+    block_size = _block_size(n_nodes, dimension)
     with spent_shuffles_dropped(embeddings.sparkSession):
         for number in range(max_passes):
-            improved = _descend(graph, vectors, degree, _block_size(dimension), seed + number)
-            graph = advance(graph, improved)
+            graph = advance(graph, _descend(graph, vectors, degree, block_size, seed + number))
             n_new, n_links = graph.agg(F.sum("n_new"), F.sum(F.size("neighbours"))).first()
             if not n_links or n_new < min_change * n_links:
                 break
@@ -127,11 +129,17 @@ def build_graph(
 
 
 def block_of(node: str, block_size: int) -> Column:
-    return F.expr(f"{node} div {block_size}").alias("block")
+    return F.expr(f"int({node} div {block_size})").alias("block")
 
 
-def _block_size(dimension: int) -> int:
-    return max(1, _COMPONENTS_PER_BLOCK // max(dimension, 64))
+def _block_size(n_nodes: int, dimension: int) -> int:
+    """As many nodes as a task may hold, but few enough to give a small graph several tasks too."""
+    return max(1, min(_COMPONENTS_PER_BLOCK // max(dimension, 64), -(-n_nodes // _FEWEST_BLOCKS)))
+
+
+def _by_block(rows: DataFrame) -> GroupedData:
+    """Blocks are equally large, so they are dealt to the tasks in turn instead of by hash."""
+    return rows.repartitionById(shuffle_partitions(rows), "block").groupBy("block")
 
 
 def _both_ways(graph: DataFrame, degree: int, seed: int) -> DataFrame:
@@ -155,21 +163,16 @@ def _descend(
     )
     floor = F.coalesce(F.get("scores", degree - 1), F.lit(-np.inf)).alias("floor")
     guests = graph.select("node", floor).join(vectors, "node")
-    offers = (
-        lookup_join(visits, guests, ["node"], "inner")
-        .groupBy("block")
-        .applyInArrow(lambda block: _introduce(degree, block), _OFFERS)
-    )
+    parties = _by_block(lookup_join(visits, guests, ["node"], "inner"))
+    offers = parties.applyInArrow(lambda block: _introduce(degree, block), _OFFERS)
 
     def keep_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _keep_best(degree, batches)
 
     known = graph.select("node", "neighbours", "scores", F.lit(True).alias("is_known"))
-    return (
-        known.union(offers.withColumn("is_known", F.lit(False)))
-        .groupBy(block_of("node", block_size))
-        .applyInArrow(keep_best, f"{_OFFERS}, n_new long")
-    )
+    choices = known.union(offers.withColumn("is_known", F.lit(False)))
+    by_block = _by_block(choices.select("*", block_of("node", block_size)))
+    return by_block.applyInArrow(keep_best, f"{_OFFERS}, n_new long")
 
 
 def as_matrix(vectors: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
