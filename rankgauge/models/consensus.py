@@ -3,8 +3,8 @@
 Each assessor has a *sensitivity*, the chance of calling a relevant document relevant, and a
 *specificity*, that of calling any other one not relevant. These and the documents' probabilities of
 being relevant are estimated from each other in turn. Documents with the same votes have the same
-probability, so the passes run on a table of vote patterns, and the driver holds only a few numbers
-per assessor.
+probability, so the passes run on a table of vote patterns, and only a few numbers per assessor are
+held locally.
 """
 
 from typing import NamedTuple

@@ -52,14 +52,15 @@ def score_without_depth(runs: DataFrame, qrels: DataFrame) -> DataFrame:
     misses = {"misses": F.col("judged") & (F.col("grade") == 0)}
     numbered = number_rows(first_listings, RANKING, [F.col("best_pos")], misses, hot.rankings)
     pos, most_misses = F.col("best_pos"), F.least("n_relevant", "n_rejected")
-    share = F.when(is_hit(), 1 / F.col("n_relevant")).otherwise(0.0)
+    preference = F.when(is_hit(), 1 - ratio(F.least("misses", most_misses), most_misses))
+    is_early_hit, n_relevant = is_hit() & (pos <= F.col("n_relevant")), F.max("n_relevant")
     return (
         lookup_join(numbered.where(is_hit() | (pos == 1)), totals, ["topic_id"], "left", hot.topics)
         .groupBy(*RANKING)
         .agg(
             F.max(F.when(is_hit(), 1 / pos).otherwise(0.0)).alias("reciprocal_rank"),
-            F.sum(F.when(pos <= F.col("n_relevant"), share).otherwise(0.0)).alias("r_precision"),
-            F.sum(share * (1 - ratio(F.least("misses", most_misses), most_misses))).alias("bpref"),
+            ratio(F.count_if(is_early_hit), n_relevant).alias("r_precision"),
+            ratio(F.sum(preference), n_relevant).alias("bpref"),
         )
     )
 

@@ -78,14 +78,14 @@ def is_hot_key(key: Sequence[str], hot: Sequence[int]) -> Column:
     return F.xxhash64(*key).isin(list(hot))
 
 
-def _is_small(stored: DataFrame, most_rows: int | None = None) -> bool:
-    setting = stored.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS))
-    return stored.count() <= (int(setting) if most_rows is None else most_rows)
+def _broadcast_rows(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
 
 
 def broadcast_if_small(stored: DataFrame, most_rows: int | None = None) -> DataFrame:
     """Mark a stored table for broadcast if a count shows that it is small, else leave it be."""
-    return F.broadcast(stored) if _is_small(stored, most_rows) else stored
+    most_rows = _broadcast_rows(stored) if most_rows is None else most_rows
+    return F.broadcast(stored) if stored.count() <= most_rows else stored
 
 
 def restrict_to(rows: DataFrame, values: DataFrame) -> DataFrame:
@@ -117,12 +117,15 @@ def lookup_join(
     return lookup_join(rows.where(~is_hot), lookup, on, how).union(in_place)
 
 
-def join_stored(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join a table with any number of rows per key to a stored table of narrow rows.
+def join_stored(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, width: float = 1
+) -> DataFrame:
+    """Join a table with any number of rows per key to a stored table.
 
-    The lookup is broadcast if a count shows that it is small. Otherwise hot keys are looked for.
+    The lookup is broadcast if a count shows that it is small, with each of its rows counting for
+    ``width`` narrow ones. Otherwise hot keys are looked for.
     """
-    if _is_small(lookup):
+    if lookup.count() * width <= _broadcast_rows(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     (hot,) = find_hot_keys(rows, on)
     return lookup_join(rows, lookup, on, how, hot)
