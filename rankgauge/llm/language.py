@@ -155,7 +155,7 @@ def identify_languages(
     )
     joint = _product(_product(F.col("vote"), markup), prior)
     return (
-        join_stored(scored, hosts, ["host"], "inner")
+        _join_votes(scored, hosts, "host", len(names))
         .select("key", "vote", joint.alias("joint"))
         .select(
             "key",
@@ -273,12 +273,17 @@ def _host_priors(scored: DataFrame, names: Sequence[str], overall: np.ndarray) -
     )
     suffix_prior = _smoothed(F.col("suffix_votes"), F.col("domain_vote"), F.col("expected"))
     domain_prior = _smoothed(F.col("domain_votes"), F.col("host_vote"), suffix_prior)
-    in_domains = join_stored(hosts, domains, ["domain"], "inner")
-    return join_stored(in_domains, suffixes, ["suffix"], "inner").select(
+    in_domains = _join_votes(hosts, domains, "domain", n)
+    return _join_votes(in_domains, suffixes, "suffix", n).select(
         "host", "host_votes", domain_prior.alias("domain_prior")
     )
 
 
+def _join_votes(rows: DataFrame, votes: DataFrame, key: str, n_languages: int) -> DataFrame:
+    """The more languages there are, the fewer rows of votes may be broadcast."""
+    return join_stored(rows, votes, [key], "inner", width=1 + n_languages / 8)
+
+
 def _smoothed(votes: Column, own_vote: Column, prior: Column) -> Column:
     """The shares among a group's other members, drawn towards ``prior``."""
     others = F.zip_with(votes, own_vote, lambda summed, own: F.greatest(summed - own, F.lit(0.0)))

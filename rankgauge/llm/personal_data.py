@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankgauge.llm.scanning import decoded
 from rankgauge.llm.tables import unused_name
 
 
@@ -207,8 +208,7 @@ def _inspect(texts: pa.Array) -> pa.Array:
     """Spans and redactions of a batch. A text that does not change is not sent back."""
     automaton = build_automaton()
     found = []
-    for value in texts:
-        text = value.as_py() or ""
+    for text in decoded(texts):
         spans = find_spans(automaton, text)
         found.append((spans, _redact(text, spans) if spans else None))
     span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})

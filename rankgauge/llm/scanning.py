@@ -88,6 +88,12 @@ class Words(NamedTuple):
 Kernel = Callable[[Texts], Sequence[np.ndarray | pa.Array]]
 
 
+def decoded(strings: pa.Array) -> Iterator[str]:
+    """Each string in turn. Null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    for value in strings.cast(pa.large_binary()):
+        yield (value.as_py() or b"").decode(errors="replace")
+
+
 def in_pieces(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Consecutive slices of a batch, each with its ``text`` column laid out. Null is empty."""
     # Once it has seen a large block freed, the C allocator keeps memory between the pieces
@@ -97,7 +103,7 @@ def in_pieces(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     piece = bounds_of(pc.binary_length(strings).to_numpy() + 1)[:-1] // _BYTES_AT_ONCE
     cuts = np.flatnonzero(np.diff(piece, prepend=-1, append=-1))
     for first, last in zip(cuts[:-1], cuts[1:], strict=True):
-        yield batch[first:last], Texts.of(strings[first:last].to_pylist())
+        yield batch[first:last], Texts.of(list(decoded(strings[first:last])))
 
 
 def scan_texts(table: DataFrame, kernel: Kernel, added: str) -> DataFrame:
@@ -115,4 +121,4 @@ def scan_texts(table: DataFrame, kernel: Kernel, added: str) -> DataFrame:
                 carried = [column.take(rows) for column in piece.drop_columns("text").columns]
                 yield pa.record_batch([*carried, *found], schema=arrow_layout)
 
-    return table.mapInArrow(scan, layout)
+    return table.withColumn("text", table["text"].cast("string")).mapInArrow(scan, layout)

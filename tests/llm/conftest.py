@@ -9,15 +9,9 @@ from tests.llm.corpora import AS_IF_HUGE
 from tests.support.builders import settings
 
 
-@pytest.fixture(params=["broadcast", "shuffled"])
-def either_route(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
-    """Run a test once as it is, and once on the routes that huge tables take."""
-    with settings(spark, AS_IF_HUGE if request.param == "shuffled" else {}):
-        yield
-
-
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    """Take the routes that are meant for huge tables. The other tests take those for small ones."""
     with settings(spark, AS_IF_HUGE):
         yield
 

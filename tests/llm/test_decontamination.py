@@ -48,7 +48,7 @@ def test_rows_filled_at_once_equal_the_textbook_table(item, passage):
     assert score == _best_score(item, passage) == _best_score(item, passage[: last + 1])
 
 
-def test_edited_copies_score_as_in_a_full_alignment(spark, either_route):
+def test_edited_copies_score_as_in_a_full_alignment(spark, as_if_huge):
     opening = "which of the following"
     items = [(n, f"{opening} {prose(('item', n), 12 + 2 * n)}") for n in range(24)]
     parts = items[20][1].split()

@@ -31,7 +31,7 @@ def model(spark):
     return language.train_language_model(documents, texts_per_language=15)
 
 
-def test_context_decides_only_what_the_text_leaves_open(spark, model, either_route):
+def test_context_decides_only_what_the_text_leaves_open(spark, model, as_if_huge):
     known = [("https://de.big.example.com/x", "de")] * 40
     known += [("http://a.shop.example.net", "fr")] * 3
     known += [(f"https://site{n}.example.net:80/", "fr") for n in range(20)]

@@ -91,7 +91,7 @@ def test_blocks_bring_together_exactly_the_close_fingerprints():
     assert smallest_reachable(480, found) == smallest_reachable(480, close)
 
 
-def test_a_hot_line_its_variants_and_reordered_words(spark, either_route):
+def test_a_hot_line_its_variants_and_reordered_words(spark, as_if_huge):
     notice, shuffled = prose("notice", 30), prose("shuffled", 12).split()
     rows = []
     for n in range(90):

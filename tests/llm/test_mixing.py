@@ -48,7 +48,7 @@ def test_a_shortage_goes_to_siblings_before_other_branches(spark):
     assert budgets == {"rare": 30, "scarce": 70, "only": 300, "small": 50, "large": 550}
 
 
-def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark, either_route):
+def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark, as_if_huge):
     sources = ["hot"] * 6 + ["scarce", None]
     rows = [(n, "w " * (1 + n * 7 % 23), "en", sources[n % 8]) for n in range(400)]
     documents = literal_table(spark, rows, DOCUMENTS)

@@ -66,7 +66,7 @@ def test_the_correction_matches_the_collisions_of_disjoint_sets(size):
     assert abs(surplus) < 0.2 * hyperminhash.expected_collisions(size, sizes)[0]
 
 
-def test_a_crowd_on_both_sides_of_the_threshold_chains_and_short_texts(spark, either_route):
+def test_a_crowd_on_both_sides_of_the_threshold_chains_and_short_texts(spark, as_if_huge):
     base, chain, edge = prose("base", 150), words("chain", 400), words("edge", 22)
     texts = [edited(base, n, 1 + n % 7) for n in range(260)] + [base.upper()] * 40
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 6)]

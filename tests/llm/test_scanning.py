@@ -67,3 +67,9 @@ def test_pieces_cover_a_batch_without_cutting_a_text():
     lengths = [n - 1 for _, texts in pieces for n in np.diff(texts.bounds)]
     assert len(pieces) > 3
     assert lengths == [len(string or "") for string in strings]
+
+
+def test_bytes_that_are_not_utf8_are_replaced():
+    broken = pa.array([b"a\xffb", None]).view(pa.string())
+    ((_, texts),) = in_pieces(pa.record_batch({"text": broken}))
+    assert texts.codes.tolist() == list(map(ord, "a\ufffdb\n\n"))

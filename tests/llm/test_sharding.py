@@ -45,7 +45,7 @@ def test_placing_equal_groups_at_once_equals_placing_them_in_turn(counts, n_shar
     assert {shard: load for load, shard in loads if load} == expected
 
 
-def test_odd_rows_a_hot_text_and_a_hot_size(spark, either_route):
+def test_odd_rows_a_hot_text_and_a_hot_size(spark, as_if_huge):
     rows = [(n, "the same") for n in range(100)] + [(n, f"é{n}") for n in range(100, 300)]
     rows += [(300, None), (301, ""), (None, "no id"), (None, "no id"), (302, "x" * 1_000_000)]
     rows += [(303, "one text"), (303, "another")]

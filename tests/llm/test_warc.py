@@ -96,7 +96,7 @@ def test_gaps_are_logged_with_their_bytes(spark, tmp_path, max_loaded_bytes):
     )
 
 
-def test_odd_pages_come_back_exactly(spark, tmp_path, either_route):
+def test_odd_pages_come_back_exactly(spark, tmp_path, as_if_huge):
     rows = [(n, "https://example.org/hot", "é" * 500) for n in range(40)]
     rows += [(n, "https://example.org/small", "x" * 999) for n in (40, 41)]
     rows += [(42, None, None), (43, "", ""), (None, "u", "é" * 500), rows[39], rows[0]]
