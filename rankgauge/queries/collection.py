@@ -12,7 +12,7 @@ from rankgauge.plans.evaluation import fuse_runs
 from rankgauge.plans.learning import merge_assessments
 from rankgauge.queries.inputs import runs_and_qrels, stored_scores
 from rankgauge.sources.tables import Tables
-from rankgauge.workspace import new_folder
+from rankgauge.workspace import new_folder, tidy
 
 
 def judged_coverage_and_recall(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,6 +60,7 @@ def related_topic_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return group_related_topics(Tables(spark, sf_dir).qrels)
 
 
+@tidy
 def representative_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten topics on which the systems score almost their full MAP, for quick repeated checks."""
     return choose_topics(stored_scores(spark, sf_dir), count=10)

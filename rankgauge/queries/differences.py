@@ -16,7 +16,7 @@ from rankgauge.plans import comparison
 from rankgauge.plans.evaluation import save_matrices
 from rankgauge.queries.inputs import stored_scores
 from rankgauge.sources.tables import Tables
-from rankgauge.workspace import new_folder
+from rankgauge.workspace import new_folder, tidy
 
 INCUMBENT = "baseline"
 
@@ -49,6 +49,7 @@ def wilcoxon_test(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rounded(compared.select(*PAIR, "n_topics", "n_nonzero", "w_stat", "w_p"), "w_p")
 
 
+@tidy
 def pairwise_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both tests of each two systems with their verdicts at 5%, which are also written out."""
     report = comparison.pair_test_report(stored_scores(spark, sf_dir), new_folder(spark, "pairs"))
@@ -68,12 +69,14 @@ def significance_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     return significance.count_significant(verdicts, ALL_METRICS, decimals=1)
 
 
+@tidy
 def p_value_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write each test's symmetric matrix of p-values, and return the cells of both."""
     report = comparison.p_value_report(stored_scores(spark, sf_dir), new_folder(spark, "p-values"))
     return report.table.drop("metric")
 
 
+@tidy
 def bonferroni_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both tests of each two systems, corrected for the number of pairs that are compared."""
     verdicts = significance.with_bonferroni_verdicts(compare_systems(stored_scores(spark, sf_dir)))
@@ -82,12 +85,14 @@ def bonferroni_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def bonferroni_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Under each of the 15 metrics, how many pairs still differ after that correction."""
     compared = compare_systems(stored_scores(spark, sf_dir, ALL_METRICS))
     return significance.count_significant_after_bonferroni(compared, ALL_METRICS)
 
 
+@tidy
 def stepwise_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each pair's t-test with Holm's and the false discovery rate correction, which lose less."""
     compared = compare_systems(stored_scores(spark, sf_dir), significance.t_tests)
@@ -109,6 +114,7 @@ def topics_needed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sized.select(*PAIR, "n_topics", "effect_size", "topics_needed")
 
 
+@tidy
 def significance_from_saved_matrices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both tests under the three metrics at depth 10, from nothing but their saved matrices."""
     scores = stored_scores(spark, sf_dir, metrics_at([10]))
@@ -122,6 +128,7 @@ def baseline_wins_and_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
     return against_incumbent(stored_scores(spark, sf_dir), INCUMBENT).drop("metric")
 
 
+@tidy
 def bootstrap_map_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each system's MAP with a 95% interval from resampling its topics."""
     intervals = resampling.bootstrap_intervals(stored_scores(spark, sf_dir))
@@ -133,16 +140,19 @@ def randomization_test(spark: SparkSession, sf_dir: str) -> DataFrame:
     return resampling.randomization_tests(stored_scores(spark, sf_dir)).drop("metric")
 
 
+@tidy
 def significance_tiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The systems in tiers, each holding those that no system outside a higher tier beats."""
     return assign_tiers(stored_scores(spark, sf_dir))
 
 
+@tidy
 def system_strengths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A rating from head-to-head wins, which is fair to systems that answered different topics."""
     return rate_systems(stored_scores(spark, sf_dir))
 
 
+@tidy
 def score_variance_analysis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each metric's variation by topics, by systems and the rest, with an F-test of the systems."""
     analysis = analyse_variance(stored_scores(spark, sf_dir, ALL_METRICS))

@@ -9,7 +9,7 @@ from rankgauge.plans.evaluation import save_matrices
 from rankgauge.queries.inputs import runs_and_qrels, scores
 from rankgauge.schema import RANKING
 from rankgauge.sources.matrices import read_score_matrices
-from rankgauge.workspace import materialize, new_folder
+from rankgauge.workspace import materialize, new_folder, tidy
 
 COMPARED_METRICS = (Metric("P", 10), Metric("MAP", 10), MAIN_METRIC, Metric("nDCG", 10))
 
@@ -72,11 +72,13 @@ def topic_means(spark: SparkSession, sf_dir: str) -> DataFrame:
     return summaries.means_by_topic(scores(spark, sf_dir))
 
 
+@tidy
 def write_score_matrices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write a topic-by-system matrix per metric, and return their cells and margins."""
     return save_matrices(materialize(scores(spark, sf_dir)), new_folder(spark, "matrices")).table
 
 
+@tidy
 def matrix_topic_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The per-topic scores as recovered from their 15 saved matrices, which lose nothing."""
     saved = save_matrices(materialize(scores(spark, sf_dir)), new_folder(spark, "matrices"))
