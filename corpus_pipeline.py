@@ -34,7 +34,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that is linked at 80% similarity of five-word shingles.
 
-    Texts without words stay, and so do all copies of a kept row that is repeated with its id.
+    Texts without words stay. A row that is repeated with its id stays once.
     """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=5, threshold=0.8)
 

@@ -115,7 +115,7 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
     """The documents, with all their columns, that leak no item."""
-    return without(documents, find_leaks(documents, benchmark, rules))
+    return without(documents, materialize(find_leaks(documents, benchmark, rules)))
 
 
 def _read_items(benchmark: DataFrame, n: int) -> DataFrame:

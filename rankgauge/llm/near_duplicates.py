@@ -25,7 +25,7 @@ from rankgauge.llm import hyperminhash
 from rankgauge.llm.arrays import as_lists, distinct_in_spans, from_lists, mix, ngrams, sum_spans
 from rankgauge.llm.linking import link_stars
 from rankgauge.llm.scanning import SPACE, Texts, scan_texts
-from rankgauge.llm.tables import keyed_texts, spent_shuffles_dropped, without
+from rankgauge.llm.tables import beside, document_key, keyed_texts, spent_shuffles_dropped, without
 from rankgauge.operators.skew import broadcast_if_small, join_stored
 from rankgauge.workspace import materialize, tidy
 
@@ -86,9 +86,15 @@ def group_near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """The documents that ``group_near_duplicates`` keeps, with all their columns."""
+    """One row, with all its columns, of each document that ``group_near_duplicates`` keeps."""
     groups = group_near_duplicates(documents, shingle_words, threshold)
-    return without(documents, groups.where(~F.col("kept")))
+    counted = groups.groupBy("document", "kept").count()
+    exceptions = materialize(counted.where(~F.col("kept") | (F.col("count") > 1)))
+    singles, repeated = without(documents, exceptions), exceptions.where("kept").select("document")
+    if repeated.isEmpty():
+        return singles
+    copies, key = beside(documents, document_key(), broadcast_if_small(repeated), "inner")
+    return singles.union(copies.dropDuplicates([key]).drop(key))
 
 
 def band_width(threshold: float) -> int:

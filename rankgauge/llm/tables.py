@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankgauge.operators.skew import broadcast_if_small
-from rankgauge.workspace import materialize
 
 _LANE_BITS = 12
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -43,8 +42,8 @@ def beside(rows: DataFrame, key: Column, found: DataFrame, how: str) -> tuple[Da
 
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows, with all their columns, whose key is not among ``rejected.document``."""
-    keys = broadcast_if_small(materialize(rejected.select("document")))
+    """The rows, with all their columns, whose key is not a ``document`` of a stored table."""
+    keys = broadcast_if_small(rejected.select("document"))
     return beside(documents, document_key(), keys, "left_anti")[0]
 
 
@@ -76,10 +75,14 @@ def number_shuffled(
 
 @contextmanager
 def spent_shuffles_dropped(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a step's shuffle files as it ends, so that a loop does not fill the disks."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    """Have Spark drop a step's shuffle files as it ends, so that a loop does not fill the disks.
+
+    Only the block that switches this on switches it off, so blocks may nest and overlap.
+    """
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")

@@ -1,10 +1,12 @@
 """Fixtures of the corpus tests."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from rankgauge.llm.queries import ALL_QUERIES
 from tests.llm.corpora import AS_IF_HUGE
 from tests.support.builders import settings
 
@@ -20,3 +22,10 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
 def sample(sample_campaign) -> str:
     """The folder of the sample tables."""
     return sample_campaign.folder
+
+
+@pytest.fixture(scope="session")
+def on_sample(spark: SparkSession, sample: str) -> dict[str, DataFrame]:
+    """Each query's result on the sample tables. They mostly wait on scheduling, so run together."""
+    with ThreadPoolExecutor(len(ALL_QUERIES)) as pool:
+        return dict(pool.map(lambda query: (query.__name__, query(spark, sample)), ALL_QUERIES))

@@ -104,7 +104,7 @@ def test_an_empty_benchmark_leaks_nowhere(spark):
     assert find_leaks(documents, literal_table(spark, [], BENCHMARK)).collect() == []
 
 
-def test_the_sample_documents(spark, sample):
+def test_the_sample_documents(spark, sample, on_sample):
     def fivegrams(text):
         words = _words(text)
         return set(zip(*(words[start:] for start in range(5))))
@@ -112,7 +112,7 @@ def test_the_sample_documents(spark, sample):
     items = [row.text for row in queries.read_table(spark, sample, "benchmark").collect()]
     item_grams = set().union(*map(fivegrams, items))
     texts = queries.read_table(spark, sample, "documents").select("doc_id", "text").collect()
-    flags = dict(queries.benchmark_leaks(spark, sample).select("doc_id", "contaminated").collect())
+    flags = dict(on_sample["benchmark_leaks"].select("doc_id", "contaminated").collect())
     verbatim = {n for n, text in texts if any(item in text for item in items)}
     overlapping = {n for n, text in texts if fivegrams(text) & item_grams}
     assert len(flags) == len(texts)

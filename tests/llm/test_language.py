@@ -101,8 +101,8 @@ def test_held_out_accuracy_without_declarations(spark, sample):
     assert verdicts.agg(F.expr("avg(int(key = language AND accepted))")).first()[0] > 0.97
 
 
-def test_the_query_judges_every_document_and_page(spark, sample):
-    verdicts = queries.identified_languages(spark, sample)
+def test_the_query_judges_every_document_and_page(spark, sample, on_sample):
+    verdicts = on_sample["identified_languages"]
     counts = verdicts.selectExpr("count(doc_id)", "count(page_id)", "avg(int(accepted))").first()
     sizes = [queries.read_table(spark, sample, name).count() for name in ("documents", "pages")]
     assert list(counts[:2]) == sizes

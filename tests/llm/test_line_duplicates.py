@@ -132,6 +132,6 @@ def test_no_rows_and_no_words(spark):
     assert drop_repeated_lines(texts_of(spark, [(1, "?\n?")])).collect() == [(1, "?\n?", 2, 0)]
 
 
-def test_the_sample_documents(spark, sample):
+def test_the_sample_documents(spark, sample, on_sample):
     rows = queries.read_table(spark, sample, "documents").select("doc_id", "text").collect()
-    assert_same_rows(queries.deduplicated_lines(spark, sample), _by_all_pairs(rows))
+    assert_same_rows(on_sample["deduplicated_lines"], _by_all_pairs(rows))

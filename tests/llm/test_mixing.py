@@ -91,7 +91,7 @@ def test_weights_must_not_be_negative(spark):
         Level(F.col("source"), {"a": -1})
 
 
-def test_the_sample_mixture_meets_every_budget_in_the_jvm_alone(spark, sample):
+def test_the_sample_mixture_meets_every_budget_in_the_jvm_alone(spark, sample, on_sample):
     labels = [level.label for level in queries.mixture_levels()]
     supply = Counter()
     documents = queries.read_table(spark, sample, "documents")
@@ -103,7 +103,7 @@ def test_the_sample_mixture_meets_every_budget_in_the_jvm_alone(spark, sample):
         {leaf: 2 * tokens for leaf, tokens in supply.items()},
         lambda path: Fraction(weights[len(path) - 1][path[-1]]),
     )
-    mixture = queries.source_mixture(spark, sample)
+    mixture = on_sample["source_mixture"]
     used = mixture.groupBy("domain", "lang", "source").sum("tokens_used").collect()
     assert sum(row[3] for row in used) == supply.total()
     assert len(used) == len(expected)

@@ -96,16 +96,16 @@ def test_hot_groups_need_no_comparison_among_their_members(spark, monkeypatch):
 
 def test_dropping_among_odd_rows(spark):
     long, text = prose("long", 120_000), prose("text", 50)
-    kept = [(1, None), (2, None), (3, ""), (4, long), (6, text), (6, text), (None, "no id at all")]
+    kept = [(1, None), (2, None), (3, ""), (4, long), (6, text), (None, "no id at all")]
     kept.append((7, prose("other", 50)))
-    dropped = [(5, edited(long, 1, 100)), (7, text), (8, "No id at all")]
+    dropped = [(5, edited(long, 1, 100)), (6, text), (7, text), (8, "No id at all")]
     documents = with_clashing_columns(texts_of(spark, kept + dropped), "kept", "digest")
     left = drop_near_duplicates(documents).collect()
     assert_same_rows([row[:2] for row in left], kept)
     assert_clashing_columns_survive(left)
 
 
-def test_the_sample_documents(spark, sample):
+def test_the_sample_documents(spark, sample, on_sample):
     rows = queries.read_table(spark, sample, "documents").select("doc_id", "text").collect()
     expected = _by_all_pairs(rows, 3, Fraction(85, 100))
-    assert_same_rows(queries.near_duplicate_groups(spark, sample), expected)
+    assert_same_rows(on_sample["near_duplicate_groups"], expected)

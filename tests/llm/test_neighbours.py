@@ -73,8 +73,8 @@ def test_an_index_without_other_rows_answers_only_strangers(spark, rows):
     assert graph_search.search_graph(graph, asked).collect() == [(2, 1, 1, 2.0)] * len(rows)
 
 
-def test_recall_on_the_sample_embeddings(spark, sample):
+def test_recall_on_the_sample_embeddings(spark, sample, on_sample):
     embeddings = queries.read_table(spark, sample, "embeddings")
     vectors = dict(embeddings.select("vec_id", "embedding").collect())
-    found = queries.nearest_neighbours(spark, sample).collect()
+    found = on_sample["nearest_neighbours"].collect()
     _assert_good(found, vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], 20)

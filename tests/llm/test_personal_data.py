@@ -90,13 +90,13 @@ def test_odd_rows_are_redacted_without_a_shuffle(spark):
     assert find_personal_data(documents.limit(0)).collect() == []
 
 
-def test_the_sample_documents(spark, sample):
+def test_the_sample_documents(spark, sample, on_sample):
     expected = []
     for row in queries.read_table(spark, sample, "documents").collect():
         spans = _scanned(row.text)
         counts = [sum(span[0] == kind for span in spans) for kind in PATTERNS]
         spelt = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((row.doc_id, *counts, hashlib.sha256(spelt.encode()).hexdigest()))
-    found = queries.personal_data_spans(spark, sample)
+    found = on_sample["personal_data_spans"]
     assert_same_rows(found.drop("spans"), expected)
     assert plan_of(found).count("_inspect(") == 1

@@ -30,11 +30,10 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, folder):
         (n, prose(n, 100, lang), lang, "src12" if n < 6 else "src0")
         for n, lang in enumerate(["en", "de", "fr"] * 20)
     ]
-    clean += [(None, prose("no id", 100), None, None), clean[7]]
-    clean += [(60, prose(60, 2000), "en", "src0")]
+    clean += [(None, prose("no id", 100), None, None), (60, prose(60, 2000), "en", "src0")]
     flawed = {
         "language_id": [(100, None, "en", "src0"), (101, "", None, None)],
-        "near_dedup": [(102, *clean[9][1:]), (103, edited(clean[9][1], 0, 1), "en", "src0")],
+        "near_dedup": [clean[7], (102, *clean[9][1:]), (103, edited(clean[9][1], 0, 1), "en", "a")],
         "decontamination": [(104, f"{prose(104, 90)} {edited(ITEM, 0, 3)}", "en", "src0")],
     }
     rows = clean + [row for own in flawed.values() for row in own]

@@ -69,8 +69,8 @@ def test_without_both_labels_everything_is_kept(spark, rows):
     assert_same_rows(rated.select("strength", "kept"), [(0.0, True)] * len(rows))
 
 
-def test_held_out_labels_are_predicted_but_never_used(spark, sample, tmp_path):
-    scores = queries.quality_scores(spark, sample)
+def test_held_out_labels_are_predicted_but_never_used(spark, sample, on_sample, tmp_path):
+    scores = on_sample["quality_scores"]
     labels = queries.read_table(spark, sample, "labels")
     held_out = scores.where("held_out").join(labels, "doc_id")
     by_class = held_out.groupBy("quality").agg(F.expr("avg(int(predicted = quality))")).collect()

@@ -77,9 +77,9 @@ def test_no_rows(spark):
     assert assign_shards(texts_of(spark, []), 3).collect() == []
 
 
-def test_the_sample_documents(spark, sample):
+def test_the_sample_documents(spark, sample, on_sample):
     texts = dict(queries.read_table(spark, sample, "documents").select("doc_id", "text").collect())
-    placed = queries.balanced_shards(spark, sample).collect()
+    placed = on_sample["balanced_shards"].collect()
     _assert_scheduled([(texts[row.doc_id], row.shard, row.slot) for row in placed], 8)
     assert_same_rows(
         [(*row[:4], row.grown_shard) for row in placed],

@@ -117,6 +117,6 @@ def test_no_pages(spark, tmp_path):
     assert warc.index_pages(spark, str(tmp_path / "out"), str(tmp_path / "gaps")).collect() == []
 
 
-def test_the_sample_pages(spark, sample):
+def test_the_sample_pages(spark, sample, on_sample):
     expected = _expected_index(queries.read_table(spark, sample, "pages").collect())
-    assert_same_rows(queries.archived_pages(spark, sample).drop("url"), expected)
+    assert_same_rows(on_sample["archived_pages"].drop("url"), expected)
