@@ -1,8 +1,8 @@
 """Fit one number per system, the same way for any number of systems.
 
-Spark reduces the scores to a stored table with a row per pair of systems, and only the numbers being
-fitted are held locally. A pass sends them out with one aggregation over the pairs, and gets one sum
-per system back.
+Spark reduces the scores to a stored table with a row per pair of systems, and only the numbers
+being fitted are held locally. A pass sends them out with one aggregation over the pairs, and gets
+one sum per system back.
 """
 
 from collections import deque

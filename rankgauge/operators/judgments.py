@@ -132,14 +132,10 @@ def first_results_of_topic(runs: DataFrame, qrels: DataFrame, topic: str, count:
 def grade_distribution(runs: DataFrame, qrels: DataFrame) -> DataFrame:
     """How many valid results have each grade, and how many of those were never judged."""
     retrievals = valid_results(runs).groupBy(*JUDGMENT).agg(F.count("*").alias("times"))
-    return count_grades(with_grades(retrievals, document_grades(qrels)), F.col("times"))
-
-
-def count_grades(graded: DataFrame, times: Column | int = 1) -> DataFrame:
-    """The same for rows that already have their grades, each standing for ``times`` results."""
+    graded = with_grades(retrievals, document_grades(qrels))
     return graded.groupBy(F.col("grade").alias("relevance")).agg(
-        F.sum(F.lit(times)).alias("n_rows"),
-        F.sum(F.when(F.col("judged"), 0).otherwise(times)).alias("n_unjudged"),
+        F.sum("times").alias("n_rows"),
+        F.sum(F.when(F.col("judged"), 0).otherwise(F.col("times"))).alias("n_unjudged"),
     )
 
 
