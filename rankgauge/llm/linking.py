@@ -29,8 +29,8 @@ Matcher = Callable[[pa.StructArray], Callable[[int, np.ndarray], np.ndarray]]
 SMALL_STAR = 16
 
 # A group is cut into about this many slices, as far as these limits on a slice's bytes allow.
-_SLICES = 8
-_LEAST_SLICE, _MOST_SLICE = 250_000, 8_000_000
+_SLICES = 32
+_LEAST_SLICE, _MOST_SLICE = 128_000, 8_000_000
 _LINKS_AT_ONCE = 1_000_000
 
 
