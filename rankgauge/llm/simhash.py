@@ -31,14 +31,18 @@ def fingerprints(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Two 64-bit words for each span, with the bits that most of its features' hashes have."""
     # Eight bits are counted at once, in the bytes of one word, over runs too short to overflow.
     runs = np.union1d(bounds, np.arange(0, len(features), _MOST_IN_A_BYTE))
-    runs_of_span = np.searchsorted(runs, bounds)
-    result = np.zeros((len(bounds) - 1, 2, 8), np.uint8)
-    for half, hashes in enumerate([mix(~features), mix(mix(~features))]):
+    packed = np.empty((len(runs) - 1, 2, 8), np.uint64)
+    hashes, lanes = ~features, np.empty_like(features)
+    for half in range(2):
+        hashes = mix(hashes)
         for bit in range(8):
-            packed = sum_spans(hashes >> bit & _LOW_BIT_OF_EACH_BYTE, runs)
-            counts = sum_spans(packed.view(np.uint8).reshape(-1, 8), runs_of_span, np.int32)
-            result[:, half] |= (2 * counts > np.diff(bounds)[:, None]).view(np.uint8) << bit
-    return result.reshape(-1, 16).view(np.uint64)
+            np.right_shift(hashes, bit, out=lanes)
+            lanes &= _LOW_BIT_OF_EACH_BYTE
+            packed[:, half, bit] = np.add.reduceat(lanes, runs[:-1])
+    by_run = packed.view(np.uint8).reshape(-1, 128)
+    counts = sum_spans(by_run, np.searchsorted(runs, bounds), np.int32)
+    majority = (counts > np.diff(bounds)[:, None] // 2).reshape(-1, 2, 8, 8).swapaxes(2, 3)
+    return np.packbits(majority.reshape(-1, 128), axis=1, bitorder="little").view(np.uint64)
 
 
 def blocks_of(prints: np.ndarray) -> np.ndarray:
