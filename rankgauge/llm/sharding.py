@@ -15,11 +15,18 @@ from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankgauge.llm.tables import beside, number_shuffled, unused_name
-from rankgauge.operators.skew import find_hot_keys, join_stored, lookup_join
+from rankgauge.llm.tables import number_shuffled, unused_name
+from rankgauge.operators.skew import (
+    find_hot_keys,
+    heavy_keys,
+    is_hot_key,
+    join_stored,
+    lookup_join,
+    number_rows,
+)
 from rankgauge.workspace import materialize, tidy
 
 _SCHEDULE = "size long, shards array<long>, ends array<long>"
@@ -51,8 +58,8 @@ def assign_shards(
 
     A null group is one group, and a null or non-positive size counts as 1. Groups of equal size
     are taken in a seeded order, and equal loads go to the lower shard. Rows that repeat an id and
-    group get consecutive slots. Columns named ``shard`` or ``slot`` are replaced. With fewer groups
-    than shards, the last shards stay empty.
+    group get consecutive slots, however many they are. Columns named ``shard`` or ``slot`` are
+    replaced. With fewer groups than shards, the last shards stay empty.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
@@ -69,22 +76,37 @@ def assign_shards(
     shard_of_group = materialize(_schedule_groups(groups, n_shards, seed))
     placed = materialize(join_stored(units, shard_of_group, ["group"], "inner").drop("group"))
     slotted = number_shuffled(placed, "shard", ["unit"], seed, step=F.col("copies"))
-
-    key = unused_name(rows, "_unit")
-    places = slotted.select("unit", "shard", "number")
-    # With keys of exactly the same type, the window below reuses the join's shuffle of the rows.
-    keyed = rows.withColumn(key, unit.cast(places.schema["unit"].dataType))
-    joined, found = beside(keyed, F.col(key), places, "inner")
-    copy = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
-    added = {"shard": F.col(found)["shard"], "slot": F.col(found)["number"] + copy}
-    return joined.withColumns(added).drop(key, found)
+    (hot,) = heavy_keys(units.where(F.col("copies") > 1), F.col("copies"), ["unit"])
+    return _place_rows(rows, unit, slotted.select("unit", "shard", "number"), hot)
 
 
 def write_shards(assigned: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
-    """Write a new folder of ``shard=S/part=P`` Parquet files, each with its slots in order."""
-    parts = assigned.withColumn("part", F.floor(F.col("slot") / rows_per_file))
-    in_order = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
-    in_order.write.partitionBy("shard", "part").parquet(folder)
+    """Write a new folder of ``shard=S/part=P`` Parquet files, each with its slots in order.
+
+    If the rows have a column ``part`` of their own, the folders are named ``part_`` instead.
+    """
+    part = unused_name(assigned, "part")
+    parts = assigned.withColumn(part, F.floor(F.col("slot") / rows_per_file))
+    in_order = parts.repartition("shard", part).sortWithinPartitions("shard", part, "slot")
+    in_order.write.partitionBy("shard", part).parquet(folder)
+
+
+def _place_rows(rows: DataFrame, unit: Column, places: DataFrame, hot: list[int]) -> DataFrame:
+    """Give the copies of each ``unit`` its ``shard``, and the slots from its ``number`` on.
+
+    The copies of a ``hot`` unit are joined where they are, and numbered in slices side by side.
+    """
+    # With keys of exactly the same type, the numbering reuses the join's shuffle of the rows.
+    key = unit.cast(places.schema["unit"].dataType)
+    packed = rows.select(key.alias("_unit"), F.struct("*").alias("row"))
+    is_hot, is_own = is_hot_key(["_unit"], hot), F.col("_unit") == F.col("unit")
+    hot_places = F.broadcast(places.where(is_hot_key(["unit"], hot)))
+    in_place = packed.where(is_hot).join(hot_places, is_own)
+    joined = packed.where(~is_hot).join(places, is_own).union(in_place)
+    numbered = number_rows(joined, ["_unit"], [F.col("_unit")], hot=hot)
+    slot = F.col("number") + F.col("pos") - 1
+    row = F.col("row").withField("shard", F.col("shard")).withField("slot", slot)
+    return numbered.select(row.alias("row")).select("row.*")
 
 
 def _schedule_groups(groups: DataFrame, n_shards: int, seed: int) -> DataFrame:

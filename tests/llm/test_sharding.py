@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rankgauge.llm import queries
 from rankgauge.llm.sharding import assign_shards, place_equal_groups, write_shards
 from tests.llm.corpora import assert_clashing_columns_survive, texts_of, with_clashing_columns
+from tests.support import builders
 from tests.support.compare import assert_same_rows, plan_of
 
 
@@ -67,12 +68,33 @@ def test_own_groups_are_written_in_order_whatever_the_partitioning(spark, tmp_pa
     assert slots == [list(range(15)), list(range(15, 20))] * 3
 
 
+def test_no_task_gets_all_copies_of_a_repeated_row(spark, as_if_huge):
+    own_id = F.when(F.col("id") % 10 == 0, F.col("id"))
+    documents = spark.range(0, 2000, 1, 16).select(
+        own_id.alias("doc_id"), F.concat_ws(" ", F.lit("text"), own_id).alias("text")
+    )
+    with builders.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assigned = assign_shards(with_clashing_columns(documents, "pos", "_slice", "row"), 3)
+        placed = assigned.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in placed).values()) < 1000
+    _assert_scheduled([(row.text, row.shard, row.slot) for row in placed], 3)
+    assert len(placed) == 2000
+    assert_clashing_columns_survive(placed)
+
+
 def test_texts_are_shuffled_once(spark, as_if_huge):
     plan = plan_of(assign_shards(texts_of(spark, [(1, "text")]), 2))
     assert plan.count("Exchange hashpartitioning(_unit") == 1
     assert "hashpartitioning(cast" not in plan
 
 
+def test_a_column_named_part_is_written_like_any_other(spark, tmp_path):
+    assigned = spark.range(3).selectExpr("0 AS shard", "id AS slot", "'mine' AS part")
+    write_shards(assigned, str(tmp_path / "out"), rows_per_file=2)
+    written = spark.read.parquet(str(tmp_path / "out")).select("slot", "part", "part_")
+    assert_same_rows(written, [(0, "mine", 0), (1, "mine", 0), (2, "mine", 1)])
+
+
 def test_no_rows(spark):
     assert assign_shards(texts_of(spark, []), 3).collect() == []
 
