@@ -58,7 +58,7 @@ def write_archives(
     response and the others are revisits of it. Smaller payloads are always responses. The id is
     kept in a ``Page-ID`` header. Spark names the files ``part-*.txt``; each is a ``.warc.gz``.
 
-    A null ``html`` is an empty payload, a null ``url`` is ``about:blank``, and characters that a
+    A null ``html`` is an empty payload, a null ``url`` is ``about:blank``, and bytes that a
     header cannot hold are percent-encoded. A page without an id is a response without that header.
     A repeated row is written again, other columns are ignored, and no rows give no records.
     """
@@ -76,7 +76,7 @@ def write_archives(
     is_revisit = F.coalesce(F.col("page_id") != F.col("original"), F.lit(False))
     planned = join_stored(rows, originals, ["content"], "left").select(
         "page_id",
-        "url",
+        F.col("url").cast("binary"),
         F.when(is_revisit, F.col("original")).alias("original"),
         F.unhex(F.sha1("payload")).alias("sha1"),
         F.length("payload").alias("size"),

@@ -120,3 +120,10 @@ def test_no_pages(spark, tmp_path):
 def test_the_sample_pages(spark, sample, on_sample):
     expected = _expected_index(queries.read_table(spark, sample, "pages").collect())
     assert_same_rows(on_sample["archived_pages"].drop("url"), expected)
+
+
+def test_an_address_that_is_not_utf8_is_percent_encoded(spark, tmp_path):
+    pages = spark.sql("SELECT 1L AS page_id, 'caf' || string(X'E9') AS url, 'text' AS html")
+    warc.write_archives(pages, str(tmp_path / "records"))
+    index = warc.index_pages(spark, str(tmp_path / "records"), str(tmp_path / "gaps"))
+    assert_same_rows(index.select("page_id", "url"), [(1, "caf%E9")])
