@@ -68,18 +68,23 @@ def search_graph(
             searches = stepped.where(is_open)
             n_open = searches.count()
             wanted = _neighbours_of(graph, searches)
-    return _answers(graph, reduce(DataFrame.union, finished), k)
+    return best_rows(graph, reduce(DataFrame.union, finished), k)
 
 
-def _begin(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
-    """Each ``query`` with an empty pool, and its ``own`` node and its neighbours, if any."""
+def answerable(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
+    """Each different ``query_id`` and usable ``vector``, in the graph's dimension."""
     query_id, vector = F.col("query_id").cast("long"), F.col("embedding")
-    asked = (
+    return (
         queries.where(query_id.isNotNull() & is_usable(vector))
         .select(query_id, with_dimension(vector, graph.dimension))
         .toDF("query_id", "vector")
         .distinct()
     )
+
+
+def _begin(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
+    """Each ``query`` with an empty pool, and its ``own`` node and its neighbours, if any."""
+    asked = answerable(graph, queries)
     indexed = graph.members.toDF("query_id", "node").join(asked, "query_id", "left_semi")
     own = (
         lookup_join(indexed, graph.edges, ["node"], "inner", graph.hubs)
@@ -164,8 +169,11 @@ def _merge(searches: DataFrame, found: DataFrame, pool_size: int, width: int) ->
     )
 
 
-def _answers(graph: NeighbourGraph, pools: DataFrame, k: int) -> DataFrame:
-    """The best k rows of each pool. No node can supply more than its k + 1 smallest ids."""
+def best_rows(graph: NeighbourGraph, pools: DataFrame, k: int) -> DataFrame:
+    """The best k rows for each ``query``, ``query_id`` and sorted ``pool`` of distances and nodes.
+
+    No node can supply more than its k + 1 smallest ids.
+    """
     last = F.coalesce(F.get("pool", k)["distance"], F.lit(math.inf))
     leading = F.filter("pool", lambda entry: entry["distance"] <= last)
     ids = first_rows(graph.members, ["node"], [F.col("vec_id")], k + 1)

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankgauge.llm import decontamination, language, mixing, sharding, warc
-from rankgauge.llm.graph_search import search_graph
 from rankgauge.llm.line_duplicates import drop_repeated_lines
 from rankgauge.llm.near_duplicates import group_near_duplicates
 from rankgauge.llm.neighbour_graph import build_graph
 from rankgauge.llm.personal_data import find_personal_data
 from rankgauge.llm.quality import classify_quality
+from rankgauge.llm.recall import search_to_recall
 from rankgauge.workspace import materialize, new_folder, tidy
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -123,8 +123,9 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest embeddings, by inner product, to each whose id is divisible by 20."""
     embeddings = read_table(spark, sf_dir, "embeddings")
-    queries = embeddings.where(F.col("vec_id") % 20 == 0).select("vec_id", "embedding")
-    return search_graph(build_graph(embeddings), queries.toDF("query_id", "embedding"), k=20)
+    asked = embeddings.where(F.col("vec_id") % 20 == 0)
+    queries = asked.select(F.col("vec_id").alias("query_id"), "embedding")
+    return search_to_recall(build_graph(embeddings), queries, k=20).answers
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rankgauge.llm import graph_search, queries
 from rankgauge.llm.neighbour_graph import NeighbourGraph, build_graph
+from rankgauge.llm.recall import search_to_recall
 from rankgauge.workspace import literal_table
 from tests.llm.corpora import with_clashing_columns
 from tests.support.compare import assert_same_rows
@@ -55,6 +56,24 @@ def test_descent_and_search_across_blocks_with_hubs_and_copies(spark, as_if_huge
     _assert_good(found, vectors, range(0, 2200, 50), 10)
 
 
+def test_a_search_that_misses_too_much_is_measured_and_widened(spark, caplog):
+    vectors = dict(enumerate(np.random.default_rng(1).normal(size=(400, 32)).tolist()))
+    embeddings = literal_table(spark, vectors.items(), EMBEDDINGS)
+    # Without any pass the links are random, so a small pool finds little.
+    graph = build_graph(embeddings, degree=2, max_passes=0)
+    asked = _as_queries(embeddings.where("vec_id % 20 = 0"))
+    exact = {(query, row) for query, _, row, _ in _exact(vectors, range(0, 400, 20), 5)}
+
+    narrow = search_to_recall(graph, asked, k=5, pool_size=50, max_pool_size=50)
+    found = {(row.query_id, row.vec_id) for row in narrow.answers.collect()}
+    assert narrow.recall == len(found & exact) / len(exact) < 0.9
+    assert "Recall is" in caplog.text
+
+    widened = search_to_recall(graph, asked, k=5, pool_size=50)
+    assert widened.pool_size > 50 and widened.recall >= 0.93
+    _assert_good(widened.answers.collect(), vectors, range(0, 400, 20), 5)
+
+
 def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark, tmp_path):
     usable = {1: [1, 0], 2: [1, 0], 3: [0, 2], 4: [-1, 0], 5: [0, 2], 6: [3, 0], 7: [0, -1]}
     unusable = [None, [], [0, -0.0], [1, None], [1, np.nan], [np.inf, 1]]
@@ -64,6 +83,10 @@ def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark, tmp_path):
     graph = NeighbourGraph.load(spark, str(tmp_path))
     found = graph_search.search_graph(graph, _as_queries(embeddings), k=20)
     assert_same_rows(found, _exact(usable, usable, 20))
+    measured = search_to_recall(graph, _as_queries(embeddings), k=2, n_probes=5)
+    assert_same_rows(measured.answers, _exact(usable, usable, 2))
+    assert measured.recall == 1
+    assert search_to_recall(graph, _as_queries(embeddings.limit(0))).answers.isEmpty()
 
 
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
@@ -71,6 +94,7 @@ def test_an_index_without_other_rows_answers_only_strangers(spark, rows):
     graph = build_graph(literal_table(spark, rows, EMBEDDINGS))
     asked = _as_queries(literal_table(spark, [(1, [1.0]), (2, [2.0, 5.0])], EMBEDDINGS))
     assert graph_search.search_graph(graph, asked).collect() == [(2, 1, 1, 2.0)] * len(rows)
+    assert search_to_recall(graph, asked).recall == 1
 
 
 def test_recall_on_the_sample_embeddings(spark, sample, on_sample):
