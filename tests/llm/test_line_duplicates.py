@@ -1,16 +1,16 @@
 """Repeated lines, against comparing all lines with each other."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rankgauge.llm import queries, simhash
+from rankgauge.llm import edit_keys, queries, simhash
 from rankgauge.llm.arrays import bounds_of, mix
 from rankgauge.llm.line_duplicates import drop_repeated_lines, edit_similarity
-from rankgauge.llm.scanning import Texts
 from tests.llm.corpora import (
     assert_clashing_columns_survive,
     edited,
@@ -39,20 +39,19 @@ def _words(line):
     return tuple(re.findall(r"[^\W_]+", line.lower()))
 
 
-def _fingerprint(words):
-    features = np.unique(Texts.of([" ".join(words)]).words().hashes >> 32)
-    return simhash.fingerprints(features, bounds_of([len(features)]))[0]
-
-
 def _by_all_pairs(rows):
     rows = sorted(rows)
     lines = list(dict.fromkeys(w for _, text in rows for w in map(_words, text.split("\n")) if w))
-    prints = np.stack([_fingerprint(line) for line in lines])
-    links = []
+    lengths = np.array([len(line) for line in lines])
+    links, holders = [], defaultdict(list)
     for i, line in enumerate(lines):
-        near = np.flatnonzero(np.bitwise_count(prints[:i] ^ prints[i]).sum(axis=1) <= 24)
-        close = near[simhash.are_close(prints[i], prints[near])]
-        links += [(i, j) for j in close if _similarity(line, lines[j]) >= 0.8]
+        # Each word that the other line lacks takes an edit, which spares most of the tables.
+        shared = np.zeros(i, int)
+        for word, times in Counter(line).items():
+            shared[holders[word]] += times
+            holders[word].append(i)
+        possible = np.flatnonzero(shared / np.maximum(lengths[:i], len(line)) >= 0.8)
+        links += [(i, j) for j in possible if _similarity(line, lines[j]) >= 0.8]
     due = {lines[first] for first in smallest_reachable(len(lines), links)}
     for doc_id, text in rows:
         kept = []
@@ -91,6 +90,47 @@ def test_blocks_bring_together_exactly_the_close_fingerprints():
     assert smallest_reachable(480, found) == smallest_reachable(480, close)
 
 
+@pytest.mark.parametrize("min_similarity", [0.3, 0.5, 2 / 3, 0.7, 0.75, 0.76, 0.8, 0.9, 1])
+def test_similar_sequences_are_candidates_whatever_the_ranks(min_similarity):
+    draw = np.random.default_rng(0)
+    levels = draw.integers(0, 40, edit_keys.SLOTS, np.uint8)
+    for _ in range(1500):
+        vocabulary = draw.choice([3, 1000])
+        left = draw.integers(1, vocabulary, draw.integers(1, 30)).tolist()
+        right = list(left)
+        for _ in range(int(len(left) * (1 - min_similarity)) + draw.integers(2)):
+            place, (dropped, added) = draw.integers(len(right) + 1), draw.integers(2, size=2)
+            right[place : place + dropped] = draw.integers(1, vocabulary, added | 1 - dropped)
+        if right and _similarity(left, right) >= min_similarity:
+            hashes = mix(np.array(left + right, np.uint64))
+            bounds = bounds_of([len(left), len(right)])
+            keys, (_, middle, _) = edit_keys.choose_keys(hashes, bounds, min_similarity, levels)
+            assert set(keys[:middle]) & set(keys[middle:])
+            run, bits = bounds_of([2]), edit_keys.parities(hashes, bounds)
+            assert not edit_keys.group_within_runs(run, np.diff(bounds), bits, min_similarity).any()
+
+
+def test_lines_with_as_many_edits_as_allowed_go_and_with_one_more_stay(spark):
+    rows, expected = [], []
+    for length in [*range(5, 41), 100, 400]:
+        line = prose(("line", length), length)
+        numbered = list(enumerate(line.split(), start=1))
+        changed = " ".join(word if place % 5 else f"new{place}" for place, word in numbered)
+        shorter = " ".join(word for place, word in numbered if place % 5)
+        longer = " ".join(word if place % 4 else f"also {word}" for place, word in numbered)
+        too_far = edited(line, length, length // 5 + 1)
+        rows.append((length, "\n".join([line, changed, shorter, longer, too_far])))
+        expected.append((length, f"{line}\n{too_far}"))
+    assert_same_rows(drop_repeated_lines(texts_of(spark, rows)).select("doc_id", "text"), expected)
+
+
+def test_a_crowd_of_lines_around_the_limit(spark, as_if_huge):
+    passage = prose("passage", 20)
+    rows = [(n, f"{edited(passage, n, 1 + n % 4)} {prose(n, n % 5)}") for n in range(150)]
+    cleaned = drop_repeated_lines(texts_of(spark, rows))
+    assert_same_rows(cleaned.select("doc_id", "n_lines", "n_removed", "text"), _by_all_pairs(rows))
+
+
 def test_a_hot_line_its_variants_and_reordered_words(spark, as_if_huge):
     notice, shuffled = prose("notice", 30), prose("shuffled", 12).split()
     rows = []
