@@ -38,8 +38,10 @@ class LeakRules:
     """What makes a seed, a candidate and a leak.
 
     A seed has ``seed_words`` words; shorter items cannot be told from chance and are ignored. It
-    is expected by chance at most ``max_chance`` times per word of the corpus, or once in all, and
-    at most ``max_items`` items share it. An item's four rarest n-grams are seeds in any case.
+    is expected by chance at most ``max_chance`` times per word of the corpus, or once in all,
+    however many items share it. An item's four rarest n-grams are seeds in any case. For those
+    four, n-grams that over ``max_items`` differently worded items share come last, so that an
+    item's own words have seeds too.
 
     A document with ``min_seeds`` of an item's seeds is aligned with it. That is a leak if it scores
     ``min_similarity`` of a verbatim copy, or as much as ``enough_words`` verbatim words do.
@@ -67,7 +69,8 @@ def find_leaks(
     count as one, and ids may be null. Columns other than the ids and ``text`` are ignored.
     """
     texts = keyed_texts(documents)
-    items = materialize(_read_items(benchmark, rules.seed_words))
+    listed = materialize(_read_items(benchmark, rules.seed_words))
+    items = materialize(listed.drop("item_id").dropDuplicates(["item"]))
     seeds = materialize(_choose_seeds(items, texts, rules))
     candidates = materialize(_join_on_seeds(texts, seeds, rules))
 
@@ -80,7 +83,7 @@ def find_leaks(
     suspected = broadcast_if_small(candidates.select("document"))
     suspects = texts.join(suspected, "document", "left_semi")
     aligned = materialize(suspects.join(to_align, "document").mapInArrow(_align_all, _ALIGNED))
-    verbatim = items.select("item", "item_id", (MATCH * F.size("words")).alias("verbatim"))
+    verbatim = listed.select("item", "item_id", (MATCH * F.size("words")).alias("verbatim"))
     similarity = F.col("score") / F.col("verbatim")
     is_long = F.col("score") >= MATCH * rules.enough_words
     return (
@@ -119,7 +122,10 @@ def drop_contaminated(
 
 
 def _read_items(benchmark: DataFrame, n: int) -> DataFrame:
-    """Each different ``item`` of at least n words, with its hashed ``words`` and ``grams``."""
+    """Each different row of at least n words, with its hashed ``words`` and ``grams``.
+
+    Rows with the same words are one ``item``, which is seeded and aligned once for all its ids.
+    """
 
     def split(texts: Texts) -> tuple:
         words = texts.words()
@@ -127,10 +133,9 @@ def _read_items(benchmark: DataFrame, n: int) -> DataFrame:
         lists = [as_lists(hashes.view(np.int64), bounds) for hashes, bounds in (words[:2], grams)]
         return texts.rows, *lists
 
-    item = F.xxhash64("item_id", "text").alias("item")
-    distinct = benchmark.select(item, "item_id", F.col("text").alias("text")).distinct()
+    distinct = benchmark.select("item_id", F.col("text").alias("text")).distinct()
     found = scan_texts(distinct, split, "words array<long>, grams array<long>")
-    return found.where(F.size("words") >= n)
+    return found.where(F.size("words") >= n).withColumn("item", F.xxhash64("words"))
 
 
 def _choose_seeds(items: DataFrame, texts: DataFrame, rules: LeakRules) -> DataFrame:
@@ -157,7 +162,7 @@ def _choose_seeds(items: DataFrame, texts: DataFrame, rules: LeakRules) -> DataF
     return (
         join_stored(grams, stock_phrases, ["gram"], "left")
         .withColumn("rarity", rarity)
-        .where(is_rare & F.col("sharers").isNull() | (F.col("rarity") <= _SEEDS_AT_LEAST))
+        .where(is_rare | (F.col("rarity") <= _SEEDS_AT_LEAST))
         .select("gram", "item", "place", "length", F.count("*").over(in_item).alias("n_seeds"))
     )
 

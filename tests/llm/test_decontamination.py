@@ -81,6 +81,24 @@ def test_edited_copies_score_as_in_a_full_alignment(spark, as_if_huge):
     assert (rows[0][1][shouted.start : shouted.end], shouted.similarity) == (copies[0], 1.0)
 
 
+def test_what_many_items_share_leaks_for_each_of_them(spark):
+    repeated, passage = prose("repeated", 30), prose("passage", 40)
+    items = [(n, repeated + "?" * (n % 2)) for n in range(25)]
+    items += [(n, f"{passage} {prose(('question', n), 10)}") for n in range(25, 50)]
+    copies = [*[edited(repeated, n, 6) for n in range(20)], passage, items[30][1]]
+    rows = [(n, f"{prose(n, 5)} {copy}") for n, copy in enumerate(copies)]
+    leaks = find_leaks(texts_of(spark, rows), literal_table(spark, items, BENCHMARK))
+
+    expected = [
+        (doc_id, item_id, score)
+        for doc_id, text in rows
+        for item_id, item in items
+        if (score := _best_score(_words(item), _words(text))) >= 26
+    ]
+    assert len(expected) == 25 * len(copies)
+    assert_same_rows(leaks.select("document.doc_id", "item_id", "score"), expected)
+
+
 def test_odd_rows_on_both_sides(spark):
     item, unspaced = prose("item", 20), "这是一道完全虚构的测试题目"
     items = [(None, item), (None, item), (2, None), (3, ""), (4, "two words"), (5, unspaced)]
