@@ -26,6 +26,7 @@ from rankgauge.llm.neighbour_graph import (
 )
 from rankgauge.llm.tables import spent_shuffles_dropped
 from rankgauge.operators.skew import first_rows, lookup_join
+from rankgauge.tuning import no_automatic_broadcasts
 from rankgauge.workspace import materialize, tidy
 
 _REQUESTS_PER_LANE = 200_000
@@ -59,7 +60,9 @@ def search_graph(
     is_open = F.arrays_overlap("frontier", F.slice("pool.node", 1, k + 1)) | (
         F.size("frontier") >= min(width, math.ceil(_UNEXPANDED_SHARE * pool_size))
     )
-    with spent_shuffles_dropped(queries.sparkSession):
+    spark = queries.sparkSession
+    # Spark counts an array as one element, so it would take all the pools together to be small.
+    with spent_shuffles_dropped(spark), no_automatic_broadcasts(spark):
         while n_open:
             lanes = math.ceil(n_open / _REQUESTS_PER_LANE)
             found = _score(graph, searches.join(wanted, "query"), pool_size, lanes)
@@ -181,7 +184,7 @@ def best_rows(graph: NeighbourGraph, pools: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "vec_id"))
     nearest = pools.select("query", "query_id", F.inline(leading))
     return (
-        lookup_join(nearest, ids, ["node"], "inner", graph.hubs)
+        lookup_join(nearest.hint("merge"), ids, ["node"], "inner", graph.hubs)
         .withColumn("vec_id", F.explode("ids"))
         .where(F.col("vec_id") != F.col("query_id"))
         .select("query_id", rank.alias("rank"), "vec_id", (0.0 - F.col("distance")).alias("score"))

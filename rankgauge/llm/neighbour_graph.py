@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from rankgauge.llm.arrays import as_lists, from_lists, owners
 from rankgauge.llm.tables import number_shuffled, spent_shuffles_dropped
 from rankgauge.operators.skew import find_hot_keys, first_rows, lookup_join, shuffle_partitions
+from rankgauge.tuning import no_automatic_broadcasts
 from rankgauge.workspace import advance, literal_table, materialize, tidy
 
 _COMPONENTS_PER_BLOCK = 1 << 18
@@ -112,7 +113,8 @@ def build_graph(
     unscored = F.lit([-np.inf] * degree).alias("scores")
     graph = materialize(numbered.select("node", drawn.alias("neighbours"), unscored))
     block_size = _block_size(n_nodes, dimension)
-    with spent_shuffles_dropped(embeddings.sparkSession):
+    spark = embeddings.sparkSession
+    with spent_shuffles_dropped(spark), no_automatic_broadcasts(spark):
         for number in range(max_passes):
             graph = advance(graph, _descend(graph, vectors, degree, block_size, seed + number))
             n_new, n_links = graph.agg(F.sum("n_new"), F.sum(F.size("neighbours"))).first()

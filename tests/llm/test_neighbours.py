@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rankgauge.llm import graph_search, queries
+from rankgauge.llm import graph_search, queries, tables
 from rankgauge.llm.neighbour_graph import NeighbourGraph, build_graph
 from rankgauge.llm.recall import search_to_recall
 from rankgauge.workspace import literal_table
 from tests.llm.corpora import with_clashing_columns
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
+from tests.support.watching import written_plans
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 
@@ -74,6 +75,19 @@ def test_a_search_that_misses_too_much_is_measured_and_widened(spark, caplog):
     _assert_good(widened.answers.collect(), vectors, range(0, 400, 20), 5)
 
 
+def test_neither_pools_nor_neighbour_lists_pass_through_the_driver(spark):
+    vectors = enumerate(np.random.default_rng(2).normal(size=(30, 4)).tolist())
+    embeddings = literal_table(spark, vectors, EMBEDDINGS)
+    before = spark.conf.getAll
+    with written_plans() as plans:
+        graph = build_graph(embeddings, max_passes=1)
+        found = graph_search.search_graph(graph, _as_queries(embeddings))
+    steps = [plan for plan in plans if "InArrow" in plan]
+    assert len(steps) > 1
+    assert not any("BroadcastExchange" in plan for plan in [*steps, plan_of(found)])
+    assert spark.conf.getAll.keys() - before.keys() <= {tables._SHUFFLE_CLEANUP_SETTING}
+
+
 def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark, tmp_path):
     usable = {1: [1, 0], 2: [1, 0], 3: [0, 2], 4: [-1, 0], 5: [0, 2], 6: [3, 0], 7: [0, -1]}
     unusable = [None, [], [0, -0.0], [1, None], [1, np.nan], [np.inf, 1]]
