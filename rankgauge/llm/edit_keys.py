@@ -36,11 +36,12 @@ def slots_of(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & SLOTS - 1
 
 
-def commonness(slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A table of each slot's count on a logarithmic scale, with 0 for those not given."""
-    levels = np.zeros(SLOTS, np.uint8)
-    levels[slots] = 2 * np.log2(counts)
-    return levels
+def commonness(counts: np.ndarray) -> np.ndarray:
+    """Each slot's count on a logarithmic scale, with 0 for the median and below.
+
+    In a large corpus every slot holds many rare windows, and the median is what those add up to.
+    """
+    return (2 * np.log2(np.maximum(counts / max(np.median(counts), 1), 1))).astype(np.uint8)
 
 
 def choose_keys(

@@ -22,9 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankgauge.llm import edit_keys
-from rankgauge.llm.arrays import as_lists, from_lists, in_matrices, mix, owners, sum_spans
+from rankgauge.llm.arrays import (
+    as_lists,
+    bounds_of,
+    from_lists,
+    in_matrices,
+    mix,
+    owners,
+    sum_spans,
+)
 from rankgauge.llm.linking import SMALL_STAR, cut_into_slices, gather_tiles, link_stars
-from rankgauge.llm.scanning import Texts, scan_texts
+from rankgauge.llm.scanning import Texts, in_pieces, scan_texts
 from rankgauge.llm.tables import (
     beside,
     document_key,
@@ -44,7 +52,8 @@ _LENGTH_MASK = (1 << _LENGTH_BITS) - 1
 # Keys are pooled into cells of about so many. A cell over so many bytes is sliced.
 _CELL_KEYS, _CELL_BYTES = 25_000, 8_000_000
 _PACKED_AT_ONCE = 500_000
-_TEXTS_FOR_RANKS = 2_000
+# The tasks' tables of counts are added up in so many parts.
+_COUNT_PARTS = 64
 
 
 @tidy
@@ -89,25 +98,42 @@ def drop_repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> Da
 
 
 def _commonness(texts: DataFrame, min_similarity: float) -> Broadcast:
-    """How common words and windows are in a sample. It steers the work and changes no result."""
-
-    def count_slots(texts: Texts) -> tuple:
-        words = texts.words()
-        windows = edit_keys.windows(words.hashes, np.unique(words.bounds), min_similarity)
-        slots = edit_keys.slots_of(np.concatenate([words.hashes, windows]))
-        slots, counts = np.unique(slots, return_counts=True)
-        return np.zeros(len(slots), int), slots, counts
-
-    share = _TEXTS_FOR_RANKS / max(texts.count(), _TEXTS_FOR_RANKS)
-    counted = (
-        scan_texts(texts.select("text").sample(share, seed=0), count_slots, "slot long, count long")
-        .groupBy("slot")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") > 1)
-        .toArrow()
+    """How common words and windows are in all texts. It steers the work and changes no result."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = 0
+        for batch in batches:
+            counts += from_lists(batch["counts"])[0].reshape(len(batch), -1).sum(axis=0)
+        levels = edit_keys.commonness(counts).tobytes()
+        yield pa.record_batch({"part": batch["part"][:1], "levels": [levels]})
+
+    context = texts.sparkSession.sparkContext
+    parts = (
+        texts.select(F.col("text").cast("string"))
+        # A task's table is as large for few texts as for many.
+        .coalesce(2 * context.defaultParallelism)
+        .mapInArrow(partial(_count_slots, min_similarity), "part long, counts array<long>")
+        .groupBy("part")
+        .applyInArrow(add_up, "part long, levels binary")
+        .collect()
     )
-    levels = edit_keys.commonness(*(column.to_numpy() for column in counted.columns))
-    return texts.sparkSession.sparkContext.broadcast(levels)
+    levels = b"".join(part.levels for part in sorted(parts))
+    return context.broadcast(np.frombuffer(levels or bytes(edit_keys.SLOTS), np.uint8))
+
+
+def _count_slots(
+    min_similarity: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(edit_keys.SLOTS, np.int64)
+    for batch in batches:
+        for _, texts in in_pieces(batch):
+            words = texts.words()
+            bounds = np.unique(np.searchsorted(words.starts, texts.line_bounds()))
+            for hashes in (words.hashes, edit_keys.windows(words.hashes, bounds, min_similarity)):
+                np.add.at(counts, edit_keys.slots_of(hashes), 1)
+    if counts.any():
+        for part, own in enumerate(np.split(counts, _COUNT_PARTS)):
+            yield pa.record_batch({"part": [part], "counts": as_lists(own, bounds_of([len(own)]))})
 
 
 def _describe_lines(min_similarity: float, levels: Broadcast, texts: Texts) -> tuple:

@@ -8,9 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rankgauge.llm import edit_keys, queries, simhash
+from rankgauge.llm import edit_keys, line_duplicates, queries, simhash
 from rankgauge.llm.arrays import bounds_of, mix
 from rankgauge.llm.line_duplicates import drop_repeated_lines, edit_similarity
+from rankgauge.llm.scanning import Texts
 from tests.llm.corpora import (
     assert_clashing_columns_survive,
     edited,
@@ -110,6 +111,12 @@ def test_similar_sequences_are_candidates_whatever_the_ranks(min_similarity):
             assert not edit_keys.group_within_runs(run, np.diff(bounds), bits, min_similarity).any()
 
 
+def test_the_words_of_every_text_are_counted(spark):
+    words = [f"word{n}" for n in range(3000)]
+    levels = line_duplicates._commonness(texts_of(spark, list(enumerate(words * 2))), 0.8).value
+    assert levels[edit_keys.slots_of(Texts.of(words).words().hashes)].min() == 2
+
+
 def test_lines_with_as_many_edits_as_allowed_go_and_with_one_more_stay(spark):
     rows, expected = [], []
     for length in [*range(5, 41), 100, 400]:
