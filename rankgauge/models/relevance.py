@@ -8,19 +8,19 @@ systems thereby count for more, and one that was never seen in training gets the
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rankgauge.functions.rounding import TICKS_PER_UNIT, ticks
-from rankgauge.operators.skew import broadcast_if_small
 from rankgauge.operators.systems import number_systems
-from rankgauge.schema import JUDGMENT, RANKING
+from rankgauge.schema import JUDGMENT
 from rankgauge.workspace import literal_table, materialize
 
 logger = logging.getLogger(__name__)
@@ -38,13 +38,14 @@ _DECIMALS = 6
 
 
 def document_signals(ranked: DataFrame) -> DataFrame:
-    """What each run says about each document in its rankings, which must be cut at some depth.
+    """What the runs say about each topic and document. The rankings must be cut at some depth.
 
+    A document is one row. Each of its ``listings`` has a ``run_id``, a ``pos`` and the signals.
     ``prominence`` falls with the logarithm of the position, and ``relative_score`` places the
     score between the ranking's lowest and highest. All signals are divided by the number of runs
     on the topic, so that topics which few systems answered are on the same scale.
     """
-    same_ranking = Window.partitionBy(*RANKING)
+    same_ranking = Window.partitionBy("topic_id", "run_id")
     score = F.col("score")
     finite = F.when(F.abs(score) < float("inf"), score)
     lowest, highest = F.min(finite).over(same_ranking), F.max(finite).over(same_ranking)
@@ -54,13 +55,14 @@ def document_signals(ranked: DataFrame) -> DataFrame:
         "prominence": 1 - F.log("pos") / F.log1p(F.max("pos").over(same_ranking)),
         "relative_score": F.least(F.greatest(relative, F.lit(0.0)), F.lit(1.0)),
     }
-    n_runs = ranked.where(F.col("pos") == 1).groupBy("topic_id").agg(F.count("*").alias("n_runs"))
+    n_runs = F.count_if(F.col("pos") == 1).over(Window.partitionBy("topic_id"))
+    listing = F.struct("run_id", "pos", *[F.expr(f"{name} / n_runs AS {name}") for name in SIGNALS])
     return (
-        ranked.withColumns(signals)
-        .groupBy(*RANKING, "doc_id")
-        .agg(*[F.max(name).alias(name) for name in SIGNALS])
-        .join(materialize(n_runs), "topic_id", "left")
-        .selectExpr(*RANKING, "doc_id", *[f"{name} / n_runs AS {name}" for name in SIGNALS])
+        ranked.repartition("topic_id")
+        .withColumns(signals)
+        .withColumn("n_runs", n_runs)
+        .groupBy(*JUDGMENT)
+        .agg(F.collect_list(listing).alias("listings"))
     )
 
 
@@ -75,7 +77,8 @@ class RelevanceModel:
     @classmethod
     def fit(cls, examples: DataFrame) -> RelevanceModel:
         """Fit to signals with a ``label`` that is 1 for relevant documents and 0 for others."""
-        label_ranges = examples.groupBy("run_id").agg(
+        by_listing = examples.select("label", F.explode("listings.run_id").alias("run_id"))
+        label_ranges = by_listing.groupBy("run_id").agg(
             F.min("label").alias("low"), F.max("label").alias("high")
         )
         slot = (F.col("system_no") - 1) % DEPARTURES + 1
@@ -101,17 +104,23 @@ class RelevanceModel:
         return cls(intercept, weights[0].tolist(), materialize(by_run))
 
     def predict(self, signals: DataFrame) -> DataFrame:
-        """The ``log_odds`` and ``probability`` that each topic and document is relevant."""
-        evidence = sum(
-            F.col(name) * (weight + F.coalesce(F.col("departure")[index], F.lit(0.0)))
-            for index, (name, weight) in enumerate(zip(SIGNALS, self.shared, strict=True))
-        )
-        log_odds = self.intercept + F.sum(ticks(evidence)) / TICKS_PER_UNIT
+        """Replace each document's listings by its ``log_odds`` and ``probability`` of relevance."""
+
+        def add_evidence(total: Column, run: Column) -> Column:
+            departure = F.try_element_at("departures", run["key"])
+            evidence = sum(
+                run[name] * (weight + F.coalesce(departure[index], F.lit(0.0)))
+                for index, (name, weight) in enumerate(zip(SIGNALS, self.shared, strict=True))
+            )
+            return total + ticks(evidence)
+
+        total = F.aggregate("runs", F.lit(0).cast("long"), add_evidence)
         return (
-            signals.join(broadcast_if_small(self.departures), "run_id", "left")
-            .groupBy(*JUDGMENT)
-            .agg(log_odds.alias("log_odds"))
+            signals.withColumn("runs", _signals_by_run())
+            .withColumn("departures", _by_run_id(self.departures, "departure"))
+            .withColumn("log_odds", self.intercept + total / TICKS_PER_UNIT)
             .withColumn("probability", 1 / (1 + F.exp(-F.col("log_odds"))))
+            .drop("listings", "runs", "departures")
         )
 
     def save(self, path: str) -> None:
@@ -128,23 +137,57 @@ class RelevanceModel:
         return cls(intercept, shared, spark.read.parquet(f"{path}/departures"))
 
 
+def _by_run_id(per_system: DataFrame, column: str) -> Column:
+    """A map from each system's id to its value in a column."""
+    return per_system.agg(F.map_from_entries(F.collect_list(F.struct("run_id", column)))).scalar()
+
+
+def _entry(key: Column, signal: Callable[[str], Column]) -> Column:
+    return F.struct(key.alias("key"), *[signal(name).alias(name) for name in SIGNALS])
+
+
+def _merged(entries: Column, combine: Callable[[Column], Column]) -> Column:
+    """One entry per ``key``, in which the signals of that key's entries are combined."""
+
+    def merge(key: Column) -> Column:
+        own = F.filter(entries, lambda entry: entry["key"] == key)
+        return _entry(key, lambda name: combine(own[name]))
+
+    keys = F.array_distinct(entries["key"])
+    return F.when(F.size(keys) == F.size(entries), entries).otherwise(F.transform(keys, merge))
+
+
+def _signals_by_run() -> Column:
+    """A document's signals, keyed by run. A run that lists it again counts with its strongest."""
+    entries = F.transform("listings", lambda listing: _entry(listing["run_id"], listing.getField))
+    return _merged(entries, F.array_max)
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def _feature_vectors(examples: DataFrame, systems: DataFrame, size: int) -> DataFrame:
     """A stored sparse vector per document: its signals summed over all runs, then by departure."""
-    entries = [
-        F.struct((slot * len(SIGNALS) + place).alias("index"), F.col(name).alias("value"))
-        for slot in (F.lit(0), F.col("slot"))
-        for place, name in enumerate(SIGNALS)
-    ]
+
+    def flat(feature: Callable[[Column, int], Column]) -> Column:
+        places = range(len(SIGNALS))
+        by_entry = F.transform("entries", lambda e: F.array(*[feature(e, p) for p in places]))
+        return F.flatten(by_entry)
+
+    own = F.transform("runs", lambda run: _entry(F.col("slots")[run["key"]], run.getField))
+    shared = _entry(F.lit(0), lambda name: _total(F.col("own")[name]))
     # These are the fields in which Spark stores a sparse vector.
-    sparse = F.expr(f"struct(0Y AS type, {size} AS size, e.index AS indices, e.value AS values)")
+    sparse = F.struct(
+        F.expr("0Y AS type"),
+        F.lit(size).alias("size"),
+        flat(lambda entry, place: entry["key"] * len(SIGNALS) + place).alias("indices"),
+        flat(lambda entry, place: entry[SIGNALS[place]]).alias("values"),
+    )
     rows = (
-        examples.join(broadcast_if_small(systems), "run_id")
-        .repartition(*JUDGMENT)
-        .select(*JUDGMENT, "label", F.inline(F.array(*entries)))
-        .groupBy(*JUDGMENT, "label", "index")
-        .agg(F.sum("value").alias("value"))
-        .groupBy(*JUDGMENT, "label")
-        .agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("e"))
+        examples.withColumns({"runs": _signals_by_run(), "slots": _by_run_id(systems, "slot")})
+        .select("label", F.sort_array(own).alias("own"))
+        .withColumn("entries", F.concat(F.array(shared), _merged(F.col("own"), _total)))
         .select("label", sparse.alias("features"))
     )
     return materialize(rows, StructType().add("label", "double").add("features", VectorUDT()))

@@ -22,6 +22,7 @@ from rankgauge.operators.summaries import with_place
 from rankgauge.schema import JUDGMENT, RANKING
 from rankgauge.sources.reports import Published, publish, publish_table
 from rankgauge.sources.versions import current_folder
+from rankgauge.tuning import in_small_tasks
 from rankgauge.workspace import materialize, tidy
 
 
@@ -44,6 +45,7 @@ def calibrate_runs(
 
 
 @tidy
+@in_small_tasks
 def learn_fusion(
     runs: DataFrame, qrels: DataFrame, output: str, pool_depth: int = POOL_DEPTH
 ) -> Published:
@@ -58,7 +60,7 @@ def learn_fusion(
 
     examples = with_grades(document_signals(training), grades).withColumn("label", _as_label())
     model = RelevanceModel.fit(materialize(examples))
-    fused = _fuse(held_out, model)
+    fused = materialize(_fuse(held_out, model))
     with publish(runs.sparkSession, output) as report:
         report.add("model", model.save)
         report.csv("held_out_map", _fusion_against_runs(fused, held_out, grades), ["place"])
