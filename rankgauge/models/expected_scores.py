@@ -34,6 +34,8 @@ def expected_average_precision(
     }
     return (
         ranked.join(beliefs, JUDGMENT, "left")
+        # By topic, the listings of a document stay together, so its beliefs compress well.
+        .repartition("topic_id")
         .withColumns(precisions)
         .groupBy(*RANKING)
         .agg(

@@ -12,6 +12,7 @@ from rankgauge.models.difficulty import DifficultyModel
 from rankgauge.models.expected_scores import expected_average_precision
 from rankgauge.models.relevance import RelevanceModel, document_signals
 from rankgauge.operators.assessors import newest_grades
+from rankgauge.operators.colocation import HotKeys, probe_campaign, stored_by_topic
 from rankgauge.operators.completeness import ranking_sizes
 from rankgauge.operators.judgments import document_grades, is_hit, relevant_counts, with_grades
 from rankgauge.operators.pooling import POOL_DEPTH
@@ -149,6 +150,7 @@ def apply_difficulty(runs: DataFrame, learned: str) -> DataFrame:
 
 
 @tidy
+@in_small_tasks
 def rescore_with_predictions(
     runs: DataFrame, qrels: DataFrame, output: str, depth: int = MAIN_METRIC.depth
 ) -> Published:
@@ -158,13 +160,18 @@ def rescore_with_predictions(
     predicted. A random fifth of the topics is kept out of training, and the model's error on their
     judged documents is published with it, as are the predicted judgments.
     """
+
+    def describe(runs: DataFrame, grades: DataFrame, hot: HotKeys) -> DataFrame:
+        signals = document_signals(top_results(runs, depth))
+        if hot.topics:
+            signals = signals.repartition(*JUDGMENT)
+        return signals.join(grades.select(*JUDGMENT, _as_label()), JUDGMENT, "left")
+
     is_held_out = F.pmod(F.xxhash64("topic_id"), 5) == 0
     grades = materialize(document_grades(qrels))
-    ranked = materialize(top_results(runs, depth))
-    signals = materialize(document_signals(ranked))
-    labels = grades.select(*JUDGMENT, _as_label())
-    model = RelevanceModel.fit(signals.join(labels.where(~is_held_out), JUDGMENT))
-    predictions = materialize(model.predict(signals).join(labels, JUDGMENT, "left"))
+    signals = stored_by_topic(describe, runs, grades, probe_campaign(runs, grades))
+    model = RelevanceModel.fit(signals.where(~is_held_out & F.isnotnull("label")))
+    predictions = materialize(model.predict(signals).drop("log_odds"))
 
     held_out_error = predictions.where(is_held_out & F.isnotnull("label")).agg(
         F.count("*").alias("n_documents"),
@@ -177,7 +184,8 @@ def rescore_with_predictions(
         report.csv("held_out_error", held_out_error)
         report.parquet("predicted_judgments", unjudged)
 
-    means = (
+    ranked = signals.select(*JUDGMENT, F.inline("listings")).select(*RANKING, "pos", "doc_id")
+    means = materialize(
         expected_average_precision(ranked, grades, unjudged)
         .groupBy("run_id")
         .agg(

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from rankgauge.models.relevance import RelevanceModel, document_signals
 from rankgauge.operators.rankings import top_results
+from rankgauge.plans import learning
 from rankgauge.tuning import TASK_BYTES_SETTING, small_tasks
 from rankgauge.workspace import materialize, stored_bytes
 from tests.support.builders import qrels_of, runs_of, settings
 from tests.support.compare import plan_of
 from tests.support.watching import written_plans
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -46,3 +48,11 @@ def test_features_and_predictions_need_no_shuffle_of_the_signals(tables):
         model = RelevanceModel.fit(signals.withColumn("label", F.expr("double(doc_id = 'x')")))
     for plan in [*plans, plan_of(model.predict(signals))]:
         assert "topic_id, doc_id" not in _shuffle_keys(plan)
+
+
+def test_results_are_ranked_described_and_labelled_in_one_shuffle(spark, tables, tmp_path):
+    with settings(spark, NO_BROADCAST), written_plans() as plans:
+        learning.rescore_with_predictions(*tables, str(tmp_path))
+    (ranking,) = [plan for plan in plans if "WindowGroupLimit" in plan]
+    assert "prominence" in ranking and "label" in ranking
+    assert _shuffle_keys(ranking) == ["topic_id"] * 2
