@@ -13,6 +13,7 @@ from rankgauge.operators.changes import (
     revised_topics,
     unattributable,
 )
+from rankgauge.operators.colocation import probe_campaign, stored_by_topic
 from rankgauge.operators.judgments import document_grades
 from rankgauge.operators.rankings import nan_as_null
 from rankgauge.operators.scoring import score_topics
@@ -21,6 +22,7 @@ from rankgauge.operators.summaries import of_metric
 from rankgauge.schema import JUDGMENT, RANKING, RESULT_COLUMNS
 from rankgauge.sources.keyed_table import KeyedTable
 from rankgauge.sources.score_sums import ScoreSums
+from rankgauge.tuning import in_small_tasks, small_tasks
 from rankgauge.workspace import materialize, tidy
 
 _DELIVERED = f"{schema.RESUBMISSIONS}, delivery string"
@@ -63,12 +65,13 @@ class CampaignStore:
             )
 
     @tidy
+    @in_small_tasks
     def load(self, runs: DataFrame, qrels: DataFrame) -> None:
         """Store the original runs and judgments with their scores, unless that was done."""
         self.load_runs(runs)
         self.load_qrels(qrels)
         if not self.scores.exists():
-            self.scores.replace(score_topics(self.runs.read(), self.qrels()))
+            self.scores.replace(_score_all(self.runs.read(), self.qrels()))
         if not self.means.exists():
             self._refresh_means()
 
@@ -122,16 +125,17 @@ class CampaignStore:
         ``touched``.
         """
         before = self.scores.read()
-        self.merge_resubmissions(resubmissions, delivery)
-        self.apply_revisions(revisions)
-
-        revised = self.scores.read_matching(materialize(revised_topics(revisions))).select(RANKING)
-        resent = resubmitted_rankings(resubmissions).select(RANKING)
-        touched = materialize(revised.union(resent).distinct())
-        topics = materialize(touched.select("topic_id").distinct())
-        results = filter_by_keys(self.runs.read_matching(topics), touched, "left_semi")
-        self.scores.upsert(score_topics(results, self.qrels(topics)), clear=touched)
-        self._refresh_means(topics)
+        with small_tasks(self.runs.snapshots(), resubmissions, revisions):
+            self.merge_resubmissions(resubmissions, delivery)
+            self.apply_revisions(revisions)
+
+            revised = self.scores.read_matching(materialize(revised_topics(revisions)))
+            resent = resubmitted_rankings(resubmissions).select(RANKING)
+            touched = materialize(revised.select(RANKING).union(resent).distinct())
+            topics = materialize(touched.select("topic_id").distinct())
+            results = filter_by_keys(self.runs.read_matching(topics), touched, "left_semi")
+            self.scores.upsert(score_topics(results, self.qrels(topics)), clear=touched)
+            self._refresh_means(topics)
         after = self.scores.read()
         return _before_and_after(of_metric(before, shown), of_metric(after, shown), touched)
 
@@ -140,6 +144,11 @@ class CampaignStore:
         self.means.replace(self.sums.means())
 
 
+def _score_all(runs: DataFrame, qrels: DataFrame) -> DataFrame:
+    hot = probe_campaign(runs, qrels)
+    return stored_by_topic(lambda runs, qrels, _: score_topics(runs, qrels), runs, qrels, hot)
+
+
 def _before_and_after(before: DataFrame, after: DataFrame, touched: DataFrame) -> DataFrame:
     return (
         before.select(*RANKING, F.col("value").alias("before"))

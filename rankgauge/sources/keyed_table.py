@@ -82,11 +82,7 @@ class KeyedTable:
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The table, or some buckets, as it is now. Later writes do not change the result."""
-        versions = self._state().buckets
-        paths = [
-            [f"{self._versions.folder}/{name}/{_BUCKET}={bucket}" for name in versions[bucket]]
-            for bucket in (range(len(versions)) if buckets is None else buckets)
-        ]
+        paths = self._paths(buckets)
         rows = self._scan([path for own in paths for path in own[:1]])
         if changes := [path for own in paths for path in own[1:]]:
             changed = self._scan(changes)
@@ -98,6 +94,10 @@ class KeyedTable:
             rows = self._filter(rows, newest.select(self.key), "left_anti").unionByName(changed)
         return rows.where(~F.col("_deleted")).select(StructType.fromDDL(self.schema).names)
 
+    def snapshots(self) -> DataFrame:
+        """The buckets' snapshots without their changes, which tell the table's size unread."""
+        return self._scan([path for own in self._paths() for path in own[:1]])
+
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table, unless that was already done for ``batch_id``."""
         state = self._state()
@@ -160,6 +160,13 @@ class KeyedTable:
         spread = F.xxhash64(self.bucket_by) if self.bucket_by else F.lit(0)
         return F.pmod(spread, F.lit(len(state.buckets))).cast("int")
 
+    def _paths(self, buckets: Collection[int] | None = None) -> list[list[str]]:
+        versions = self._state().buckets
+        return [
+            [f"{self._versions.folder}/{name}/{_BUCKET}={bucket}" for name in versions[bucket]]
+            for bucket in (range(len(versions)) if buckets is None else buckets)
+        ]
+
     def _scan(self, paths: list[str]) -> DataFrame:
         layout = f"{self.schema}, _deleted boolean, _version int"
         if not paths:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rankgauge.models.relevance import RelevanceModel, document_signals
 from rankgauge.operators.rankings import top_results
-from rankgauge.plans import learning
+from rankgauge.plans import learning, maintenance
 from rankgauge.tuning import TASK_BYTES_SETTING, small_tasks
 from rankgauge.workspace import materialize, stored_bytes
 from tests.support.builders import qrels_of, runs_of, settings
@@ -56,3 +56,10 @@ def test_results_are_ranked_described_and_labelled_in_one_shuffle(spark, tables,
     (ranking,) = [plan for plan in plans if "WindowGroupLimit" in plan]
     assert "prominence" in ranking and "label" in ranking
     assert _shuffle_keys(ranking) == ["topic_id"] * 2
+
+
+def test_a_new_store_is_scored_by_topic_alone(spark, tables, tmp_path):
+    with settings(spark, NO_BROADCAST), written_plans() as plans:
+        maintenance.CampaignStore(spark, str(tmp_path)).load(*tables)
+    (scoring,) = [plan for plan in plans if "WindowGroupLimit" in plan]
+    assert set(_shuffle_keys(scoring)) == {"topic_id"}
