@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rankgauge import schema
 from rankgauge.models.relevance import RelevanceModel, document_signals
 from rankgauge.operators.rankings import top_results
-from rankgauge.plans import learning, maintenance
+from rankgauge.plans import cleaning, learning, maintenance
+from rankgauge.sources.run_files import RunFolder
 from rankgauge.tuning import TASK_BYTES_SETTING, small_tasks
-from rankgauge.workspace import materialize, stored_bytes
-from tests.support.builders import qrels_of, runs_of, settings
+from rankgauge.workspace import literal_table, materialize, stored_bytes
+from tests.support.builders import qrels_of, run_text, runs_of, settings, write_files
 from tests.support.compare import plan_of
 from tests.support.watching import written_plans
 
@@ -26,6 +28,20 @@ def tables(spark):
     return materialize(runs), materialize(qrels_of(spark, dict.fromkeys(topics, {"x": 1, "y": 0})))
 
 
+@pytest.fixture
+def folder(spark, tmp_path):
+    text = run_text("a", dict.fromkeys(range(401, 405), 1000))
+    return RunFolder.open(spark, write_files(tmp_path / "runs", {"input.a": text}))
+
+
+def _assert_tasks_follow_the_input(job, folder, *arguments):
+    tenth = {TASK_BYTES_SETTING: stored_bytes(folder.lines) // 10}
+    with settings(folder.lines.sparkSession, tenth), written_plans() as plans:
+        job(folder, *arguments)
+    (profile,) = [plan for plan in plans if "Expand" in plan and " doc_id#" in plan]
+    assert min(map(int, re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", profile))) >= 10
+
+
 def _shuffle_keys(plan):
     return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan))
 
@@ -63,3 +79,8 @@ def test_a_new_store_is_scored_by_topic_alone(spark, tables, tmp_path):
         maintenance.CampaignStore(spark, str(tmp_path)).load(*tables)
     (scoring,) = [plan for plan in plans if "WindowGroupLimit" in plan]
     assert set(_shuffle_keys(scoring)) == {"topic_id"}
+
+
+def test_cleaning_has_more_tasks_for_more_input(spark, folder, tables, tmp_path):
+    inputs = folder, tables[1], literal_table(spark, [], schema.REPLACEMENTS)
+    _assert_tasks_follow_the_input(cleaning.clean_and_export, *inputs, str(tmp_path / "out"))
