@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankgauge.operators.skew import first_rows, number_rows
+from rankgauge.operators.skew import first_rows, number_and_sort, number_rows
 from rankgauge.schema import RANKING, RESULT_COLUMNS, RESULT_NUMBERS
 
 RANKED_COLUMNS = [*RANKING, "pos", "doc_id", "score"]
@@ -49,18 +49,32 @@ def canonical_order() -> list[Column]:
 
 
 def rank_by_score(
-    runs: DataFrame, tie_break: str = "doc_id", hot: Sequence[int] | None = None
+    runs: DataFrame,
+    tie_break: str = "doc_id",
+    hot: Sequence[int] | None = None,
+    *,
+    in_order: bool = False,
 ) -> DataFrame:
-    """Every valid result with its position by score, whatever rank the system submitted."""
+    """Every valid result with its position by score, whatever rank the system submitted.
+
+    With ``in_order`` the rows come sorted by run, topic and position.
+    """
+    number = number_and_sort if in_order else number_rows
     needed = dict.fromkeys([*RANKING, "doc_id", "score", tie_break])
     results = valid_results(runs).select(*needed)
-    return number_rows(results, RANKING, score_order(tie_break), hot=hot).select(*RANKED_COLUMNS)
+    return number(results, RANKING, score_order(tie_break), hot=hot).select(*RANKED_COLUMNS)
+
 
+def rank_as_submitted(
+    runs: DataFrame, hot: Sequence[int] | None = None, *, in_order: bool = False
+) -> DataFrame:
+    """Every valid result in the system's own order, renumbered from 1 without gaps.
 
-def rank_as_submitted(runs: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:
-    """Every valid result in the system's own order, renumbered from 1 without gaps."""
+    With ``in_order`` the rows come sorted by run, topic and position.
+    """
+    number = number_and_sort if in_order else number_rows
     order = [F.asc("submitted_rank"), F.asc("doc_id"), F.desc("score")]
-    return number_rows(valid_results(runs).select(*RESULT_COLUMNS), RANKING, order, hot=hot).select(
+    return number(valid_results(runs).select(*RESULT_COLUMNS), RANKING, order, hot=hot).select(
         *RANKING, "pos", "doc_id", "submitted_rank", "score"
     )
 

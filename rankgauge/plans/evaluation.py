@@ -49,7 +49,8 @@ def evaluate_files(
     loaded = Intake.load(folder)
     with publish(qrels.sparkSession, output) as report:
         loaded.add_diagnostics(report)
-        add_ranked_export(report, rank_by_score(loaded.results, hot=loaded.hot_rankings()))
+        ranked = rank_by_score(loaded.results, hot=loaded.hot_rankings(), in_order=True)
+        add_ranked_export(report, ranked)
         report.csv("diagnostics/grades", grade_distribution(loaded.results, qrels), ["relevance"])
 
         scores = materialize(score_topics(loaded.results, qrels, metrics_at(depths)))
@@ -70,7 +71,8 @@ def precision_scoreboard(
     precisions = [metric.column for metric in metrics_at(depths, ["P"])]
     with publish(qrels.sparkSession, output) as report:
         loaded.add_diagnostics(report)
-        add_ranked_export(report, rank_as_submitted(loaded.results, loaded.hot_rankings()))
+        ranked = rank_as_submitted(loaded.results, loaded.hot_rankings(), in_order=True)
+        add_ranked_export(report, ranked)
 
         per_topic = materialize(score_whole_rankings(loaded.results, qrels, sorted(set(depths))))
         report.csv("precision_by_topic", per_topic.select(*RANKING, *precisions), RANKING)

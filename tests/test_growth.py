@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rankgauge import schema
 from rankgauge.models.relevance import RelevanceModel, document_signals
-from rankgauge.operators.rankings import top_results
+from rankgauge.operators.rankings import rank_by_score, top_results
+from rankgauge.operators.skew import HOT_ROWS_SETTING
 from rankgauge.plans import cleaning, learning, maintenance
 from rankgauge.sources.run_files import RunFolder
 from rankgauge.tuning import TASK_BYTES_SETTING, small_tasks
@@ -84,3 +85,18 @@ def test_a_new_store_is_scored_by_topic_alone(spark, tables, tmp_path):
 def test_cleaning_has_more_tasks_for_more_input(spark, folder, tables, tmp_path):
     inputs = folder, tables[1], literal_table(spark, [], schema.REPLACEMENTS)
     _assert_tasks_follow_the_input(cleaning.clean_and_export, *inputs, str(tmp_path / "out"))
+
+
+def test_reranking_has_more_tasks_for_more_input(folder, tmp_path):
+    _assert_tasks_follow_the_input(cleaning.rerank_and_export, folder, str(tmp_path / "out"))
+
+
+def test_one_sort_both_numbers_and_orders_the_results(spark):
+    runs = runs_of(spark, {("a", "1"): "xy", ("a", "2"): "xyz" * 30, ("b", "1"): "zz"})
+    runs = materialize(runs.withColumn("score", F.rint(F.col("score") / 25)))
+    expected = sorted(rank_by_score(runs).collect())
+    assert plan_of(rank_by_score(runs, in_order=True)).count("Exchange") == 1
+    for hot_rows in (7, 1000):
+        apart = {HOT_ROWS_SETTING: hot_rows, "spark.sql.adaptive.coalescePartitions.enabled": False}
+        with settings(spark, apart):
+            assert rank_by_score(runs, in_order=True).collect() == expected
