@@ -13,9 +13,13 @@ RANK_DAMPING = 60
 
 
 def reciprocal_rank_scores(ranked: DataFrame, damping: int = RANK_DAMPING) -> DataFrame:
-    """Per topic and document, the ``score`` summed over runs of 1 / (damping + best position)."""
+    """Per topic and document, the ``score`` summed over runs of 1 / (damping + best position).
+
+    The rankings must be cut at some depth. Both groupings then share one shuffle by topic.
+    """
     return (
-        ranked.groupBy(*RANKING, "doc_id")
+        ranked.repartition("topic_id")
+        .groupBy(*RANKING, "doc_id")
         .agg(F.min("pos").alias("pos"))
         .groupBy(*JUDGMENT)
         .agg(denoised(F.sum(1 / (damping + F.col("pos")))).alias("score"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankgauge.metric import DEPTHS, FAMILIES, MAIN_METRIC, metrics_at
+from rankgauge.operators.colocation import HotKeys, probe_campaign, stored_by_topic
 from rankgauge.operators.fusion import as_run, reciprocal_rank_scores
 from rankgauge.operators.judgments import document_grades, grade_distribution
 from rankgauge.operators.rankings import rank_as_submitted, rank_by_score, top_results
@@ -22,6 +23,7 @@ from rankgauge.schema import RANKING
 from rankgauge.sources.matrices import write_score_matrices
 from rankgauge.sources.reports import Published, Report, publish, publish_table
 from rankgauge.sources.run_files import RunFolder
+from rankgauge.tuning import in_small_tasks
 from rankgauge.workspace import materialize, tidy
 
 
@@ -89,6 +91,7 @@ def precision_scoreboard(
 
 
 @tidy
+@in_small_tasks
 def fuse_runs(
     runs: DataFrame,
     qrels: DataFrame,
@@ -97,14 +100,18 @@ def fuse_runs(
     depth: int = MAIN_METRIC.depth,
 ) -> Published:
     """Publish all systems fused into one run, and compare it with the best one on each topic."""
+
+    def best_of_runs(ranked: DataFrame, qrels: DataFrame, _: HotKeys) -> DataFrame:
+        of_runs = measure_ranked(ranked, document_grades(qrels), [depth])
+        return of_runs.groupBy("topic_id").agg(F.max("ap").alias("best_run_ap"))
+
     ranked = materialize(top_results(runs, depth).drop("score"))
     candidates = materialize(reciprocal_rank_scores(ranked))
     saved = publish_table(as_run(candidates, run_id, depth), output, "runs")
 
     fused = measures_by_depth(saved.table, qrels, [depth])
-    of_runs = measure_ranked(ranked, document_grades(qrels), [depth])
-    best = of_runs.groupBy("topic_id").agg(F.max("ap").alias("best_run_ap"))
-    comparison = (
+    best = stored_by_topic(best_of_runs, ranked, qrels, probe_campaign(ranked, qrels))
+    comparison = materialize(
         candidates.groupBy("topic_id")
         .agg(F.count("*").alias("n_documents"))
         .join(fused.select("topic_id", F.col("ap").alias("fused_ap")), "topic_id")

@@ -9,7 +9,7 @@ from rankgauge import schema
 from rankgauge.models.relevance import RelevanceModel, document_signals
 from rankgauge.operators.rankings import rank_by_score, top_results
 from rankgauge.operators.skew import HOT_ROWS_SETTING
-from rankgauge.plans import cleaning, learning, maintenance
+from rankgauge.plans import cleaning, evaluation, learning, maintenance
 from rankgauge.sources.run_files import RunFolder
 from rankgauge.tuning import TASK_BYTES_SETTING, small_tasks
 from rankgauge.workspace import literal_table, materialize, stored_bytes
@@ -100,3 +100,12 @@ def test_one_sort_both_numbers_and_orders_the_results(spark):
         apart = {HOT_ROWS_SETTING: hot_rows, "spark.sql.adaptive.coalescePartitions.enabled": False}
         with settings(spark, apart):
             assert rank_by_score(runs, in_order=True).collect() == expected
+
+
+def test_fusion_moves_the_ranked_results_by_topic_alone(spark, tables, tmp_path):
+    with settings(spark, NO_BROADCAST), written_plans() as plans:
+        evaluation.fuse_runs(*tables, str(tmp_path))
+    (weighing,) = [plan for plan in plans if "min(pos" in plan]
+    (scoring,) = [plan for plan in plans if "max(ap" in plan]
+    assert _shuffle_keys(weighing) == ["topic_id"]
+    assert set(_shuffle_keys(scoring)) == {"topic_id"}
