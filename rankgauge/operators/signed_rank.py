@@ -3,7 +3,8 @@
 Ranking a pair's differences with one window would send all its topics to one task. Instead equal
 sizes are counted first, then ranked inside narrow bands of size, and each band's rank sum is
 shifted by the number of differences in the bands below. A band has room for about a million
-sizes, and scores from 0 to 1 span about a million bands, however many topics there are.
+sizes, and scores from 0 to 1 span about a million bands, however many topics there are. Where
+no pair has more topics than a band has room for, each pair is a single band.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,13 +17,14 @@ from rankgauge.functions.distributions import (
     upper_tail,
 )
 from rankgauge.functions.rounding import ticks
+from rankgauge.operators.skew import spread_by
 from rankgauge.operators.systems import METRIC_PAIR, paired_scores
 
 # The most topics for which p-values are exact: always, and when no difference is zero or tied.
 EXACT_LIMIT = 13
 UNTIED_EXACT_LIMIT = 50
 
-# With no more scores than this in all, each pair is a single band, which saves two shuffles.
+# If no system has more topics than this, each pair is a single band, which saves two shuffles.
 SINGLE_BAND_LIMIT = 1_000_000
 
 MOMENTS = ["mean_difference", "deviation", "lowest", "highest"]
@@ -44,9 +46,18 @@ def signed_rank_tests(scores: DataFrame, single_band_limit: int = SINGLE_BAND_LI
 
     The same grouping gives the ``MOMENTS`` of the differences, from which the t-test follows.
     """
-    differences, band = paired_scores(scores), F.shiftright("size", _BAND_BITS)
-    if scores.count() <= single_band_limit:
-        differences, band = differences.repartition(*METRIC_PAIR), F.lit(0)
+    n_scores, n_systems, most_topics = (
+        scores.groupBy("metric", "run_id")
+        .count()
+        .agg(F.sum("count"), F.count_distinct("run_id"), F.max("count"))
+        .fillna(0)
+        .first()
+    )
+    differences = paired_scores(spread_by(scores, ["metric", "topic_id"], n_scores))
+    band = F.shiftright("size", _BAND_BITS)
+    if most_topics <= single_band_limit:
+        most_differences = n_scores * (n_systems - 1) // 2
+        differences, band = spread_by(differences, METRIC_PAIR, most_differences), F.lit(0)
     sizes = _count_sizes(differences).withColumn("band", band)
     return _with_p_values(_rank_sums(_rank_within_bands(sizes)))
 

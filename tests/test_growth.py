@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from rankgauge import schema
 from rankgauge.models.relevance import RelevanceModel, document_signals
 from rankgauge.operators.rankings import rank_by_score, top_results
+from rankgauge.operators.signed_rank import signed_rank_tests
 from rankgauge.operators.skew import HOT_ROWS_SETTING
 from rankgauge.plans import cleaning, evaluation, learning, maintenance
 from rankgauge.sources.run_files import RunFolder
 from rankgauge.tuning import TASK_BYTES_SETTING, small_tasks
 from rankgauge.workspace import literal_table, materialize, stored_bytes
-from tests.support.builders import qrels_of, run_text, runs_of, settings, write_files
+from tests.support.builders import qrels_of, run_text, runs_of, scores_of, settings, write_files
 from tests.support.compare import plan_of
 from tests.support.watching import written_plans
 
@@ -109,3 +110,11 @@ def test_fusion_moves_the_ranked_results_by_topic_alone(spark, tables, tmp_path)
     (scoring,) = [plan for plan in plans if "max(ap" in plan]
     assert _shuffle_keys(weighing) == ["topic_id"]
     assert set(_shuffle_keys(scoring)) == {"topic_id"}
+
+
+def test_many_metrics_do_not_multiply_the_shuffles_of_the_differences(spark):
+    by_run = {"a": {"t": 1, "u": 0.25}, "b": {"t": 0, "u": 0.5}}
+    scores = materialize(scores_of(spark, dict.fromkeys("lmn", by_run)))
+    tests = signed_rank_tests(scores, single_band_limit=2)
+    assert sum("run_a" in keys for keys in _shuffle_keys(plan_of(tests))) == 1
+    assert tests.select("w_plus", "w_minus").collect() == [(2, 1)] * 3
