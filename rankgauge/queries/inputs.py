@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rankgauge.metric import ALL_METRICS, MAIN_METRIC, Metric
 from rankgauge.operators.scoring import score_topics
 from rankgauge.sources.tables import Tables
+from rankgauge.tuning import small_tasks
 from rankgauge.workspace import materialize
 
 
@@ -24,4 +25,6 @@ def stored_scores(
     spark: SparkSession, folder: str, metrics: Sequence[Metric] = (MAIN_METRIC,)
 ) -> DataFrame:
     """The same, computed once for an operator that reads them several times."""
-    return materialize(scores(spark, folder, metrics))
+    tables = runs_and_qrels(spark, folder)
+    with small_tasks(*tables):
+        return materialize(score_topics(*tables, metrics))

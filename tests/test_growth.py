@@ -11,6 +11,7 @@ from rankgauge.operators.rankings import rank_by_score, top_results
 from rankgauge.operators.signed_rank import signed_rank_tests
 from rankgauge.operators.skew import HOT_ROWS_SETTING
 from rankgauge.plans import cleaning, evaluation, learning, maintenance
+from rankgauge.queries.inputs import runs_and_qrels, stored_scores
 from rankgauge.sources.run_files import RunFolder
 from rankgauge.tuning import TASK_BYTES_SETTING, small_tasks
 from rankgauge.workspace import literal_table, materialize, stored_bytes
@@ -118,3 +119,10 @@ def test_many_metrics_do_not_multiply_the_shuffles_of_the_differences(spark):
     tests = signed_rank_tests(scores, single_band_limit=2)
     assert sum("run_a" in keys for keys in _shuffle_keys(plan_of(tests))) == 1
     assert tests.select("w_plus", "w_minus").collect() == [(2, 1)] * 3
+
+
+def test_scoring_for_comparisons_has_more_tasks_for_more_input(spark, odd_campaign):
+    tenth = stored_bytes(runs_and_qrels(spark, odd_campaign.folder)) // 10
+    with settings(spark, {TASK_BYTES_SETTING: tenth}), written_plans() as plans:
+        stored_scores(spark, odd_campaign.folder)
+    assert min(map(int, re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plans[-1]))) >= 10
