@@ -41,6 +41,7 @@ def save_matrices(scores: DataFrame, output: str) -> Published:
 
 
 @tidy
+@in_small_tasks
 def evaluate_files(
     folder: RunFolder, qrels: DataFrame, output: str, depths: Sequence[int] = DEPTHS
 ) -> Published:

@@ -126,3 +126,8 @@ def test_scoring_for_comparisons_has_more_tasks_for_more_input(spark, odd_campai
     with settings(spark, {TASK_BYTES_SETTING: tenth}), written_plans() as plans:
         stored_scores(spark, odd_campaign.folder)
     assert min(map(int, re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plans[-1]))) >= 10
+
+
+def test_evaluation_has_more_tasks_for_more_input(folder, tables, tmp_path):
+    output = str(tmp_path / "out")
+    _assert_tasks_follow_the_input(evaluation.evaluate_files, folder, tables[1], output, [10])
