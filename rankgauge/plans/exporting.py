@@ -4,18 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankgauge.operators.rankings import is_missing, rank_by_score
-from rankgauge.schema import JUDGMENT, RESULT_COLUMNS, RESULT_NUMBERS
+from rankgauge.operators.skew import find_hot_keys
+from rankgauge.schema import JUDGMENT, RANKING, RESULT_COLUMNS, RESULT_NUMBERS
 from rankgauge.sources.filesystem import SharedPath
 from rankgauge.sources.qrels_file import parse_qrels
 from rankgauge.sources.reports import Published, publish
 from rankgauge.sources.run_files import RunFolder
 from rankgauge.sources.text_files import read_lines
-from rankgauge.workspace import tidy
+from rankgauge.tuning import in_small_tasks
+from rankgauge.workspace import materialize, tidy
 
 _EXPORTED = ["kind", "run_id", "topic_id", "doc_id", "pos", "score", "relevance"]
 
 
 @tidy
+@in_small_tasks
 def export_campaign(runs: DataFrame, qrels: DataFrame, output: str) -> Published:
     """Write ``runs/input.*``, the judgments in ``qrels/`` and the rest in ``quarantine.parquet``.
 
@@ -34,7 +37,7 @@ def export_campaign(runs: DataFrame, qrels: DataFrame, output: str) -> Published
     line = F.concat_ws(" ", "topic_id", F.lit("0"), "doc_id", grade)
     judgments = qrels.where(is_fit).select(line)
     with publish(spark, output) as report:
-        run_path = report.add("runs", lambda path: _write_runs(runs.where(is_fit), path))
+        run_path = report.add("runs", lambda path: _write_runs(runs, is_fit, path))
         qrels_path = report.add("qrels", judgments.write.text)
         report.parquet("quarantine", unfit[0].unionByName(unfit[1], allowMissingColumns=True))
     return Published(report.folder, _read_back(spark, run_path, qrels_path))
@@ -48,7 +51,7 @@ def _flaw(ids: list[str], numbers: list[str]) -> Column:
     return F.coalesce(*flaws).alias("reason")
 
 
-def _write_runs(runs: DataFrame, folder: str) -> None:
+def _write_runs(runs: DataFrame, is_fit: Column, folder: str) -> None:
     """Write each run to files of its own. A large run has several, which follow in name order.
 
     A file's name holds what is safe of the run's id, and a hash that tells similar ids apart.
@@ -57,7 +60,11 @@ def _write_runs(runs: DataFrame, folder: str) -> None:
     safe = F.substring(F.regexp_replace("run_id", "[^A-Za-z0-9_-]", "_"), 1, 60)
     stem = F.concat_ws(".", F.lit("input"), safe, F.substring(F.md5("run_id"), 1, 16)).alias("stem")
     line = F.concat_ws(" ", "topic_id", F.lit("Q0"), "doc_id", "pos", "score", "run_id")
-    ordered = rank_by_score(runs).select(stem, "*").orderBy("stem", "topic_id", "pos")
+    stems = materialize(runs.select("run_id").distinct().select("run_id", stem))
+    (hot,) = find_hot_keys(runs, RANKING)
+    ranked = rank_by_score(runs.where(is_fit), hot=hot, in_order=True)
+    named = ranked.join(F.broadcast(stems), "run_id")
+    ordered = named.sortWithinPartitions("stem", "topic_id", "pos")
     ordered.select("stem", line).write.partitionBy("stem").text(parts)
 
     # Spark names its files itself, so they are given their names afterwards.

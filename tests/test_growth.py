@@ -10,7 +10,7 @@ from rankgauge.models.relevance import RelevanceModel, document_signals
 from rankgauge.operators.rankings import rank_by_score, top_results
 from rankgauge.operators.signed_rank import signed_rank_tests
 from rankgauge.operators.skew import HOT_ROWS_SETTING
-from rankgauge.plans import cleaning, evaluation, learning, maintenance
+from rankgauge.plans import cleaning, evaluation, exporting, learning, maintenance
 from rankgauge.queries.inputs import runs_and_qrels, stored_scores
 from rankgauge.sources.run_files import RunFolder
 from rankgauge.tuning import TASK_BYTES_SETTING, small_tasks
@@ -131,3 +131,14 @@ def test_scoring_for_comparisons_has_more_tasks_for_more_input(spark, odd_campai
 def test_evaluation_has_more_tasks_for_more_input(folder, tables, tmp_path):
     output = str(tmp_path / "out")
     _assert_tasks_follow_the_input(evaluation.evaluate_files, folder, tables[1], output, [10])
+
+
+def test_an_export_shuffles_its_results_once_and_names_each_run_once(tables, tmp_path):
+    with written_plans() as plans:
+        exporting.export_campaign(*tables, str(tmp_path))
+    (writing,) = [plan for plan in plans if "Q0" in plan]
+    assert len(re.findall(r"Exchange \w+partitioning", writing)) == 1
+    assert "md5" not in writing
+    parts = sorted(tmp_path.rglob("input.xyzx.*"))
+    lines = [line.split() for part in parts for line in part.read_text().splitlines()]
+    assert "".join(doc + pos for _, _, doc, pos, _, _ in lines) == "x1y2z3x4" * 4
