@@ -66,6 +66,7 @@ def evaluate_files(
 
 
 @tidy
+@in_small_tasks
 def precision_scoreboard(
     folder: RunFolder, qrels: DataFrame, output: str, depths: Sequence[int] = DEPTHS
 ) -> Published:

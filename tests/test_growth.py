@@ -142,3 +142,8 @@ def test_an_export_shuffles_its_results_once_and_names_each_run_once(tables, tmp
     parts = sorted(tmp_path.rglob("input.xyzx.*"))
     lines = [line.split() for part in parts for line in part.read_text().splitlines()]
     assert "".join(doc + pos for _, _, doc, pos, _, _ in lines) == "x1y2z3x4" * 4
+
+
+def test_the_scoreboard_has_more_tasks_for_more_input(folder, tables, tmp_path):
+    output = str(tmp_path / "out")
+    _assert_tasks_follow_the_input(evaluation.precision_scoreboard, folder, tables[1], output, [10])
