@@ -31,6 +31,7 @@ from rankgauge.sources.reports import Published, Report, publish
 from rankgauge.sources.run_files import RunFolder
 from rankgauge.sources.text_files import describe_sources
 from rankgauge.sources.versions import Versions
+from rankgauge.tuning import in_small_tasks
 from rankgauge.workspace import materialize, tidy
 
 logger = logging.getLogger(__name__)
@@ -63,6 +64,7 @@ class _Stages:
 
 
 @tidy
+@in_small_tasks
 def run_campaign(
     folder: RunFolder,
     qrels: DataFrame,

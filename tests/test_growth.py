@@ -10,7 +10,7 @@ from rankgauge.models.relevance import RelevanceModel, document_signals
 from rankgauge.operators.rankings import rank_by_score, top_results
 from rankgauge.operators.signed_rank import signed_rank_tests
 from rankgauge.operators.skew import HOT_ROWS_SETTING
-from rankgauge.plans import cleaning, evaluation, exporting, learning, maintenance
+from rankgauge.plans import campaign, cleaning, evaluation, exporting, learning, maintenance
 from rankgauge.queries.inputs import runs_and_qrels, stored_scores
 from rankgauge.sources.run_files import RunFolder
 from rankgauge.tuning import TASK_BYTES_SETTING, small_tasks
@@ -147,3 +147,8 @@ def test_an_export_shuffles_its_results_once_and_names_each_run_once(tables, tmp
 def test_the_scoreboard_has_more_tasks_for_more_input(folder, tables, tmp_path):
     output = str(tmp_path / "out")
     _assert_tasks_follow_the_input(evaluation.precision_scoreboard, folder, tables[1], output, [10])
+
+
+def test_a_campaign_has_more_tasks_for_more_input(spark, folder, tables, tmp_path):
+    inputs = folder, tables[1], literal_table(spark, [], schema.REPLACEMENTS)
+    _assert_tasks_follow_the_input(campaign.run_campaign, *inputs, str(tmp_path / "out"))
