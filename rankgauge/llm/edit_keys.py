@@ -13,6 +13,8 @@ word flips one. An added or dropped word changes one bit and a changed word at m
 that differ give a lower bound on the edit distance.
 """
 
+from functools import cache
+
 import numpy as np
 
 from rankgauge.llm.arrays import bounds_of, join_labels, mix, owners, sum_spans
@@ -22,14 +24,15 @@ SLOTS = 1 << 22
 
 _RANK_BITS = 6
 _OFF_CENTRE = 6
+_ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
 def windows(words: np.ndarray, bounds: np.ndarray, min_similarity: float) -> np.ndarray:
     """The hash of each word's window. No span may be empty."""
-    hashes = mix(words)
+    hashes = words
     for neighbours in _neighbours(words, bounds, _width(min_similarity), 0):
-        hashes = mix(hashes + neighbours)
-    return hashes
+        hashes = hashes * _ODD + neighbours
+    return mix(hashes)
 
 
 def slots_of(hashes: np.ndarray) -> np.ndarray:
@@ -55,14 +58,12 @@ def choose_keys(
     is_off_centre = np.minimum.reduce([own, *_neighbours(own, bounds, width, 255)]) < own
     ranks = own + levels.take(slots_of(hashes)) + np.int16(_OFF_CENTRE) * is_off_centre
 
-    # The longest match allows the most edits. Rounding must not make it a word too short.
-    edits = (lengths / min_similarity * (1 + 1e-12)).astype(np.int64) - lengths
-    highest = np.zeros(len(lengths), np.int16)
-    for bit in reversed(range(_RANK_BITS)):
-        is_taken = ranks < np.repeat(highest + (1 << bit), lengths)
-        highest[~_outlast(is_taken, bounds, width, edits)] += 1 << bit
-    is_key = np.minimum(ranks, (1 << _RANK_BITS) - 1) <= np.repeat(highest, lengths)
-    return hashes[is_key], bounds_of(sum_spans(is_key, bounds, np.int64))
+    # The longest match allows the most edits.
+    edits = _longest_match(lengths, min_similarity) - lengths
+    ranks = np.minimum(ranks, (1 << _RANK_BITS) - 1).astype(np.uint8)
+    highest = _lowest_rank_to_outlast(ranks, bounds, width, edits)
+    chosen = np.flatnonzero(ranks <= highest.repeat(lengths))
+    return hashes.take(chosen), np.searchsorted(chosen, bounds)
 
 
 def parities(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -78,7 +79,7 @@ def group_within_runs(
     """Label the groups that are connected by pairs whose lengths and parities allow a match.
 
     Pairs are taken within the spans that ``runs`` bounds. All members of one are compared with its
-    first, and only those that this does not connect are compared with the others.
+    first, and only those that this does not connect are compared with the others of like length.
     """
 
     def join_possible(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -90,17 +91,31 @@ def group_within_runs(
         return join_labels(labels, a[is_possible], b[is_possible])
 
     members, run = np.arange(len(lengths)), owners(runs)
-    firsts, ends = runs[run], runs[run + 1]
+    firsts = runs[run]
     labels = join_possible(members.copy(), members, firsts)
     is_settled = labels == labels[firsts]
-    order = np.lexsort((is_settled, run))
-    places, step = np.flatnonzero(~is_settled[order]), 1
-    while len(places := places[places + step < ends[places]]):
-        labels = join_possible(labels, order[places], order[places + step])
-        step += 1
+    # A run is laid out in two parts, the open members and then the settled ones, each by length.
+    places = (2 * run + is_settled) << 32 | lengths
+    order = np.argsort(places, kind="stable")
+    places, turns = places[order], np.flatnonzero(~is_settled[order])
+    probes = order[turns]
+    parts = np.stack([2 * run[probes], 2 * run[probes] + 1]) << 32
+    shortest = (lengths[probes] * min_similarity).astype(np.int64)
+    longest = np.minimum(_longest_match(lengths[probes], min_similarity), (1 << 32) - 1)
+    others = np.append(turns + 1, np.searchsorted(places, parts[1] | shortest))
+    probes, ends = np.tile(probes, 2), np.searchsorted(places, parts | longest, "right").ravel()
+    while len(left := np.flatnonzero(others < ends)):
+        probes, others, ends = probes.take(left), others.take(left), ends.take(left)
+        labels = join_possible(labels, probes, order.take(others))
+        others += 1
     return labels
 
 
+def _longest_match(lengths: np.ndarray, min_similarity: float) -> np.ndarray:
+    """The most words that a match can have. Rounding must not make it a word too short."""
+    return (lengths / min_similarity * (1 + 1e-12)).astype(np.int64)
+
+
 def _width(min_similarity: float) -> int:
     """The widest window, up to three words, of which the allowed edits cannot spoil all."""
     return next((width for width in (3, 2) if min_similarity > width / (width + 1)), 1)
@@ -113,15 +128,51 @@ def _neighbours(values: np.ndarray, bounds: np.ndarray, width: int, edge: int) -
     return [before, after][: width - 1]
 
 
-def _outlast(is_taken: np.ndarray, bounds: np.ndarray, width: int, edits: np.ndarray) -> np.ndarray:
-    """Whether each span has more taken windows that do not overlap than it has ``edits``.
+def _lowest_rank_to_outlast(
+    ranks: np.ndarray, bounds: np.ndarray, width: int, edits: np.ndarray
+) -> np.ndarray:
+    """The lowest rank at which each span has more windows that do not overlap than ``edits``."""
+    # Spans are padded to whole octets, with a gap after each that no window reaches across.
+    lengths = np.diff(bounds)
+    n_octets = (lengths + width + 6) // 8
+    octet_bounds = bounds_of(n_octets)
+    padded = np.full(8 * octet_bounds[-1], 255, np.uint8)
+    padded[np.arange(len(ranks)) + (8 * octet_bounds - bounds)[:-1].repeat(lengths)] = ranks
+    highest = np.zeros(len(lengths), np.uint8)
+    for bit in reversed(range(_RANK_BITS)):
+        taken = np.packbits(padded < (highest + (1 << bit)).repeat(8 * n_octets))
+        picked = _pick_apart(taken, width, int(n_octets.max(initial=0)))
+        highest[sum_spans(picked, octet_bounds) <= edits] += 1 << bit
+    return highest
+
+
+def _pick_apart(taken: np.ndarray, width: int, longest: int) -> np.ndarray:
+    """How many bits of each octet a walk picks that skips the ``width`` - 1 after each pick.
+
+    An octet's *passage* says how many bits are left to skip after it, for each such number before
+    it. Passages are chained in strides that double, until they cover the ``longest`` span.
+    """
+    picks, passages, chained = _walk_tables(width)
+    taken = taken.astype(np.intp)
+    reached = passages.take(taken)
+    for stride in 1 << np.arange(longest.bit_length()):
+        reached[stride:] = chained.take(reached[:-stride] << 6 | reached[stride:])
+    taken[1:] |= (reached[:-1] & 3) << 8
+    return picks.take(taken)
+
+
+@cache
+def _walk_tables(width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The picks by bits to skip and octet, each octet's passage, and that of any two in a row.
 
-    From its first one, it hops once per edit to the next that is clear, in strides that double.
+    A passage is three numbers of two bits each.
     """
-    places = np.append(np.flatnonzero(is_taken), len(is_taken))
-    taken_before = bounds_of(is_taken)
-    reached, hop = taken_before[bounds[:-1]], taken_before.take(places + width, mode="clip")
-    for bit in range(int(edits.max(initial=0)).bit_length()):
-        reached = np.where(edits >> bit & 1, hop.take(reached), reached)
-        hop = hop.take(hop)
-    return places[reached] < bounds[1:]
+    to_skip, octets = np.indices((3, 256))
+    picks = np.zeros_like(octets)
+    for bit in reversed(range(8)):
+        is_picked = octets >> bit & (to_skip == 0)
+        picks += is_picked
+        to_skip = np.where(is_picked, width - 1, np.maximum(to_skip - 1, 0))
+    first, second = np.indices((64, 64))
+    chained = sum((second >> 2 * (first >> shift & 3) & 3) << shift for shift in (0, 2, 4))
+    return picks, to_skip[0] | to_skip[1] << 2 | to_skip[2] << 4, chained

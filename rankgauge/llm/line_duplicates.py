@@ -12,7 +12,7 @@
 import math
 import operator
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache, partial
+from functools import partial
 from itertools import compress, count, pairwise
 
 import numpy as np
@@ -52,8 +52,12 @@ _LENGTH_MASK = (1 << _LENGTH_BITS) - 1
 # Keys are pooled into cells of about so many. A cell over so many bytes is sliced.
 _CELL_KEYS, _CELL_BYTES = 25_000, 8_000_000
 _PACKED_AT_ONCE = 500_000
+# A key with up to so many holders is replaced by a hash of them.
+_FEW_HOLDERS = 1000
 # The tasks' tables of counts are added up in so many parts.
 _COUNT_PARTS = 64
+# A line that is compared with many marks its words in a table of so many slots.
+_HELD_SLOTS = 1 << 18
 
 
 @tidy
@@ -103,7 +107,7 @@ def _commonness(texts: DataFrame, min_similarity: float) -> Broadcast:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = 0
         for batch in batches:
-            counts += from_lists(batch["counts"])[0].reshape(len(batch), -1).sum(axis=0)
+            counts += sum(np.frombuffer(own, np.int64) for own in batch["counts"].to_pylist())
         levels = edit_keys.commonness(counts).tobytes()
         yield pa.record_batch({"part": batch["part"][:1], "levels": [levels]})
 
@@ -112,7 +116,7 @@ def _commonness(texts: DataFrame, min_similarity: float) -> Broadcast:
         texts.select(F.col("text").cast("string"))
         # A task's table is as large for few texts as for many.
         .coalesce(2 * context.defaultParallelism)
-        .mapInArrow(partial(_count_slots, min_similarity), "part long, counts array<long>")
+        .mapInArrow(partial(_count_slots, min_similarity), "part long, counts binary")
         .groupBy("part")
         .applyInArrow(add_up, "part long, levels binary")
         .collect()
@@ -133,7 +137,7 @@ def _count_slots(
                 np.add.at(counts, edit_keys.slots_of(hashes), 1)
     if counts.any():
         for part, own in enumerate(np.split(counts, _COUNT_PARTS)):
-            yield pa.record_batch({"part": [part], "counts": as_lists(own, bounds_of([len(own)]))})
+            yield pa.record_batch({"part": [part], "counts": [own.tobytes()]})
 
 
 def _describe_lines(min_similarity: float, levels: Broadcast, texts: Texts) -> tuple:
@@ -145,14 +149,24 @@ def _describe_lines(min_similarity: float, levels: Broadcast, texts: Texts) -> t
     places = np.arange(len(line_of_word)) - bounds[line_of_word]
     digests = sum_spans(mix(words.hashes + places.view(np.uint64)), bounds).view(np.int64)
     parities = edit_keys.parities(words.hashes, bounds)
-
-    keys, key_bounds = edit_keys.choose_keys(words.hashes, bounds, min_similarity, levels.value)
-    packed = keys.view(np.uint8).reshape(-1, 8)[:, -_KEY_BYTES:].tobytes()
-    by_line = [packed[start:end] for start, end in pairwise((key_bounds * _KEY_BYTES).tolist())]
+    keys = _pack_keys(*edit_keys.choose_keys(words.hashes, bounds, min_similarity, levels.value))
 
     rows = np.searchsorted(texts.bounds, line_bounds[lines], side="right") - 1
     first_lines = np.searchsorted(line_bounds, texts.bounds)
-    return rows, lines - first_lines[rows], digests, np.diff(bounds), *parities, by_line
+    return rows, lines - first_lines[rows], digests, np.diff(bounds), *parities, keys
+
+
+def _pack_keys(keys: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Each line's different keys, shortened and laid end to end."""
+    tagged = owners(bounds).view(np.uint64) << 8 * _KEY_BYTES | keys >> _LENGTH_BITS
+    # Line numbers wrap around in the bits above a key, so a sort stops where they do.
+    for block in np.split(tagged, bounds[:: 1 << _LENGTH_BITS]):
+        block.sort()
+    is_new = np.ones(len(tagged), bool)
+    is_new[1:] = tagged[1:] != tagged[:-1]
+    packed = tagged[is_new].view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].copy().tobytes()
+    ends = bounds_of(is_new)[bounds] * _KEY_BYTES
+    return [packed[start:end] for start, end in pairwise(ends.tolist())]
 
 
 def _later_variants(texts: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
@@ -179,49 +193,73 @@ def _join_on_keys(items: DataFrame, min_similarity: float) -> DataFrame:
     sharers = materialize(
         cells.mapInArrow(partial(_find_sharers, min_similarity), "entry long, item long")
         .repartition("item")
-        .distinct()
+        .groupBy("item")
+        .agg(F.collect_set("entry").alias("entries"))
         .join(items.select("item", "length", *_PARITIES), "item")
-        .select("entry", "item", "length", *_PARITIES)
     )
-    cells = _gather_cells(sharers, sharers.count(), lambda batch: batch)
+    n_entries = sharers.agg(F.sum(F.size("entries"))).first()[0] or 0
+    cells = _gather_cells(sharers, n_entries, _one_row_per_entry)
     stars = cells.mapInArrow(partial(_find_close, min_similarity), "leader long, item long")
     return stars.distinct()
 
 
-def _gather_cells(stored: DataFrame, n_keys: int, as_entries: Callable) -> DataFrame:
-    """Tiles of packed rows, such that any two whose ``entry`` has the same key meet in one."""
-    pack = partial(_pack_by_cell, max(1, math.ceil(n_keys / _CELL_KEYS)), as_entries)
-    packs = stored.mapInArrow(pack, "group long, pack binary").withColumns(
-        {"weight": F.length("pack"), "is_probe": F.lit(True)}
+def _gather_cells(stored: DataFrame, n_keys: int, as_rows: Callable) -> DataFrame:
+    """Tiles of packed rows, such that any two that start with the same key meet in one."""
+    n_cells, probing = max(1, math.ceil(n_keys / _CELL_KEYS)), F.lit(True).alias("is_probe")
+    packs = stored.mapInArrow(partial(_pack_by_cell, n_cells, as_rows), "group long, pack binary")
+    weights = stored.mapInArrow(partial(_weigh_cells, n_cells, as_rows), "group long, weight long")
+    sliced = cut_into_slices(
+        packs.select("*", probing), F.col("pack"), _CELL_BYTES, weights.select("*", probing)
     )
-    return gather_tiles(cut_into_slices(packs, F.col("pack"), _CELL_BYTES), ["pack"])
+    return gather_tiles(sliced, ["pack"])
 
 
 def _one_row_per_key(items: pa.RecordBatch) -> pa.RecordBatch:
     """Each ``item`` with an ``entry`` for each of its keys: the key, and below it the length."""
     keys = items.column("keys").to_pylist()
     counts = np.fromiter(map(len, keys), np.int64) // _KEY_BYTES
-    entries = np.zeros((counts.sum(), 8), np.uint8)
-    entries[:, -_KEY_BYTES:] = np.frombuffer(b"".join(keys), np.uint8).reshape(-1, _KEY_BYTES)
+    # Each key is read as a whole word, and the shift drops the bytes that follow it.
+    words = np.ndarray(counts.sum(), np.int64, b"".join([*keys, bytes(8)]), strides=_KEY_BYTES)
     lengths = np.minimum(items.column("length").to_numpy(), _LENGTH_MASK).repeat(counts)
     holders = items.column("item").to_numpy().repeat(counts)
-    return pa.record_batch({"entry": entries.view(np.int64).ravel() | lengths, "item": holders})
+    return pa.record_batch({"entry": words << _LENGTH_BITS | lengths, "item": holders})
+
+
+def _one_row_per_entry(sharers: pa.RecordBatch) -> pa.RecordBatch:
+    entries, bounds = from_lists(sharers.column("entries"))
+    holders = sharers.select(["item", "length", *_PARITIES]).take(owners(bounds))
+    return holders.add_column(0, "entry", pa.array(entries))
+
+
+def _cells_of(entries: np.ndarray, n_cells: int) -> np.ndarray:
+    return ((entries.view(np.uint64) >> 32) * n_cells >> 32).view(np.int64)
+
+
+def _weigh_cells(
+    n_cells: int, as_rows: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The bytes that a task's packs will have in each cell, without making them."""
+    weights = np.zeros(n_cells, np.int64)
+    for rows in map(as_rows, batches):
+        np.add.at(weights, _cells_of(rows["entry"].to_numpy(), n_cells), 8 * rows.num_columns)
+    yield pa.record_batch({"group": np.flatnonzero(weights), "weight": weights[weights > 0]})
 
 
 def _pack_by_cell(
-    n_cells: int, as_entries: Callable, batches: Iterator[pa.RecordBatch]
+    n_cells: int, as_rows: Callable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send each item to one cell per key, with the entries for a cell packed into one row.
 
     A pack holds the first bytes of all its entries, then the second and so on, to compress well.
     """
-    for rows in in_matrices(map(as_entries, batches), _PACKED_AT_ONCE):
-        cells = ((rows[:, 0] >> _LENGTH_BITS) % n_cells).astype(np.min_scalar_type(n_cells))
-        order = np.argsort(cells, kind="stable")
-        groups, starts = np.unique(cells[order], return_index=True)
-        parts = np.split(rows.take(order, axis=0).view(np.uint8), starts[1:])
-        packs = [part.T.tobytes() for part in parts]
-        yield pa.record_batch({"group": groups.astype(np.int64), "pack": packs})
+    for rows in in_matrices(map(as_rows, batches), _PACKED_AT_ONCE):
+        cells = _cells_of(rows[:, 0], n_cells)
+        order = np.argsort(cells.astype(np.min_scalar_type(n_cells)), kind="stable")
+        sizes = np.bincount(cells)
+        groups, ordered = np.flatnonzero(sizes), rows.take(order, axis=0).view(np.uint8)
+        spans = pairwise(bounds_of(sizes[groups]).tolist())
+        packs = [ordered[start:end].T.copy().tobytes() for start, end in spans]
+        yield pa.record_batch({"group": groups, "pack": packs})
 
 
 def _in_runs(
@@ -242,9 +280,16 @@ def _in_runs(
 def _find_sharers(
     min_similarity: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """The entries of keys that several items hold."""
     for (entries, items), runs in _in_runs(min_similarity, 2, batches):
-        has_company = np.repeat(np.diff(runs) > 1, np.diff(runs))
-        yield pa.record_batch({"entry": entries[has_company], "item": items[has_company]})
+        sizes = np.diff(runs)
+        has_company, sizes = np.repeat(sizes > 1, sizes), sizes[sizes > 1]
+        entries, items = entries[has_company], items[has_company]
+        # Near copies share many keys. Named after their holders, those keys become one.
+        holders = sum_spans(mix(~items.view(np.uint64)), bounds_of(sizes)).view(np.int64)
+        renamed = holders.repeat(sizes) & ~_LENGTH_MASK | entries & _LENGTH_MASK
+        entries = np.where(np.repeat(sizes <= _FEW_HOLDERS, sizes), renamed, entries)
+        yield pa.record_batch({"entry": entries, "item": items})
 
 
 def _find_close(
@@ -288,31 +333,57 @@ def _fetch_words(texts: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _matcher(min_similarity: float, items: pa.StructArray) -> Callable:
-    hashes, bounds = from_lists(items.field("words"))
-    words = [hashes[start:end].tolist() for start, end in pairwise(bounds.tolist())]
-    components = items.field("component").to_pylist()
-    numbered = cache(lambda: np.unique(hashes, return_inverse=True)[1])
-
-    def share_enough_words(probe: int) -> np.ndarray:
-        is_held = np.zeros(len(hashes), bool)
-        is_held[numbered()[bounds[probe] : bounds[probe + 1]]] = True
-        shared, length = sum_spans(is_held.take(numbered()), bounds, np.int32), len(words[probe])
-        return np.minimum(shared, length) / np.maximum(np.diff(bounds), length) >= min_similarity
+    lists, components = items.field("words"), items.field("component").to_numpy().tolist()
+    hashes, bounds = from_lists(lists)
+    words = [hashes[start:end] for start, end in pairwise(bounds.tolist())]
+    slots, is_held = hashes & _HELD_SLOTS - 1, np.zeros(_HELD_SLOTS, bool)
+
+    def share_enough_words(probe: int, others: np.ndarray) -> np.ndarray:
+        """Words are told apart by their slots here, which can only make more seem shared."""
+        own, first = slots[bounds[probe] : bounds[probe + 1]], others.min()
+        spans = bounds[first : others.max() + 2]
+        is_held[own] = True
+        shared = sum_spans(is_held.take(slots[spans[0] : spans[-1]]), spans - spans[0], np.int32)
+        is_held[own] = False
+        share = np.minimum(shared, len(own)) / np.maximum(np.diff(spans), len(own))
+        return share[others - first] >= min_similarity
 
     def matches(probe: int, others: np.ndarray) -> np.ndarray:
         """One match in each component that has any, which is all it takes to connect them."""
         if len(others) > SMALL_STAR:
-            others = others[share_enough_words(probe)[others]]
+            others = others[share_enough_words(probe, others)]
         found: dict[int, int] = {}
         for other in others.tolist():
             is_new = components[other] not in found
-            if is_new and edit_similarity(words[probe], words[other]) >= min_similarity:
+            if is_new and _are_similar(words[probe], words[other], min_similarity):
                 found[components[other]] = other
         return np.fromiter(found.values(), np.int64)
 
     return matches
 
 
+def _are_similar(left: np.ndarray, right: np.ndarray, min_similarity: float) -> bool:
+    """Whether the edit similarity is high enough. It is computed only if bounds leave that open."""
+    shorter, longer = sorted((left, right), key=len)
+    if len(shorter) / len(longer) < min_similarity:
+        return False
+    if _equal_around_a_gap(shorter, longer) / len(longer) >= min_similarity:
+        return True
+    few, many = shorter.tolist(), longer.tolist()
+    if sum(map(set(many).__contains__, few)) / len(many) < min_similarity:
+        return False
+    return edit_similarity(many, few) >= min_similarity
+
+
+def _equal_around_a_gap(shorter: np.ndarray, longer: np.ndarray) -> int:
+    """The most words that need no edit, if the extra ones of ``longer`` are all in one place."""
+    from_end = shorter == longer[len(longer) - len(shorter) :]
+    if len(shorter) == len(longer):
+        return np.count_nonzero(from_end)
+    gains = np.subtract(shorter == longer[: len(shorter)], from_end, dtype=np.int64)
+    return np.count_nonzero(from_end) + gains.cumsum().max(initial=0)
+
+
 def edit_similarity(left: Sequence[int], right: Sequence[int]) -> float:
     """1 minus the Levenshtein distance over the longer length, by Myers' bit-vector method."""
     longer = max(len(left), len(right))

@@ -12,13 +12,14 @@ that it already knows to be connected, and returns fewer links than its tile has
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankgauge.llm.arrays import in_matrices, join_labels
+from rankgauge.llm.arrays import bounds_of, in_matrices, join_labels, owners
 from rankgauge.operators.components import connected_components
 from rankgauge.operators.skew import join_stored
 from rankgauge.workspace import materialize, tidy
@@ -105,10 +106,13 @@ def _compare(members: DataFrame, details: DataFrame, matcher: Matcher) -> DataFr
     return tiles.mapInArrow(partial(_link_tiles, matcher), "node long, component long")
 
 
-def cut_into_slices(rows: DataFrame, salt: Column, least_bytes: int = _LEAST_SLICE) -> DataFrame:
+def cut_into_slices(
+    rows: DataFrame, salt: Column, least_bytes: int = _LEAST_SLICE, weights: DataFrame | None = None
+) -> DataFrame:
     """Add a ``slice`` to rows of ``group``, ``weight`` and ``is_probe``.
 
-    The probes are in the first ``probe_slices`` of the group's ``slices``.
+    The probes are in the first ``probe_slices`` of the group's ``slices``. Rows that are costly to
+    compute may come with ``weights``, a cheaper table of those three columns with the same sums.
     """
 
     def slices_for(part: Column) -> Column:
@@ -118,7 +122,8 @@ def cut_into_slices(rows: DataFrame, salt: Column, least_bytes: int = _LEAST_SLI
 
     is_probe = F.col("is_probe")
     divided = materialize(
-        rows.groupBy("group")
+        (rows if weights is None else weights)
+        .groupBy("group")
         .agg(
             slices_for(is_probe).alias("probe_slices"),
             (slices_for(is_probe) + slices_for(~is_probe)).alias("slices"),
@@ -154,22 +159,28 @@ def gather_tiles(sliced: DataFrame, content: Sequence[str]) -> DataFrame:
 
 
 def _link_tiles(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        links = [_link_tile(matcher, tile.values) for tile in batch.column("members")]
-        yield pa.record_batch(list(np.hstack(links)), ["node", "component"])
-
-
-def _link_tile(matcher: Matcher, members: pa.StructArray) -> np.ndarray:
-    is_later = members.field("is_later").to_numpy(zero_copy_only=False)
-    probes, later = np.flatnonzero(~is_later), np.flatnonzero(is_later)
-    components, own = np.unique(members.field("component").to_numpy(), return_inverse=True)
-    labels = np.arange(len(components))
-    matches = matcher(members)
-    for turn, probe in enumerate(probes):
+    """Most tiles have two or three members, so those of a batch are unpacked together."""
+    for tiles in (batch.column("members") for batch in batches):
+        members, bounds = tiles.flatten(), bounds_of(tiles.value_lengths().to_numpy())
+        is_later = members.field("is_later").to_numpy(zero_copy_only=False)
+        components, tile_of = members.field("component").to_numpy(), owners(bounds)
+        in_tile = tile_of * len(members) + np.unique(components, return_inverse=True)[1]
+        _, firsts, own = np.unique(in_tile, return_index=True, return_inverse=True)
+        labels, matches = firsts[own] - bounds[tile_of], matcher(members)
+        for start, end in pairwise(bounds.tolist()):
+            _link_tile(matches, start, is_later[start:end], labels[start:end])
+        links = components[np.stack([firsts, (labels + bounds[tile_of])[firsts]])]
+        links = links.compress(links[0] != links[1], axis=1)
+        yield pa.record_batch(list(links), ["node", "component"])
+
+
+def _link_tile(matches: Callable, start: int, is_later: np.ndarray, labels: np.ndarray) -> None:
+    """Merge the ``labels`` of members that match. A label is the place of a member in its tile."""
+    probes, later = (~is_later).nonzero()[0], is_later.nonzero()[0]
+    for turn, probe in enumerate(probes.tolist()):
         others = later if len(later) else probes[turn + 1 :]
-        others = others[labels[own[others]] != labels[own[probe]]]
+        others = others[labels[others] != labels[probe]]
         if len(others):
-            found = own[matches(probe, others)]
-            labels = join_labels(labels, np.full(len(found), own[probe]), found)
-    links = np.stack([components, components[labels]])
-    return links.compress(links[0] != links[1], axis=1)
+            is_merged = np.zeros(len(labels), bool)
+            is_merged[labels[matches(start + probe, start + others) - start]] = True
+            labels[is_merged[labels]] = labels[probe]

@@ -2,13 +2,16 @@
 
 import re
 from collections import Counter, defaultdict
+from itertools import combinations, pairwise
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rankgauge.llm import edit_keys, line_duplicates, queries, simhash
+from rankgauge.llm import edit_keys, line_duplicates, linking, queries, simhash
 from rankgauge.llm.arrays import bounds_of, mix
 from rankgauge.llm.line_duplicates import drop_repeated_lines, edit_similarity
 from rankgauge.llm.scanning import Texts
@@ -63,12 +66,92 @@ def _by_all_pairs(rows):
         yield doc_id, text.count("\n") + 1, text.count("\n") + 1 - len(kept), "\n".join(kept)
 
 
+def _tiles_of(groups):
+    """A batch with a tile for each group of lines, which are numbered through as components."""
+    hashed = [[Texts.of([line]).words().hashes.view(np.int64) for line in own] for own in groups]
+    tiles = [
+        [{"component": n, "words": words, "is_later": False} for n, words in enumerate(own, start)]
+        for own, start in zip(hashed, bounds_of(list(map(len, groups)))[:-1], strict=True)
+    ]
+    return pa.record_batch({"members": tiles})
+
+
 @settings(deadline=None)
 @given(sequences, sequences)
 def test_bit_vectors_give_the_textbook_distance(left, right):
     assert edit_similarity(left, right) == _similarity(left, right)
 
 
+@settings(deadline=None)
+@given(sequences, sequences)
+def test_bounds_decide_as_the_distance_does(left, right):
+    for other in (right, left[:3] + right[:2] + left[3:]):
+        exact, pair = _similarity(left, other), (np.array(left), np.array(other))
+        assert line_duplicates._are_similar(*pair, exact)
+        assert not line_duplicates._are_similar(*pair, np.nextafter(exact, 2))
+
+
+def test_clear_cases_take_one_setup_and_no_edit_distance(monkeypatch):
+    line, setups, distances = prose("line", 400), [], []
+    others = [edited(line, 1, 60), f"{prose(2, 9)} {edited(line, 2, 30)}", edited(line, 3, 90)]
+
+    def matcher(members):
+        setups.append(len(members))
+        return line_duplicates._matcher(0.8, members)
+
+    def counting(left, right):
+        distances.append(edit_similarity(left, right))
+        return distances[-1]
+
+    monkeypatch.setattr(line_duplicates, "edit_similarity", counting)
+    (links,) = linking._link_tiles(matcher, [_tiles_of([[line, other] for other in others])])
+    assert smallest_reachable(6, zip(*links.to_pydict().values())) == [0, 0, 2, 2, 4, 5]
+    assert (setups, distances) == ([6], [])
+
+
+def test_a_repeated_phrase_gives_each_key_once():
+    levels = SimpleNamespace(value=np.zeros(edit_keys.SLOTS, np.uint8))
+    *_, keys = line_duplicates._describe_lines(0.8, levels, Texts.of(["on and " * 50] * 2))
+    assert list(map(len, keys)) == [4 * line_duplicates._KEY_BYTES] * 2
+
+
+@pytest.mark.parametrize("width", [1, 2, 3])
+def test_keys_stop_at_the_lowest_rank_that_outlasts_the_edits(width):
+    def count_apart(places):
+        picked = []
+        for place in places:
+            if not picked or place >= picked[-1] + width:
+                picked.append(place)
+        return len(picked)
+
+    draw = np.random.default_rng(0)
+    spans = [draw.integers(0, top, n, np.uint8) for n in [*range(1, 70), 999] for top in (1, 3, 64)]
+    edits, bounds = draw.integers([len(s) // 2 + 1 for s in spans]), bounds_of([*map(len, spans)])
+    expected = [
+        next((rank for rank in range(63) if count_apart(np.flatnonzero(span <= rank)) > own), 63)
+        for span, own in zip(spans, edits, strict=True)
+    ]
+    found = edit_keys._lowest_rank_to_outlast(np.concatenate(spans), bounds, width, edits)
+    assert found.tolist() == expected
+
+
+def test_runs_are_grouped_as_by_all_their_pairs():
+    draw, runs = np.random.default_rng(0), bounds_of([1, 2, *[4, 9] * 30, 60])
+    lengths, bits = draw.integers(4, 31, runs[-1]), draw.integers(0, 4, (4, runs[-1]))
+
+    def is_possible(a, b):
+        flips, longer = int(np.bitwise_count(bits[:, a] ^ bits[:, b]).sum()), lengths[[a, b]].max()
+        return (longer - (abs(lengths[a] - lengths[b]) + flips) // 2) / longer >= 0.8
+
+    pairs = [pair for run in pairwise(runs) for pair in combinations(range(*run), 2)]
+    possible = [list(pair) for pair in pairs if is_possible(*pair)]
+    alike = [pair for pair in possible if lengths[pair].min() / lengths[pair].max() >= 0.8]
+    labels = edit_keys.group_within_runs(runs, lengths, bits, 0.8)
+    widest = np.array(smallest_reachable(runs[-1], possible))
+    assert all(labels[a] == labels[b] for a, b in alike)
+    assert np.array_equal(widest[labels], widest)
+
+
 def test_fingerprints_hold_the_majority_bits_of_any_number_of_features():
     bounds = bounds_of([1, 2, 255, 256, 3, 2000])
     features = np.arange(bounds[-1], dtype=np.uint64)
@@ -138,6 +221,15 @@ def test_a_crowd_of_lines_around_the_limit(spark, as_if_huge):
     assert_same_rows(cleaned.select("doc_id", "n_lines", "n_removed", "text"), _by_all_pairs(rows))
 
 
+def test_a_key_of_many_lines_in_a_sliced_cell(spark, monkeypatch):
+    monkeypatch.setattr(line_duplicates, "_CELL_BYTES", 40_000)
+    rows = [(n, prose(n, 10)) for n in range(100)]
+    variants = [(100 + n, edited(text, n, 2)) for n, text in rows]
+    crowd = [(n, f"{prose('notice', 4)} {n}") for n in range(200, 2700)]
+    cleaned = drop_repeated_lines(texts_of(spark, rows + variants + crowd).repartition(8))
+    assert_same_rows(cleaned.where("n_removed = 0").select("doc_id", "text"), [*rows, crowd[0]])
+
+
 def test_a_hot_line_its_variants_and_reordered_words(spark, as_if_huge):
     notice, shuffled = prose("notice", 30), prose("shuffled", 12).split()
     rows = []
